@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import pytest
 
+from tests.shop import MASTER, TRANSACTIONS
+from tests.support import settings, write_tables
 from tillhouse.session import build_session
 
 
@@ -18,3 +20,20 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("OFF")
     return session
+
+
+@pytest.fixture
+def few_partitions(spark):
+    """Spare tests on a handful of rows the cost of many empty tasks."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+@pytest.fixture
+def shop_dir(tmp_path):
+    return write_tables(tmp_path / "in", sales_transactions=TRANSACTIONS, master_data=MASTER)
+
+
+@pytest.fixture
+def out(tmp_path):
+    return str(tmp_path / "out put")

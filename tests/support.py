@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -54,10 +56,11 @@ def land(folder: Path, table: str, *files: Iterable[tuple | dict]) -> None:
     landing.mkdir(parents=True, exist_ok=True)
     for rows in files:
         earlier = list(landing.iterdir())
-        path = landing / f"part-{len(earlier):05d}.parquet"
-        write_file(path, table, rows)
-        moment = max(file.stat().st_mtime for file in [*earlier, path]) + 0.002
-        os.utime(path, (moment, moment))
+        draft = landing / ".draft"
+        write_file(draft, table, rows)
+        moment = max(file.stat().st_mtime for file in [*earlier, draft]) + 0.002
+        os.utime(draft, (moment, moment))
+        draft.rename(landing / f"part-{len(earlier):05d}.parquet")
 
 
 def query(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
@@ -119,3 +122,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def plan_of(frame: DataFrame) -> str:
     """Return the text of the physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Crash(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def crash_before(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Expect the block to fail because ``method`` crashes on arguments that meet ``when``."""
+    original = getattr(owner, method)
+
+    def crashing(*arguments):
+        if when(*arguments):
+            raise Crash("planned crash")
+        return original(*arguments)
+
+    with mock.patch.object(owner, method, crashing), pytest.raises(Exception, match="planned crash"):
+        yield

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,15 +30,24 @@ def parse_date(text: Column, formats: Sequence[str] = ORDER_DATE_FORMATS) -> Col
     A format arranges ``yyyy``, ``MM`` and ``dd`` with any separators. Apart from surrounding
     spaces the whole text must match it, digit for digit, and name a real day from the year 1000 on.
     """
-    return F.coalesce(*[_parse_format(F.trim(text), layout) for layout in formats])
-
-
-def _parse_format(text: Column, layout: str) -> Column:
+    text = F.trim(text)
+    readings = defaultdict(list)
+    for layout in formats:
+        shape = _shape_of(layout)
+        fields = [F.substring(text, layout.index(field) + 1, len(field)) for field in _FIELD_DIGITS]
+        iso_text = text if layout == "yyyy-MM-dd" else F.concat_ws("-", *fields)
+        readings[shape].append(iso_text.try_cast("date"))
+    parsed = F.when(text.isNull(), None)
+    for shape, days in readings.items():
+        parsed = parsed.when(text.rlike(shape), F.coalesce(*days))
+    return parsed
+
+
+def _shape_of(layout: str) -> str:
     if sorted(re.findall(r"y+|M+|d+|[A-Za-z]", layout)) != sorted(_FIELD_DIGITS):
         raise ValueError(f"A date format needs yyyy, MM and dd, and no other letters: {layout!r}")
-    shape = re.sub("yyyy|MM|dd", lambda field: _FIELD_DIGITS[field[0]], re.escape(layout))
-    fields = [F.substring(text, layout.index(field) + 1, len(field)) for field in _FIELD_DIGITS]
-    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *fields).try_cast("date"))
+    digits = re.sub("yyyy|MM|dd", lambda field: _FIELD_DIGITS[field[0]], re.escape(layout))
+    return rf"\A{digits}\z"
 
 
 def sales_periods(day: Column) -> dict[str, Column]:

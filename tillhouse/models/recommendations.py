@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
-from tillhouse.operators.baskets import frequent_pairs
+from tillhouse.operators.baskets import pairs_and_products
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.ranking import top_per_key
@@ -81,17 +81,17 @@ def _learn_rules(sales: DataFrame, min_orders: int, min_confidence: float) -> Da
     has few rules, and joining rules to purchases multiplies rows only by a small factor.
     """
     lines = sales.where(filled("order_id")).select("order_id", "product_id")
-    pairs, orders = run_together(
-        sales.sparkSession,
-        [
-            lambda: materialize(frequent_pairs(lines, min_orders)),
-            lambda: materialize(lines.distinct().groupBy("product_id").count()),
-        ],
-    )
-    forward = pairs.toDF("product_id", "suggestion", "pair_orders")
-    both_ways = forward.unionByName(pairs.toDF("suggestion", "product_id", "pair_orders"))
-    confidence = F.col("pair_orders") / (F.col("count") + _DOUBT)
-    rules = lookup(both_ways, orders, "product_id").where(confidence >= min_confidence)
+    pairs, _ = pairs_and_products(lines, min_orders)
+    directions = [
+        F.struct(
+            F.col(f"product_{given}").alias("product_id"),
+            F.col(f"product_{other}").alias("suggestion"),
+            (F.col("pair_orders") / (F.col(f"orders_{given}") + _DOUBT)).alias("confidence"),
+        )
+        for given, other in (("a", "b"), ("b", "a"))
+    ]
+    confidence = F.col("confidence")
+    rules = pairs.select(F.inline(F.array(*directions))).where(confidence >= min_confidence)
     return rules.select("product_id", "suggestion", F.ceil(confidence * 1e6).alias("confidence"))
 
 
@@ -101,7 +101,7 @@ def _general_favourites(bought: DataFrame, k: int) -> DataFrame:
     That many are sure to include ``k`` new ones. They are dealt out in pages, so the long list of a
     customer who owns nearly everything is shared among tasks.
     """
-    buyers = bought.groupBy("product_id").count()
+    buyers = materialize(bought.groupBy("product_id").count())
     ranked = number_rows(buyers, [F.desc("count"), "product_id"], "popularity_rank").drop("count")
     depths = bought.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
     first, depth = F.col("first"), F.col("depth")
@@ -110,4 +110,4 @@ def _general_favourites(bought: DataFrame, k: int) -> DataFrame:
     wanted = pages.repartition("customer_id", "first").select(
         "customer_id", ranks.alias("popularity_rank")
     )
-    return lookup(wanted, materialize(ranked), "popularity_rank")
+    return lookup(wanted, ranked, "popularity_rank")

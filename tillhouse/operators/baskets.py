@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import top_per_key
-from tillhouse.sources.scratch import Scratch
+from tillhouse.session import run_together
+from tillhouse.sources.scratch import Scratch, materialize
 
 # The most products of one order that are paired within a row.
 BLOCK_SIZE = 256
@@ -48,6 +49,25 @@ def frequent_pairs(lines: DataFrame, min_orders: int, block_size: int = BLOCK_SI
     return pairs.frequent.drop("prefix")
 
 
+def pairs_and_products(lines: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:
+    """Return the ``frequent_pairs``, and all products with their number of orders in ``count``.
+
+    The pairs carry those numbers too, as ``orders_a`` and ``orders_b``.
+    """
+    found, products = run_together(
+        lines.sparkSession,
+        [
+            lambda: materialize(frequent_pairs(lines, min_orders)),
+            lambda: materialize(lines.distinct().groupBy("product_id").count()),
+        ],
+    )
+    pairs = found
+    for side in ("a", "b"):
+        counts = products.toDF(f"product_{side}", f"orders_{side}")
+        pairs = lookup(pairs, counts, f"product_{side}", skew_of=found)
+    return pairs.select(*found.columns, "orders_a", "orders_b"), products
+
+
 def frequent_sets(
     lines: DataFrame, min_orders: int, max_size: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -94,9 +114,10 @@ def _find_pairs(items: DataFrame, min_orders: int, block_size: int, scratch: Scr
 
     met = union_all([_pairs_within(_gather(small, _BASKET)), _pairs_by_block(exposed, block_size)])
     candidates = scratch.store(_count(met))
-    probed = _probe(candidates, held_orders, large)
-    counts = union_all([candidates, _count(probed)])
-    totals = counts.groupBy(*_PAIR).agg(F.sum("pair_orders").alias("pair_orders"))
+    probed = scratch.store(_probe(candidates, held_orders, large))
+    totals = candidates.join(probed.groupBy(*_PAIR).count(), _PAIR, "left").select(
+        *_PAIR, (F.col("pair_orders") + F.zeroifnull("count")).alias("pair_orders")
+    )
     return _Pairs(totals.where(is_frequent), union_all([met, probed]))
 
 

@@ -31,7 +31,8 @@ def cube_with_distinct(
     together = Window.partitionBy(counted)
 
     def varies(key: str) -> Column:
-        return F.min(F.struct(key)).over(together) != F.max(F.struct(key)).over(together)
+        lowest, highest = F.min(key).over(together), F.max(key).over(together)
+        return (lowest != highest) | (lowest.isNotNull() & F.max(F.isnull(key)).over(together))
 
     varying = sum(F.when(varies(key), bit).otherwise(0) for key, bit in bits.items())
     marked = cells.withColumns({"_varying": varying, LEVEL: F.lit(0)})

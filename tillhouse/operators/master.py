@@ -132,7 +132,7 @@ def with_price_as_of(lines: DataFrame, versions: DataFrame, moment: str) -> Data
         ]
     )
     filled = scan_ranges(
-        split_into_ranges(timeline, ["product_id", "_at", "_is_line"]),
+        split_into_ranges(timeline, ["product_id", "_at", "_is_line", F.hash(*lines.columns)]),
         "product_id",
         previous={"update_id": F.col("_update_id"), "product_price": F.col("_price")},
     )

@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import COUNT, INT, schema_of
-from tillhouse.session import small_frame
 from tillhouse.sources.scratch import Scratch
 
 RANGE = "_range"
@@ -28,13 +26,10 @@ def split_into_ranges(
     """Sort ``rows`` and give each its range and a position that rises with ``order``.
 
     Spark picks the cuts from a random sample, so the result is stored: all later steps must see the
-    same ones. Rows that tie in ``order`` are told apart by their input partition, which lets even a
-    huge group of copies span several ranges.
+    same ones. Rows that tie in ``order`` share a range, so it should tell nearly all rows apart.
     """
     ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
+        rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
     )
@@ -49,18 +44,22 @@ def number_rows(
     after: int = 0,
     scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Number all rows by ``order`` without gaps, from ``after + 1``, in a new first column."""
-    ranged = split_into_ranges(rows, order, scratch)
-    extents = ranged.groupBy(RANGE).agg(F.min(POSITION), F.count("*")).collect()
-    starts = []
-    for number, first_position, size in sorted(extents):
-        starts.append((number, first_position, after + 1))
+    """Number all rows by ``order`` without gaps, from ``after + 1``, in a new first column.
+
+    Ties go by the place in the input, which lets even a huge group of copies span several ranges.
+    ``rows`` must therefore be read from files with no shuffle in between: only then does a task
+    that runs again meet them in the same order.
+    """
+    placed = rows.withColumn(POSITION, F.monotonically_increasing_id())
+    ranged = split_into_ranges(placed, [*order, POSITION], scratch)
+    shifts = {0: 0}
+    for index, first, size in sorted(ranged.groupBy(RANGE).agg(F.min(POSITION), F.count("*")).collect()):
+        shifts[index] = after + 1 - first
         after += size
-    schema = schema_of(**{RANGE: INT, "_first_position": COUNT, "_first_number": COUNT})
-    # One row per shuffle partition, whatever the size of the table.
-    started = ranged.join(F.broadcast(small_frame(ranged.sparkSession, starts, schema)), RANGE)
-    numbered = F.col(POSITION) - F.col("_first_position") + F.col("_first_number")
-    return started.select(numbered.alias(name), *rows.columns)
+    # One number per shuffle partition, whatever the size of the table, folded into a constant.
+    listed = ",".join(str(shifts.get(index, 0)) for index in range(max(shifts) + 1))
+    shift = F.get(F.split(F.lit(listed), ",").cast("array<bigint>"), RANGE)
+    return ranged.select((F.col(POSITION) + shift).alias(name), *rows.columns)
 
 
 def scan_ranges(

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_fraction, or_zero
 from tillhouse.functions.nulls import filled
-from tillhouse.operators.baskets import frequent_pairs, frequent_sets
+from tillhouse.operators.baskets import frequent_pairs, frequent_sets, pairs_and_products
 from tillhouse.operators.graphs import connected_components, pagerank
 from tillhouse.operators.joins import lookup
-from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
 
@@ -58,7 +56,7 @@ def product_pairs(spark: SparkSession, data_dir: str, *, min_orders: int = 3) ->
     A lift above 1 means that the two meet more often than their popularity explains.
     """
     lines = _order_lines(spark, data_dir)
-    pairs, _ = _pairs_and_products(lines, min_orders)
+    pairs, _ = pairs_and_products(lines, min_orders)
     orders = lines.agg(F.count_distinct("order_id")).scalar()
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.withColumn("lift", F.col("pair_orders").cast("double") * orders / expected)
@@ -79,7 +77,7 @@ def product_families(
     Two products are linked if at least ``min_orders`` orders hold both, and these are at least
     ``min_overlap`` of the orders that hold either. A family is named after its lowest product id.
     """
-    pairs, products = _pairs_and_products(_order_lines(spark, data_dir), min_orders)
+    pairs, products = pairs_and_products(_order_lines(spark, data_dir), min_orders)
     both, overlap = F.col("pair_orders"), exact_fraction(min_overlap)
     either = F.col("orders_a") + F.col("orders_b") - both
     linked = pairs.where(both * overlap.denominator >= either * overlap.numerator)
@@ -116,21 +114,5 @@ def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star(spark, data_dir).fact(*keys).where(filled(*keys))
 
 
-def _pairs_and_products(lines: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame]:
-    """Return the frequent pairs with the orders of either product, and all products with theirs."""
-    found, products = run_together(
-        lines.sparkSession,
-        [
-            lambda: materialize(frequent_pairs(lines, min_orders)),
-            lambda: materialize(lines.distinct().groupBy("product_id").count()),
-        ],
-    )
-    pairs = found
-    for side in ("a", "b"):
-        counts = products.toDF(f"product_{side}", f"orders_{side}")
-        pairs = lookup(pairs, counts, f"product_{side}", skew_of=found)
-    return pairs.select(*found.columns, "orders_a", "orders_b"), products
-
-
 def _as_links(pairs: DataFrame) -> DataFrame:
     return pairs.select("product_a", "product_b", "pair_orders").toDF("low", "high", "weight")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import name_matches
 from tillhouse.operators.cube import LEVEL, cube_with_distinct
-from tillhouse.schemas import DIMENSIONS
+from tillhouse.schemas import DIMENSIONS, TOTAL
 from tillhouse.warehouse.star import Star
 
 _CUBE_KEYS = ("store_id", "supplier_id", "gender", "sales_year")
@@ -69,8 +70,10 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = star.fact("date_id", "order_id", "customer_id", "store_id", "supplier_id", "sale")
     for dimension in ("date_dimension", "customer_dimension"):
         sales = star.join(sales, dimension, how="left")
-    rows = sales.withColumns({"sales_year": F.year("order_date"), "line_count": F.lit(1)})
-    cube = cube_with_distinct(rows, _CUBE_KEYS, ["line_count", "sale"], "order_id", "order_count")
-    return cube.select(
-        LEVEL, *_CUBE_KEYS, "line_count", "order_count", or_zero("sale").alias("total_sales")
-    )
+    # Whole cents add up several times faster than wide decimals, and just as exactly.
+    cents = F.zeroifnull((F.col("sale") * 100).cast("long"))
+    measures = {"line_count": F.lit(1), "cents": cents}
+    rows = sales.withColumns({"sales_year": F.year("order_date"), **measures})
+    cube = cube_with_distinct(rows, _CUBE_KEYS, list(measures), "order_id", "order_count")
+    total_sales = (F.col("cents") * Decimal("0.01")).cast(TOTAL).alias("total_sales")
+    return cube.select(LEVEL, *_CUBE_KEYS, "line_count", "order_count", total_sales)

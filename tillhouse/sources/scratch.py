@@ -43,7 +43,8 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read from storage."""
         path = (self.location / uuid.uuid4().hex).path
-        rows.write.parquet(path)
+        # Building dictionaries costs more than it saves for tables that are mostly ids.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self.location.spark.read.schema(rows.schema).parquet(path)
 
 

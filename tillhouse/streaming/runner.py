@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.joins import estimated_bytes
 from tillhouse.operators.master import product_catalogue
 from tillhouse.schemas import TABLES
 from tillhouse.sources.files import Location
@@ -20,7 +19,8 @@ from tillhouse.sources.tables import read_table, table_location
 
 _CHUNKS_PER_BACKLOG = 3
 _MOST_FILES_PER_CHUNK = 1000
-_BYTES_PER_PIECE = 1 << 30
+_ROWS_WORTH_A_TASK = 20_000
+_MOST_ROWS_PER_PIECE = 5_000_000
 
 # Without watermarks state only grows, so it belongs on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
@@ -135,9 +135,14 @@ def each_message_once(feed: DataFrame) -> DataFrame:
 
 
 def _cut_into_pieces(rows: DataFrame, folder: Location, in_order_of: str | None) -> None:
-    pieces = max(_CHUNKS_PER_BACKLOG, estimated_bytes(rows) // _BYTES_PER_PIECE)
-    cut = rows.repartitionByRange(pieces, in_order_of) if in_order_of else rows.repartition(pieces)
-    cut.write.parquet(folder.path)
+    """Write ``rows`` as enough files for several chunks that each keep all cores busy."""
+    count, cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
+    per_chunk = min(math.ceil(count / _CHUNKS_PER_BACKLOG / _ROWS_WORTH_A_TASK), cores)
+    pieces = max(_CHUNKS_PER_BACKLOG * per_chunk, count // _MOST_ROWS_PER_PIECE)
+    if in_order_of:
+        rows.repartitionByRange(pieces, in_order_of).write.parquet(folder.path)
+    else:
+        rows.write.option("maxRecordsPerFile", math.ceil(count / pieces)).parquet(folder.path)
     # A file stream goes by modification time, and the tasks above finish in any order.
     now = int(time.time() * 1000)
     for age, name in enumerate(reversed(folder.names())):
