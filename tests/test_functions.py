@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.support import settings
 from tillhouse.functions import dates, delimited, money, text
-from tillhouse.schemas import COUNT, DATE, INT, MOMENT, MONEY, TEXT, TOTAL, schema_of
+from tillhouse.schemas import COUNT, DATE, MOMENT, MONEY, TEXT, TOTAL, schema_of
 from tillhouse.session import small_frame
+from tillhouse.sources.exports import parse_lines
 
 
 def evaluate(spark, expression, values, kind=TEXT) -> list:
@@ -157,11 +158,17 @@ def read_record(line: str) -> list[str | None] | None:
 def test_every_short_record_is_read_like_a_strict_reader_would(spark):
     lines = ["".join(line) for n in range(9) for line in itertools.product('a",', repeat=n)]
     lines.append('"' + 'x""' * 100_000 + '",,')
-    fields = F.transform(delimited.split_record(F.col("x"), 3), delimited.unquote)
+    fields = F.transform(delimited.split_record(F.col("x"), [delimited.TEXT_FIELD] * 3), delimited.unquote)
     expected = [record if record and len(record) == 3 else None for record in map(read_record, lines)]
     assert evaluate(spark, fields, lines) == expected
 
 
-def test_integers(spark):
-    texts = ["+7", "-0", "0" * 30 + "5", "-2147483648", "2147483648", " 1", "1\n", "1.0", "-", "١"]
-    assert evaluate(spark, delimited.parse_integer(F.col("x"), INT), texts) == [7, 0, 5, -(2**31)] + [None] * 6
+def test_integer_fields(spark):
+    readable = {"+7": 7, '"-0"': 0, "0" * 30 + "5": 5, "-2147483648": -(2**31), "": None, '""': None}
+    unreadable = ["2147483648", " 1", "1\n", "1.0", "-", '"1', "١"]
+    lines = [(f",,,,,,{quantity}",) for quantity in [*readable, *unreadable]]
+    parsed = parse_lines(small_frame(spark, lines, schema_of(line_text=TEXT)), "sales_transactions")
+    assert [tuple(row) for row in parsed.select("status", "quantity").collect()] == [
+        *[("ok", quantity) for quantity in readable.values()],
+        *[("malformed", None)] * len(unreadable),
+    ]

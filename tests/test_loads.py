@@ -9,7 +9,9 @@ from unittest import mock
 import pytest
 
 from tests import shop
-from tests.support import crash_before, rows_of, write_tables
+from tests.awkward import awkward_tables
+from tests.support import crash_before, in_order, rows_of, write_tables
+from tillhouse.plans.layout import compact_warehouse
 from tillhouse.plans.loads import (
     incremental_load_warehouse,
     load_warehouse,
@@ -133,3 +135,26 @@ def test_a_retry_drains_the_pending_table_once(spark, tmp_path, shop_dir, out):
     assert tables["product_dimension"] == [(999, "Tripod", 20)]
     assert tables["pending_transactions"] == [unknown]
     assert tables["rejected_transactions"] == [(*too_many, "overflow")]
+
+
+def test_loading_goes_on_in_a_compacted_copy(spark, tmp_path, shop_dir, out):
+    for delivery in ("first", "second"):
+        load_warehouse(spark, shop_dir, out, delivery=delivery)
+    copy = str(tmp_path / "copy")
+    for _ in range(2):
+        assert ("sales_fact", 12, 2, 1) in rows_of(compact_warehouse(spark, out, copy))
+    assert contents(spark, copy) == contents(spark, out)
+
+    assert load_warehouse(spark, shop_dir, copy, delivery="first").count() == 12
+    fact = load_warehouse(spark, shop_dir, copy, delivery="third")
+    assert rows_of(fact, "transaction_id") == list(zip(range(1, 19)))
+    for source, target in ((out, copy), (copy, out), (out, out)):
+        with pytest.raises(ValueError):
+            compact_warehouse(spark, source, target)
+
+
+def test_compacting_stored_tables_keeps_every_row(spark, tmp_path, out):
+    tables = awkward_tables()
+    compact_warehouse(spark, write_tables(tmp_path / "in", **tables), out)
+    for name in STAR:
+        assert rows_of(read_table(spark, out, name)) == in_order(tables[name])

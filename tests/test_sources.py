@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shop
 from tests.awkward import awkward_tables
 from tests.support import crash_before, in_order, rows_of, write_tables
 from tillhouse import schemas
@@ -18,6 +19,7 @@ from tillhouse.sources.files import Location, OwnFolder
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.scratch import Scratch, shared_folder
 from tillhouse.sources.tables import read_table, write_table
+from tillhouse.streaming.enrichment import stream_enrich
 
 PAIRS = schemas.schema_of(key=schemas.ID, value=schemas.COUNT)
 
@@ -65,6 +67,13 @@ def test_a_replaced_table_is_kept_out_of_sight(spark, pairs, out):
     assert rows_of(spark.read.parquet(str(kept))) == [(1, 1)]
 
 
+def test_a_failed_rewrite_leaves_the_earlier_table_in_place(spark, pairs, out):
+    write_table(Location(spark, out), "report", pairs((1, 1)))
+    with pytest.raises(Exception, match="planned crash"):
+        write_table(Location(spark, out), "report", spark.range(1).where("raise_error('planned crash') IS NULL"))
+    assert rows_of(spark.read.parquet(f"{out}/report.parquet")) == [(1, 1)]
+
+
 def test_an_existing_folder_is_never_taken_for_ones_own(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(Location(spark, str(tmp_path)))
@@ -85,12 +94,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def insert(database: Database, table: str, rows: list[tuple]) -> None:
+    frame = small_frame(database.spark, rows, schemas.TABLES[table])
+    renamed = frame.toDF(*schemas.SOURCE_SYSTEM_COLUMNS[table])
+    database.append(transfers.SOURCE_SYSTEM_TABLES[table], renamed)
+
+
 @pytest.fixture(scope="module")
 def source_database(spark):
-    database, tables = Database.in_memory(spark), awkward_tables()
-    for table, name in transfers.SOURCE_SYSTEM_TABLES.items():
-        rows = small_frame(spark, tables[table], schemas.TABLES[table])
-        database.append(name, rows.toDF(*schemas.SOURCE_SYSTEM_COLUMNS[table]))
+    database = Database.in_memory(spark)
+    for table in transfers.SOURCE_SYSTEM_TABLES:
+        insert(database, table, awkward_tables()[table])
     return database
 
 
@@ -100,6 +114,17 @@ def test_extraction_lands_every_row_unchanged(spark, source_database, out):
         assert rows_of(read_table(spark, out, table)) == in_order(awkward_tables()[table])
 
 
+def test_incremental_extraction_feeds_a_stream_each_row_once(spark, tmp_path, out):
+    database, landing = Database.in_memory(spark), str(tmp_path / "landing")
+    insert(database, "master_data", shop.MASTER)
+    sold = 0
+    for lines in (shop.LOADABLE, shop.LOADABLE[:1], []):
+        insert(database, "sales_transactions", lines)
+        transfers.extract_source_tables(spark, database, landing, incremental=True)
+        sold += len(lines)
+        assert stream_enrich(spark, landing, out).count() == sold
+
+
 def test_reading_is_spread_over_all_connections(source_database):
     columns = schemas.SOURCE_SYSTEM_COLUMNS["sales_transactions"]
     rows = source_database.read("transactions", schemas.TRANSACTIONS, columns)

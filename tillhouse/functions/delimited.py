@@ -6,27 +6,24 @@ lines instead, so the fields are taken apart with regular expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-# A quoted or a plain field. The quantifiers never backtrack, so any length of text is safe.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Patterns for a field, quoted or plain. They never backtrack, so any length of text is safe.
+TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+INTEGER_FIELD = r'(?:[+-]?[0-9]++|"(?:[+-]?[0-9]++)?")?+'
 
 
-def split_record(line: Column, width: int) -> Column:
-    """Return the line's fields, still quoted; null unless it has ``width`` well-formed ones."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, fields)
+def split_record(line: Column, fields: Sequence[str]) -> Column:
+    """Return the line's fields, still quoted; null unless they match the patterns ``fields``."""
+    well_formed = line.rlike(rf"\A{','.join(fields)}\z")
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({TEXT_FIELD}),"), 1)
+    return F.when(well_formed, F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ",")))
 
 
 def unquote(field: Column) -> Column:
     """Return a field's text without its quoting. An empty field is null, quoted or not."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def parse_integer(text: Column, kind: DataType) -> Column:
-    """Read optionally signed ASCII digits as ``kind``; null for anything else or on overflow."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast(kind))

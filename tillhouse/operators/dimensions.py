@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.nulls import filled
 from tillhouse.functions.text import cut_to_fit
 from tillhouse.operators.joins import absent_from
 from tillhouse.operators.ranking import first_per_key
@@ -13,6 +14,12 @@ from tillhouse.schemas import DIMENSIONS
 # The dimensions that order lines describe. The date dimension is generated instead.
 MEMBER_DIMENSIONS = tuple(name for name in DIMENSIONS if name != "date_dimension")
 
+# Picking a first row means sorting, which two kinds of dimension can avoid. An order has no
+# attributes and a product has one catalogue row, so there is nothing to pick. Stores and suppliers
+# are few, so a hash aggregation by day leaves little to sort.
+_DESCRIBED_ONCE = ("order_dimension", "product_dimension")
+_FEW_MEMBERS = ("store_dimension", "supplier_dimension")
+
 
 def members(loaded: DataFrame, dimension: str) -> DataFrame:
     """Return one row of ``dimension`` for each of its ids among the loaded rows.
@@ -21,12 +28,14 @@ def members(loaded: DataFrame, dimension: str) -> DataFrame:
     order date and order id, so the result doesn't depend on how the input is ordered or split.
     """
     key, *attributes = DIMENSIONS[dimension].names
-    named = loaded.where(F.col(key).isNotNull())
-    if not attributes:
-        return named.select(key).distinct()
+    described = [key, *map(cut_to_fit, attributes)]
+    rows = loaded.where(filled(key))
+    if dimension in _DESCRIBED_ONCE:
+        return rows.select(*described).distinct()
+    if dimension in _FEW_MEMBERS:
+        rows = rows.groupBy(key, "order_date", *attributes).agg(F.min("order_id").alias("order_id"))
     order = ["order_date", "order_id", *attributes]
-    first = first_per_key(named.select(key, *order), key, order)
-    return first.select(key, *[cut_to_fit(column) for column in attributes])
+    return first_per_key(rows.select(key, *order), key, order).select(*described)
 
 
 def new_members(loaded: DataFrame, dimension: str, stored: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Enriching order lines with master data. The same functions serve tables and streams.
 
 ``catalogue`` is always a table with one priced row per product, as ``product_catalogue`` makes it.
-For a stream, pass the rows that have landed so far as ``skew_of``; see ``joins.lookup``.
+A stream brings its own ``join``; see ``StreamJob.join_from``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from tillhouse.functions.dates import parse_date
 from tillhouse.functions.money import fits_fact, sale_amount
 from tillhouse.operators.joins import lookup
 
+# A many-to-one join: rows, table, key and join type.
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 # What a load can do with an order line. The first outcome that applies counts.
 NO_PRODUCT = "no_product"
 BAD_DATE = "bad_date"
@@ -23,31 +28,27 @@ REJECTIONS = (NO_PRODUCT, BAD_DATE, OVERFLOW)
 
 
 def with_sale(
-    lines: DataFrame, catalogue: DataFrame, how: str = "inner", skew_of: DataFrame | None = None
+    lines: DataFrame, catalogue: DataFrame, how: str = "inner", join: Join = lookup
 ) -> DataFrame:
     """Add the catalogue's columns and ``sale`` to lines that have a product id and a quantity."""
-    joined = lookup(lines, catalogue, "product_id", how, skew_of=skew_of)
+    joined = join(lines, catalogue, "product_id", how)
     attributes = [column for column in catalogue.columns if column != "product_id"]
     sale = sale_amount(F.col("quantity"), F.col("product_price"))
     return joined.select(*lines.columns, *attributes, sale.alias("sale"))
 
 
-def enrich(
-    transactions: DataFrame, catalogue: DataFrame, skew_of: DataFrame | None = None
-) -> DataFrame:
+def enrich(transactions: DataFrame, catalogue: DataFrame, join: Join = lookup) -> DataFrame:
     """Attach product, price, supplier, store and sale to the transactions of known products.
 
     The order date becomes a date, null if it is unreadable, and a missing quantity becomes 0.
     """
     cleaned = {"order_date": parse_date(F.col("order_date")), "quantity": F.zeroifnull("quantity")}
-    return with_sale(transactions, catalogue, skew_of=skew_of).withColumns(cleaned)
+    return with_sale(transactions, catalogue, join=join).withColumns(cleaned)
 
 
-def loadable(
-    transactions: DataFrame, catalogue: DataFrame, skew_of: DataFrame | None = None
-) -> DataFrame:
+def loadable(transactions: DataFrame, catalogue: DataFrame, join: Join = lookup) -> DataFrame:
     """Return the enriched rows that become facts: those with a date and a sale that fits."""
-    enriched = enrich(transactions, catalogue, skew_of)
+    enriched = enrich(transactions, catalogue, join)
     return enriched.where(F.col("order_date").isNotNull() & fits_fact(F.col("sale")))
 
 

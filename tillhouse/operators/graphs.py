@@ -6,10 +6,14 @@ costs one pass at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, hot_keys, lookup, salted_join, union_all
+from tillhouse.operators.joins import SALT, fits_broadcast, hot_keys, lookup, salted, union_all
 from tillhouse.sources.scratch import Scratch
 
 _STEPS_PER_PASS = 6
@@ -24,22 +28,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     scratch = Scratch(links.sparkSession)
     links = scratch.store(links.select("low", "high"))
+    low, high, lowest = F.col("low"), F.col("high"), F.col("lowest")
     while not _only_stars(links):
-        low, lowest = F.col("low"), F.col("lowest")
-        lifted = _with_lowest_neighbour(links, "low", links).select(
-            F.coalesce(lowest, low).alias("low"), "high"
+        large_star = _with_lowest_neighbour(links, "low").select(
+            F.coalesce(lowest, low).alias("low"), high
         )
-        lifted = scratch.store(lifted)
-        merged = _with_lowest_neighbour(lifted, "high", links).select(
-            lowest.alias("low"), F.when(low == lowest, F.col("high")).otherwise(low).alias("high")
+        links = scratch.store(large_star, superseding=links)
+        small_star = _with_lowest_neighbour(links, "high").select(
+            lowest.alias("low"), F.when(low == lowest, high).otherwise(low).alias("high")
         )
-        links = scratch.store(merged.distinct())
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        links = scratch.store(small_star.distinct(), superseding=links)
+    return links.select(high.alias("node"), low.alias("root"))
 
 
-def _with_lowest_neighbour(links: DataFrame, end: str, skew_of: DataFrame) -> DataFrame:
-    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min(links["low"]).alias("lowest"))
-    return lookup(links, lowest, end, "left", skew_of=skew_of)
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` neighbour below the node at one ``end`` of each link, if it has any."""
+    return lookup(links, links.groupBy("high").agg(F.min("low")).toDF(end, "lowest"), end, "left")
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -85,7 +89,8 @@ def pagerank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
         if hubs is None:
             sent = state.join(F.broadcast(edges), "node")
         else:
-            sent = salted_join(edges, state, "node", hubs)
+            spread, copied = salted(edges, state, "node", hubs)
+            sent = spread.join(copied, ["node", SALT])
         is_loop = F.col("node") == F.col("target")
         received = sent.groupBy("target").agg(
             F.sum(F.col("rank") * F.col("weight") / F.col("degree")).alias("inflow"),
@@ -105,15 +110,14 @@ def pagerank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     state = nodes.select("node", "degree", guess.alias("rank"), guess.alias("earlier"))
     boosts = _chebyshev_weights(damping)
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = step(state, next(boosts))
-        state = scratch.store(state)
+        advanced = reduce(step, islice(boosts, _STEPS_PER_PASS), state)
+        state = scratch.store(advanced, superseding=state)
         if _error_bound(state, damping) <= tolerance:
             scores = state.select("node", (F.col("earlier") / count).alias("score"))
             return nodes.select("node", "link_count").join(scores, "node")
 
 
-def _chebyshev_weights(damping: float):
+def _chebyshev_weights(damping: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
     while True:

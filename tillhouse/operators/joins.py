@@ -7,15 +7,30 @@ stream with state. These helpers cover both.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import MapType, NumericType
 
-# A key with this share of the rows is hot, so there are at most 500 hot keys.
-HOT_SHARE = 0.002
+from tillhouse.schemas import INT
+from tillhouse.session import shuffle_partitions
+
+SALT = "_salt"
+
+# Salts are hashed to partitions, so it takes several per partition to load all of them evenly.
+_SALTS_PER_PARTITION = 4
+
+# Any key beyond the 1,000 most frequent has less than 0.1% of the rows, and is joined unsalted.
+_MOST_HOT_KEYS = 1000
+
+# Hot keys are told from about this many bytes of the key column, and at least this share of it.
+_PROFILED_BYTES = 1_000_000
+_LEAST_PROFILED_SHARE = 0.001
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,10 +43,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Find the hot values of ``key`` in one pass over that column, with bounded memory."""
-    frequent = rows.select(key).dropna().freqItems([key], HOT_SHARE).first()
-    return sorted(frequent[0])
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """Map the values of ``key`` that would crowd a partition, null included, to the salts they need.
+
+    Their shares are estimated from a sample. That decides only where rows are joined, never which.
+    """
+    fraction = min(max(_PROFILED_BYTES / max(estimated_bytes(rows), 1), _LEAST_PROFILED_SHARE), 1.0)
+    counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(
+        F.count("*").alias("_rows"), F.grouping(key).alias("_is_total")
+    )
+    top = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(_MOST_HOT_KEYS + 1).collect()
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    needs = {row[key]: math.ceil(all_salts * row["_rows"] / top[0]["_rows"]) for row in top[1:]}
+    return {value: salts for value, salts in needs.items() if salts > 1}
 
 
 def lookup(
@@ -47,48 +71,50 @@ def lookup(
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, with the
     rows of hot keys spread over all partitions. Hot keys are looked for in ``skew_of`` if given:
-    use it when ``rows`` is a stream or costly to compute. ``match_nulls`` lets null equal null.
+    use it when ``rows`` are costly to compute. ``match_nulls`` lets null equal null.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), [key], how, match_nulls)
     hot = hot_keys(rows if skew_of is None else skew_of, key)
-    return salted_join(rows, table, key, hot, how, match_nulls=match_nulls)
+    needed = table if match_nulls else narrowed(table, rows, [key])
+    return _join(*salted(rows, needed, key, hot), [key, SALT], how, match_nulls).drop(SALT)
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    hot: Sequence,
-    how: str = "inner",
-    *,
-    match_nulls: bool = False,
-) -> DataFrame:
-    """Join on ``key``, spreading the rows of the ``hot`` keys and of null over all partitions.
+def salted(
+    rows: DataFrame, table: DataFrame, key: str, hot: Mapping[Any, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare both sides for a join on ``key`` and ``SALT`` that spreads the ``hot_keys``.
 
     Only the table rows of those keys are copied. A row's salt comes from its numbers and its input
     partition, so it parts identical rows too, and a task that runs again picks the same salts.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(*hot) | F.col(key).isNull()
+    values = {value: count for value, count in hot.items() if value is not None}
+    by_value = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
+    salts = (
+        F.when(F.col(key).isNull(), hot.get(None, 1))
+        .when(F.col(key).isin(*values), by_value.cast(MapType(rows.schema[key].dataType, INT))[F.col(key)])
+        .otherwise(1)
+    )
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(every_salt))
-    return _join(spread, copied, [key, "_salt"], how, match_nulls).drop("_salt")
+    spread = rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
+    return spread, table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the ``rows`` whose ``keys``, unique among them, are not in ``stored``.
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the part of a large ``table`` that a few ``rows`` can't match.
 
-    An anti join can't broadcast its left side, so it would shuffle all of a large stored table for
-    the sake of a few new rows. Narrowing that table to their keys first costs only a scan.
+    This takes only a scan, and spares the join that follows from shuffling the whole table for the
+    sake of one small chunk. If the rows' keys fail the size check, the table is returned as it is.
     """
-    known, wanted = stored.select(*keys), rows.select(*keys)
-    if not fits_broadcast(known) and fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+    wanted = rows.select(*keys).distinct()
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the ``rows`` whose ``keys``, unique among them, are not in ``stored``."""
+    return rows.join(narrowed(stored.select(*keys), rows, keys), list(keys), "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

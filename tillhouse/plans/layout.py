@@ -1,4 +1,4 @@
-"""The warehouse's physical layout: named catalog tables, and the fact in folders by year."""
+"""The warehouse's physical layout: catalog tables, folders by year, and compact files."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from tillhouse.operators.joins import absent_from, union_all
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import output_location
+from tillhouse.warehouse.loader import Warehouse
 from tillhouse.warehouse.star import Star
 
 _FACT_BY_YEAR = "sales_fact_by_year.parquet"
@@ -93,10 +94,12 @@ def partition_sales_fact(
     if year is None:
         dated = star.join(star.fact(), "date_dimension", how="left")
         rows = dated.select(*schemas.SALES_FACT.names, F.year("order_date").alias("sales_year"))
-        rows.write.partitionBy("sales_year").parquet(output.vacate(_FACT_BY_YEAR).path)
+        with output.replacing(_FACT_BY_YEAR) as path:
+            rows.write.partitionBy("sales_year").parquet(path)
     else:
         rows = star.sales_of_year(year, *schemas.SALES_FACT.names).drop("order_date")
-        rows.write.parquet((output / _FACT_BY_YEAR).vacate(f"sales_year={year}").path)
+        with (output / _FACT_BY_YEAR).replacing(f"sales_year={year}") as path:
+            rows.write.parquet(path)
     return (
         read_fact_by_year(spark, output.path)
         .groupBy("sales_year")
@@ -113,3 +116,52 @@ def read_fact_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``partition_sales_fact`` wrote. A filter on ``sales_year`` opens only that folder."""
     schema = schemas.schema_of(schemas.SALES_FACT, sales_year=schemas.INT)
     return spark.read.schema(schema).parquet((Location(spark, str(folder)) / _FACT_BY_YEAR).path)
+
+
+def compact_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Copy a warehouse into few, sorted files, from which loading can go on.
+
+    Every load adds a folder to every table, so a stream leaves many small files behind. In the copy
+    each table is one batch, the fact sorted by date id and the others by their first column, which
+    lets filters skip files. The ledger comes along: stop the loads, compact, and resume them on
+    ``output_dir`` with the same saved progress. Returns the rows and files of each table.
+    """
+    source = Warehouse(spark, data_dir)
+    target = Warehouse(spark, output_location(spark, output_dir).path)
+    if source.ledger.location.uri() == target.ledger.location.uri():
+        raise ValueError("A warehouse is compacted into another folder, not into its own.")
+
+    if last := source.ledger.last():
+        if not source.ledger.continues(target.ledger):
+            raise ValueError(f"{target.folder} has loads that {source.folder} lacks.")
+        tables = {name: source.read(name) for name in source.tables}
+        if not target.ledger.last():
+            writes = [
+                partial(target.tables[name].append, last["number"], _sorted(name, rows))
+                for name, rows in tables.items()
+            ]
+            run_together(spark, writes)
+        elif target.tables["sales_fact"].batches() != [last["number"]]:
+            raise ValueError(f"{target.folder} holds an older copy. Compact into a new folder.")
+        source.ledger.copy_to(target.ledger)
+    else:
+        tables = {name: Star(spark, data_dir).table(name) for name in schemas.STAR}
+        target.adopt({name: _sorted(name, rows) for name, rows in tables.items()})
+
+    def account(name: str) -> DataFrame:
+        copy = target.read(name)
+        return copy.select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(tables[name].inputFiles())).alias("files_before"),
+            F.lit(len(copy.inputFiles())).alias("files_after"),
+        )
+
+    return union_all(map(account, tables))
+
+
+def _sorted(table: str, rows: DataFrame) -> DataFrame:
+    order = ["date_id", "transaction_id"] if table == "sales_fact" else rows.columns
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

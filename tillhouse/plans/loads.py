@@ -11,7 +11,7 @@ from tillhouse.operators.enrichment import OVERFLOW, classify
 from tillhouse.operators.integrity import fingerprint
 from tillhouse.operators.master import late_catalogue
 from tillhouse.plans.enrichment import read_sources
-from tillhouse.schemas import DIMENSIONS
+from tillhouse.schemas import DIMENSIONS, STAR
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import output_location
 from tillhouse.sources.tables import read_table
@@ -53,7 +53,8 @@ def incremental_load_warehouse(
     transactions, catalogue = read_sources(spark, data_dir)
     steps = [lambda: delivery or fingerprint(transactions)]
     if not warehouse.ledger.last():
-        steps.append(partial(warehouse.adopt, data_dir))
+        stored = {name: read_table(spark, data_dir, name) for name in STAR}
+        steps.append(partial(warehouse.adopt, stored))
     name, *_ = run_together(spark, steps)
     load = warehouse.load(transactions, catalogue, name)
 

@@ -15,7 +15,7 @@ from tillhouse.reports.suppliers import SUPPLIER_MONTH, rollup_by_supplier, supp
 from tillhouse.reports.views import view_rows
 from tillhouse.schemas import COUNT, TOTAL, schema_of
 from tillhouse.sources.batch_tables import BatchTable
-from tillhouse.sources.scratch import output_location
+from tillhouse.sources.scratch import materialize, output_location
 from tillhouse.warehouse.ledger import Ledger
 
 _SUMMARY = schema_of(SUPPLIER_MONTH, added_rows=COUNT, added_sales=TOTAL, monthly_sales=TOTAL)
@@ -24,10 +24,15 @@ _SUMMARY = schema_of(SUPPLIER_MONTH, added_rows=COUNT, added_sales=TOTAL, monthl
 def source_to_supplier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw transactions and master data to the supplier report with all its subtotals.
 
-    The result is that of ``supplier_sales_rollup`` after ``load_warehouse``, but nothing is written.
+    The result is that of ``supplier_sales_rollup`` after ``load_warehouse``, without the
+    warehouse. One pass over the transactions yields both the sums and each supplier's first name.
     """
-    loaded = loadable(*read_sources(spark, data_dir))
-    return rollup_by_supplier(loaded, members(loaded, "supplier_dimension"))
+    daily = materialize(
+        loadable(*read_sources(spark, data_dir))
+        .groupBy("supplier_id", "supplier_name", "order_date")
+        .agg(F.min("order_id").alias("order_id"), total("sale").alias("sale"))
+    )
+    return rollup_by_supplier(daily, members(daily, "supplier_dimension"))
 
 
 def refresh_supplier_performance(

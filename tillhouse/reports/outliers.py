@@ -49,10 +49,11 @@ def sales_outliers(spark: SparkSession, data_dir: str, *, factor: float = 1.5) -
     Despite the column names nothing is summed by day; ``daily_sales_outliers`` does that.
     """
     star = Star(spark, data_dir)
-    sales = star.sales("product_id", "sale")
+    sales = star.sales("transaction_id", "product_id", "sale")
     compared = lookup(sales, product_means(sales), "product_id", skew_of=star.fact())
     return (
         star.join(compared.where(is_outlier(factor)), "product_dimension")
+        .orderBy("product_id", "order_date", "transaction_id")
         .select(
             "product_id",
             "product_name",
@@ -60,7 +61,6 @@ def sales_outliers(spark: SparkSession, data_dir: str, *, factor: float = 1.5) -
             F.col("sale").alias("daily_sale"),
             F.col("avg_sale").alias("avg_daily_sale"),
         )
-        .orderBy("product_id", "order_date")
     )
 
 

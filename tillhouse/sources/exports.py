@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.delimited import parse_integer, split_record, unquote
+from tillhouse.functions.delimited import INTEGER_FIELD, TEXT_FIELD, split_record, unquote
+from tillhouse.functions.nulls import filled
 from tillhouse.operators.ordered import POSITION, RANGE, scan_ranges
 
 OK = "ok"
@@ -49,22 +50,18 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     the wrong number of fields, a stray quote or a bad number. Only ``ok`` lines get values.
     """
     schema, text = schemas.TABLES[table], F.col("line_text")
-    split = lines.withColumn("_fields", split_record(text, len(schema)))
-    values, checks = {}, [F.col("_fields").isNotNull()]
-    for index, field in enumerate(schema):
-        field_text = unquote(F.get("_fields", index))
-        if field.dataType == schemas.TEXT:
-            values[field.name] = field_text
-        else:
-            values[field.name] = parse_integer(field_text, field.dataType)
-            checks.append(field_text.isNull() | F.col(field.name).isNotNull())
-
+    numbers = [field for field in schema if field.dataType != schemas.TEXT]
+    record = split_record(text, [INTEGER_FIELD if field in numbers else TEXT_FIELD for field in schema])
+    texts = {f"_{name}": unquote(F.get("_record", at)) for at, name in enumerate(schema.names)}
+    values = {field.name: F.col(f"_{field.name}").try_cast(field.dataType) for field in schema}
+    in_range = [filled(field.name) == filled(f"_{field.name}") for field in numbers]
     is_header = text.startswith(schemas.SOURCE_SYSTEM_COLUMNS[table][0] + ",")
     status = (
         F.when(text.isNull() | (text == "") | is_header, SKIPPED)
-        .when(reduce(and_, checks), OK)
+        .when(reduce(and_, in_range, filled("_record")), OK)
         .otherwise(MALFORMED)
     )
+    split = lines.withColumn("_record", record).withColumns(texts)
     judged = split.withColumns(values).withColumn("status", status)
     kept = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in schema.names]
     # Passing the result through a generator keeps later filters on ``status`` above it. Pushed

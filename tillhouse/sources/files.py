@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -75,15 +77,25 @@ class Location:
         What an earlier run left there is kept in the hidden subfolder ``_replaced``, where readers
         don't see it. How long it stays is up to the folder's owner.
         """
-        system, current = (self / name).resolve()
-        if system.exists(current):
+        if (self / name).exists():
             stamp = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            _, kept = (self / "_replaced" / stamp / name).resolve()
-            system.mkdirs(kept.getParent())
-            if not system.rename(current, kept):
-                raise OSError(f"Can't move {(self / name).path} aside.")
+            (self / name)._move_to(self / "_replaced" / stamp / name)
         return self / name
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """Yield the path to write the output ``name`` to.
+
+        An earlier version stays in place until the block has succeeded, and is then kept as in
+        ``vacate``.
+        """
+        if not (self / name).exists():
+            yield (self / name).path
+            return
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        yield draft.path
+        draft._move_to(self.vacate(name))
+
     def set_modified(self, epoch_millis: int) -> None:
         """Set a file's modification time, where the file system has one to set."""
         system, path = self.resolve()
@@ -94,6 +106,12 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _move_to(self, target: Location) -> None:
+        (system, source), (_, destination) = self.resolve(), target.resolve()
+        system.mkdirs(destination.getParent())
+        if not system.rename(source, destination):
+            raise OSError(f"Can't move {self.path} to {target.path}.")
+
 
 class OwnFolder:
     """A folder that this run created. Such folders are the only ones that the library removes."""

@@ -32,6 +32,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._folder = OwnFolder(shared_folder(spark) / f"tillhouse-{uuid.uuid4().hex}")
         self._folder.remove_at_exit()
+        self._tables: dict[DataFrame, OwnFolder] = {}
         self.location = self._folder.location
 
     def __enter__(self) -> Scratch:
@@ -40,12 +41,20 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self._folder.remove()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as read from storage."""
-        path = (self.location / uuid.uuid4().hex).path
+    def store(self, rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once and return them as read from storage.
+
+        ``superseding`` is an earlier table of an iteration. If it was stored here, it is removed.
+        """
+        folder = OwnFolder(self.location / uuid.uuid4().hex)
         # Building dictionaries costs more than it saves for tables that are mostly ids.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-        return self.location.spark.read.schema(rows.schema).parquet(path)
+        writer = rows.write.mode("append").option("parquet.enable.dictionary", "false")
+        writer.parquet(folder.location.path)
+        stored = self.location.spark.read.schema(rows.schema).parquet(folder.location.path)
+        self._tables[stored] = folder
+        if superseding in self._tables:
+            self._tables.pop(superseding).remove()
+        return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:

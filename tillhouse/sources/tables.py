@@ -22,6 +22,6 @@ def read_table(spark: SparkSession, folder: str, table: str, *columns: str) -> D
 
 def write_table(folder: Location, table: str, rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a table, in place of any earlier version, and return what was written."""
-    path = folder.vacate(f"{table}.parquet").path
-    rows.write.parquet(path)
-    return folder.spark.read.schema(rows.schema).parquet(path)
+    with folder.replacing(f"{table}.parquet") as path:
+        rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet((folder / f"{table}.parquet").path)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.enrichment import enrich, with_sale
 from tillhouse.operators.joins import absent_from, lookup, union_all
-from tillhouse.operators.master import first_updates, priced, product_catalogue
+from tillhouse.operators.master import first_updates, priced
 from tillhouse.reports.outliers import is_outlier, product_means
 from tillhouse.schemas import ID, MOMENT, MONEY, TOTAL, TRANSACTION_FEED, schema_of
 from tillhouse.session import run_together
 from tillhouse.sources.batch_tables import BatchTable
-from tillhouse.sources.scratch import Scratch, materialize
+from tillhouse.sources.scratch import Scratch
 from tillhouse.streaming.runner import Pace, StreamJob, each_message_once
 
 _KNOWN_PRODUCTS = schema_of(
@@ -29,8 +29,8 @@ def stream_enrich(
 ) -> DataFrame:
     """Enrich the transaction stream with master data and compute each sale as it arrives."""
     job = StreamJob(spark, "enrich", data_dir, output_dir, pace)
-    landed = job.table("sales_transactions")
-    enriched = enrich(job.stream("sales_transactions"), job.catalogue(), skew_of=landed)
+    transactions = job.stream("sales_transactions")
+    enriched = enrich(transactions, job.catalogue(), job.join_from("sales_transactions"))
     return job.append_to("enriched_transactions", enriched)
 
 
@@ -47,9 +47,9 @@ def stream_outlier_alerts(
     Redeliveries are dropped after the comparison, so only the ids of alerts are kept as state.
     """
     job = StreamJob(spark, "outlier_alerts", data_dir, output_dir, pace)
-    prices = product_catalogue(job.table("master_data")).select("product_id", "product_price")
-    norms = materialize(prices.join(product_means(job.table("sales_fact")), "product_id"))
-    valued = with_sale(job.stream("transaction_feed"), norms, skew_of=job.table("transaction_feed"))
+    prices = job.catalogue().select("product_id", "product_price")
+    norms = prices.join(product_means(job.table("sales_fact")), "product_id")
+    valued = with_sale(job.stream("transaction_feed"), norms, join=job.join_from("transaction_feed"))
     alerts = valued.where(is_outlier(factor)).select(
         "message_id", "product_id", "received_at", "sale", "avg_sale"
     )
@@ -90,8 +90,7 @@ class _LateMatcher:
         self.matched = BatchTable(job.output / "matched_messages.parquet", _MATCHED)
         self.pending = BatchTable(job.output / "pending_messages.parquet", TRANSACTION_FEED)
         self.rejected = BatchTable(job.output / "rejected_messages.parquet", TRANSACTION_FEED)
-        from_the_start = product_catalogue(job.table("master_data"))
-        self.products.start_with(from_the_start.withColumn("known_at", F.lit(None).cast(MOMENT)))
+        self.products.start_with(job.catalogue().withColumn("known_at", F.lit(None)))
 
     def take(self, number: int, chunk: DataFrame) -> None:
         """Process a chunk of messages and of product ids that updates have announced."""

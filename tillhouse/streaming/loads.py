@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import share
 from tillhouse.functions.nulls import filled
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import narrowed, union_all
 from tillhouse.operators.master import product_catalogue
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.streaming.runner import Pace, StreamJob
@@ -101,10 +101,11 @@ def _load(job: StreamJob) -> Warehouse:
     def load_chunk(number: int, chunk: DataFrame) -> None:
         # The query's id stays the same across restarts and differs between streams.
         stream = job.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        catalogue = product_catalogue(job.table("master_data"))
+        lines = warehouse.read("pending_transactions").unionByName(chunk)
+        catalogue = product_catalogue(narrowed(job.table("master_data"), lines, ["product_id"]))
         warehouse.load(chunk, catalogue, f"{_CHUNK_PREFIX}{stream}/{number}", verify=False)
 
     job.for_each_chunk(job.stream("sales_transactions"), load_chunk)
     if warehouse.ledger.next_number() == loads_before:
-        warehouse.retry_pending(product_catalogue(job.table("master_data")), verify=False)
+        warehouse.retry_pending(job.catalogue(), verify=False)
     return warehouse

@@ -33,7 +33,7 @@ def stream_hourly_store_sales(
     job = StreamJob(spark, "hourly_store_sales", data_dir, output_dir, pace)
     feed = job.stream("transaction_feed").where(filled("ordered_at", "product_id"))
     messages = feed.select("message_id", "received_at", "ordered_at", "product_id", "quantity")
-    catalogue = job.catalogue()
+    prices = job.catalogue().select("product_id", "product_price", "store_id")
     keys = ["store_id", "hour_start"]
     hours = TotalsTable(job.output / "hourly_store_sales.parquet", _HOURLY_SALES, keys)
 
@@ -45,7 +45,7 @@ def stream_hourly_store_sales(
         )
         hours.upsert(number, hourly)
 
-    valued = with_sale(each_message_once(messages), catalogue, skew_of=job.table("transaction_feed"))
+    valued = with_sale(each_message_once(messages), prices, join=job.join_from("transaction_feed"))
     hour_start = start_of_hour(F.col("ordered_at")).alias("hour_start")
     is_late = (_delay() > LATE_AFTER_MICROS).alias("is_late")
     job.for_each_chunk(valued.select("store_id", hour_start, is_late, "sale"), add)

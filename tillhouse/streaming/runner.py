@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.enrichment import Join
+from tillhouse.operators.joins import SALT, fits_broadcast, hot_keys, salted
 from tillhouse.operators.master import product_catalogue
 from tillhouse.schemas import TABLES
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize, output_location
 from tillhouse.sources.tables import read_table, table_location
@@ -22,13 +25,7 @@ _MOST_FILES_PER_CHUNK = 1000
 _ROWS_WORTH_A_TASK = 20_000
 _MOST_ROWS_PER_PIECE = 5_000_000
 
-# Without watermarks state only grows, so it belongs on the executors' disks and not on their heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -62,14 +59,35 @@ class StreamJob:
         self.output = output_location(spark, output_dir)
         default_progress = self.output / "progress" / name
         self.progress = Location(spark, str(progress_dir)) if progress_dir else default_progress
+        self._after_run = ExitStack()
 
     def table(self, name: str) -> DataFrame:
         """Return an input table as it is right now."""
         return read_table(self.spark, self.data_dir, name)
 
     def catalogue(self) -> DataFrame:
-        """Return the product catalogue as of now, computed once for all chunks of this run."""
-        return materialize(product_catalogue(self.table("master_data")))
+        """Return the product catalogue as it is right now."""
+        return product_catalogue(self.table("master_data"))
+
+    def join_from(self, streamed: str) -> Join:
+        """Return ``lookup`` for rows of the stream ``streamed``, with the table prepared once per run.
+
+        A table too large to broadcast is kept partitioned and sorted, so only the chunks are ever
+        shuffled. Hot keys are taken from the rows that have landed so far.
+        """
+
+        def join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+            table = materialize(table)
+            if fits_broadcast(table):
+                return rows.join(F.broadcast(table), key, how)
+            spread, copied = salted(rows, table, key, hot_keys(self.table(streamed), key))
+            placed = copied.repartition(shuffle_partitions(self.spark), key, SALT)
+            prepared = placed.sortWithinPartitions(key, SALT).persist()
+            self._after_run.callback(prepared.unpersist)
+            prepared.count()
+            return spread.join(prepared, [key, SALT], how).drop(SALT)
+
+        return join
 
     def stream(self, table: str, in_order_of: str | None = None) -> DataFrame:
         """Read an input table as a stream of its files, oldest first; see ``landing``."""
@@ -121,12 +139,11 @@ class StreamJob:
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", (self.progress / "checkpoint").path)
-        with _default_settings(self.spark, _STATE_SETTINGS):
-            query = writer.trigger(**trigger).start()
-        try:
+        with self._after_run:
+            with _default_settings(self.spark, _state_settings(self.spark)):
+                query = writer.trigger(**trigger).start()
+            self._after_run.callback(query.stop)
             query.awaitTermination()
-        finally:
-            query.stop()
 
 
 def each_message_once(feed: DataFrame) -> DataFrame:
@@ -150,6 +167,18 @@ def _cut_into_pieces(rows: DataFrame, folder: Location, in_order_of: str | None)
     folder.add_file("_READY")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Without watermarks state only grows, so it belongs on the executors' disks, not their heaps."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition commits a state store per chunk; Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the session leaves open. A query copies them when it starts."""

@@ -93,5 +93,6 @@ def stream_top_customers(
 
 
 def _loadable_stream(job: StreamJob) -> DataFrame:
-    landed = job.table("sales_transactions")
-    return loadable(job.stream("sales_transactions"), job.catalogue(), skew_of=landed)
+    transactions = job.stream("sales_transactions")
+    catalogue = job.catalogue().select("product_id", "product_price", "store_id", "supplier_id")
+    return loadable(transactions, catalogue, job.join_from("sales_transactions"))

@@ -39,6 +39,16 @@ class Ledger:
         name = f"{number:010d}{_file_ending(record['delivery'])}"
         self.location.add_file(name, json.dumps(record))
 
+    def copy_to(self, other: Ledger) -> None:
+        """Enter all these loads in ``other``, which must not have loads of its own."""
+        for name in self.location.names()[other.next_number() :]:
+            other.location.add_file(name, (self.location / name).read_text())
+
+    def continues(self, other: Ledger) -> bool:
+        """Tell whether the loads of ``other`` are the first loads of this ledger."""
+        theirs = other.location.names()
+        return self.location.names()[: len(theirs)] == theirs
+
     def _read(self, names: list[str]) -> dict | None:
         return json.loads((self.location / names[-1]).read_text()) if names else None
 

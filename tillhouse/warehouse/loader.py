@@ -9,6 +9,7 @@ the next attempt writes the same folders again.
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -31,7 +32,7 @@ from tillhouse.session import run_together, small_frame
 from tillhouse.sources.batch_tables import BatchTable
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import read_table, table_location
+from tillhouse.sources.tables import table_location
 from tillhouse.warehouse.ledger import Ledger
 
 _TABLES = {
@@ -103,16 +104,15 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).json(self.ledger.location.path)
 
-    def adopt(self, stored_dir: str) -> Load:
-        """Start this warehouse as a copy of the star schema in ``stored_dir``, unless it has."""
+    def adopt(self, stored: Mapping[str, DataFrame]) -> Load:
+        """Start this warehouse as a copy of the seven tables of another one, unless it has."""
         if done := self.ledger.find(_ADOPTION):
             return Load(**done)
         if self.ledger.next_number():
             raise ValueError(f"{self.folder} has loads of its own and can't adopt other tables.")
         started_at = time.time()
-        stored = {name: read_table(self.spark, stored_dir, name) for name in schemas.STAR}
         fact, days = stored["sales_fact"], stored["date_dimension"]
-        stored["date_dimension"] = calendar.with_attributes(days)
+        stored = {**stored, "date_dimension": calendar.with_attributes(days)}
         (count, highest_id), date_id_base, *_ = run_together(
             self.spark,
             [
@@ -230,9 +230,9 @@ class Warehouse:
             primary_key_violations({**dimensions, "sales_fact": fact}),
             foreign_key_violations(fact, dimensions),
         ]
-        for violation in run_together(self.spark, [check.first for check in checks]):
-            if violation:
-                raise IntegrityError(f"Load {number} breaks a key: {violation.asDict()}")
+        for check, broken in zip(checks, run_together(self.spark, [c.count for c in checks])):
+            if broken:
+                raise IntegrityError(f"Load {number} breaks {broken} keys, such as {check.first()}.")
 
     def _commit(self, **fields) -> Load:
         load = Load(finished_at=time.time(), **fields)
