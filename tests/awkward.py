@@ -34,8 +34,10 @@ DAYS = [
     )
 ]
 PAUSES = [0, 0, 1, 1_800_000_000, 1_800_000_001, 3_600_000_000, 3_600_000_001, -5, 90_000_000_000]
-NUMBER_FIELDS = ["1", "7", "+3", "-0", '"42"', "", '""', "007"] * 4 + [" 1", "1.0", "2147483648", "9" * 19]
-TEXT_FIELDS = ["plain", " padded ", '"a,b"', '"say ""hi"""', '""""', "", "ü"] * 4 + ['a"b', '"open', '"x"y']
+NUMBER_FIELDS = ["1", "7", "+3", "-0", '"42"', "", '""', "007"] * 4
+NUMBER_FIELDS += [" 1", "1.0", "2147483648", "9" * 19]
+TEXT_FIELDS = ["plain", " padded ", '"a,b"', '"say ""hi"""', '""""', "", "ü"] * 4
+TEXT_FIELDS += ['a"b', '"open', '"x"y']
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -58,7 +60,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def message(number: int) -> tuple:
         received = moment()
         ordered = [received - dt.timedelta(microseconds=pause) for pause in PAUSES]
-        return number, received, *row(ordered, ORDERS, PRODUCTS, CUSTOMERS, NAMES, GENDERS, QUANTITIES)
+        line = row(ordered, ORDERS, PRODUCTS, CUSTOMERS, NAMES, GENDERS, QUANTITIES)
+        return number, received, *line
 
     def export_line(number: int) -> tuple:
         source, kinds = chance.choice([("transactions", "ntnnttn"), ("master", "nttntnt")])

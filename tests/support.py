@@ -89,7 +89,7 @@ def assert_matches(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Assert that a result has the columns, types and rows of a specification."""
     expected = query(data_dir, sql)
     kinds = [str(kind).lower() for kind in expected.types]
-    assert frame.dtypes == [(name, _SQL_TYPES.get(k, k)) for name, k in zip(expected.columns, kinds)]
+    assert frame.dtypes == list(zip(expected.columns, map(_SQL_TYPES.get, kinds, kinds)))
     actual, wanted = rows_of(frame), in_order(expected.fetchall())
     if len(actual) != len(wanted) or not all(map(_same_row, actual, wanted)):
         extra, missing = Counter(actual) - Counter(wanted), Counter(wanted) - Counter(actual)
@@ -138,5 +138,8 @@ def crash_before(owner: type, method: str, when: Callable[..., bool]) -> Iterato
             raise Crash("planned crash")
         return original(*arguments)
 
-    with mock.patch.object(owner, method, crashing), pytest.raises(Exception, match="planned crash"):
+    with (
+        mock.patch.object(owner, method, crashing),
+        pytest.raises(Exception, match="planned crash"),
+    ):
         yield

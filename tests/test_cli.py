@@ -32,5 +32,6 @@ def test_a_result_is_shown(spark, shop_dir, capsys):
 
 def test_a_streaming_result_is_saved(spark, shop_dir, out, tmp_path):
     saved = str(tmp_path / "saved")
-    main(["stream_enrich", shop_dir, "--output-dir", out, "--files-per-chunk", "5", "--save", saved])
+    options = ["--output-dir", out, "--files-per-chunk", "5", "--save", saved]
+    main(["stream_enrich", shop_dir, *options])
     assert len(rows_of(spark.read.parquet(saved))) == 8

@@ -52,7 +52,7 @@ def test_means_are_exact_at_halves_and_on_the_boundary(spark):
     rows = [("0.01", 32, "0"), ("-0.01", 32, "0"), ("20.00", 3, "10.00"), ("20.00", 3, "10.01")]
     frame = small_frame(
         spark,
-        [(Decimal(summed), count, Decimal(sale)) for summed, count, sale in rows] + [(None, 0, None)],
+        [(Decimal(summed), n, Decimal(sale)) for summed, n, sale in rows] + [(None, 0, None)],
         schema_of(summed=TOTAL, n=COUNT, sale=MONEY),
     )
     mean = money.mean_amount(frame.summed, frame.n).cast("string")
@@ -102,7 +102,8 @@ def test_unsupported_date_formats_are_refused(spark, layout):
 
 def test_calendar_attributes(spark):
     days = [dt.date(2019, 12, 20) + dt.timedelta(offset) for offset in range(400)]
-    described = evaluate(spark, F.struct(*dates.calendar_attributes(F.col("x")).values()), days, DATE)
+    attributes = F.struct(*dates.calendar_attributes(F.col("x")).values())
+    described = evaluate(spark, attributes, days, DATE)
     assert [tuple(row) for row in described] == [
         (str(d), d.year, d.month, d.day, f"{d:%A}".upper(), d.day, int(f"{d:%j}")) for d in days
     ]
@@ -110,7 +111,8 @@ def test_calendar_attributes(spark):
 
 def test_timestamps_ignore_daylight_saving_time(spark):
     moments = [dt.datetime(2020, 3, 8, 2, 30, 15, 7), dt.datetime(1969, 12, 31, 23, 59, 59, 999999)]
-    parts = F.struct(dates.start_of_hour(F.col("x")), dates.start_of_minute(F.col("x")), dates.epoch_micros(F.col("x")))
+    functions = (dates.start_of_hour, dates.start_of_minute, dates.epoch_micros)
+    parts = F.struct(*[function(F.col("x")) for function in functions])
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         results = evaluate(spark, parts, moments, MOMENT)
     assert [tuple(row) for row in results] == [
@@ -158,13 +160,15 @@ def read_record(line: str) -> list[str | None] | None:
 def test_every_short_record_is_read_like_a_strict_reader_would(spark):
     lines = ["".join(line) for n in range(9) for line in itertools.product('a",', repeat=n)]
     lines.append('"' + 'x""' * 100_000 + '",,')
-    fields = F.transform(delimited.split_record(F.col("x"), [delimited.TEXT_FIELD] * 3), delimited.unquote)
-    expected = [record if record and len(record) == 3 else None for record in map(read_record, lines)]
+    split = delimited.split_record(F.col("x"), [delimited.TEXT_FIELD] * 3)
+    fields = F.transform(split, delimited.unquote)
+    expected = [found if found and len(found) == 3 else None for found in map(read_record, lines)]
     assert evaluate(spark, fields, lines) == expected
 
 
 def test_integer_fields(spark):
-    readable = {"+7": 7, '"-0"': 0, "0" * 30 + "5": 5, "-2147483648": -(2**31), "": None, '""': None}
+    readable = {"+7": 7, '"-0"': 0, "0" * 30 + "5": 5, "-2147483648": -(2**31)}
+    readable |= {"": None, '""': None}
     unreadable = ["2147483648", " 1", "1\n", "1.0", "-", '"1', "١"]
     lines = [(f",,,,,,{quantity}",) for quantity in [*readable, *unreadable]]
     parsed = parse_lines(small_frame(spark, lines, schema_of(line_text=TEXT)), "sales_transactions")

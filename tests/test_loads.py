@@ -53,7 +53,8 @@ def test_every_row_is_loaded_pending_or_rejected(loaded):
 
 def test_dimensions_hold_the_members_of_loaded_rows_only(loaded):
     assert loaded["customer_dimension"] == [(1, "Customer A", "Male"), (2, "Customer B", "Female")]
-    assert loaded["product_dimension"] == [(101, "Drone", 100), (102, "Gimbal", 50.5), (103, "Laptop", 0)]
+    products = [(101, "Drone", 100), (102, "Gimbal", 50.5), (103, "Laptop", 0)]
+    assert loaded["product_dimension"] == products
     assert loaded["order_dimension"] == [(1,), (2,), (3,), (4,), (5,)]
     assert len(loaded["date_dimension"]) == 365 + 366
 
@@ -113,7 +114,10 @@ def test_deliveries_are_added_once_and_stored_rows_never_change(spark, tmp_path,
     assert rows_of(second.groupBy("is_new").count()) == [(False, 7), (True, 6)]
     tables = contents(spark, out)
     assert tables["sales_fact"][:2] == [orphan, (41, 7, 1, 1, 101, 1, 1, 100)]
-    assert tables["customer_dimension"] == [(1, "Stored spelling", None), (2, "Customer B", "Female")]
+    assert tables["customer_dimension"] == [
+        (1, "Stored spelling", None),
+        (2, "Customer B", "Female"),
+    ]
     assert tables["pending_transactions"] == [shop.WAITING] * 2
     assert rows_of(check_foreign_keys(spark, out)) == [("date_id", 20190407, 1)]
 

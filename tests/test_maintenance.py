@@ -77,7 +77,10 @@ def test_new_days_avoid_stored_ids_and_keep_stored_rows(spark, tmp_path, out):
     stored = [(20200229, dt.date(2020, 2, 28)), (2**63 - 1, None)]
     data_dir = write_tables(tmp_path / "in", date_dimension=stored)
     days = dimensions.generate_calendar(spark, data_dir, out, start="2020-02-28", end="2020-02-29")
-    assert rows_of(days, "dates", "date_id") == [("2020-02-28", 20200229), ("2020-02-29", 120200229)]
+    assert rows_of(days, "dates", "date_id") == [
+        ("2020-02-28", 20200229),
+        ("2020-02-29", 120200229),
+    ]
     assert dimensions.generate_calendar(spark, data_dir, out, start="2021-01-01").isEmpty()
     assert written(out, "date_dimension", "date_id") == [(20200229,), (120200229,), (2**63 - 1,)]
 
@@ -107,8 +110,10 @@ def test_one_year_is_read_and_rewritten_alone(spark, tmp_path, out):
 def test_violating_keys_are_written(spark, tmp_path, shop_dir, out):
     write_tables(tmp_path / "in", master_data=[*shop.MASTER, {}])
     verdicts = quality.check_primary_keys(spark, shop_dir, out)
-    assert rows_of(verdicts.where("NOT passed")) == [("master_data", "product_id", 6, 1, 1, 1, False)]
-    assert written(out, "primary_key_violations") == [("master_data", 101, 2), ("master_data", None, 1)]
+    failed = rows_of(verdicts.where("NOT passed"))
+    assert failed == [("master_data", "product_id", 6, 1, 1, 1, False)]
+    violations = written(out, "primary_key_violations")
+    assert violations == [("master_data", 101, 2), ("master_data", None, 1)]
 
 
 def test_a_further_delivery_is_merged_without_reading_the_fact(spark, tmp_path, shop_dir, out):

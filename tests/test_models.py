@@ -173,7 +173,8 @@ def test_anomalies_are_the_planted_days_and_not_the_busy_weekends(spark, tmp_pat
     for date_id, day in enumerate(days):
         season = 2 if day.month == 12 else 1
         # Store 1 lives on weekends, store 2 on weekdays, and product 30 sells now and then.
-        for store, lines in ((1, 60 if day.weekday() > 4 else 20), (2, 8 if day.weekday() > 4 else 25)):
+        usual_lines = {1: 60, 2: 8} if day.weekday() > 4 else {1: 20, 2: 25}
+        for store, lines in usual_lines.items():
             lines = {(1, rush): 70, (1, closed): 0}.get((store, day), lines * season)
             sales += [(date_id, None, store, chance.randint(5, 15)) for _ in range(lines)]
         if day == bulk or chance.random() < 0.05:

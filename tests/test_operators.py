@@ -71,7 +71,8 @@ def test_few_new_rows_are_checked_without_shuffling_a_large_table(spark):
 
 def test_first_per_key_puts_nulls_last_and_keeps_rows_whole(spark):
     rows = numbers(spark, [(1, None, 1), (1, 5, None), (1, 6, 0), (2, None, None)], "key", "a", "b")
-    assert rows_of(ranking.first_per_key(rows, "key", ["a", "b"])) == [(1, 5, None), (2, None, None)]
+    first = ranking.first_per_key(rows, "key", ["a", "b"])
+    assert rows_of(first) == [(1, 5, None), (2, None, None)]
 
 
 def test_top_per_key_limits_rows_before_the_shuffle(spark):
@@ -120,7 +121,11 @@ def test_quantiles_are_exact(spark):
         groups[key].append(value)
     counts = ordered.value_counts(numbers(spark, rows, "key", "step", "value"), "key", "value")
     assert rows_of(ordered.quantiles(counts, "key", "value", fractions)) == [
-        (key, len(values), *[sorted(values)[math.ceil(f * len(values)) - 1] for f in fractions.values()])
+        (
+            key,
+            len(values),
+            *[sorted(values)[math.ceil(part * len(values)) - 1] for part in fractions.values()],
+        )
         for key, values in sorted(groups.items())
     ]
 
@@ -140,7 +145,8 @@ def test_cube_equals_the_built_in_one(spark):
 
 
 def test_fingerprint_ignores_order_but_not_repeats_or_the_place_of_nulls(spark):
-    variants = [[(1, None), (2, 3)], [(2, 3), (1, None)], [(None, 1), (2, 3)], [(1, None), (2, 3)] * 2]
+    original = [(1, None), (2, 3)]
+    variants = [original, original[::-1], [(None, 1), (2, 3)], original * 2]
     first, reordered, *others = [fingerprint(numbers(spark, rows, "a", "b")) for rows in variants]
     assert first == reordered and first not in others
 
@@ -148,27 +154,30 @@ def test_fingerprint_ignores_order_but_not_repeats_or_the_place_of_nulls(spark):
 def order_lines(seed: int) -> list[tuple]:
     chance = random.Random(seed)
     sizes = [chance.randint(1, 5) for _ in range(150)] + [8, 9, 12, 12, 20, 40]
-    return [(order, chance.randint(-3, 25)) for order, size in enumerate(sizes) for _ in range(size)]
+    orders = [order for order, size in enumerate(sizes) for _ in range(size)]
+    return [(order, chance.randint(-3, 25)) for order in orders]
 
 
 def count_sets(lines: list[tuple], size: int, min_orders: int) -> dict[tuple, int]:
     orders = defaultdict(set)
     for order, product in lines:
         orders[order].add(product)
-    counts = Counter(ids for products in orders.values() for ids in combinations(sorted(products), size))
+    counts = Counter(ids for held in orders.values() for ids in combinations(sorted(held), size))
     return {ids: count for ids, count in counts.items() if count >= min_orders}
 
 
 @pytest.mark.parametrize(("min_orders", "block_size"), [(1, 5), (2, 2), (4, 5), (3, 100)])
 def test_frequent_pairs(spark, min_orders, block_size):
     lines = order_lines(min_orders)
-    found = baskets.frequent_pairs(numbers(spark, lines, "order_id", "product_id"), min_orders, block_size)
-    assert rows_of(found) == sorted((*ids, n) for ids, n in count_sets(lines, 2, min_orders).items())
+    frame = numbers(spark, lines, "order_id", "product_id")
+    expected = [(*ids, count) for ids, count in count_sets(lines, 2, min_orders).items()]
+    assert rows_of(baskets.frequent_pairs(frame, min_orders, block_size)) == sorted(expected)
 
 
 def test_frequent_sets_with_large_orders_at_every_level(spark):
     lines = order_lines(9)
-    found = baskets.frequent_sets(numbers(spark, lines, "order_id", "product_id"), 3, 4, block_size=4)
+    frame = numbers(spark, lines, "order_id", "product_id")
+    found = baskets.frequent_sets(frame, min_orders=3, max_size=4, block_size=4)
     expected = [
         (",".join(map(str, ids)), size, count)
         for size in (2, 3, 4)
@@ -188,7 +197,8 @@ def test_orders_holding_the_whole_catalogue_are_counted_but_not_paired(spark):
 def test_components_of_a_long_chain_a_hub_and_a_clique(spark):
     nodes = random.Random(5).sample(range(-5000, 5000), 900)
     chain, hub, clique = nodes[:400], nodes[400:880], nodes[880:]
-    links = [*zip(chain, chain[1:]), *[(hub[0], node) for node in hub[1:]], *combinations(clique, 2)]
+    spokes = [(hub[0], node) for node in hub[1:]]
+    links = [*zip(chain, chain[1:]), *spokes, *combinations(clique, 2)]
     found = graphs.connected_components(numbers(spark, map(sorted, links), "low", "high"))
     assert rows_of(found) == sorted(
         (node, min(part)) for part in (chain, hub, clique) for node in part if node != min(part)
@@ -204,7 +214,8 @@ def test_pagerank_is_within_its_tolerance_at_every_node(spark, overrides):
     weights = np.zeros((263, 263))
     for low, high, weight in links:
         weights[low, high] = weights[high, low] = weight
-    exact = np.linalg.solve(np.eye(263) - 0.85 * weights / weights.sum(axis=0), np.full(263, 0.15 / 263))
+    walk = weights / weights.sum(axis=0)
+    exact = np.linalg.solve(np.eye(263) - 0.85 * walk, np.full(263, 0.15 / 263))
 
     with settings(spark, overrides):
         rows = rows_of(graphs.pagerank(numbers(spark, links, "low", "high", "weight"), 0.85, 0.001))

@@ -111,7 +111,8 @@ def test_year_and_product_reach_the_scan_of_the_fact(spark):
     quarterly = fact_scan(products.product_quarterly_sales(spark, data_dir))
     assert "GreaterThanOrEqual(date_id," in quarterly
     assert "struct<date_id:bigint,product_id:bigint,sale:decimal(10,2)>" in quarterly
-    assert "EqualTo(product_id,101)" in fact_scan(stores.store_product_monthly_sales(spark, data_dir))
+    monthly = fact_scan(stores.store_product_monthly_sales(spark, data_dir))
+    assert "EqualTo(product_id,101)" in monthly
 
 
 @pytest.mark.parametrize("report", [outliers.sales_outliers, outliers.product_average_sale])

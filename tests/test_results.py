@@ -63,7 +63,8 @@ def checks(request, spark, tmp_path_factory):
         data_dir = write_tables(tmp_path_factory.mktemp(tables))
         overrides = {"spark.sql.shuffle.partitions": "1"}
 
-    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    tests = [item for item in request.session.items if "checks" in item.fixturenames]
+    selected = [test.callspec.params for test in tests]
     names = [parameters["name"] for parameters in selected if parameters["checks"] == tables]
     with settings(spark, overrides), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(check, spark, name, data_dir) for name in names}

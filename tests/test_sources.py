@@ -36,7 +36,8 @@ def test_a_batch_counts_once_it_is_complete_and_only_once(spark, pairs, out):
         table.append(1, pairs((2, 2)))
     assert rows_of(table.read()) == [(1, 1)]
     table.append(table.next_batch(), pairs((3, 3)))
-    assert rows_of(table.read()) == rows_of(spark.read.parquet(out), *PAIRS.names) == [(1, 1), (3, 3)]
+    assert rows_of(table.read()) == [(1, 1), (3, 3)]
+    assert rows_of(spark.read.parquet(out), *PAIRS.names) == [(1, 1), (3, 3)]
 
 
 def test_superseded_versions_are_removed_only_by_the_run_that_wrote_them(spark, pairs, out):
@@ -70,7 +71,8 @@ def test_a_replaced_table_is_kept_out_of_sight(spark, pairs, out):
 def test_a_failed_rewrite_leaves_the_earlier_table_in_place(spark, pairs, out):
     write_table(Location(spark, out), "report", pairs((1, 1)))
     with pytest.raises(Exception, match="planned crash"):
-        write_table(Location(spark, out), "report", spark.range(1).where("raise_error('planned crash') IS NULL"))
+        doomed = spark.range(1).where("raise_error('planned crash') IS NULL")
+        write_table(Location(spark, out), "report", doomed)
     assert rows_of(spark.read.parquet(f"{out}/report.parquet")) == [(1, 1)]
 
 
@@ -138,7 +140,10 @@ def test_a_missing_column_is_named(source_database):
 
 
 def test_extraction_fails_if_the_counts_differ(spark, source_database):
-    with mock.patch.object(Database, "count", return_value=1), pytest.raises(transfers.RowCountError):
+    with (
+        mock.patch.object(Database, "count", return_value=1),
+        pytest.raises(transfers.RowCountError),
+    ):
         transfers.extract_source_tables(spark, source_database)
 
 

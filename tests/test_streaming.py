@@ -109,7 +109,8 @@ def test_the_load_survives_a_crash_and_picks_up_new_master_data(spark, tmp_path,
     assert rows_of(warehouse.read("pending_transactions")) == [shop.WAITING]
 
     report = stream_load_progress(spark, data_dir, out, progress)
-    counts = ("chunk_no", "input_rows", "loaded_rows", "rejected_rows", "waiting_rows", "backlog_rows")
+    kinds = ("input", "loaded", "rejected", "waiting", "backlog")
+    counts = ("chunk_no", *[f"{kind}_rows" for kind in kinds])
     assert rows_of(report, *counts) == [(1, 7, 3, 3, 1, 3), (2, 3, 3, 0, 1, 0)]
     for row in report.collect():
         assert row.service_rate == pytest.approx(row.input_rows / row.seconds)

@@ -47,7 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = {**all_jobs(), "extract_source_tables": extract_source_tables}
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)

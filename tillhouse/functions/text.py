@@ -20,8 +20,8 @@ def cut_to_fit(column: str) -> Column:
 def name_matches(name: Column, wanted: str, matching: str = "exact") -> Column:
     """Compare a name with ``wanted``. White space always counts.
 
-    ``matching`` is ``exact``, ``ignore_case`` (of ASCII letters only) or ``ignore_case_and_accents``
-    (as the default collations of many relational databases do).
+    ``matching`` is ``exact``, ``ignore_case`` (of ASCII letters only) or
+    ``ignore_case_and_accents`` (as the default collations of many relational databases do).
     """
     if matching == "exact":
         return name == wanted

@@ -33,10 +33,10 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend to each customer ``k`` products that they haven't bought before a given day.
 
-    The model is a set of association rules, "orders with this product also hold that one", that have
-    at least ``min_orders`` and ``min_confidence``. A product's score adds up the confidence of the
-    rules that lead to it from each of the customer's purchases. Where rules give fewer than ``k``
-    products, the most widely bought ones fill the list, with scores below any rule's.
+    The model is a set of association rules, "orders with this product also hold that one", that
+    have at least ``min_orders`` and ``min_confidence``. A product's score adds up the confidence of
+    the rules that lead to it from each of the customer's purchases. Where rules give fewer than
+    ``k`` products, the most widely bought ones fill the list, with scores below any rule's.
     """
     sales = Star(spark, data_dir).sales(
         "customer_id",
@@ -105,7 +105,8 @@ def _general_favourites(bought: DataFrame, k: int) -> DataFrame:
     ranked = number_rows(buyers, [F.desc("count"), "product_id"], "popularity_rank").drop("count")
     depths = bought.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
     first, depth = F.col("first"), F.col("depth")
-    pages = depths.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PAGE))))
+    page_starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PAGE))
+    pages = depths.withColumn("first", F.explode(page_starts))
     ranks = F.explode(F.sequence(first, F.least(first + _RANKS_PER_PAGE - 1, depth)))
     wanted = pages.repartition("customer_id", "first").select(
         "customer_id", ranks.alias("popularity_rank")

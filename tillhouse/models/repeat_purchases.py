@@ -29,7 +29,8 @@ def repeat_purchase_scores(
     """Learn how likely each customer is to buy within ``horizon_days`` from ``start``.
 
     Nothing from ``start`` on is read. A logistic regression learns from two earlier moments whose
-    outcome is known by then: one horizon ago, for recent behaviour, and one year ago, for the season.
+    outcome is known by then: one horizon ago, for recent behaviour, and one year ago, for the
+    season.
     """
     sales = Star(spark, data_dir).sales(
         "customer_id",

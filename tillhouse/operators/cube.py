@@ -52,5 +52,6 @@ def _leave_out(rows: DataFrame, bits: dict[str, int], allowed: Column) -> DataFr
     levels = range(1 << len(bits))
     subsets = F.lit([[level for level in levels if level & mask == level] for mask in levels])
     copies = rows.withColumn("_out", F.explode(F.get(subsets, allowed.bitwiseAND(levels[-1]))))
-    kept = {key: F.when(F.col("_out").bitwiseAND(bit) == 0, F.col(key)) for key, bit in bits.items()}
+    out = F.col("_out")
+    kept = {key: F.when(out.bitwiseAND(bit) == 0, F.col(key)) for key, bit in bits.items()}
     return copies.withColumns({**kept, LEVEL: F.col(LEVEL) + F.col("_out")}).drop("_out")

@@ -17,6 +17,7 @@ from tillhouse.operators.joins import SALT, fits_broadcast, hot_keys, lookup, sa
 from tillhouse.sources.scratch import Scratch
 
 _STEPS_PER_PASS = 6
+_NODE_STATE = ("degree", "rank", "earlier")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def pagerank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
         is_loop = F.col("node") == F.col("target")
         received = sent.groupBy("target").agg(
             F.sum(F.col("rank") * F.col("weight") / F.col("degree")).alias("inflow"),
-            *[F.max(F.when(is_loop, F.col(own))).alias(own) for own in ("degree", "rank", "earlier")],
+            *[F.max(F.when(is_loop, F.col(name))).alias(name) for name in _NODE_STATE],
         )
         plain = 1 - damping + damping * F.col("inflow")
         return received.select(

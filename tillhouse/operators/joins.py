@@ -44,13 +44,16 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
-    """Map the values of ``key`` that would crowd a partition, null included, to the salts they need.
+    """Map the values of ``key``, null included, that would crowd a partition to their salt count.
 
     Their shares are estimated from a sample. That decides only where rows are joined, never which.
     """
     fraction = min(max(_PROFILED_BYTES / max(estimated_bytes(rows), 1), _LEAST_PROFILED_SHARE), 1.0)
-    counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(
-        F.count("*").alias("_rows"), F.grouping(key).alias("_is_total")
+    counts = (
+        rows.select(key)
+        .sample(fraction, seed=0)
+        .rollup(key)
+        .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
     )
     top = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(_MOST_HOT_KEYS + 1).collect()
     all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -90,9 +93,10 @@ def salted(
     """
     values = {value: count for value, count in hot.items() if value is not None}
     by_value = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
+    map_type = MapType(rows.schema[key].dataType, INT)
     salts = (
         F.when(F.col(key).isNull(), hot.get(None, 1))
-        .when(F.col(key).isin(*values), by_value.cast(MapType(rows.schema[key].dataType, INT))[F.col(key)])
+        .when(F.col(key).isin(*values), by_value.cast(map_type)[F.col(key)])
         .otherwise(1)
     )
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]

@@ -69,7 +69,7 @@ def late_catalogue(updates: DataFrame) -> DataFrame:
 
 
 def master_rows_for(master: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
-    """Fetch the first ``limit`` master rows of each product in ``requests``, with ``match_rank``."""
+    """Fetch the first ``limit`` master rows of each requested product, with ``match_rank``."""
     wanted = lookup(master, requests.select("product_id").distinct(), "product_id", "left_semi")
     return top_per_key(wanted, ["product_id"], nulls_last(MASTER_ORDER), limit, "match_rank")
 

@@ -53,7 +53,8 @@ def number_rows(
     placed = rows.withColumn(POSITION, F.monotonically_increasing_id())
     ranged = split_into_ranges(placed, [*order, POSITION], scratch)
     shifts = {0: 0}
-    for index, first, size in sorted(ranged.groupBy(RANGE).agg(F.min(POSITION), F.count("*")).collect()):
+    extents = ranged.groupBy(RANGE).agg(F.min(POSITION), F.count("*"))
+    for index, first, size in sorted(extents.collect()):
         shifts[index] = after + 1 - first
         after += size
     # One number per shuffle partition, whatever the size of the table, folded into a constant.

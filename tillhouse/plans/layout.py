@@ -113,7 +113,7 @@ def partition_sales_fact(
 
 
 def read_fact_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what ``partition_sales_fact`` wrote. A filter on ``sales_year`` opens only that folder."""
+    """Read what ``partition_sales_fact`` wrote. A filter on ``sales_year`` skips other folders."""
     schema = schemas.schema_of(schemas.SALES_FACT, sales_year=schemas.INT)
     return spark.read.schema(schema).parquet((Location(spark, str(folder)) / _FACT_BY_YEAR).path)
 

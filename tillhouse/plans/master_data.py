@@ -83,7 +83,8 @@ def pending_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("product_id")
         .agg(F.min("known_at").alias("known_at"), F.max(F.isnull("known_at")).alias("in_master"))
     )
-    feed = read_table(spark, data_dir, "transaction_feed", "message_id", "received_at", "product_id")
+    columns = ("message_id", "received_at", "product_id")
+    feed = read_table(spark, data_dir, "transaction_feed", *columns)
     messages = master_rows.with_product(feed).distinct()
 
     arrival = F.col("received_at")

@@ -57,7 +57,7 @@ def combine_customer_sketches(monthly: DataFrame) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
-    """Estimate, for each store and day with sales, how many customers bought in the last ``days``."""
+    """Estimate, for each store and day with sales, the customers of the last ``days``."""
     keys = ("store_id", "customer_id")
     daily = (
         Star(spark, data_dir)

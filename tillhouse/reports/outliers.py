@@ -37,7 +37,7 @@ def is_outlier(factor: float) -> Column:
 
 
 def product_average_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every sale next to the mean sale of its product. Rows without a product are one group."""
+    """Show every sale next to the mean sale of its product. Those without one form a group."""
     sales = Star(spark, data_dir).fact("transaction_id", "product_id", "sale")
     means = product_means(sales).select("product_id", "avg_sale")
     return lookup(sales, means, "product_id", match_nulls=True)

@@ -29,7 +29,7 @@ def publish_reports(
     k: int = 5,
     factor: float = 1.5,
 ) -> DataFrame:
-    """Write each standard report to its own folder, in place of the last run's, and define the views.
+    """Write each standard report to a folder, in place of the last run's, and define the views.
 
     Returns a row count and a control total per report, both taken from what was written.
     """

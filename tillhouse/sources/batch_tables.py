@@ -131,7 +131,9 @@ class KeyedTable(BatchTable):
 
     def _fold(self, versions: DataFrame) -> DataFrame:
         values = [field for field in self.schema if field.name not in self.keys]
-        merged = [self._merge(field.name).cast(field.dataType).alias(field.name) for field in values]
+        merged = [
+            self._merge(field.name).cast(field.dataType).alias(field.name) for field in values
+        ]
         return versions.groupBy(*self.keys).agg(*merged).select(*self.schema.names)
 
     def _merge(self, column: str) -> Column:

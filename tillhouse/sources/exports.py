@@ -51,7 +51,8 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """
     schema, text = schemas.TABLES[table], F.col("line_text")
     numbers = [field for field in schema if field.dataType != schemas.TEXT]
-    record = split_record(text, [INTEGER_FIELD if field in numbers else TEXT_FIELD for field in schema])
+    patterns = [INTEGER_FIELD if field in numbers else TEXT_FIELD for field in schema]
+    record = split_record(text, patterns)
     texts = {f"_{name}": unquote(F.get("_record", at)) for at, name in enumerate(schema.names)}
     values = {field.name: F.col(f"_{field.name}").try_cast(field.dataType) for field in schema}
     in_range = [filled(field.name) == filled(f"_{field.name}") for field in numbers]

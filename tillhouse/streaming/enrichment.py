@@ -42,14 +42,15 @@ def stream_outlier_alerts(
     factor: float = 1.5,
     pace: Pace | None = None,
 ) -> DataFrame:
-    """Raise one alert for each live sale above ``factor`` times its product's mean in the warehouse.
+    """Raise one alert for each live sale above ``factor`` times its product's stored mean sale.
 
     Redeliveries are dropped after the comparison, so only the ids of alerts are kept as state.
     """
     job = StreamJob(spark, "outlier_alerts", data_dir, output_dir, pace)
     prices = job.catalogue().select("product_id", "product_price")
     norms = prices.join(product_means(job.table("sales_fact")), "product_id")
-    valued = with_sale(job.stream("transaction_feed"), norms, join=job.join_from("transaction_feed"))
+    feed = job.stream("transaction_feed")
+    valued = with_sale(feed, norms, join=job.join_from("transaction_feed"))
     alerts = valued.where(is_outlier(factor)).select(
         "message_id", "product_id", "received_at", "sale", "avg_sale"
     )
@@ -106,11 +107,12 @@ class _LateMatcher:
             products = self.products.read(before=number + 1)
             matched_at = F.greatest("received_at", "known_at")
             matched = with_sale(lines, products).withColumn("matched_at", matched_at)
+            waiting = lookup(lines, products, "product_id", "left_anti")
             run_together(
                 self.job.spark,
                 [
                     partial(self.matched.append, number, matched),
-                    partial(keep_waiting, number, lookup(lines, products, "product_id", "left_anti")),
+                    partial(keep_waiting, number, waiting),
                     partial(self.rejected.append, number, messages.where(~filled("product_id"))),
                 ],
             )

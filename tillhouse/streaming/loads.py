@@ -50,14 +50,16 @@ def stream_load_progress(
     return load_progress(warehouse, job.landing("sales_transactions").path, target_seconds)
 
 
-def load_progress(warehouse: Warehouse, landing_dir: str, target_seconds: float = 60.0) -> DataFrame:
+def load_progress(
+    warehouse: Warehouse, landing_dir: str, target_seconds: float = 60.0
+) -> DataFrame:
     """Compare, per chunk, how fast rows arrive with how fast they are loaded.
 
     It reads only the ledger and the landed files, so it can watch a load that runs elsewhere. A row
-    arrives when its file does. Rates are rows per second: ``arrival_rate`` since the end of the chunk
-    before, ``service_rate`` while the chunk was being loaded. ``backlog_rows`` had arrived but were
-    still unread at the chunk's end, and ``waiting_rows`` lacked master data. At this service rate,
-    a chunk of ``suggested_chunk_rows`` would take ``target_seconds``.
+    arrives when its file does. Rates are rows per second: ``arrival_rate`` since the end of the
+    chunk before, ``service_rate`` while the chunk was being loaded. ``backlog_rows`` had arrived
+    but were still unread at the chunk's end, and ``waiting_rows`` lacked master data. At this
+    service rate, a chunk of ``suggested_chunk_rows`` would take ``target_seconds``.
     """
     landed = warehouse.spark.read.schema(TRANSACTIONS).parquet(landing_dir)
     landed_at = F.col("_metadata.file_modification_time").cast("double")

@@ -83,7 +83,11 @@ def stream_arrival_rates(
 
     # The minutes are bounded by the clock, not by the feed, so all hours are written each time.
     rates = BatchTable(job.output / "arrival_rates.parquet", by_hour(minutes).schema)
-    job.for_each_chunk(minutes, lambda number, rows: rates.replace(number, by_hour(rows)), "complete")
+
+    def publish(number: int, all_minutes: DataFrame) -> None:
+        rates.replace(number, by_hour(all_minutes))
+
+    job.for_each_chunk(minutes, publish, mode="complete")
     return rates.read()
 
 

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.master import first_master_rows, latest_versions, priced_and_flagged
+from tillhouse.operators.master import (
+    UPDATE_ORDER,
+    first_master_rows,
+    latest_versions,
+    priced_and_flagged,
+)
 from tillhouse.schemas import FLAG, ID, MOMENT, MONEY, schema_of
 from tillhouse.sources.batch_tables import KeyedTable
 from tillhouse.streaming.runner import Pace, StreamJob
@@ -29,6 +34,6 @@ def stream_current_prices(
     prices.start_with(starting.withColumns({"update_id": F.lit(None), "received_at": F.lit(None)}))
 
     updates = job.stream("master_updates")
-    latest = latest_versions(updates.select("product_id", "received_at", "update_id", "product_price"))
+    latest = latest_versions(updates.select("product_id", *UPDATE_ORDER, "product_price"))
     job.for_each_chunk(priced_and_flagged(latest), prices.upsert, mode="update")
     return prices.read()

@@ -33,9 +33,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class Pace:
     """How fast a job takes in its input.
 
-    ``files_per_chunk`` bounds a chunk. By default it is a third of the files there are at the start,
-    and never more than 1,000. With an ``interval`` such as ``"30 seconds"`` the job keeps looking for
-    new files; without, it stops once it has caught up.
+    ``files_per_chunk`` bounds a chunk. By default it is a third of the files there are at the
+    start, and never more than 1,000. With an ``interval`` such as ``"30 seconds"`` the job keeps
+    looking for new files; without, it stops once it has caught up.
     """
 
     files_per_chunk: int | None = None
@@ -71,7 +71,7 @@ class StreamJob:
         return product_catalogue(self.table("master_data"))
 
     def join_from(self, streamed: str) -> Join:
-        """Return ``lookup`` for rows of the stream ``streamed``, with the table prepared once per run.
+        """Return a ``lookup`` for the stream ``streamed`` that prepares its table once per run.
 
         A table too large to broadcast is kept partitioned and sorted, so only the chunks are ever
         shuffled. Hot keys are taken from the rows that have landed so far.
@@ -169,7 +169,7 @@ def _cut_into_pieces(rows: DataFrame, folder: Location, in_order_of: str | None)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Without watermarks state only grows, so it belongs on the executors' disks, not their heaps."""
+    """Without watermarks state only grows, so it belongs on the executors' disks."""
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -2,8 +2,8 @@
 
 A load writes one batch folder in every table: the dimensions before the fact, so that a fact row
 never appears ahead of its keys. It then enters itself in the ledger. All it reads of the warehouse
-is what earlier, finished loads wrote. A load that stops midway therefore leaves its number free, and
-the next attempt writes the same folders again.
+is what earlier, finished loads wrote. A load that stops midway therefore leaves its number free,
+and the next attempt writes the same folders again.
 """
 
 from __future__ import annotations
@@ -187,7 +187,7 @@ class Warehouse:
         )
 
     def retry_pending(self, catalogue: DataFrame, *, verify: bool = True) -> Load | None:
-        """Load the waiting rows whose product is in ``catalogue``. None if there are no such rows."""
+        """Load the waiting rows whose product is in ``catalogue``; None if there aren't any."""
         if not self._can_release(catalogue):
             return None
         nothing_new = small_frame(self.spark, [], schemas.TRANSACTIONS)
@@ -232,7 +232,7 @@ class Warehouse:
         ]
         for check, broken in zip(checks, run_together(self.spark, [c.count for c in checks])):
             if broken:
-                raise IntegrityError(f"Load {number} breaks {broken} keys, such as {check.first()}.")
+                raise IntegrityError(f"Load {number} breaks {broken} keys, e.g. {check.first()}.")
 
     def _commit(self, **fields) -> Load:
         load = Load(finished_at=time.time(), **fields)

@@ -46,7 +46,7 @@ class Star:
         return lookup(sales, chosen, key, how, skew_of=self.fact(key))
 
     def flattened(self, *dimensions: str, how: str = "inner") -> DataFrame:
-        """Return the fact with the attributes of ``dimensions``, and the date in place of its id."""
+        """Return the fact with the attributes of ``dimensions``, and without its date id."""
         rows = self.fact()
         for dimension in dimensions:
             adds_nothing = how == "left" and len(DIMENSIONS[dimension]) == 1
@@ -85,4 +85,5 @@ class Star:
         in_year = F.year("order_date") == year
         days = self.table("date_dimension").where(in_year)
         nearby = F.col("date_id").between(*days.agg(F.min("date_id"), F.max("date_id")).first())
-        return self.sales(*columns, where=nearby if where is None else nearby & where, on_days=in_year)
+        wanted = nearby if where is None else nearby & where
+        return self.sales(*columns, where=wanted, on_days=in_year)
