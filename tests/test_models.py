@@ -109,6 +109,20 @@ def test_forecast_beats_the_yearly_mean(spark):
     assert sum((row[3] - sold[row[:2]]) ** 2 for row in rows) <= 0.9 * baseline_error
 
 
+def test_forecast_learns_closing_days_and_shrugs_off_a_mistyped_year(spark, tmp_path):
+    days = [dt.date(2018, 1, 1) + dt.timedelta(n) for n in range(699)]
+    open_days = [dt.date(1919, 5, 5), *[day for day in days if day.weekday() != 6]]
+    sales = enumerate(list(range(len(open_days))) * 10)
+    data_dir = write_tables(
+        tmp_path,
+        date_dimension=enumerate(open_days),
+        store_dimension=[(1, "Open"), (2, "Planned")],
+        sales_fact=[(n, date_id, n, 1, 1, 1, 1, Decimal(10)) for n, date_id in sales],
+    )
+    for store, day, _, forecast in rows_of(store_sales_forecast(spark, data_dir)):
+        assert forecast == pytest.approx(100 if store == 1 and day.weekday() != 6 else 0, abs=2)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_repeat_purchase_scores_rank_and_are_calibrated(spark, scale):
     sql = f"""

@@ -23,7 +23,7 @@ from tillhouse.streaming.enrichment import stream_late_master_data
 from tillhouse.streaming.ingest import stream_deduplicate_feed
 from tillhouse.streaming.loads import stream_load_progress, stream_load_warehouse
 from tillhouse.streaming.monitors import approx_frequent_products
-from tillhouse.streaming.runner import Pace
+from tillhouse.streaming.runner import Pace, StreamJob
 from tillhouse.streaming.sessions import stream_customer_sessions
 from tillhouse.warehouse.ledger import Ledger
 from tillhouse.warehouse.loader import Warehouse
@@ -138,6 +138,15 @@ def test_an_update_alone_releases_waiting_lines(spark, tmp_path, out):
     assert rows_of(spark.read.parquet(f"{out}/rejected_messages.parquet"), "message_id") == [(3,)]
 
 
+def test_a_flood_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path, out):
+    messages = [message(number, number / 7, None) for number in range(200)]
+    land(tmp_path, "transaction_feed", messages[:1] * 30_000 + messages, messages[:1] * 100)
+    job = StreamJob(spark, "flood", str(tmp_path), out, FILE_BY_FILE)
+    first_copies = job.each_message_once(job.stream("transaction_feed"))
+    assert "MapInArrow" in first_copies._jdf.queryExecution().analyzed().toString()
+    assert rows_of(job.append_to("landed", first_copies)) == messages
+
+
 def test_late_lines_extend_and_join_sessions(spark, tmp_path, out):
     def sessions_after(*messages: tuple) -> list[tuple]:
         land(tmp_path, "transaction_feed", messages)

@@ -17,6 +17,7 @@ from tillhouse.operators.joins import SALT, fits_broadcast, hot_keys, lookup, sa
 from tillhouse.sources.scratch import Scratch
 
 _STEPS_PER_PASS = 6
+_MOST_PASSES = 100
 _NODE_STATE = ("degree", "rank", "earlier")
 
 
@@ -65,8 +66,8 @@ def pagerank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     As links go both ways, the iteration's eigenvalues are real and Chebyshev acceleration applies.
     At a damping of 0.85 it shrinks the error by 0.56 per step instead of 0.85.
     """
-    if not 0 <= damping < 1 or tolerance < 1e-10:
-        raise ValueError("PageRank needs a damping below 1 and a tolerance that doubles can reach.")
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1.")
     scratch = Scratch(links.sparkSession)
     both_ways = F.array(
         F.struct(F.col("low").alias("node"), F.col("high").alias("target")),
@@ -110,12 +111,13 @@ def pagerank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     guess = 1 - damping + damping * F.col("degree") / mean_degree
     state = nodes.select("node", "degree", guess.alias("rank"), guess.alias("earlier"))
     boosts = _chebyshev_weights(damping)
-    while True:
+    for _ in range(_MOST_PASSES):
         advanced = reduce(step, islice(boosts, _STEPS_PER_PASS), state)
         state = scratch.store(advanced, superseding=state)
         if _error_bound(state, damping) <= tolerance:
             scores = state.select("node", (F.col("earlier") / count).alias("score"))
             return nodes.select("node", "link_count").join(scores, "node")
+    raise ArithmeticError(f"PageRank didn't reach a tolerance of {tolerance}.")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

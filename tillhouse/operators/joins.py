@@ -32,6 +32,9 @@ _MOST_HOT_KEYS = 1000
 _PROFILED_BYTES = 1_000_000
 _LEAST_PROFILED_SHARE = 0.001
 
+# Fewer rows in the sample than this say nothing about a key's share.
+_LEAST_SIGHTINGS = 10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's size estimate for ``rows``, without running anything."""
@@ -57,7 +60,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     )
     top = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(_MOST_HOT_KEYS + 1).collect()
     all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    needs = {row[key]: math.ceil(all_salts * row["_rows"] / top[0]["_rows"]) for row in top[1:]}
+    seen_often = [row for row in top[1:] if row["_rows"] >= _LEAST_SIGHTINGS]
+    needs = {row[key]: math.ceil(all_salts * row["_rows"] / top[0]["_rows"]) for row in seen_often}
     return {value: salts for value, salts in needs.items() if salts > 1}
 
 

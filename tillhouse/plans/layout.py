@@ -124,7 +124,7 @@ def compact_warehouse(
     """Copy a warehouse into few, sorted files, from which loading can go on.
 
     Every load adds a folder to every table, so a stream leaves many small files behind. In the copy
-    each table is one batch, the fact sorted by date id and the others by their first column, which
+    each table is one batch, the fact sorted by date id and the dimensions by their keys, which
     lets filters skip files. The ledger comes along: stop the loads, compact, and resume them on
     ``output_dir`` with the same saved progress. Returns the rows and files of each table.
     """
@@ -163,5 +163,7 @@ def compact_warehouse(
 
 
 def _sorted(table: str, rows: DataFrame) -> DataFrame:
-    order = ["date_id", "transaction_id"] if table == "sales_fact" else rows.columns
+    if table not in schemas.STAR:
+        return rows.hint("rebalance")
+    order = ["date_id", "transaction_id"] if table == "sales_fact" else [schemas.key_column(table)]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import total
 from tillhouse.operators.dimensions import members
 from tillhouse.operators.enrichment import loadable
 from tillhouse.operators.integrity import fingerprint
@@ -50,7 +50,7 @@ def refresh_supplier_performance(
     output = output_location(spark, output_dir)
     summary = BatchTable(output / "supplier_performance.parquet", _SUMMARY)
     if not summary.batches():
-        nothing_added = {"added_rows": F.lit(0).cast(COUNT), "added_sales": or_zero(F.lit(0))}
+        nothing_added = {"added_rows": F.lit(0), "added_sales": F.lit(0)}
         start = view_rows(spark, data_dir, "supplier_performance_vw")
         summary.start_with(start.withColumns(nothing_added))
 

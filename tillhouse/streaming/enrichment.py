@@ -16,7 +16,7 @@ from tillhouse.schemas import ID, MOMENT, MONEY, TOTAL, TRANSACTION_FEED, schema
 from tillhouse.session import run_together
 from tillhouse.sources.batch_tables import BatchTable
 from tillhouse.sources.scratch import Scratch
-from tillhouse.streaming.runner import Pace, StreamJob, each_message_once
+from tillhouse.streaming.runner import Pace, StreamJob
 
 _KNOWN_PRODUCTS = schema_of(
     product_id=ID, known_at=MOMENT, store_id=ID, supplier_id=ID, product_price=MONEY
@@ -54,7 +54,7 @@ def stream_outlier_alerts(
     alerts = valued.where(is_outlier(factor)).select(
         "message_id", "product_id", "received_at", "sale", "avg_sale"
     )
-    return job.append_to("outlier_alerts", each_message_once(alerts))
+    return job.append_to("outlier_alerts", job.each_message_once(alerts))
 
 
 def stream_late_master_data(
@@ -68,7 +68,7 @@ def stream_late_master_data(
     """
     job = StreamJob(spark, "late_master_data", data_dir, output_dir, pace)
     matcher = _LateMatcher(job)
-    messages = each_message_once(job.stream("transaction_feed", in_order_of="received_at"))
+    messages = job.each_message_once(job.stream("transaction_feed", in_order_of="received_at"))
     announced = job.stream("master_updates", in_order_of="received_at").select("product_id")
     job.for_each_chunk(union_all([messages, announced]), matcher.take)
 

@@ -12,7 +12,7 @@ from tillhouse.schemas import COUNT, TEXT, schema_of
 from tillhouse.session import run_together
 from tillhouse.sources import exports
 from tillhouse.sources.batch_tables import TotalsTable
-from tillhouse.streaming.runner import Pace, StreamJob, each_message_once
+from tillhouse.streaming.runner import Pace, StreamJob
 
 _FILE_ACCOUNTS = schema_of(
     file_name=TEXT, ok_lines=COUNT, malformed_lines=COUNT, skipped_lines=COUNT, units=COUNT
@@ -57,4 +57,4 @@ def stream_deduplicate_feed(
 ) -> DataFrame:
     """Land an at-least-once feed of order lines so that each message is stored exactly once."""
     job = StreamJob(spark, "deduplicate_feed", data_dir, output_dir, pace)
-    return job.append_to("landed_messages", each_message_once(job.stream("transaction_feed")))
+    return job.append_to("landed_messages", job.each_message_once(job.stream("transaction_feed")))

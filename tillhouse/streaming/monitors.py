@@ -15,7 +15,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import top_rows
 from tillhouse.schemas import COUNT, GRAND_TOTAL, ID, MOMENT, schema_of
 from tillhouse.sources.batch_tables import BatchTable, TotalsTable
-from tillhouse.streaming.runner import Pace, StreamJob, each_message_once
+from tillhouse.streaming.runner import Pace, StreamJob
 
 # A message is late if the queue got it more than an hour after it was ordered.
 LATE_AFTER_MICROS = 3_600_000_000
@@ -45,7 +45,8 @@ def stream_hourly_store_sales(
         )
         hours.upsert(number, hourly)
 
-    valued = with_sale(each_message_once(messages), prices, join=job.join_from("transaction_feed"))
+    join = job.join_from("transaction_feed")
+    valued = with_sale(job.each_message_once(messages), prices, join=join)
     hour_start = start_of_hour(F.col("ordered_at")).alias("hour_start")
     is_late = (_delay() > LATE_AFTER_MICROS).alias("is_late")
     job.for_each_chunk(valued.select("store_id", hour_start, is_late, "sale"), add)
@@ -62,7 +63,7 @@ def stream_arrival_rates(
     )
     # Every delivery comes through once without its id, and every first delivery once more with it.
     minutes = (
-        union_all([deliveries.select("minute"), each_message_once(deliveries)])
+        union_all([deliveries.select("minute"), job.each_message_once(deliveries)])
         .groupBy("minute")
         .agg(
             F.count_if(~filled("message_id")).alias("deliveries"),

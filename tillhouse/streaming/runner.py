@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -90,6 +92,20 @@ class StreamJob:
 
         return join
 
+    def each_once(self, rows: DataFrame, streamed: str, keys: Sequence[str]) -> DataFrame:
+        """Keep the first of the ``rows`` of the stream ``streamed`` for each key, the only state.
+
+        On a stream, ``dropDuplicates`` shuffles every copy. So if one key crowds what has landed,
+        its copies are first thinned out where they are read.
+        """
+        if hot_keys(self.table(streamed).select(F.xxhash64(*keys).alias("key")), "key"):
+            rows = _thin_copies(rows, list(keys))
+        return rows.dropDuplicates(list(keys))
+
+    def each_message_once(self, rows: DataFrame) -> DataFrame:
+        """Drop the redeliveries from rows of the transaction feed."""
+        return self.each_once(rows, "transaction_feed", ["message_id"])
+
     def stream(self, table: str, in_order_of: str | None = None) -> DataFrame:
         """Read an input table as a stream of its files, oldest first; see ``landing``."""
         reader = self.spark.readStream.schema(TABLES[table])
@@ -147,9 +163,16 @@ class StreamJob:
             query.awaitTermination()
 
 
-def each_message_once(feed: DataFrame) -> DataFrame:
-    """Drop the redeliveries from a stream of messages. Only their ids are kept as state."""
-    return feed.dropDuplicates(["message_id"])
+def _thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch. Streams have no built-in that does so in place."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def _cut_into_pieces(rows: DataFrame, folder: Location, in_order_of: str | None) -> None:

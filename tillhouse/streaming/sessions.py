@@ -17,7 +17,7 @@ from tillhouse.operators.joins import lookup, union_all
 from tillhouse.schemas import COUNT, ID, MOMENT, schema_of
 from tillhouse.sources.batch_tables import BatchTable, KeyedTable
 from tillhouse.sources.scratch import Scratch
-from tillhouse.streaming.runner import Pace, StreamJob, each_message_once
+from tillhouse.streaming.runner import Pace, StreamJob
 
 _FRAGMENTS = schema_of(
     customer_id=ID,
@@ -71,7 +71,7 @@ def stream_customer_sessions(
 
     feed = job.stream("transaction_feed").where(filled("customer_id", "ordered_at"))
     messages = feed.select("message_id", "customer_id", "ordered_at", "order_id", "quantity")
-    job.for_each_chunk(each_message_once(messages), update)
+    job.for_each_chunk(job.each_message_once(messages), update)
     return sessions.read().where(filled("session_end"))
 
 

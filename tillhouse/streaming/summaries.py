@@ -45,10 +45,9 @@ def stream_store_analysis(
     job = StreamJob(spark, "store_analysis", data_dir, output_dir, pace)
     keys = ["store_id", "product_id"]
     totals = TotalsTable(job.output / "store_totals.parquet", _STORE_TOTALS, keys)
-    history = view_rows(spark, data_dir, "storeanalysis_vw").withColumns(
-        {"streamed_lines": F.lit(0).cast(COUNT), "store_total": or_zero("store_total")}
-    )
-    totals.start_with(history)
+    if not totals.batches():
+        start = {"streamed_lines": F.lit(0), "store_total": or_zero("store_total")}
+        totals.start_with(view_rows(spark, data_dir, "storeanalysis_vw").withColumns(start))
 
     def add(number: int, sales: DataFrame) -> None:
         measures = [F.count("*").alias("streamed_lines"), total("sale").alias("store_total")]
@@ -74,7 +73,8 @@ def stream_top_customers(
     """
     job = StreamJob(spark, "top_customers", data_dir, output_dir, pace)
     sales = _loadable_stream(job).where(filled("customer_id") & (F.year("order_date") == year))
-    first_purchases = sales.select("customer_id", "product_id").dropDuplicates()
+    purchase = ["customer_id", "product_id"]
+    first_purchases = job.each_once(sales.select(*purchase), "sales_transactions", purchase)
     customers = (
         union_all([sales.select("customer_id", "sale"), first_purchases])
         .groupBy("customer_id")
