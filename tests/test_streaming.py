@@ -170,10 +170,12 @@ def test_frequent_products_survive_a_flood_of_rare_ones(spark, tmp_path, out):
         [1] * 300 + [2] * 21 + [10 + number] * 39 + [None] + chance.choices(range(100, 300), k=640)
         for number in range(4)
     ]
-    land(tmp_path, "sales_transactions", *[[{"product_id": p} for p in chunk] for chunk in chunks])
-    result = approx_frequent_products(
-        spark, str(tmp_path), out, min_share=0.02, error=0.01, pace=FILE_BY_FILE
-    )
+    for pair in (chunks[:2], chunks[2:]):
+        land(tmp_path, "sales_transactions", *[[{"product_id": p} for p in ids] for ids in pair])
+        result = approx_frequent_products(
+            spark, str(tmp_path), out, min_share=0.02, error=0.01, pace=FILE_BY_FILE
+        )
+        forget_last_chunk(Path(out))
     exact = Counter(product for chunk in chunks for product in chunk)
     assert rows_of(result, "product_id", "total_lines") == [(1, 4000), (2, 4000)]
     assert all(0 <= exact[row.product_id] - row.approx_lines <= 40 for row in result.collect())

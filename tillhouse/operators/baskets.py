@@ -24,7 +24,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.scratch import Scratch, materialize
 
 # The most products of one order that are paired within a row.
-BLOCK_SIZE = 256
+BLOCK_SIZE = 512
 
 _BASKET = ["prefix", "order_id"]
 _ITEM = ["prefix", "product_id"]

@@ -6,14 +6,23 @@ costs one pass at most.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import SALT, fits_broadcast, hot_keys, lookup, salted, union_all
+from tillhouse.operators.joins import (
+    SALT,
+    fits_broadcast,
+    hot_keys,
+    kept_in_place,
+    lookup,
+    union_all,
+    with_every_salt,
+    with_salt,
+)
 from tillhouse.sources.scratch import Scratch
 
 _STEPS_PER_PASS = 6
@@ -84,42 +93,49 @@ def pagerank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     # A weightless link to itself hands a node its own state. Each step then reads the state once,
     # and the plan of several steps grows in line with their number.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0).alias("weight"))
-    edges = union_all([edges, loops])
-    hubs = None if fits_broadcast(edges) else hot_keys(edges, "node")
-
-    def step(state: DataFrame, boost: float) -> DataFrame:
-        if hubs is None:
-            sent = state.join(F.broadcast(edges), "node")
-        else:
-            spread, copied = salted(edges, state, "node", hubs)
-            sent = spread.join(copied, ["node", SALT])
-        is_loop = F.col("node") == F.col("target")
-        received = sent.groupBy("target").agg(
-            F.sum(F.col("rank") * F.col("weight") / F.col("degree")).alias("inflow"),
-            *[F.max(F.when(is_loop, F.col(name))).alias(name) for name in _NODE_STATE],
-        )
-        plain = 1 - damping + damping * F.col("inflow")
-        return received.select(
-            F.col("target").alias("node"),
-            "degree",
-            (boost * plain + (1 - boost) * F.col("earlier")).alias("rank"),
-            F.col("rank").alias("earlier"),
-            (plain - F.col("rank")).alias("residual"),
-        )
-
     # Ranks are scaled to a mean of 1. The solution lies between equal ranks and ranks by degree.
     guess = 1 - damping + damping * F.col("degree") / mean_degree
     state = nodes.select("node", "degree", guess.alias("rank"), guess.alias("earlier"))
     boosts = _chebyshev_weights(damping)
-    for _ in range(_MOST_PASSES):
-        advanced = reduce(step, islice(boosts, _STEPS_PER_PASS), state)
-        state = scratch.store(advanced, superseding=state)
-        if _error_bound(state, damping) <= tolerance:
-            scores = state.select("node", (F.col("earlier") / count).alias("score"))
-            return nodes.select("node", "link_count").join(scores, "node")
+    with _sender(union_all([edges, loops])) as send:
+        for _ in range(_MOST_PASSES):
+            stored = state
+            for boost in islice(boosts, _STEPS_PER_PASS):
+                state = _next_state(send(state), damping, boost)
+            state = scratch.store(state, superseding=stored)
+            if _error_bound(state, damping) <= tolerance:
+                scores = state.select("node", (F.col("earlier") / count).alias("score"))
+                return nodes.select("node", "link_count").join(scores, "node")
     raise ArithmeticError(f"PageRank didn't reach a tolerance of {tolerance}.")
 
 
+@contextmanager
+def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield the join of a state with the edges, which never shuffles the edges more than once."""
+    if fits_broadcast(edges):
+        yield lambda state: state.join(F.broadcast(edges), "node")
+        return
+    hubs = hot_keys(edges, "node")
+    with kept_in_place(with_salt(edges, "node", hubs), "node") as placed:
+        yield lambda state: placed.join(with_every_salt(state, "node", hubs), ["node", SALT])
+
+
+def _next_state(sent: DataFrame, damping: float, boost: float) -> DataFrame:
+    is_loop = F.col("node") == F.col("target")
+    received = sent.groupBy("target").agg(
+        F.sum(F.col("rank") * F.col("weight") / F.col("degree")).alias("inflow"),
+        *[F.max(F.when(is_loop, F.col(name))).alias(name) for name in _NODE_STATE],
+    )
+    plain = 1 - damping + damping * F.col("inflow")
+    return received.select(
+        F.col("target").alias("node"),
+        "degree",
+        (boost * plain + (1 - boost) * F.col("earlier")).alias("rank"),
+        F.col("rank").alias("earlier"),
+        (plain - F.col("rank")).alias("residual"),
+    )
+
+
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0

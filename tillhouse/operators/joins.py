@@ -8,12 +8,13 @@ stream with state. These helpers cover both.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType
 
@@ -84,28 +85,37 @@ def lookup(
         return _join(rows, F.broadcast(table), [key], how, match_nulls)
     hot = hot_keys(rows if skew_of is None else skew_of, key)
     needed = table if match_nulls else narrowed(table, rows, [key])
-    return _join(*salted(rows, needed, key, hot), [key, SALT], how, match_nulls).drop(SALT)
+    sides = with_salt(rows, key, hot), with_every_salt(needed, key, hot)
+    return _join(*sides, [key, SALT], how, match_nulls).drop(SALT)
 
 
-def salted(
-    rows: DataFrame, table: DataFrame, key: str, hot: Mapping[Any, int]
-) -> tuple[DataFrame, DataFrame]:
-    """Prepare both sides for a join on ``key`` and ``SALT`` that spreads the ``hot_keys``.
+def with_salt(rows: DataFrame, key: str, hot: Mapping[Any, int]) -> DataFrame:
+    """Give each row one of its key's salts, for a join on ``key`` and ``SALT``.
 
-    Only the table rows of those keys are copied. A row's salt comes from its numbers and its input
-    partition, so it parts identical rows too, and a task that runs again picks the same salts.
+    The salt comes from the row's numbers and its input partition, so it parts identical rows too,
+    and a task that runs again picks the same salts.
     """
-    values = {value: count for value, count in hot.items() if value is not None}
-    by_value = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
-    map_type = MapType(rows.schema[key].dataType, INT)
-    salts = (
-        F.when(F.col(key).isNull(), hot.get(None, 1))
-        .when(F.col(key).isin(*values), by_value.cast(map_type)[F.col(key)])
-        .otherwise(1)
-    )
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    spread = rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
-    return spread, table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    scattered = F.hash(F.spark_partition_id(), *numbers)
+    return rows.withColumn(SALT, F.pmod(scattered, _salt_count(rows, key, hot)))
+
+
+def with_every_salt(table: DataFrame, key: str, hot: Mapping[Any, int]) -> DataFrame:
+    """Prepare the other side of that join. Only the rows of hot keys are copied."""
+    salts = F.sequence(F.lit(0), _salt_count(table, key, hot) - 1)
+    return table.withColumn(SALT, F.explode(salts))
+
+
+@contextmanager
+def kept_in_place(side: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Cache a salted side partitioned and sorted, so that repeated joins shuffle only the other."""
+    partitioned = side.repartition(shuffle_partitions(side.sparkSession), key, SALT)
+    cached = partitioned.sortWithinPartitions(key, SALT).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -130,6 +140,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _salt_count(side: DataFrame, key: str, hot: Mapping[Any, int]) -> Column:
+    values = {value: count for value, count in hot.items() if value is not None}
+    by_value = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
+    typed = by_value.cast(MapType(side.schema[key].dataType, INT))
+    return (
+        F.when(F.col(key).isNull(), hot.get(None, 1))
+        .when(F.col(key).isin(*values), typed[F.col(key)])
+        .otherwise(1)
+    )
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, match_nulls: bool
 ) -> DataFrame:

@@ -47,9 +47,11 @@ class Scratch:
         ``superseding`` is an earlier table of an iteration. If it was stored here, it is removed.
         """
         folder = OwnFolder(self.location / uuid.uuid4().hex)
-        # Building dictionaries costs more than it saves for tables that are mostly ids.
-        writer = rows.write.mode("append").option("parquet.enable.dictionary", "false")
-        writer.parquet(folder.location.path)
+        # Dictionaries pay off for names, but cost more than they save for ids and amounts.
+        encodings = {
+            f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes
+        }
+        rows.write.mode("append").options(**encodings).parquet(folder.location.path)
         stored = self.location.spark.read.schema(rows.schema).parquet(folder.location.path)
         self._tables[stored] = folder
         if superseding in self._tables:

@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.enrichment import Join
-from tillhouse.operators.joins import SALT, fits_broadcast, hot_keys, salted
+from tillhouse.operators.joins import (
+    SALT,
+    fits_broadcast,
+    hot_keys,
+    kept_in_place,
+    with_every_salt,
+    with_salt,
+)
 from tillhouse.operators.master import product_catalogue
 from tillhouse.schemas import TABLES
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize, output_location
 from tillhouse.sources.tables import read_table, table_location
@@ -83,12 +89,10 @@ class StreamJob:
             table = materialize(table)
             if fits_broadcast(table):
                 return rows.join(F.broadcast(table), key, how)
-            spread, copied = salted(rows, table, key, hot_keys(self.table(streamed), key))
-            placed = copied.repartition(shuffle_partitions(self.spark), key, SALT)
-            prepared = placed.sortWithinPartitions(key, SALT).persist()
-            self._after_run.callback(prepared.unpersist)
-            prepared.count()
-            return spread.join(prepared, [key, SALT], how).drop(SALT)
+            hot = hot_keys(self.table(streamed), key)
+            prepared = kept_in_place(with_every_salt(table, key, hot), key)
+            copies = self._after_run.enter_context(prepared)
+            return with_salt(rows, key, hot).join(copies, [key, SALT], how).drop(SALT)
 
         return join
 

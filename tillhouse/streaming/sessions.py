@@ -59,15 +59,15 @@ def stream_customer_sessions(
 
     def update(number: int, lines: DataFrame) -> None:
         fragments.append(number, _fragments(lines, gap))
+        versions = sessions.read_batches(sessions.batches(before=number))
         with Scratch(spark) as scratch:
-            added = fragments.read_batches([number])
-            reopened = scratch.store(_reopened(sessions.read(before=number), added, gap))
-            since = reopened.groupBy("customer_id").agg(F.min("session_start").alias("since"))
-            affected = lookup(fragments.read(before=number + 1), since, "customer_id")
-            placed = _with_session_start(affected.where(F.col("first_at") >= F.col("since")), gap)
-            # A reopened start that no fragment claims any more is written without an end, which
+            reopened = scratch.store(_reopened(versions, fragments.read_batches([number]), gap))
+            affected = _fragments_since(fragments.read(before=number + 1), reopened)
+            # An earlier start that no fragment claims any more is written without an end, which
             # takes its session out of the table.
-            sessions.upsert(number, _summarise(union_all([placed, reopened])))
+            old_starts = reopened.where(filled("session_start")).select(*_SESSION_KEY)
+            placed = union_all([_with_session_start(affected, gap), old_starts])
+            sessions.upsert(number, _summarise(placed))
 
     feed = job.stream("transaction_feed").where(filled("customer_id", "ordered_at"))
     messages = feed.select("message_id", "customer_id", "ordered_at", "order_id", "quantity")
@@ -86,12 +86,23 @@ def _fragments(lines: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _reopened(sessions: DataFrame, added: DataFrame, gap: int) -> DataFrame:
-    """List each customer's first new moment, and the starts of the sessions it may affect."""
-    earliest = added.groupBy("customer_id").agg(F.min("first_at").alias("first_at"))
-    within_reach = micros_between(F.col("session_end"), F.col("first_at")) <= gap
-    reached = sessions.join(earliest, "customer_id").where(within_reach)
-    return reached.select(*_SESSION_KEY).union(earliest)
+def _reopened(versions: DataFrame, added: DataFrame, gap: int) -> DataFrame:
+    """List the moments ``since`` which customers' sessions may change, with those that start then.
+
+    Outdated ``versions`` of sessions do no harm here, as each lies within a current session.
+    """
+    earliest = added.groupBy("customer_id").agg(F.min("first_at").alias("since"))
+    within_reach = micros_between(F.col("session_end"), F.col("since")) <= gap
+    reached = lookup(versions, earliest, "customer_id").where(within_reach).select(*_SESSION_KEY)
+    return union_all([reached.withColumn("since", F.col("session_start")), earliest])
+
+
+def _fragments_since(fragments: DataFrame, reopened: DataFrame) -> DataFrame:
+    """Pick the fragments to look at again. The overall bound lets the scan skip older files."""
+    overall = reopened.agg(F.min("since").cast("string")).first()[0]
+    recent = fragments.where(F.col("first_at") >= F.lit(overall).cast(MOMENT))
+    since = reopened.groupBy("customer_id").agg(F.min("since").alias("since"))
+    return lookup(recent, since, "customer_id").where(F.col("first_at") >= F.col("since"))
 
 
 def _with_session_start(fragments: DataFrame, gap: int) -> DataFrame:
