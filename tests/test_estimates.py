@@ -7,19 +7,20 @@ import random
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
-from tests.awkward import awkward_tables
 from tests.support import in_order, query, rows_of, sample_data, write_tables
 from tillhouse.reports import estimates
+from tillhouse.reports.baskets import product_importance
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "crowded"])
-def data_dir(request, tmp_path_factory):
+def data_dir(request, tmp_path_factory, awkward_dir):
     if request.param == "sample":
         return sample_data("sf0.01")
     if request.param == "awkward":
-        return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+        return awkward_dir
     # Groups so large that the sketches can no longer be exact.
     draw = random.Random(6).randrange
     return write_tables(
@@ -64,3 +65,18 @@ def test_quantiles_are_sales_near_their_exact_position(spark, data_dir):
             first, last = bisect_left(sales, value) + 1, bisect_right(sales, value)
             slack = 0.002 * len(sales) + 1
             assert first <= last and first - slack <= quantile * len(sales) <= last + slack
+
+
+def test_product_importance_is_the_pagerank_of_shared_orders(spark, awkward_dir):
+    links = [row[:3] for row in query(awkward_dir, "product_pairs").fetchall()]
+    products = sorted({product for link in links for product in link[:2]})
+    weights = np.zeros((len(products), len(products)))
+    for one, other, orders in links:
+        weights[products.index(one), products.index(other)] = orders
+    weights += weights.T
+    equations = np.eye(len(products)) - 0.85 * weights / weights.sum(axis=0)
+    exact = np.linalg.solve(equations, np.full(len(products), 0.15 / len(products)))
+
+    rows = rows_of(product_importance(spark, awkward_dir))
+    assert [row[:2] for row in rows] == list(zip(products, (weights > 0).sum(axis=0)))
+    assert [row[2] for row in rows] == pytest.approx(exact, rel=0.001)

@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 
 from tests import shop
-from tests.awkward import awkward_tables
 from tests.support import plan_of, query, rows_of, settings, write_tables
 from tillhouse.plans import dimensions, imports, layout, master_data, quality, summaries
 from tillhouse.reports.publishing import publish_reports
@@ -18,11 +17,6 @@ from tillhouse.sources.tables import read_table
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
 def written(folder: str, table: str, columns: str = "*") -> list[tuple]:
     sql = f"SELECT {columns} FROM '{folder}/{table}.parquet/**/*.parquet' ORDER BY ALL"
     return query(folder + "/nothing", sql).fetchall()

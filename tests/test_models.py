@@ -40,12 +40,79 @@ def without_sales_from(day: str, data_dir: str, folder) -> str:
     return write_tables(folder, **{n: query(data_dir, sql).fetchall() for n, sql in tables.items()})
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_segments_are_compact_and_ordered_by_spend(spark, scale):
-    rows = rows_of(customer_segments(spark, sample_data(scale)))
-    scores = query(sample_data(scale), "customer_rfm_scores").fetchall()
+def checked_segments(spark, data_dir: str) -> list[tuple]:
+    rows = rows_of(customer_segments(spark, data_dir))
+    scores = query(data_dir, "customer_rfm_scores").fetchall()
     assert [row[:4] for row in rows] == sorted(row[:4] for row in scores)
+    assert {row[4] for row in rows} <= set(range(5))
+    return rows
+
+
+def checked_recommendations(spark, data_dir: str) -> dict[int, tuple]:
+    owned = purchases(data_dir, "order_date < '2019-10-01'")
+    catalogue = set().union(*owned.values())
+    lists = defaultdict(list)
+    for customer, *recommendation in rows_of(product_recommendations(spark, data_dir)):
+        lists[customer].append(recommendation)
+    assert lists.keys() == {customer for customer in owned if owned[customer] != catalogue}
+    recommended = {}
+    for customer, entries in lists.items():
+        ranks, recommended[customer], scores = zip(*entries)
+        unbought = catalogue - owned[customer]
+        assert ranks == tuple(range(1, min(len(unbought), 10) + 1))
+        assert len(unbought.intersection(recommended[customer])) == len(ranks)
+        assert list(scores) == sorted(scores, reverse=True) and math.isfinite(scores[0])
+    return recommended
+
+
+def checked_forecast(spark, data_dir: str) -> list[tuple]:
+    """Return the baseline, the forecast and the true sales of each store and day."""
+    sql = f"SELECT store_id, order_date, coalesce(sum(sale), 0)::DOUBLE FROM {DATED} GROUP BY ALL"
+    sold = defaultdict(float, {row[:2]: row[2] for row in query(data_dir, sql).fetchall()})
+    stores = [store for (store, _) in query(data_dir, "FROM store_dimension").fetchall()]
+    start = dt.date(2019, 12, 1)
+    means = {s: sum(sold[s, start - dt.timedelta(n)] for n in range(1, 366)) / 365 for s in stores}
 
+    rows = rows_of(store_sales_forecast(spark, data_dir))
+    assert [row[:2] for row in rows] == sorted(
+        (store, start + dt.timedelta(n)) for store in stores for n in range(31)
+    )
+    assert [row[2] for row in rows] == pytest.approx([means[row[0]] for row in rows])
+    return [(*row[2:], sold[row[:2]]) for row in rows]
+
+
+def checked_scores(spark, data_dir: str) -> list[tuple]:
+    """Return each customer's probability, and whether they came back."""
+    sql = f"""
+        SELECT customer_id, DATE '2019-10-01' - max(order_date) FILTER (earlier) AS recency_days,
+               count(DISTINCT order_id) FILTER (earlier), bool_or(NOT earlier)
+        FROM (SELECT *, order_date < '2019-10-01' AS earlier FROM {DATED})
+        WHERE customer_id IS NOT NULL GROUP BY 1 HAVING recency_days IS NOT NULL ORDER BY 1"""
+    truth = query(data_dir, sql).fetchall()
+    rows = rows_of(repeat_purchase_scores(spark, data_dir))
+    assert [row[:3] for row in rows] == [row[:3] for row in truth]
+    assert all(0 <= row[3] <= 1 for row in rows)
+    return [(row[3], fact[3]) for row, fact in zip(rows, truth)]
+
+
+def checked_prices(spark, data_dir: str) -> list[tuple]:
+    rows = rows_of(estimate_missing_prices(spark, data_dir))
+    catalogue = sorted(query(data_dir, "product_catalogue").fetchall())
+    assert [row[:2] for row in rows] == [(p[0], p[2] if p[2] > 0 else None) for p in catalogue]
+    return rows
+
+
+@pytest.mark.parametrize(
+    "checked",
+    [checked_segments, checked_recommendations, checked_forecast, checked_scores, checked_prices],
+)
+def test_what_is_exact_holds_on_awkward_tables(spark, awkward_dir, checked):
+    assert checked(spark, awkward_dir)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_segments_are_compact_and_ordered_by_spend(spark, scale):
+    rows = checked_segments(spark, sample_data(scale))
     points = np.log1p(np.array([row[1:4] for row in rows], dtype=float).clip(min=0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = np.array([row[4] for row in rows])
@@ -64,16 +131,8 @@ def test_recommendations_beat_the_best_sellers(spark):
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    lists = defaultdict(list)
-    for customer, *recommendation in rows_of(product_recommendations(spark, data_dir)):
-        lists[customer].append(recommendation)
-    assert lists.keys() == owned.keys()
     hits = popular_hits = 0
-    for customer, recommended in lists.items():
-        ranks, products, scores = zip(*recommended)
-        assert ranks == tuple(range(1, 11))
-        assert len(set(products) & buyers.keys() - owned[customer]) == 10
-        assert list(scores) == sorted(scores, reverse=True) and math.isfinite(scores[0])
+    for customer, products in checked_recommendations(spark, data_dir).items():
         unbought = islice((product for product in popular if product not in owned[customer]), 10)
         hits += len(later.get(customer, set()).intersection(products))
         popular_hits += len(later.get(customer, set()).intersection(unbought))
@@ -93,20 +152,8 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path
 
 
 def test_forecast_beats_the_yearly_mean(spark):
-    data_dir = sample_data("sf0.1")
-    sql = f"SELECT store_id, order_date, coalesce(sum(sale), 0)::DOUBLE FROM {DATED} GROUP BY ALL"
-    sold = defaultdict(float, {row[:2]: row[2] for row in query(data_dir, sql).fetchall()})
-    stores = [store for (store, _) in query(data_dir, "FROM store_dimension").fetchall()]
-    start = dt.date(2019, 12, 1)
-    means = {s: sum(sold[s, start - dt.timedelta(n)] for n in range(1, 366)) / 365 for s in stores}
-
-    rows = rows_of(store_sales_forecast(spark, data_dir))
-    assert [row[:2] for row in rows] == sorted(
-        (store, start + dt.timedelta(n)) for store in stores for n in range(31)
-    )
-    assert [row[2] for row in rows] == pytest.approx([means[row[0]] for row in rows])
-    baseline_error = sum((row[2] - sold[row[:2]]) ** 2 for row in rows)
-    assert sum((row[3] - sold[row[:2]]) ** 2 for row in rows) <= 0.9 * baseline_error
+    baseline, forecast, sold = np.array(checked_forecast(spark, sample_data("sf0.1"))).T
+    assert ((forecast - sold) ** 2).sum() <= 0.9 * ((baseline - sold) ** 2).sum()
 
 
 def test_forecast_learns_closing_days_and_shrugs_off_a_mistyped_year(spark, tmp_path):
@@ -125,19 +172,9 @@ def test_forecast_learns_closing_days_and_shrugs_off_a_mistyped_year(spark, tmp_
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_repeat_purchase_scores_rank_and_are_calibrated(spark, scale):
-    sql = f"""
-        SELECT customer_id, DATE '2019-10-01' - max(order_date) FILTER (earlier) AS recency_days,
-               count(DISTINCT order_id) FILTER (earlier), bool_or(NOT earlier)
-        FROM (SELECT *, order_date < '2019-10-01' AS earlier FROM {DATED})
-        WHERE customer_id IS NOT NULL GROUP BY 1 HAVING recency_days IS NOT NULL ORDER BY 1"""
-    truth = query(sample_data(scale), sql).fetchall()
-    rows = rows_of(repeat_purchase_scores(spark, sample_data(scale)))
-    assert [row[:3] for row in rows] == [row[:3] for row in truth]
-
-    chances, returned = pd.Series(row[3] for row in rows), np.array([row[3] for row in truth])
+    chances, returned = map(pd.Series, zip(*checked_scores(spark, sample_data(scale))))
     wins = chances.rank()[returned].sum() - returned.sum() * (returned.sum() + 1) / 2
     assert wins / (returned.sum() * (~returned).sum()) >= 0.8
-    assert chances.between(0, 1).all()
     assert chances.mean() == pytest.approx(returned.mean(), abs=0.05)
 
 
@@ -158,9 +195,7 @@ def test_later_sales_have_no_influence(spark, tmp_path, job, cutoff):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_most_price_estimates_are_close(spark, scale):
-    rows = rows_of(estimate_missing_prices(spark, sample_data(scale)))
-    catalogue = sorted(query(sample_data(scale), "product_catalogue").fetchall())
-    assert [row[:2] for row in rows] == [(p[0], p[2] if p[2] > 0 else None) for p in catalogue]
+    rows = checked_prices(spark, sample_data(scale))
     assert all(0 < estimate < math.inf for _, _, estimate in rows)
     close = [abs(estimate / float(known) - 1) <= 0.25 for _, known, estimate in rows if known]
     assert np.mean(close) >= 0.5

@@ -6,7 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pytest
@@ -63,6 +63,23 @@ def test_lookup_broadcasts_only_below_the_threshold(spark):
         assert "BroadcastHashJoin" not in plan_of(joins.lookup(rows, spark.range(2000), "id"))
 
 
+def test_rows_from_explode_never_count_as_small(spark):
+    billion = spark.range(1).select(F.explode(F.sequence("id", F.lit(10**9))))
+    assert not joins.fits_broadcast(billion)
+
+
+def test_a_salted_join_survives_the_loss_of_its_shuffle_files(spark):
+    """The first partitions come from the original shuffle, the others from a recomputed one."""
+    rows = spark.range(20_000).repartition("id").select((F.col("id") % 2).alias("key"), "id")
+    environment = spark.sparkContext._jsc.sc().env()
+    with settings(spark, NO_BROADCAST):
+        joined = joins.lookup(rows, spark.range(2).toDF("key"), "key").toLocalIterator()
+        seen = list(islice(joined, 8000))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        seen += joined
+    assert sorted(row.id for row in seen) == list(range(20_000))
+
+
 def test_few_new_rows_are_checked_without_shuffling_a_large_table(spark):
     new = joins.absent_from(spark.range(4_999_998, 5_000_002), spark.range(5_000_000), ["id"])
     assert "LeftSemi, BuildRight" in plan_of(new)

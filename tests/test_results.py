@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.awkward import awkward_tables
 from tests.support import (
     KEEP_PARTITIONS,
     NO_BROADCAST,
@@ -52,12 +51,12 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def checks(request, spark, tmp_path_factory):
+def checks(request, spark, tmp_path_factory, awkward_dir):
     """Run the selected jobs on one set of tables, several at a time as they are mostly waiting."""
     tables = request.param
     data_dir, overrides = sample_data("sf0.01"), {}
     if tables == "awkward":
-        data_dir = write_tables(tmp_path_factory.mktemp(tables), **awkward_tables())
+        data_dir = awkward_dir
         overrides = {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Los_Angeles"}
     elif tables == "empty":
         data_dir = write_tables(tmp_path_factory.mktemp(tables))

@@ -29,6 +29,15 @@ def pairs(spark):
     return lambda *rows: small_frame(spark, rows, PAIRS)
 
 
+def test_a_listing_keeps_odd_names_and_skips_hidden_ones(spark, tmp_path):
+    folder = Location(spark, str(tmp_path)) / "a, {b}"
+    assert folder.names() == []
+    for name in ("x,y}", "_hidden", ".hidden", "100% [new]"):
+        folder.add_file(name, name)
+    assert folder.names() == ["100% [new]", "x,y}"]
+    assert (folder / "x,y}").read_text() == "x,y}"
+
+
 def test_a_batch_counts_once_it_is_complete_and_only_once(spark, pairs, out):
     table = BatchTable(Location(spark, out), PAIRS)
     table.append(0, pairs((1, 1)))
@@ -147,7 +156,7 @@ def test_extraction_fails_if_the_counts_differ(spark, source_database):
         transfers.extract_source_tables(spark, source_database)
 
 
-def test_export_round_trips_all_tables_and_can_be_repeated(spark, tmp_path):
+def test_export_keeps_every_value_and_can_be_repeated(spark, tmp_path):
     database, tables = Database.in_memory(spark), awkward_tables()
     earlier = {name: rows[::2] for name, rows in tables.items()}
     transfers.export_warehouse_tables(spark, write_tables(tmp_path, **earlier), database)

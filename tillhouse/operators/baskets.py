@@ -37,6 +37,7 @@ class _Pairs:
 
     frequent: DataFrame
     occurrences: DataFrame
+    had_large_orders: bool
 
 
 def frequent_pairs(lines: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -76,9 +77,13 @@ def frequent_sets(
     longer_prefix = F.concat("prefix", "product_a", F.lit(","))
     product_ids = F.concat(longer_prefix, "product_b").alias("product_ids")
     items = lines.select(F.lit("").alias("prefix"), "order_id", "product_id")
-    levels = []
+    levels, pairs = [], None
     for size in range(2, max_size + 1):
-        pairs = _find_pairs(items, min_orders, block_size, scratch)
+        # Orders only shrink from one size to the next.
+        if pairs is None or pairs.had_large_orders:
+            pairs = _find_pairs(items, min_orders, block_size, scratch)
+        else:
+            pairs = _pairs_of_small_orders(items, min_orders)
         level = pairs.frequent.select(
             product_ids, F.lit(size).alias("set_size"), F.col("pair_orders").alias("order_count")
         )
@@ -99,10 +104,8 @@ def frequent_sets(
 def _find_pairs(items: DataFrame, min_orders: int, block_size: int, scratch: Scratch) -> _Pairs:
     sizes = items.groupBy(*_BASKET).count().where(F.col("count") > block_size)
     large_orders = scratch.store(sizes.groupBy("order_id").agg(F.max("count").alias("size")))
-    is_frequent = F.col("pair_orders") >= min_orders
     if large_orders.isEmpty():
-        occurrences = _pairs_within(_gather(items, _BASKET))
-        return _Pairs(_count(occurrences).where(is_frequent), occurrences)
+        return _pairs_of_small_orders(items, min_orders)
 
     small = lookup(items, large_orders, "order_id", "left_anti")
     large = scratch.store(lookup(items, large_orders, "order_id").distinct())
@@ -118,7 +121,14 @@ def _find_pairs(items: DataFrame, min_orders: int, block_size: int, scratch: Scr
     totals = candidates.join(probed.groupBy(*_PAIR).count(), _PAIR, "left").select(
         *_PAIR, (F.col("pair_orders") + F.zeroifnull("count")).alias("pair_orders")
     )
-    return _Pairs(totals.where(is_frequent), union_all([met, probed]))
+    frequent = totals.where(F.col("pair_orders") >= min_orders)
+    return _Pairs(frequent, union_all([met, probed]), had_large_orders=True)
+
+
+def _pairs_of_small_orders(items: DataFrame, min_orders: int) -> _Pairs:
+    occurrences = _pairs_within(_gather(items, _BASKET))
+    frequent = _count(occurrences).where(F.col("pair_orders") >= min_orders)
+    return _Pairs(frequent, occurrences, had_large_orders=False)
 
 
 def _gather(items: DataFrame, keys: list[str]) -> DataFrame:

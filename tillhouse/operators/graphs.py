@@ -25,7 +25,7 @@ from tillhouse.operators.joins import (
 )
 from tillhouse.sources.scratch import Scratch
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 9
 _MOST_PASSES = 100
 _NODE_STATE = ("degree", "rank", "earlier")
 

@@ -39,12 +39,17 @@ _LEAST_SIGHTINGS = 10
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's size estimate for ``rows``, without running anything."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(_optimized_plan(rows).stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Tell whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate starts from the sizes of the files and takes no credit for filters or aggregations.
+    It is blind only to the rows that ``explode`` adds, so such a table never passes.
+    """
+    small = estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return small and "Generate " not in _optimized_plan(table).toString()
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
@@ -140,6 +145,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _optimized_plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
 def _salt_count(side: DataFrame, key: str, hot: Mapping[Any, int]) -> Column:
     values = {value: count for value, count in hot.items() if value is not None}
     by_value = F.create_map(*map(F.lit, chain.from_iterable(values.items())))

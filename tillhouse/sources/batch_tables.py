@@ -1,8 +1,8 @@
 """Parquet tables that a job can write again after a failure without doubling rows.
 
 Plain Parquet has no transactions. So each numbered batch goes to a partition folder of its own,
-``batch=N``, and a second attempt at the batch takes the place of the first. An empty marker file,
-added last, tells readers that the folder is complete.
+``batch=N``, and a second attempt at the batch takes the place of the first. An empty marker file in
+``_batches``, added last, tells readers that the folder is complete.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ BATCH = "batch"
 # The batch that holds what a table starts with. Chunks of a stream count from 0.
 STARTING_BATCH = -1
 
-_ADDS = "_ADDS_ROWS"
-_REPLACES = "_REPLACES_ROWS"
+_ADDS = "adds"
+_REPLACES = "replaces"
 
 
 class BatchTable:
@@ -32,6 +32,7 @@ class BatchTable:
     def __init__(self, location: Location, schema: StructType):
         self.location = location
         self.schema = schema
+        self._markers = location / "_batches"
         self._created: dict[int, OwnFolder] = {}
 
     def append(self, batch: int, rows: DataFrame) -> None:
@@ -56,19 +57,15 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """List the complete batches that make up the table, now or before a given batch."""
-        names = self.location.names()
-        if not all(name.startswith(f"{BATCH}=") for name in names):
+        if not all(name.startswith(f"{BATCH}=") for name in self.location.names()):
             raise ValueError(f"{self.location.path} holds data that was not written in batches.")
-        numbers = [int(name.removeprefix(f"{BATCH}=")) for name in names]
+        markers = (name.split(".") for name in self._markers.names())
         found = []
-        for number in sorted(numbers, reverse=True):
-            if before is not None and number >= before:
-                continue
-            if (self._folder(number) / _ADDS).exists():
+        for number, kind in sorted(((int(number), kind) for number, kind in markers), reverse=True):
+            if before is None or number < before:
                 found.append(number)
-            elif (self._folder(number) / _REPLACES).exists():
-                found.append(number)
-                break
+                if kind == _REPLACES:
+                    break
         return found[::-1]
 
     def next_batch(self) -> int:
@@ -91,12 +88,14 @@ class BatchTable:
     def _folder(self, batch: int) -> Location:
         return self.location / f"{BATCH}={batch}"
 
-    def _write(self, batch: int, rows: DataFrame, marker: str) -> None:
+    def _write(self, batch: int, rows: DataFrame, kind: str) -> None:
+        for earlier_kind in (_ADDS, _REPLACES):
+            self._markers.vacate(f"{batch}.{earlier_kind}")
         folder = self.location.vacate(f"{BATCH}={batch}")
         self._created[batch] = OwnFolder(folder)
         declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*declared).write.mode("append").parquet(folder.path)
-        folder.add_file(marker)
+        self._markers.add_file(f"{batch}.{kind}")
 
 
 class KeyedTable(BatchTable):

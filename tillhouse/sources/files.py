@@ -39,9 +39,15 @@ class Location:
     def names(self) -> list[str]:
         """List the folder's entries in name order, without the hidden ones that Spark skips too."""
         system, path = self.resolve()
-        if not system.exists(path):
+        entries = system.listStatus(path) if system.exists(path) else []
+        if not entries:
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
+        # The listing crosses from the JVM as one text, as a call per entry is slow for thousands.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = paths[0].toString().rpartition("/")[0]
+        names = f",{listing}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self) -> str:
