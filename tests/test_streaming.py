@@ -121,6 +121,14 @@ def test_the_load_survives_a_crash_and_picks_up_new_master_data(spark, tmp_path,
     assert warehouse.read("pending_transactions").isEmpty()
 
 
+def test_the_load_can_start_before_anything_has_landed(spark, tmp_path, out):
+    land(tmp_path / "in", "sales_transactions")
+    data_dir = write_tables(tmp_path / "in", master_data=shop.MASTER)
+    assert stream_load_warehouse(spark, data_dir, out).isEmpty()
+    land(tmp_path / "in", "sales_transactions", shop.TRANSACTIONS)
+    assert rows_of(stream_load_warehouse(spark, data_dir, out), "sale") == list(zip(shop.SALES))
+
+
 def test_an_update_alone_releases_waiting_lines(spark, tmp_path, out):
     folder = tmp_path / "in"
     land(folder, "transaction_feed", [message(1, 0), message(2, 1, 999), message(3, 2, None)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,21 +46,19 @@ def estimate_missing_prices(
             _terms().alias("terms"),
         )
     )
-    encoder = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=vocabulary,
-        minDF=_LEAST_PRODUCTS_PER_TERM,
-    ).fit(products)
+    terms = _common_terms(products, vocabulary)
+    if terms:
+        encoder = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+        products = encoder.transform(products)
 
     def estimate(fold: int) -> DataFrame:
         examples = products.where((F.col("fold") != fold) & filled("label"))
         targets = products.where(F.col("fold") == fold)
         count, mean = examples.agg(F.count("*"), F.avg("label")).first()
-        if count < 2 or not encoder.vocabulary:
+        if count < 2 or not terms:
             return targets.withColumn("prediction", F.lit(mean).cast("double"))
         learner = LinearRegression(regParam=0.5 / count, standardization=False)
-        return learner.fit(encoder.transform(examples)).transform(encoder.transform(targets))
+        return learner.fit(examples).transform(targets)
 
     estimates = union_all(run_together(spark, [partial(estimate, fold) for fold in range(_FOLDS)]))
     lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
@@ -73,3 +71,10 @@ def _terms() -> Column:
     words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0)
     origins = [F.concat(F.lit(f"{key}="), F.col(key)) for key in ("supplier_id", "store_id")]
     return F.array_union(words, F.array_compact(F.array(*origins)))
+
+
+def _common_terms(products: DataFrame, size: int) -> list[str]:
+    """List the most common terms. Ties go by the alphabet, so that every run learns the same."""
+    counts = products.select(F.explode("terms").alias("term")).groupBy("term").count()
+    common = counts.where(F.col("count") >= _LEAST_PRODUCTS_PER_TERM)
+    return [row.term for row in common.orderBy(F.desc("count"), "term").limit(size).collect()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_fraction, or_zero
+from tillhouse.functions.money import exact_fraction, or_zero, total
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.baskets import frequent_pairs, frequent_sets, pairs_and_products
 from tillhouse.operators.graphs import connected_components, pagerank
@@ -20,33 +20,28 @@ def order_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     in one place, so its size doesn't matter.
     """
     star = Star(spark, data_dir)
-    parts = (
-        star.fact()
-        .where(filled("order_id"))
-        .groupingSets(
-            [["order_id", "product_id"], ["order_id", "store_id"]],
-            *("order_id", "product_id", "store_id"),
-        )
+    lines = star.fact().where(filled("order_id"))
+    leader_first = F.struct((-F.col("sale")).alias("shortfall"), "product_id")
+    leader = F.min(F.when(filled("product_id"), leader_first))
+    products = (
+        lines.groupBy("order_id", "product_id")
+        .agg(F.count("*").alias("lines"), total("sale").alias("sale"))
+        .groupBy("order_id")
         .agg(
-            (F.grouping("store_id") == 1).alias("by_product"),
-            F.count("*").alias("lines"),
-            F.sum("sale").alias("sale"),
+            F.sum("lines").alias("line_count"),
+            F.count("product_id").alias("product_count"),
+            total("sale").alias("order_total"),
+            leader["product_id"].alias("top_product_id"),
         )
     )
-    by_product = F.col("by_product")
-    leader_first = F.struct((-or_zero("sale")).alias("shortfall"), "product_id")
-    summaries = parts.groupBy("order_id").agg(
-        F.sum(F.when(by_product, F.col("lines"))).alias("line_count"),
-        F.count("product_id").alias("product_count"),
-        F.count("store_id").alias("store_count"),
-        F.sum(F.when(by_product, F.col("sale"))).alias("order_total"),
-        F.min(F.when(filled("product_id"), leader_first))["product_id"].alias("top_product_id"),
-    )
+    stores = lines.groupBy("order_id").agg(F.count_distinct("store_id").alias("store_count"))
+    counts = ["line_count", "product_count", "store_count"]
     return (
         star.table("order_dimension")
-        .join(summaries, "order_id", "left")
-        .fillna(0, ["line_count", "product_count", "store_count"])
-        .withColumn("order_total", or_zero("order_total"))
+        .join(products, "order_id", "left")
+        .join(stores, "order_id", "left")
+        .fillna(0, counts)
+        .select("order_id", *counts, or_zero("order_total").alias("order_total"), "top_product_id")
     )
 
 

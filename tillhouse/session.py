@@ -32,6 +32,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return how many partitions the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import narrowed, union_all
 from tillhouse.operators.master import product_catalogue
 from tillhouse.schemas import TRANSACTIONS
+from tillhouse.session import small_frame
 from tillhouse.streaming.runner import Pace, StreamJob
 from tillhouse.warehouse.loader import Warehouse
 from tillhouse.warehouse.star import Star
@@ -108,6 +109,9 @@ def _load(job: StreamJob) -> Warehouse:
         warehouse.load(chunk, catalogue, f"{_CHUNK_PREFIX}{stream}/{number}", verify=False)
 
     job.for_each_chunk(job.stream("sales_transactions"), load_chunk)
-    if warehouse.ledger.next_number() == loads_before:
+    if not warehouse.ledger.last():
+        nothing = small_frame(job.spark, [], TRANSACTIONS)
+        warehouse.load(nothing, job.catalogue(), "empty tables", verify=False)
+    elif warehouse.ledger.next_number() == loads_before:
         warehouse.retry_pending(job.catalogue(), verify=False)
     return warehouse

@@ -25,6 +25,7 @@ from tillhouse.operators.joins import (
 )
 from tillhouse.operators.master import product_catalogue
 from tillhouse.schemas import TABLES
+from tillhouse.session import is_local
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize, output_location
 from tillhouse.sources.tables import read_table, table_location
@@ -201,7 +202,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         # Each partition commits a state store per chunk; Spark's default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
