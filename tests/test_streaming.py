@@ -19,7 +19,7 @@ from tillhouse.operators.integrity import primary_key_violations
 from tillhouse.plans.quality import check_foreign_keys
 from tillhouse.schemas import STAR
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.enrichment import stream_late_master_data
+from tillhouse.streaming.enrichment import stream_enrich, stream_late_master_data
 from tillhouse.streaming.ingest import stream_deduplicate_feed
 from tillhouse.streaming.loads import stream_load_progress, stream_load_warehouse
 from tillhouse.streaming.monitors import approx_frequent_products
@@ -129,6 +129,15 @@ def test_the_load_can_start_before_anything_has_landed(spark, tmp_path, out):
     assert rows_of(stream_load_warehouse(spark, data_dir, out), "sale") == list(zip(shop.SALES))
 
 
+def test_a_single_file_is_streamed_in_chunks_and_must_not_change(spark, tmp_path, shop_dir, out):
+    for _ in range(2):
+        assert stream_enrich(spark, shop_dir, out).count() == 8
+    assert len(list(Path(out).glob("progress/*/checkpoint/commits/[0-9]*"))) == 3
+    write_tables(tmp_path / "in", sales_transactions=shop.LOADABLE)
+    with pytest.raises(ValueError, match="has changed"):
+        stream_enrich(spark, shop_dir, out)
+
+
 def test_an_update_alone_releases_waiting_lines(spark, tmp_path, out):
     folder = tmp_path / "in"
     land(folder, "transaction_feed", [message(1, 0), message(2, 1, 999), message(3, 2, None)])

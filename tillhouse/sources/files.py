@@ -102,6 +102,12 @@ class Location:
         yield draft.path
         draft._move_to(self.vacate(name))
 
+    def version(self) -> str:
+        """Return a text that changes whenever the file here is written anew."""
+        system, path = self.resolve()
+        status = system.getFileStatus(path)
+        return f"{status.getLen()} bytes, modified at {status.getModificationTime()}"
+
     def set_modified(self, epoch_millis: int) -> None:
         """Set a file's modification time, where the file system has one to set."""
         system, path = self.resolve()

@@ -35,6 +35,9 @@ _MOST_FILES_PER_CHUNK = 1000
 _ROWS_WORTH_A_TASK = 20_000
 _MOST_ROWS_PER_PIECE = 5_000_000
 
+# Notes which version of a file its pieces were cut from, once they are all written.
+_CUT_FROM = "_CUT_FROM"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -98,7 +101,7 @@ class StreamJob:
         return join
 
     def each_once(self, rows: DataFrame, streamed: str, keys: Sequence[str]) -> DataFrame:
-        """Keep the first of the ``rows`` of the stream ``streamed`` for each key, the only state.
+        """Keep one row per key from the stream ``streamed``. Only the keys become state.
 
         On a stream, ``dropDuplicates`` shuffles every copy. So if one key crowds what has landed,
         its copies are first thinned out where they are read.
@@ -129,10 +132,13 @@ class StreamJob:
         source = table_location(self.spark, self.data_dir, table)
         if not source.is_file():
             return source
-        pieces = self.progress / "pieces"
-        if not (pieces / table / "_READY").exists():
-            _cut_into_pieces(self.table(table), pieces.vacate(table), in_order_of)
-        return pieces / table
+        pieces = self.progress / table
+        if not (pieces / _CUT_FROM).exists():
+            _cut_into_pieces(self.table(table), self.progress.vacate(table), in_order_of)
+            pieces.add_file(_CUT_FROM, source.version())
+        elif (pieces / _CUT_FROM).read_text() != source.version():
+            raise ValueError(f"{source.path} has changed. A table that grows must be a folder.")
+        return pieces
 
     def append_to(self, table: str, rows: DataFrame) -> DataFrame:
         """Run the stream ``rows`` into an output table, exactly once, and return that table."""
@@ -193,7 +199,6 @@ def _cut_into_pieces(rows: DataFrame, folder: Location, in_order_of: str | None)
     now = int(time.time() * 1000)
     for age, name in enumerate(reversed(folder.names())):
         (folder / name).set_modified(now - age)
-    folder.add_file("_READY")
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
