@@ -93,7 +93,7 @@ def pagerank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     # A weightless link to itself hands a node its own state. Each step then reads the state once,
     # and the plan of several steps grows in line with their number.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0).alias("weight"))
-    # Ranks are scaled to a mean of 1. The solution lies between equal ranks and ranks by degree.
+    # Ranks are scaled to a mean of 1. A blend of equal ranks and ranks by degree starts close.
     guess = 1 - damping + damping * F.col("degree") / mean_degree
     state = nodes.select("node", "degree", guess.alias("rank"), guess.alias("earlier"))
     boosts = _chebyshev_weights(damping)

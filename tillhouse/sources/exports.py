@@ -55,6 +55,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     record = split_record(text, patterns)
     texts = {f"_{name}": unquote(F.get("_record", at)) for at, name in enumerate(schema.names)}
     values = {field.name: F.col(f"_{field.name}").try_cast(field.dataType) for field in schema}
+
     in_range = [filled(field.name) == filled(f"_{field.name}") for field in numbers]
     is_header = text.startswith(schemas.SOURCE_SYSTEM_COLUMNS[table][0] + ",")
     status = (
@@ -62,6 +63,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         .when(reduce(and_, in_range, filled("_record")), OK)
         .otherwise(MALFORMED)
     )
+
     split = lines.withColumn("_record", record).withColumns(texts)
     judged = split.withColumns(values).withColumn("status", status)
     kept = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in schema.names]

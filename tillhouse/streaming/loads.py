@@ -29,8 +29,9 @@ def stream_load_warehouse(
     """Keep the star schema in ``output_dir`` current from the transaction stream.
 
     Each chunk is a delivery to the same loader as in ``load_warehouse``, whose ledger turns a
-    replayed chunk into no change. Master data is read anew each time, and waiting rows are loaded
-    as soon as it has their product. Returns the written fact with its dates.
+    replayed chunk into no change. Master data is read anew for each chunk, or once if a run finds
+    none, and waiting rows are loaded when it has their product. Returns the written fact with its
+    dates.
     """
     job = StreamJob(spark, "load_warehouse", data_dir, output_dir, pace, progress_dir)
     return Star(spark, _load(job).folder).flattened("date_dimension", how="left")
