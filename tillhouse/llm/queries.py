@@ -8,13 +8,19 @@ from __future__ import annotations
 
 import os
 import warnings
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.llm.decontamination import flag_contamination
 from tillhouse.llm.expressions import fold
+from tillhouse.llm.jaccard_join import Similarity, jaccard_join
 from tillhouse.llm.language_id import identify_languages, train_language_network
+from tillhouse.llm.language_model import score_documents, train_ngram_model
+from tillhouse.llm.line_dedup import delete_repeated_runs
+from tillhouse.llm.mixing import cycling_weights, plan_mix
 from tillhouse.llm.pseudonyms import pseudonymize
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.token_counts import count_tokens, load_pieces
@@ -25,6 +31,8 @@ from tillhouse.sources.tables import table_location
 KEY_VARIABLE = "TILLHOUSE_PSEUDONYM_KEY"
 _TRIAL_KEY = "public key for trial runs"
 
+SOURCE_WEIGHTS = (1, 2, 3)
+
 URL_RULES = (
     ("net/", "block"),
     ("example.net/en/", "allow"),
@@ -45,6 +53,16 @@ def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = No
     return counted.select("doc_id", "n_pretokens", "n_tokens", "log_prob")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how many words the mix takes of each document, repeats counted.
+
+    The sources take ``SOURCE_WEIGHTS`` in turn and share as many words as the corpus has.
+    """
+    plan = plan_mix(read_corpus(spark, data_dir), cycling_weights(*SOURCE_WEIGHTS))
+    taken = (F.col("size") * F.size("shards")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "shards")
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each text with its personal data replaced, and where that was.
 
@@ -58,6 +76,20 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", found.alias("n_pii"), "pii_spans")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds a passage of the benchmark, and which."""
+    flagged = flag_contamination(
+        read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    )
+    found = F.size("leaks").cast("long")
+    return flagged.select("doc_id", "contaminated", found.alias("n_leaks"), "leaks")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles, and count their links."""
+    return jaccard_join(read_corpus(spark, data_dir), Similarity(4, Fraction(85, 100)))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document and judge it by the quality rules, with its source as its host."""
     signals = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -73,6 +105,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each text without the runs of lines that the corpus has earlier."""
+    deleted = F.size("deleted_lines").cast("long").alias("n_deleted_lines")
+    cleaned = delete_repeated_runs(read_corpus(spark, data_dir))
+    return cleaned.select("doc_id", "text", deleted, "longest_repeat")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the longest of ``URL_RULES`` that fits; without one, allow it."""
     pages = read_corpus(spark, data_dir, "pages")
@@ -80,6 +119,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how probable each text is under a bigram model of four fifths of the documents."""
+    docs = read_corpus(spark, data_dir)
+    held_out = fold(F.col("doc_id")).eqNullSafe(1)
+    model = train_ngram_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, learning from the labels of four fifths of them."""
     docs = read_corpus(spark, data_dir)
