@@ -241,3 +241,74 @@ def test_anomalies_are_the_planted_days_and_not_the_busy_weekends(spark, tmp_pat
         ("store", 1, rush, "spike"),
         ("store", 1, closed, "drop"),
     ]
+
+
+def daily_trade(folder, days: list[dt.date], sales: list[tuple]) -> str:
+    """Write facts from ``(day, product, store, sale)`` rows."""
+    date_ids = {day: date_id for date_id, day in enumerate(days)}
+    return write_tables(
+        folder,
+        date_dimension=enumerate(days),
+        store_dimension=[(1, "First"), (2, "Second")],
+        sales_fact=[
+            (n, date_ids[day], n, None, product, store, None, Decimal(sale))
+            for n, (day, product, store, sale) in enumerate(sales)
+        ],
+    )
+
+
+@pytest.mark.parametrize("stores", [1, 2])
+def test_a_closed_month_and_a_sale_within_it_are_flagged(spark, tmp_path, stores):
+    days = [dt.date(2019, 1, 1) + dt.timedelta(n) for n in range(365)]
+    closed, freak = [day for day in days if day.month == 6], dt.date(2019, 6, 15)
+    sales = [(day, None, 1, 10) for day in days if day not in closed] * 40 + [(freak, None, 1, 9000)]
+    sales += [(day, None, 2, 10) for day in days] * 40 * (stores - 1)
+    found = rows_of(learned_sales_anomalies(spark, daily_trade(tmp_path, days, sales)))
+    assert {row[1:5] for row in found} == {
+        *[(1, day, "spike" if day == freak else "drop", 1) for day in closed],
+        (1, closed[0], "silence", 14),
+        (1, closed[15], "silence", 15),
+    }
+
+
+def test_a_store_that_stops_and_rarely_sold_products_are_flagged(spark, tmp_path):
+    days = [dt.date(2018, 1, 1) + dt.timedelta(n) for n in range(730)]
+    sales = [(day, None, store, 10) for store, end in ((1, 730), (2, 726)) for day in days[:end]] * 40
+    sales += [(day, 7, 1, 20) for day in days[50::150]] + [(days[300], 7, None, 600)]
+    sales += [(day, 8, 1, 20) for day in days[:500:3]] + [(days[90], 9, 1, 30)]
+    found = rows_of(learned_sales_anomalies(spark, daily_trade(tmp_path, days, sales)))
+    assert [row[:4] for row in found] == [
+        ("product", 7, days[300], "spike"),
+        ("product", 8, days[499], "silence"),
+        *[("store", 2, day, "drop") for day in days[726:]],
+    ]
+
+
+@pytest.mark.parametrize("other_store_lines", [0, 200])
+def test_a_lasting_fall_lowers_the_forecast_to_the_new_level(spark, tmp_path, other_store_lines):
+    days = [dt.date(2018, 1, 1) + dt.timedelta(n) for n in range(699)]
+    sales = [(day, 1, 1, 10) for day in days[:516] * 40 + days[516:] * 2]
+    sales += [(day, 1, 2, 10) for day in days] * other_store_lines
+    forecast = store_sales_forecast(spark, daily_trade(tmp_path, days, sales))
+    for store, _, _, amount in rows_of(forecast):
+        assert amount == pytest.approx(20 if store == 1 else 10 * other_store_lines, rel=0.12)
+
+
+def test_a_price_is_learned_from_the_rarest_of_600_terms(spark, tmp_path):
+    common = [(n, f"Cable type{n % 600}", "$10", 1, None, 1, None) for n in range(2400)]
+    rare = [(n, "Cable platinum", "N/A", 1, None, 1, None) for n in (2401, 2402)]
+    master = [*common, (2400, "Cable platinum", "$5000", 1, None, 1, None), *rare]
+    estimates = rows_of(estimate_missing_prices(spark, write_tables(tmp_path, master_data=master)))
+    assert max(estimate for _, _, estimate in estimates[2401:]) > 300
+
+
+def test_a_few_customers_are_told_apart_by_the_same_model(spark, tmp_path):
+    days = [dt.date(2018, 1, 15) + dt.timedelta(30 * n) for n in range(21)]
+    visits = [(customer, n) for customer in (1, 2) for n in range(21)] + [(3, 0)]
+    data_dir = write_tables(
+        tmp_path,
+        date_dimension=enumerate(days),
+        sales_fact=[(n, date_id, n, customer) for n, (customer, date_id) in enumerate(visits)],
+    )
+    regular, _, gone = (row[-1] for row in rows_of(repeat_purchase_scores(spark, data_dir)))
+    assert regular > 0.7 > 0.3 > gone

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import as_date
@@ -15,6 +15,10 @@ from tillhouse.warehouse.star import Star
 
 _BASELINE_DAYS = 365
 
+# A store's recent level replaces its long-run level if they lie this many standard errors apart.
+_RECENT_HALF_LIFE_DAYS = 21
+_CHANGE_THRESHOLD = 4
+
 
 def store_sales_forecast(
     spark: SparkSession,
@@ -28,25 +32,39 @@ def store_sales_forecast(
 
     A forecast is the day's expected traffic, which is learned from all stores together, times what
     the store has sold per unit of traffic. In that ratio a day's weight halves every
-    ``half_life_days``. ``baseline_sales``, for comparison, is the mean of the last 365 days.
+    ``half_life_days``, unless the last weeks show that the store has moved to another level.
+    ``baseline_sales``, for comparison, is the mean of the last 365 days.
     """
     star, start, day = Star(spark, data_dir), as_date(start), F.col("order_date")
     daily = materialize(
         star.sales("store_id", "sale", on_days=day < str(start))
         .groupBy("store_id", day)
-        .agg(F.count("*").alias("lines"), total("sale").alias("sales"))
+        .agg(
+            F.count("*").alias("lines"),
+            total("sale").alias("sales"),
+            F.sum(F.col("sale").cast("double") ** 2).alias("squares"),
+        )
     )
     traffic = learn_traffic(daily, through=start + dt.timedelta(days - 1))
 
     first_day = F.lit(str(start)).cast("date")
     age = F.datediff(first_day, day)
-    weight = F.pow(0.5, age / half_life_days)
-    past_traffic = traffic.where(age > 0).agg(F.sum(weight * F.col("traffic"))).scalar()
+
+    def level(half_life: float) -> tuple[Column, Column]:
+        """Return a store's sales per unit of traffic, and the standard error of that."""
+        weight = F.pow(0.5, age / half_life)
+        seen = traffic.where(age > 0).agg(F.sum(weight * F.col("traffic"))).first()[0] or 1.0
+        return F.sum(weight * F.col("sales")) / seen, F.sqrt(F.sum(weight**2 * F.col("squares"))) / seen
+
+    (usual, usual_error), (recent, recent_error) = level(half_life_days), level(_RECENT_HALF_LIFE_DAYS)
+    # A quiet spell has a small error of its own, so it is also held against the usual scatter.
+    error = F.greatest(recent_error, usual_error * (half_life_days / _RECENT_HALF_LIFE_DAYS) ** 0.5)
+    has_changed = F.abs(recent - usual) > _CHANGE_THRESHOLD * error
     history = daily.groupBy("store_id").agg(
         F.sum(F.when(age <= _BASELINE_DAYS, F.col("sales"))).cast("double").alias("recent_sales"),
-        F.sum(weight * F.col("sales")).alias("weighted_sales"),
+        F.when(has_changed, recent).otherwise(usual).alias("level"),
     )
-    forecast = F.col("traffic") * F.try_divide(F.col("weighted_sales"), past_traffic)
+    forecast = F.col("traffic") * F.col("level")
     return (
         star.table("store_dimension")
         .join(history, "store_id", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +19,19 @@ from tillhouse.sources.tables import read_table
 
 _FOLDS = 5
 
-# A term says something about prices only if several products have it; most model codes don't.
-_LEAST_PRODUCTS_PER_TERM = 3
+# Terms are hashed to weights, so many per term that few of them share one. Beyond the most that a
+# model can hold they share more often, but none is ever left out.
+_WEIGHTS_PER_TERM = 4
+_WEIGHT_COUNTS = (1 << 14, 1 << 22)
 
 # Estimates stay within the positive prices that the warehouse can store.
 _LOG_PRICE_RANGE = (math.log(0.01), math.log(1e8))
 
 
-def estimate_missing_prices(
-    spark: SparkSession, data_dir: str, *, vocabulary: int = 512
-) -> DataFrame:
+def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every product's price from the words of its name, its supplier and its store.
 
-    The model is a ridge regression of the log price on the ``vocabulary`` most common such terms.
+    The model is a ridge regression of the log price on all such terms, however rare.
     Products are split into five folds and each fold is priced by a model of the other four, so no
     price enters its own estimate. Known prices thus show how good the estimates are. The estimate
     is null only if the other folds know no price at all.
@@ -46,18 +46,18 @@ def estimate_missing_prices(
             _terms().alias("terms"),
         )
     )
-    terms = _common_terms(products, vocabulary)
-    if terms:
-        encoder = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-        products = encoder.transform(products)
+    encoder = HashingTF(numFeatures=_weight_count(products), inputCol="terms", outputCol="features")
+    products = encoder.transform(products)
 
     def estimate(fold: int) -> DataFrame:
         examples = products.where((F.col("fold") != fold) & filled("label"))
         targets = products.where(F.col("fold") == fold)
-        count, mean = examples.agg(F.count("*"), F.avg("label")).first()
-        if count < 2 or not terms:
+        count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
+        if not spread:
             return targets.withColumn("prediction", F.lit(mean).cast("double"))
-        learner = LinearRegression(regParam=0.5 / count, standardization=False)
+        # Each weight is held back as by half a product. Spark divides the penalty by the spread.
+        penalty = 0.5 * spread / count
+        learner = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs")
         return learner.fit(examples).transform(targets)
 
     estimates = union_all(run_together(spark, [partial(estimate, fold) for fold in range(_FOLDS)]))
@@ -73,8 +73,7 @@ def _terms() -> Column:
     return F.array_union(words, F.array_compact(F.array(*origins)))
 
 
-def _common_terms(products: DataFrame, size: int) -> list[str]:
-    """List the most common terms. Ties go by the alphabet, so that every run learns the same."""
-    counts = products.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = counts.where(F.col("count") >= _LEAST_PRODUCTS_PER_TERM)
-    return [row.term for row in common.orderBy(F.desc("count"), "term").limit(size).collect()]
+def _weight_count(products: DataFrame) -> int:
+    terms = products.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term"))
+    fewest, most = _WEIGHT_COUNTS
+    return min(max(1 << (_WEIGHTS_PER_TERM * terms.first()[0]).bit_length(), fewest), most)

@@ -54,7 +54,10 @@ def product_recommendations(
     (bought, favourites), rules = run_together(
         spark, [purchases_and_favourites, lambda: _learn_rules(sales, min_orders, min_confidence)]
     )
-    suggested = bought.join(rules, "product_id").select(
+    rule = F.struct("suggestion", "confidence")
+    per_product = materialize(rules.groupBy("product_id").agg(F.collect_list(rule).alias("rules")))
+    applied = lookup(bought, per_product, "product_id").select("*", F.inline("rules"))
+    suggested = applied.select(
         "customer_id",
         F.col("suggestion").alias("product_id"),
         (F.col("purchases") * F.col("confidence")).alias("evidence"),

@@ -15,9 +15,6 @@ from tillhouse.warehouse.star import Star
 
 _YEAR = 365
 
-# With fewer examples of either outcome than this, everyone gets the overall rate.
-_LEAST_EXAMPLES = 5
-
 
 def repeat_purchase_scores(
     spark: SparkSession,
@@ -45,11 +42,12 @@ def repeat_purchase_scores(
     examples, current = snapshots.where("moved_back > 0"), snapshots.where("moved_back = 0")
 
     count, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if min(returned, count - returned) < _LEAST_EXAMPLES:
+    if returned in (0, count):
+        # With only one outcome on record, no regression exists.
         scored = current.withColumn("probability", F.lit((returned + 1) / (count + 2)))
     else:
         learner = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-3, predictionCol="probability"
+            family="binomial", regParam=1e-3 + 1 / count, tol=1e-3, predictionCol="probability"
         )
         scored = learner.fit(examples).transform(current)
     return scored.select("customer_id", "recency_days", "order_count", "probability")
