@@ -17,6 +17,7 @@ from tests.support import KEEP_PARTITIONS, NO_BROADCAST, plan_of, rows_of, setti
 from tillhouse.operators import baskets, graphs, joins, ordered, ranking
 from tillhouse.operators.cube import cube_with_distinct
 from tillhouse.operators.integrity import fingerprint
+from tillhouse.operators.key_ranges import coarsened, key_ranges, overlap
 from tillhouse.schemas import ID, schema_of
 from tillhouse.session import small_frame
 
@@ -239,3 +240,20 @@ def test_pagerank_is_within_its_tolerance_at_every_node(spark, overrides):
     assert [row[:2] for row in rows] == list(enumerate((weights > 0).sum(axis=0)))
     assert [row[2] for row in rows] == pytest.approx(exact, rel=0.001)
     assert sum(row[2] for row in rows) == pytest.approx(1, abs=1e-9)
+
+
+def test_more_hot_keys_than_fit_a_plan_are_all_salted(spark):
+    rows = spark.range(20_000).select(F.nullif(F.col("id") % 100, F.lit(0)).alias("key"), "id")
+    table = spark.range(90).toDF("key").withColumn("double", F.col("key") * 2)
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "100"}):
+        assert joins.hot_keys(rows, "key") == {key or None: 4 for key in range(100)}
+        joined = rows_of(joins.lookup(rows, table, "key", "left"), "id", "double")
+    assert joined == [(n, n % 100 * 2 if 0 < n % 100 < 90 else None) for n in range(20_000)]
+
+
+def test_key_ranges_hold_every_key_and_little_else(spark):
+    keys = [None, -(2**63), 5, 70_000, *range(1_000_000, 1_003_000), 2**63 - 1]
+    ranges = key_ranges(numbers(spark, zip(keys), "key"), "key")["key"]
+    assert all(overlap(ranges, [(key, key)]) for key in keys[1:])
+    assert sum(high - low + 1 for low, high in ranges) == len(keys) - 1
+    assert coarsened(ranges, 3) == [(keys[1], keys[1]), (5, 1_002_999), (keys[-1], keys[-1])]

@@ -113,7 +113,7 @@ def _find_pairs(items: DataFrame, min_orders: int, block_size: int, scratch: Scr
     held = top_per_key(large, _ITEM, largest_first, min_orders - 1, "rank")
     held_orders = scratch.store(held.groupBy(*_ITEM).agg(F.collect_list("order_id").alias("held")))
     is_held = F.array_contains("held", F.col("order_id")).eqNullSafe(True)
-    exposed = large.join(held_orders, _ITEM, "left").where(~is_held)
+    exposed = lookup(large, held_orders, "product_id", "left", within=["prefix"]).where(~is_held)
 
     met = union_all([_pairs_within(_gather(small, _BASKET)), _pairs_by_block(exposed, block_size)])
     candidates = scratch.store(_count(met))
@@ -177,7 +177,7 @@ def _probe(candidates: DataFrame, held_orders: DataFrame, large: DataFrame) -> D
     probes = candidates.select(*_PAIR)
     for side in ("product_a", "product_b"):
         held = as_side(held_orders, side, F.col("held").alias(f"held_by_{side}"))
-        probes = probes.join(held, ["prefix", side])
+        probes = lookup(probes, held, side, within=["prefix"], skew_of=candidates)
     either = F.array_union("held_by_product_a", "held_by_product_b")
     probes = probes.select(*_PAIR, F.explode(either).alias("order_id"))
     for side in ("product_a", "product_b"):

@@ -26,9 +26,11 @@ def cube_with_distinct(
     summed = [F.sum(name).alias(name) for name in sums]
     counts = F.sum(count_name).alias(count_name)
 
-    # However many rows an order has, it has at most one here per cell of the cube.
-    cells = rows.groupBy(counted, *keys).agg(*summed)
-    together = Window.partitionBy(counted)
+    # However many rows an order has, it has at most one here per cell of the cube. Cells without an
+    # order add nothing to the count, so each stays apart, and none of its keys varies.
+    apart = F.when(F.isnull(counted), F.xxhash64(*keys, *map(F.isnull, keys)))
+    cells = rows.groupBy(counted, *keys).agg(*summed).withColumn("_apart", apart)
+    together = Window.partitionBy(counted, "_apart")
 
     def varies(key: str) -> Column:
         lowest, highest = F.min(key).over(together), F.max(key).over(together)
@@ -38,7 +40,7 @@ def cube_with_distinct(
     marked = cells.withColumns({"_varying": varying, LEVEL: F.lit(0)})
     partly = (
         _leave_out(marked, bits, F.col("_varying"))
-        .groupBy(counted, "_varying", LEVEL, *keys)
+        .groupBy(counted, "_apart", "_varying", LEVEL, *keys)
         .agg(*summed)
         .groupBy("_varying", LEVEL, *keys)
         .agg(*summed, F.count(counted).alias(count_name))

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.schemas import key_column
+from tillhouse.sources.scratch import Scratch
 
 
 def key_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -47,6 +48,22 @@ def foreign_key_violations(fact: DataFrame, dimensions: Mapping[str, DataFrame])
     )
 
 
+def with_unknown_keys(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Add ``unknown_keys``, the names of a fact row's columns whose value its dimension lacks.
+
+    The fact is joined with the few missing values, and not with the dimensions themselves.
+    """
+    missing = scratch.store(foreign_key_violations(fact, dimensions))
+    keys, marked = [key_column(name) for name in dimensions], fact
+    for key in keys:
+        own = missing.where(F.col("column_name") == key).drop("fact_rows")
+        marked = lookup(marked, own.toDF(f"_unknown_{key}", key), key, "left", skew_of=fact)
+    unknown = F.array_compact(F.array(*[f"_unknown_{key}" for key in keys]))
+    return marked.select(*fact.columns, unknown.alias("unknown_keys"))
+
+
 def fingerprint(rows: DataFrame) -> str:
     """Name a set of rows by its content, whatever its order, its files or its place."""
     digest = F.xxhash64(*[F.isnull(column) for column in rows.columns], *rows.columns)

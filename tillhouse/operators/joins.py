@@ -14,20 +14,21 @@ from functools import reduce
 from itertools import chain
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType
 
-from tillhouse.schemas import INT
-from tillhouse.session import shuffle_partitions
+from tillhouse.schemas import INT, schema_of
+from tillhouse.session import shuffle_partitions, small_frame
 
 SALT = "_salt"
 
 # Salts are hashed to partitions, so it takes several per partition to load all of them evenly.
-_SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 4
 
-# Any key beyond the 1,000 most frequent has less than 0.1% of the rows, and is joined unsalted.
-_MOST_HOT_KEYS = 1000
+# Up to this many hot keys are written into the plan. More are broadcast as a table, which has at
+# most one row per salt, as only that many keys can each have more than one salt's share of the rows.
+_MOST_LITERAL_KEYS = 64
 
 # Hot keys are told from about this many bytes of the key column, and at least this share of it.
 _PROFILED_BYTES = 1_000_000
@@ -64,8 +65,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
         .rollup(key)
         .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
     )
-    top = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(_MOST_HOT_KEYS + 1).collect()
-    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    top = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(all_salts + 1).collect()
     seen_often = [row for row in top[1:] if row["_rows"] >= _LEAST_SIGHTINGS]
     needs = {row[key]: math.ceil(all_salts * row["_rows"] / top[0]["_rows"]) for row in seen_often}
     return {value: salts for value, salts in needs.items() if salts > 1}
@@ -79,19 +80,21 @@ def lookup(
     *,
     skew_of: DataFrame | None = None,
     match_nulls: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that holds each ``key`` at most once.
+    """Join ``rows`` to a ``table`` that holds each ``key`` at most once ``within`` further keys.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, with the
     rows of hot keys spread over all partitions. Hot keys are looked for in ``skew_of`` if given:
     use it when ``rows`` are costly to compute. ``match_nulls`` lets null equal null.
     """
+    keys = [key, *within]
     if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), [key], how, match_nulls)
+        return _join(rows, F.broadcast(table), keys, how, match_nulls)
     hot = hot_keys(rows if skew_of is None else skew_of, key)
-    needed = table if match_nulls else narrowed(table, rows, [key])
+    needed = table if match_nulls else narrowed(table, rows, keys)
     sides = with_salt(rows, key, hot), with_every_salt(needed, key, hot)
-    return _join(*sides, [key, SALT], how, match_nulls).drop(SALT)
+    return _join(*sides, [*keys, SALT], how, match_nulls).drop(SALT)
 
 
 def with_salt(rows: DataFrame, key: str, hot: Mapping[Any, int]) -> DataFrame:
@@ -102,13 +105,13 @@ def with_salt(rows: DataFrame, key: str, hot: Mapping[Any, int]) -> DataFrame:
     """
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     scattered = F.hash(F.spark_partition_id(), *numbers)
-    return rows.withColumn(SALT, F.pmod(scattered, _salt_count(rows, key, hot)))
+    return _with_salt_count(rows, key, hot).withColumn(SALT, F.pmod(scattered, F.col(SALT)))
 
 
 def with_every_salt(table: DataFrame, key: str, hot: Mapping[Any, int]) -> DataFrame:
     """Prepare the other side of that join. Only the rows of hot keys are copied."""
-    salts = F.sequence(F.lit(0), _salt_count(table, key, hot) - 1)
-    return table.withColumn(SALT, F.explode(salts))
+    salts = F.sequence(F.lit(0), F.col(SALT) - 1)
+    return _with_salt_count(table, key, hot).withColumn(SALT, F.explode(salts))
 
 
 @contextmanager
@@ -149,15 +152,20 @@ def _optimized_plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
-def _salt_count(side: DataFrame, key: str, hot: Mapping[Any, int]) -> Column:
+def _with_salt_count(side: DataFrame, key: str, hot: Mapping[Any, int]) -> DataFrame:
+    kind = side.schema[key].dataType
+    if len(hot) > _MOST_LITERAL_KEYS:
+        counts = small_frame(side.sparkSession, hot.items(), schema_of(_hot=kind, **{SALT: INT}))
+        joined = side.join(F.broadcast(counts), F.col(key).eqNullSafe(F.col("_hot")), "left")
+        return joined.drop("_hot").fillna({SALT: 1})
     values = {value: count for value, count in hot.items() if value is not None}
     by_value = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
-    typed = by_value.cast(MapType(side.schema[key].dataType, INT))
-    return (
+    count = (
         F.when(F.col(key).isNull(), hot.get(None, 1))
-        .when(F.col(key).isin(*values), typed[F.col(key)])
+        .when(F.col(key).isin(*values), by_value.cast(MapType(kind, INT))[F.col(key)])
         .otherwise(1)
     )
+    return side.withColumn(SALT, count)
 
 
 def _join(

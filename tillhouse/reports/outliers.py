@@ -11,6 +11,7 @@ from tillhouse.functions.money import exceeds_mean, mean_amount, total
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import quantiles, value_counts
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
 _QUARTILES = {
@@ -23,7 +24,8 @@ _QUARTILES = {
 def product_means(sales: DataFrame) -> DataFrame:
     """Return each product's ``sale_sum``, ``sale_count`` and ``avg_sale``.
 
-    Reports join this back to the sales. A window would put all rows of a hot product in one task.
+    Reports store this, so that its true size decides on a broadcast, and join it back to the sales.
+    A window would put all rows of a hot product in one task.
     """
     sums = sales.groupBy("product_id").agg(
         F.sum("sale").alias("sale_sum"), F.count("sale").alias("sale_count")
@@ -39,7 +41,7 @@ def is_outlier(factor: float) -> Column:
 def product_average_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every sale next to the mean sale of its product. Those without one form a group."""
     sales = Star(spark, data_dir).fact("transaction_id", "product_id", "sale")
-    means = product_means(sales).select("product_id", "avg_sale")
+    means = materialize(product_means(sales).select("product_id", "avg_sale"))
     return lookup(sales, means, "product_id", match_nulls=True)
 
 
@@ -50,7 +52,7 @@ def sales_outliers(spark: SparkSession, data_dir: str, *, factor: float = 1.5) -
     """
     star = Star(spark, data_dir)
     sales = star.sales("transaction_id", "product_id", "sale")
-    compared = lookup(sales, product_means(sales), "product_id", skew_of=star.fact())
+    compared = lookup(sales, materialize(product_means(sales)), "product_id", skew_of=star.fact())
     return (
         star.join(compared.where(is_outlier(factor)), "product_dimension")
         .orderBy("product_id", "order_date", "transaction_id")
