@@ -75,7 +75,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     date_ids = list(range(len(DAYS) + 2)) + [20190228]
     sale_pools = (date_ids, ORDERS, CUSTOMERS, PRODUCTS, PLACES, PLACES, SALES)
     line_pools = (ORDERS, DATE_TEXTS, PRODUCTS, CUSTOMERS, NAMES, GENDERS, QUANTITIES)
-    return {
+    tables = {
         "sales_transactions": with_repeats([row(*line_pools) for _ in range(300)]),
         "master_data": with_repeats([master_row(PRODUCTS[5:-4] + [2**62]) for _ in range(50)]),
         "master_updates": with_repeats(
@@ -92,3 +92,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "store_dimension": [*zip((1, 2, 3, 5, 6), STORES), (7, None)],
         "supplier_dimension": [*zip((1, 2, 3, 6, 5), SUPPLIERS), (-1, None)],
     }
+    corrected = tables["sales_transactions"][80:] + [row(*line_pools) for _ in range(60)]
+    return {**tables, "sales_transactions_later": with_repeats(corrected)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,10 +14,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.schemas import TABLES
+from tillhouse.sources.batch_tables import BatchTable
 from tillhouse.specs import specifications
 
 SPECIFICATIONS = specifications()
@@ -66,12 +67,10 @@ def land(folder: Path, table: str, *files: Iterable[tuple | dict]) -> None:
 def query(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL, or the specification of that name, on the tables in ``data_dir``."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "**" / "*.parquet" if path.is_dir() else path
-        if path.exists():
-            columns = ", ".join(TABLES[name].names)
-            connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{files}'")
+        columns = ", ".join(TABLES[path.stem].names) if path.stem in TABLES else "*"
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT {columns} FROM '{files}'")
     return connection.sql(SPECIFICATIONS.get(sql, sql))
 
 
@@ -124,6 +123,32 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every DataFrame that is written within the block."""
+    plans, original = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, frame: DataFrame) -> None:
+        plans.append(plan_of(frame))
+        original(writer, frame)
+
+    with mock.patch.object(DataFrameWriter, "__init__", noting):
+        yield plans
+
+
+@contextmanager
+def opened_batches() -> Iterator[defaultdict[str, set[int]]]:
+    """Collect, by table name, the numbers of the batches that are read within the block."""
+    opened, original = defaultdict(set), BatchTable.read_batches
+
+    def noting(table: BatchTable, batches: list[int]) -> DataFrame:
+        opened[Path(table.location.path).stem].update(batches)
+        return original(table, batches)
+
+    with mock.patch.object(BatchTable, "read_batches", noting):
+        yield opened
+
+
 class Crash(Exception):
     """Stands in for a job being killed."""
 
@@ -133,10 +158,10 @@ def crash_before(owner: type, method: str, when: Callable[..., bool]) -> Iterato
     """Expect the block to fail because ``method`` crashes on arguments that meet ``when``."""
     original = getattr(owner, method)
 
-    def crashing(*arguments):
+    def crashing(*arguments, **options):
         if when(*arguments):
             raise Crash("planned crash")
-        return original(*arguments)
+        return original(*arguments, **options)
 
     with (
         mock.patch.object(owner, method, crashing),

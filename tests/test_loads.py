@@ -10,16 +10,23 @@ import pytest
 
 from tests import shop
 from tests.awkward import awkward_tables
-from tests.support import crash_before, in_order, rows_of, write_tables
+from tests.support import crash_before, in_order, opened_batches, plan_of, rows_of, write_tables
+from tillhouse.operators.master import product_catalogue
+from tillhouse.plans.dimensions import generate_calendar, merge_customer_dimension
 from tillhouse.plans.layout import compact_warehouse
 from tillhouse.plans.loads import (
     incremental_load_warehouse,
     load_warehouse,
+    reload_warehouse_period,
     retry_pending_transactions,
 )
 from tillhouse.plans.quality import check_foreign_keys
-from tillhouse.schemas import STAR
+from tillhouse.reports.suppliers import supplier_sales_rollup
+from tillhouse.reports.views import store_analysis_view, supplier_performance_view
+from tillhouse.schemas import MASTER_DATA, STAR, TRANSACTIONS
+from tillhouse.session import small_frame
 from tillhouse.sources.batch_tables import BatchTable
+from tillhouse.sources.files import Location
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import loader
 from tillhouse.warehouse.ledger import Ledger
@@ -70,10 +77,11 @@ def test_a_rerun_leaves_the_same_warehouse(spark, shop_dir, out, loaded):
 @pytest.mark.parametrize(
     ("owner", "method", "when"),
     [
-        (BatchTable, "append", lambda table, *_: "customer_dimension" in table.location.path),
+        (BatchTable, "stage", lambda table, *_: "customer_dimension" in table.location.path),
         (Ledger, "commit", lambda *_: True),
+        (BatchTable, "publish", lambda table, *_: "product_dimension" in table.location.path),
     ],
-    ids=["among the dimensions", "after the fact"],
+    ids=["among the dimensions", "after the fact", "while publishing"],
 )
 def test_a_stopped_load_can_be_restarted(spark, shop_dir, out, loaded, owner, method, when):
     with crash_before(owner, method, when):
@@ -162,3 +170,85 @@ def test_compacting_stored_tables_keeps_every_row(spark, tmp_path, out):
     compact_warehouse(spark, write_tables(tmp_path / "in", **tables), out)
     for name in STAR:
         assert rows_of(read_table(spark, out, name)) == in_order(tables[name])
+
+
+def test_reports_and_views_show_only_finished_loads(spark, shop_dir, out):
+    def reports() -> list[list[tuple]]:
+        jobs = (supplier_sales_rollup, store_analysis_view, supplier_performance_view)
+        return [rows_of(job(spark, out)) for job in jobs]
+
+    load_warehouse(spark, shop_dir, out)
+    before = reports()
+    with crash_before(Ledger, "commit", lambda *_: True):
+        load_warehouse(spark, shop_dir, out, delivery="stopped")
+    assert reports() == before
+    with mock.patch.object(loader, "new_members", lambda rows, name, stored: stored):
+        with pytest.raises(IntegrityError):
+            load_warehouse(spark, shop_dir, out, delivery="doubles its members")
+    assert reports() == before
+
+
+def test_a_grown_source_does_not_double_the_fact(spark, tmp_path, shop_dir, out):
+    load_warehouse(spark, shop_dir, out)
+    write_tables(tmp_path / "in", sales_transactions=[*shop.TRANSACTIONS, shop.LOADABLE[0]])
+    with pytest.raises(ValueError, match="another delivery"):
+        load_warehouse(spark, shop_dir, out)
+    assert read_table(spark, out, "sales_fact").count() == len(shop.LOADABLE)
+
+
+def test_calendar_merges_and_loads_take_turns_on_one_warehouse(spark, tmp_path, shop_dir, out):
+    generate_calendar(spark, shop_dir, out, start="2021-01-01", end="2021-12-31")
+    load_warehouse(spark, shop_dir, out)
+    with crash_before(Ledger, "commit", lambda *_: True):
+        load_warehouse(spark, shop_dir, out, delivery="stopped")
+    write_tables(tmp_path / "in", sales_transactions=[(20, "2021-05-05", 101, 7, "G", "F", 1)])
+    merge_customer_dimension(spark, shop_dir, out)
+    write_tables(tmp_path / "in", sales_transactions=[(21, "2021-05-05", 101, 8, "H", "F", 1)])
+    load_warehouse(spark, shop_dir, out, delivery="second")
+
+    tables = contents(spark, out)
+    assert len(tables["date_dimension"]) == 365 + 366 + 365
+    assert [row[0] for row in tables["customer_dimension"]] == [1, 2, 7, 8]
+    assert len(tables["sales_fact"]) == len(shop.LOADABLE) + 1
+
+
+def test_a_load_opens_only_the_batches_that_may_hold_its_keys(spark, out):
+    warehouse = Warehouse(spark, out)
+    catalogue = product_catalogue(small_frame(spark, shop.MASTER, MASTER_DATA))
+
+    def load(*orders: int) -> None:
+        lines = [(order, *shop.LOADABLE[0][1:]) for order in orders]
+        warehouse.load(small_frame(spark, lines, TRANSACTIONS), catalogue)
+
+    for first in (1000, 2000, 3000):
+        load(*range(first, first + 50), 2**62 + first)
+    with opened_batches() as opened:
+        load(1007, *range(3040, 3090))
+    assert opened["order_dimension"] == {0, 2} and not opened["sales_fact"]
+    assert warehouse.read("order_dimension").count() == 3 * 51 + 40
+    pruned = warehouse.tables["order_dimension"].read(ranges=[(3040, 3089)])
+    assert "GreaterThanOrEqual(order_id,3040)" in plan_of(pruned)
+
+
+def test_a_period_is_replaced_and_nothing_else(spark, tmp_path, shop_dir, out):
+    corrected, late = (*shop.LOADABLE[2][:-1], 2), (30, "2019-02-01", 104, 9, "I", "F", 1)
+    unknown, outside = (31, "2019-07-01", 555, 9, "I", "F", 1), (32, "2019-07-02", 101, 9, "I", "F", 1)
+    write_tables(tmp_path / "in", sales_transactions_later=[corrected, late, unknown, outside])
+
+    def reload() -> list[tuple]:
+        fact = reload_warehouse_period(spark, shop_dir, out, start="2019-02-01", end="2019-07-01")
+        return rows_of(fact, "order_id", "sale")
+
+    load_warehouse(spark, shop_dir, out)
+    before = contents(spark, out)
+    with crash_before(Location, "move_to", lambda source, _: "fact.parquet/_staged" in source.path):
+        reload()
+    expected = [(1, 100), (1, 100), (2, 200), (4, 151.5), (5, 0), (30, 5)]
+    assert reload() == expected
+
+    after = contents(spark, out)
+    assert after["sales_fact"][:4] == [row for row in before["sales_fact"] if row[2] in (1, 4, 5)]
+    assert after["order_dimension"] == [*before["order_dimension"], (30,)]
+    assert after["pending_transactions"] == [unknown]
+    assert [row[-1] for row in after["rejected_transactions"]] == ["bad_date", "no_product"]
+    assert Warehouse(spark, out).recover().waiting_rows == 1

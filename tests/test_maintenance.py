@@ -13,6 +13,7 @@ from tests.support import plan_of, query, rows_of, settings, write_tables
 from tillhouse.plans import dimensions, imports, layout, master_data, quality, summaries
 from tillhouse.reports.publishing import publish_reports
 from tillhouse.sources.tables import read_table
+from tillhouse.streaming.ingest import stream_import_files
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -116,3 +117,30 @@ def test_a_further_delivery_is_merged_without_reading_the_fact(spark, tmp_path,
     (tmp_path / "in" / "sales_fact.parquet").write_text("not a table")
     summary = summaries.refresh_supplier_performance(spark, shop_dir, out)
     assert rows_of(summary)[:2] == [(1, 2019, 1, 1, 100, 300), (1, 2019, 4, 0, 0, 700)]
+
+
+def test_files_of_one_name_all_load_and_their_lines_get_unique_ids(spark, tmp_path, out):
+    def imported_after(folder: str, **files: list[int]) -> list[int]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        for name, orders in files.items():
+            lines = "".join(f"{order},2019-01-05,101,1,A,F,1\n" for order in orders)
+            (tmp_path / folder / f"{name}.csv").write_text(lines)
+        result = imports.import_transaction_files(spark, tmp_path / folder, out, text_files=True)
+        line_ids, orders = zip(*rows_of(result, "line_id", "order_id"))
+        assert len(set(line_ids)) == len(line_ids)
+        return list(orders)
+
+    assert imported_after("mon", export=[1, 2], other=[3]) == [1, 2, 3]
+    assert imported_after("tue", export=[1, 4]) == imported_after("mon") == [1, 2, 3, 1, 4]
+    grown, written_anew = [3, 5], [6, 2]
+    assert imported_after("mon", other=grown, export=written_anew) == [1, 2, 3, 1, 4, 6, 2, 5]
+
+
+def test_batch_and_streaming_imports_keep_each_others_rows(spark, tmp_path, out):
+    def exported(folder: str, numbers: range) -> str:
+        lines = [(n, "transactions", "a.csv", f"{n},2019-01-05,101,1,A,F,1") for n in numbers]
+        return write_tables(tmp_path / folder, export_lines=lines)
+
+    imports.import_transaction_files(spark, exported("first", range(10)), out)
+    stream_import_files(spark, exported("second", range(9, 13)), out)
+    assert rows_of(read_table(spark, out, "sales_transactions"), "order_id") == list(zip(range(13)))

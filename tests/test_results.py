@@ -15,6 +15,7 @@ from tests.support import (
     sample_data,
     settings,
     write_tables,
+    written_plans,
 )
 from tillhouse.jobs import all_jobs
 
@@ -24,6 +25,7 @@ JOBS = all_jobs()
 CHOSEN_IDS = {
     "load_warehouse": ("loaded_star", "transaction_id"),
     "incremental_load_warehouse": ("stored_and_loaded_facts", "transaction_id"),
+    "reload_warehouse_period": ("reloaded_facts", "transaction_id"),
     "stream_load_warehouse": ("loaded_facts", "transaction_id"),
     "generate_calendar": ("calendar_days", "date_id"),
     "extend_calendar": ("missing_calendar_days", "date_id"),
@@ -64,11 +66,17 @@ def checks(request, spark, tmp_path_factory, awkward_dir):
 
     tests = [item for item in request.session.items if "checks" in item.fixturenames]
     selected = [test.callspec.params for test in tests]
-    names = [parameters["name"] for parameters in selected if parameters["checks"] == tables]
-    with settings(spark, overrides), ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+    names = [found["name"] for found in selected if found["checks"] == tables and "name" in found]
+    with settings(spark, overrides), written_plans() as plans, ThreadPoolExecutor(4) as pool:
+        return plans, {name: pool.submit(check, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_result(checks, name):
-    checks[name].result()
+    _, outcomes = checks
+    outcomes[name].result()
+
+
+def test_no_job_writes_through_a_slow_operator(checks):
+    plans, _ = checks
+    assert not [plan for plan in plans if any(operator in plan for operator in SLOW_OPERATORS)]

@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests import shop
 from tests.awkward import awkward_tables
 from tests.shop import at, message
-from tests.support import assert_matches, crash_before, land, rows_of, settings, write_tables
+from tests.support import (
+    assert_matches,
+    crash_before,
+    land,
+    opened_batches,
+    rows_of,
+    settings,
+    write_tables,
+)
 from tillhouse.jobs import all_jobs
 from tillhouse.operators.integrity import primary_key_violations
 from tillhouse.plans.quality import check_foreign_keys
 from tillhouse.schemas import STAR
+from tillhouse.sources.batch_tables import KeyedTable
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.enrichment import stream_enrich, stream_late_master_data
 from tillhouse.streaming.ingest import stream_deduplicate_feed
-from tillhouse.streaming.loads import stream_load_progress, stream_load_warehouse
+from tillhouse.streaming.loads import load_progress, stream_load_progress, stream_load_warehouse
 from tillhouse.streaming.monitors import approx_frequent_products
 from tillhouse.streaming.runner import Pace, StreamJob
 from tillhouse.streaming.sessions import stream_customer_sessions
+from tillhouse.streaming.summaries import stream_top_customers
 from tillhouse.warehouse.ledger import Ledger
-from tillhouse.warehouse.loader import Warehouse
+from tillhouse.warehouse.loader import Load, Warehouse
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -215,3 +228,81 @@ def test_with_an_interval_a_job_keeps_taking_new_files(spark, tmp_path, out):
         finally:
             query.stop()
     assert rows_of(running.result(), "message_id") == [(1,), (2,)]
+
+
+def wait_until(condition, seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_a_master_row_alone_releases_the_lines_of_a_running_load(spark, tmp_path, out):
+    land(tmp_path, "sales_transactions", [shop.WAITING])
+    land(tmp_path, "master_data", shop.MASTER)
+    ledger, pace = Warehouse(spark, out).ledger, Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_load_warehouse, spark, str(tmp_path), out, pace=pace)
+        try:
+            wait_until(lambda: ledger.next_number() == 1)
+            land(tmp_path, "master_data", [shop.LATE_PRODUCT])
+            wait_until(lambda: ledger.next_number() == 2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "sale") == [(40,)]
+
+
+def test_rates_and_backlog_follow_the_times_at_which_files_landed(spark, tmp_path, out):
+    land(tmp_path, "sales_transactions", *[shop.LOADABLE[:1] * rows for rows in (10, 30, 5)])
+    landing = tmp_path / "sales_transactions.parquet"
+    for file, moment in zip(sorted(landing.iterdir()), (1000, 1008, 1015)):
+        os.utime(file, (moment, moment))
+    warehouse = Warehouse(spark, out)
+    for number, (start, end, rows) in enumerate([(1005, 1010, 10), (1016, 1020, 35)]):
+        load = Load(number, f"stream {number}", "", start, end, delivered_rows=rows)
+        warehouse.ledger.commit(asdict(load))
+    report = load_progress(warehouse, str(landing))
+    rates = rows_of(report, "chunk_no", "arrival_rate", "service_rate", "backlog_rows")
+    assert rates == [(1, 4.0, 2.0, 30), (2, 0.5, 8.75, 0)]
+
+
+def test_a_source_that_was_there_all_at_once_has_no_arrival_rate(spark, shop_dir):
+    report = stream_load_progress(spark, shop_dir, pace=Pace(files_per_chunk=5))
+    assert rows_of(report, "input_rows", "arrival_rate") == [(10, None)]
+
+
+def test_all_customers_are_read_again_only_when_the_leaders_fall(spark, tmp_path, out):
+    def top_after(**quantities: int) -> tuple[list[tuple], bool]:
+        lines = [(1, "2019-01-05", 101, int(who[1:]), "A", "F", n) for who, n in quantities.items()]
+        land(tmp_path / "in", "sales_transactions", lines)
+        data_dir = write_tables(tmp_path / "in", master_data=shop.MASTER)
+        with opened_batches() as opened:
+            ranking = stream_top_customers(spark, data_dir, out, k=1, reserve=1)
+        return rows_of(ranking, "customer_id", "total_sales"), bool(opened["customer_totals"])
+
+    assert top_after(c1=9, c2=8, c3=7, c4=1) == ([(1, 900)], True)
+    assert top_after(c1=-5, c4=1) == ([(2, 800)], False)
+    assert top_after(c2=-5) == ([(3, 700)], True)
+    assert top_after(c4=6) == ([(4, 800)], False)
+
+
+def test_sessions_cross_midnight_and_a_chunk_reads_only_its_days(spark, tmp_path, out):
+    day = 24 * 60
+    chunks = [
+        [message(1, day - 50), message(2, day - 25), message(3, day + 30)],
+        [message(4, 10 * day)],
+        [message(5, 20 * day + 100)],
+    ]
+    land(tmp_path, "transaction_feed", *chunks)
+    stream_customer_sessions(spark, str(tmp_path), out, pace=FILE_BY_FILE)
+    land(tmp_path, "transaction_feed", [message(6, day + 2), message(7, 20 * day + 110)])
+    with opened_batches() as opened, mock.patch.object(KeyedTable, "read"):
+        stream_customer_sessions(spark, str(tmp_path), out)
+    assert opened["session_fragments"] == opened["customer_sessions"] == {0, 2}
+    sessions = stream_customer_sessions(spark, str(tmp_path), out)
+    assert rows_of(sessions, "session_start", "line_count") == [
+        (at(day - 50), 4),
+        (at(10 * day), 1),
+        (at(20 * day + 100), 2),
+    ]

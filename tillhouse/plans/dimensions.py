@@ -1,14 +1,13 @@
 """Maintaining single dimensions outside a full load.
 
 Each job starts its output table as a copy of the stored dimension, which it leaves untouched, and
-from then on only adds the members that the table lacks.
+from then on only adds the members that the table lacks. It enters that in the folder's ledger like
+any load, so these jobs and the loads can take turns on one warehouse.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,47 +19,48 @@ from tillhouse.operators.enrichment import loadable
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.enrichment import clean_order_dates, read_sources
 from tillhouse.schemas import CALENDAR
-from tillhouse.session import run_together
-from tillhouse.sources.batch_tables import BATCH, STARTING_BATCH, BatchTable
+from tillhouse.sources.batch_tables import BATCH, STARTING_BATCH
 from tillhouse.sources.scratch import output_location
 from tillhouse.sources.tables import read_table
+from tillhouse.warehouse.loader import Warehouse
 
 
 def merge_order_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert the orders of a load into the order dimension if absent."""
-    return _merge_members(spark, data_dir, output_dir, "order_dimension")
+    return _merge_members(spark, data_dir, output_dir, "order_dimension")[0]
 
 
 def merge_customer_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert the customers of a load into the customer dimension if absent, one version each."""
-    return _merge_members(spark, data_dir, output_dir, "customer_dimension")
+    return _merge_members(spark, data_dir, output_dir, "customer_dimension")[0]
 
 
 def merge_product_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert the products of a load into the product dimension if absent, with their price."""
-    return _merge_members(spark, data_dir, output_dir, "product_dimension")
+    return _merge_members(spark, data_dir, output_dir, "product_dimension")[0]
 
 
 def merge_store_supplier_dimensions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert the stores and suppliers of a load into their dimensions if absent, one name each."""
-
-    def merge(kind: str) -> DataFrame:
-        return _merge_members(spark, data_dir, output_dir, f"{kind}_dimension").select(
+    kinds = ("store", "supplier")
+    merged = _merge_members(spark, data_dir, output_dir, *[f"{kind}_dimension" for kind in kinds])
+    return union_all(
+        members.select(
             F.lit(kind).alias("dimension_name"),
             F.col(f"{kind}_id").alias("member_id"),
             F.col(f"{kind}_name").alias("member_name"),
             "is_new",
         )
-
-    return union_all(run_together(spark, [partial(merge, "store"), partial(merge, "supplier")]))
+        for kind, members in zip(kinds, merged)
+    )
 
 
 def generate_calendar(
@@ -88,33 +88,36 @@ def extend_calendar(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _merge_members(
-    spark: SparkSession, data_dir: str, output_dir: str | None, dimension: str
-) -> DataFrame:
-    loaded = loadable(*read_sources(spark, data_dir))
-    stored = read_table(spark, data_dir, dimension)
-    return _merge(output_dir, dimension, stored, partial(new_members, loaded, dimension))
+    spark: SparkSession, data_dir: str, output_dir: str | None, *dimensions: str
+) -> list[DataFrame]:
+    stored = {name: read_table(spark, data_dir, name) for name in dimensions}
+    warehouse, loaded = _started(spark, output_dir, stored), loadable(*read_sources(spark, data_dir))
+    warehouse.add_members({name: new_members(loaded, name, warehouse.read(name)) for name in stored})
+    return [_merged(warehouse, name) for name in dimensions]
 
 
 def _merge_days(
     spark: SparkSession, data_dir: str, output_dir: str | None, days: DataFrame
 ) -> DataFrame:
-    def absent_days(current: DataFrame) -> DataFrame:
-        return calendar.missing_days(days, current, calendar.free_id_base(current))
-
     stored = calendar.with_attributes(read_table(spark, data_dir, "date_dimension"))
-    return _merge(output_dir, "date_dimension", stored, absent_days)
+    warehouse = _started(spark, output_dir, {"date_dimension": stored})
+    current = warehouse.read("date_dimension")
+    fact = warehouse.read("sales_fact") if warehouse.has_fact() else None
+    id_base = calendar.free_id_base(current, fact)
+    warehouse.add_members({"date_dimension": calendar.missing_days(days, current, id_base)}, id_base)
+    return _merged(warehouse, "date_dimension")
 
 
-def _merge(
-    output_dir: str | None,
-    dimension: str,
-    stored: DataFrame,
-    absent_rows: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Return the merged dimension; ``is_new`` marks the rows that ``stored`` didn't bring."""
-    output = output_location(stored.sparkSession, output_dir)
-    table = BatchTable(output / f"{dimension}.parquet", stored.schema)
-    table.start_with(stored)
-    table.append(table.next_batch(), absent_rows(table.read()))
+def _started(spark: SparkSession, output_dir: str | None, stored: dict[str, DataFrame]) -> Warehouse:
+    warehouse = Warehouse(spark, output_location(spark, output_dir).path)
+    warehouse.recover()
+    for name, rows in stored.items():
+        warehouse.tables[name].start_with(rows)
+    return warehouse
+
+
+def _merged(warehouse: Warehouse, dimension: str) -> DataFrame:
+    """Return a dimension; ``is_new`` marks the rows that it didn't start with."""
+    table = warehouse.tables[dimension]
     merged = table.read_batches(table.batches())
     return merged.withColumn("is_new", F.col(BATCH) != STARTING_BATCH).drop(BATCH)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import absent_from, union_all
-from tillhouse.schemas import TABLES, schema_of
+from tillhouse.operators.key_ranges import key_ranges
+from tillhouse.operators.ordered import number_rows
+from tillhouse.schemas import TABLES, TEXT, schema_of
 from tillhouse.session import run_together
 from tillhouse.sources import exports
 from tillhouse.sources.batch_tables import BatchTable
 from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import output_location
+from tillhouse.sources.scratch import Scratch, output_location
 from tillhouse.sources.tables import read_table
 
 
@@ -23,7 +25,8 @@ def import_transaction_files(
     """Import transaction exports into a typed table and quarantine the malformed lines.
 
     The lines come from the table ``export_lines`` in ``data_dir`` or, with ``text_files``, from the
-    files in that folder. Returns each imported line with its status and values.
+    files in that folder, whose new lines are then numbered after the highest ``line_id`` so far.
+    Returns each imported line with its status and values.
     """
     return _import(spark, data_dir, output_dir, "sales_transactions", text_files)
 
@@ -38,29 +41,54 @@ def import_master_files(
     return _import(spark, data_dir, output_dir, "master_data", text_files)
 
 
-def import_tables(output: Location, table: str) -> dict[str, BatchTable]:
-    """Return where the lines of each status go. A load can read the typed table as its source."""
-    typed = schema_of(exports.LINE_KEY, TABLES[table])
-    return {
-        exports.OK: BatchTable(output / f"{table}.parquet", typed),
-        exports.MALFORMED: BatchTable(output / f"malformed_{table}.parquet", exports.QUARANTINE),
-    }
+class ImportedLines:
+    """The typed table of one source, which a load can read, and the quarantine beside it.
+
+    Batch and streaming imports can take turns on them: each adds only the lines that are absent.
+    """
+
+    def __init__(self, output: Location, table: str):
+        self.spark = output.spark
+        origin = schema_of(exports.LINE_KEY, exports.FILE_ORIGIN)
+        typed, raw = schema_of(origin, TABLES[table]), schema_of(origin, line_text=TEXT)
+        self.tables = {
+            exports.OK: BatchTable(output / f"{table}.parquet", typed, "line_id"),
+            exports.MALFORMED: BatchTable(output / f"malformed_{table}.parquet", raw, "line_id"),
+        }
+
+    def read(self) -> DataFrame:
+        """Return all imported lines with their ``status``."""
+        return union_all(
+            table.read().withColumn("status", F.lit(status)) for status, table in self.tables.items()
+        )
+
+    def add(self, parsed: DataFrame, lines: DataFrame) -> None:
+        """Store those of the ``parsed`` ``lines`` that aren't stored yet, each by its status."""
+        ranges = key_ranges(lines, "line_id")["line_id"]
+
+        def add_absent(status: str) -> None:
+            table, rows = self.tables[status], parsed.where(F.col("status") == status)
+            absent = absent_from(rows, table.read(ranges=ranges), exports.LINE_KEY.names)
+            table.append(table.next_batch(), absent, ranges)
+
+        run_together(self.spark, [partial(add_absent, status) for status in self.tables])
 
 
 def _import(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: str, text_files: bool
 ) -> DataFrame:
-    if text_files:
-        lines = exports.read_text_files(spark, data_dir)
-    else:
-        lines = exports.lines_of(read_table(spark, data_dir, "export_lines"), table)
-    parsed = exports.parse_lines(lines, table)
-    targets = import_tables(output_location(spark, output_dir), table)
-
-    def add_unseen(status: str) -> DataFrame:
-        target, rows = targets[status], parsed.where(F.col("status") == status)
-        target.append(target.next_batch(), absent_from(rows, target.read(), exports.LINE_KEY.names))
-        return target.read().withColumn("status", F.lit(status))
-
-    imported = union_all(run_together(spark, [partial(add_unseen, status) for status in targets]))
-    return imported.select("line_id", "status", *TABLES[table].names)
+    imported = ImportedLines(output_location(spark, output_dir), table)
+    with Scratch(spark) as scratch:
+        if text_files:
+            lines = _unseen(exports.read_text_files(spark, data_dir), imported.read(), scratch)
+        else:
+            lines = exports.lines_of(read_table(spark, data_dir, "export_lines"), table)
+        imported.add(exports.parse_lines(lines, table), lines)
+    return imported.read().select("line_id", "status", *TABLES[table].names)
+
+
+def _unseen(lines: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pick the lines of text files that no import has stored, and give each a new ``line_id``."""
+    unseen = scratch.store(absent_from(lines, stored, ["file_path", "line_digest"]))
+    highest = stored.agg(F.max("line_id")).first()[0] or 0
+    return number_rows(unseen, ["file_path", "line_no"], "line_id", after=highest, scratch=scratch)

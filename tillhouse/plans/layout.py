@@ -133,6 +133,7 @@ def compact_warehouse(
     if source.ledger.location.uri() == target.ledger.location.uri():
         raise ValueError("A warehouse is compacted into another folder, not into its own.")
 
+    source.recover()
     if last := source.ledger.last():
         if not source.ledger.continues(target.ledger):
             raise ValueError(f"{target.folder} has loads that {source.folder} lacks.")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import as_date
 from tillhouse.operators.enrichment import OVERFLOW, classify
 from tillhouse.operators.integrity import fingerprint
-from tillhouse.operators.master import late_catalogue
+from tillhouse.operators.master import late_catalogue, product_catalogue
 from tillhouse.plans.enrichment import read_sources
-from tillhouse.schemas import DIMENSIONS, STAR
+from tillhouse.schemas import DIMENSIONS, LATER_TRANSACTIONS, STAR
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import output_location
 from tillhouse.sources.tables import read_table
-from tillhouse.warehouse.loader import Warehouse
+from tillhouse.warehouse.loader import Period, Warehouse
 from tillhouse.warehouse.star import Star
 
 
@@ -29,11 +31,16 @@ def load_warehouse(
     """Validate and enrich the transactions, and write them as a star schema in ``output_dir``.
 
     Lines of unknown products wait in a pending table and unusable ones are quarantined with their
-    reason. Running the job again, also after a failure, leaves the same warehouse. Returns the
-    written fact with the attributes of the written dimensions.
+    reason. Running the job again, also after a failure, leaves the same warehouse. A source that
+    has changed since would be loaded whole a second time, so it is refused unless the caller names
+    it as a new ``delivery``. Returns the written fact with the attributes of the written dimensions.
     """
     warehouse = Warehouse(spark, output_location(spark, output_dir).path)
-    warehouse.load(*read_sources(spark, data_dir), delivery)
+    transactions, catalogue = read_sources(spark, data_dir)
+    name = delivery or fingerprint(transactions)
+    if not delivery and not warehouse.ledger.find(name) and warehouse.has_fact():
+        raise ValueError(f"{warehouse.folder} holds another delivery. Name this one to add it.")
+    warehouse.load(transactions, catalogue, name)
     return Star(spark, warehouse.folder).flattened(*DIMENSIONS, how="left")
 
 
@@ -52,7 +59,7 @@ def incremental_load_warehouse(
     warehouse = Warehouse(spark, output_location(spark, output_dir).path)
     transactions, catalogue = read_sources(spark, data_dir)
     steps = [lambda: delivery or fingerprint(transactions)]
-    if not warehouse.ledger.last():
+    if not warehouse.has_fact():
         stored = {name: read_table(spark, data_dir, name) for name in STAR}
         steps.append(partial(warehouse.adopt, stored))
     name, *_ = run_together(spark, steps)
@@ -64,6 +71,31 @@ def incremental_load_warehouse(
     return fact.select("transaction_id", is_new.alias("is_new"), *fact.columns[1:])
 
 
+def reload_warehouse_period(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: dt.date | str = "2019-10-01",
+    end: dt.date | str = "2019-12-31",
+    source: str = LATER_TRANSACTIONS,
+) -> DataFrame:
+    """Load one period anew from the corrected table ``source``, with its voided and late lines.
+
+    All loaded, pending and rejected rows dated from ``start`` through ``end`` are replaced. Other
+    facts keep their ids, and only the files that hold a day of the period are rewritten. If
+    ``output_dir`` holds no warehouse yet, the uncorrected transactions are loaded into it first.
+    Returns the whole fact with its dates.
+    """
+    warehouse = Warehouse(spark, output_location(spark, output_dir).path)
+    catalogue = product_catalogue(read_table(spark, data_dir, "master_data"))
+    if not warehouse.has_fact():
+        warehouse.load(read_table(spark, data_dir, "sales_transactions"), catalogue)
+    period = Period(as_date(start), as_date(end))
+    warehouse.reload(read_table(spark, data_dir, source), catalogue, period)
+    return Star(spark, warehouse.folder).flattened("date_dimension", how="left")
+
+
 def retry_pending_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -73,7 +105,7 @@ def retry_pending_transactions(
     Returns each row that was waiting, with what became of it.
     """
     warehouse = Warehouse(spark, output_location(spark, output_dir).path)
-    if not warehouse.ledger.last():
+    if not warehouse.has_fact():
         warehouse.load(*read_sources(spark, data_dir), verify=False)
     waiting = warehouse.read("pending_transactions")
     catalogue = late_catalogue(read_table(spark, data_dir, "master_updates"))

@@ -82,7 +82,10 @@ SALES_FACT = schema_of(
     sale=MONEY,
 )
 STAR = {**DIMENSIONS, "sales_fact": SALES_FACT}
-TABLES = {**SOURCES, **STAR}
+
+# The source table of transactions as it stands later, with corrections and without purged rows.
+LATER_TRANSACTIONS = "sales_transactions_later"
+TABLES = {**SOURCES, **STAR, LATER_TRANSACTIONS: TRANSACTIONS}
 
 # The date dimension as this library writes it: the stored columns plus calendar attributes.
 CALENDAR = schema_of(
@@ -103,6 +106,8 @@ TEXT_LIMITS = {
     "product_name": 255,
     "store_name": 255,
     "supplier_name": 255,
+    "dates": 10,
+    "day_of_week": 10,
 }
 
 # The source system's own column names, in schema order. They name its database columns and make

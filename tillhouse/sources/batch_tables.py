@@ -2,18 +2,23 @@
 
 Plain Parquet has no transactions. So each numbered batch goes to a partition folder of its own,
 ``batch=N``, and a second attempt at the batch takes the place of the first. An empty marker file in
-``_batches``, added last, tells readers that the folder is complete.
+``_batches``, added last, tells readers that the folder is complete. Its name may also give the ranges
+of the batch's keys, so that a search for other keys doesn't open the folder at all.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import COUNT, schema_of
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.key_ranges import Ranges, coarsened, key_ranges, overlap, reaches
+from tillhouse.schemas import COUNT, FLAG, schema_of
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location, OwnFolder
 
@@ -22,22 +27,53 @@ BATCH = "batch"
 # The batch that holds what a table starts with. Chunks of a stream count from 0.
 STARTING_BATCH = -1
 
-_ADDS = "adds"
-_REPLACES = "replaces"
+# In a staged batch, the file that says how to publish it.
+_PUBLICATION = "_publication.json"
+
+_RANGES_PER_MARKER = 4
+
+
+class _Marker(NamedTuple):
+    """A complete batch. Without ``ranges`` it may hold any key."""
+
+    batch: int
+    replaces: bool
+    ranges: Ranges | None
+
+    @classmethod
+    def named(cls, name: str) -> _Marker:
+        batch, kind, *listed = name.split(".")
+        bounds = [int(bound) for bound in "".join(listed).split("_")[1:]]
+        ranges = list(zip(bounds[::2], bounds[1::2])) if listed else None
+        return cls(int(batch), kind == "replaces", ranges)
+
+    def name(self) -> str:
+        stem = f"{self.batch}.{'replaces' if self.replaces else 'adds'}"
+        if self.ranges is None:
+            return stem
+        spans = coarsened(self.ranges, _RANGES_PER_MARKER)
+        return f"{stem}.keys" + "".join(f"_{low}_{high}" for low, high in spans)
 
 
 class BatchTable:
-    """A table whose batches each add to the rows before them, or replace them all."""
+    """A table whose batches each add to the rows before them, or replace them all.
+
+    Files are ``sorted_by`` an integer column if one is named, and all ``ranges`` refer to it. An
+    object that has written a batch takes itself for the only writer, and lists no folder again.
+    """
 
-    def __init__(self, location: Location, schema: StructType):
+    def __init__(self, location: Location, schema: StructType, sorted_by: str | None = None):
         self.location = location
         self.schema = schema
-        self._markers = location / "_batches"
+        self.sorted_by = sorted_by
+        self._marker_folder = location / "_batches"
+        self._staging = location / "_staged"
+        self._remembered: dict[int, _Marker] | None = None
         self._created: dict[int, OwnFolder] = {}
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, ranges: Ranges | None = None) -> None:
         """Write ``rows`` as a batch that adds to the earlier ones."""
-        self._write(batch, rows, _ADDS)
+        self._write(_Marker(batch, False, ranges), rows)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Write ``rows`` as the table's whole content from this batch on.
@@ -45,7 +81,7 @@ class BatchTable:
         The version before stays, for running readers and for a second attempt at this batch. Still
         older folders are removed if this very object created them.
         """
-        self._write(batch, rows, _REPLACES)
+        self._write(_Marker(batch, True, None), rows)
         needed_from = min(self.batches(before=batch), default=batch)
         for superseded in [number for number in self._created if number < needed_from]:
             self._created.pop(superseded).remove()
@@ -55,26 +91,67 @@ class BatchTable:
         if not self.batches():
             self.replace(STARTING_BATCH, rows)
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """List the complete batches that make up the table, now or before a given batch."""
-        if not all(name.startswith(f"{BATCH}=") for name in self.location.names()):
-            raise ValueError(f"{self.location.path} holds data that was not written in batches.")
-        markers = (name.split(".") for name in self._markers.names())
+    def stage(
+        self,
+        batch: int,
+        rows: DataFrame,
+        ranges: Ranges | None = None,
+        *,
+        replaces: bool = False,
+        superseding: Column | None = None,
+    ) -> DataFrame:
+        """Write a batch where no reader sees it before ``publish``, and return what was written.
+
+        Earlier rows that meet ``superseding`` leave the table with it. Only the files that hold
+        such rows are touched: their other rows become part of this batch.
+        """
+        earlier, retired = self.batches(before=batch), []
+        if earlier and superseding is not None:
+            holders = self.read_batches(earlier).where(superseding)
+            retired = holders.select(BATCH, "_metadata.file_name").distinct().collect()
+        if retired:
+            stored = self._read([self._folder(number) / name for number, name in retired])
+            rows = union_all([rows, stored.where(~superseding.eqNullSafe(True))])
+        folder = self._staging.vacate(str(batch))
+        self._conformed(rows).write.parquet(folder.path)
+        note = {"marker": _Marker(batch, replaces, ranges).name(), "retired": retired}
+        folder.add_file(_PUBLICATION, json.dumps(note))
+        return self._read([folder])
+
+    def publish(self, batch: int) -> None:
+        """Make a staged batch part of the table. If this is interrupted, it can be called again."""
+        if batch in self._markers():
+            return
+        staged, folder = self._staging / str(batch), self._folder(batch)
+        is_moved = not staged.exists()
+        note = json.loads(((folder if is_moved else staged) / _PUBLICATION).read_text())
+        for number, name in note["retired"]:
+            self._folder(number).vacate(name)
+        if not is_moved:
+            staged.move_to(self.location.vacate(f"{BATCH}={batch}"))
+        self._mark(_Marker.named(note["marker"]))
+
+    def batches(self, before: int | None = None, ranges: Ranges | None = None) -> list[int]:
+        """List the complete batches of the table, now or before a given batch.
+
+        With ``ranges``, those that are known to have no such key are left out.
+        """
         found = []
-        for number, kind in sorted(((int(number), kind) for number, kind in markers), reverse=True):
+        for number, marker in sorted(self._markers().items(), reverse=True):
             if before is None or number < before:
-                found.append(number)
-                if kind == _REPLACES:
+                if ranges is None or marker.ranges is None or overlap(ranges, marker.ranges):
+                    found.append(number)
+                if marker.replaces:
                     break
         return found[::-1]
 
     def next_batch(self) -> int:
         """Return the number after that of the last complete batch."""
-        return max(self.batches(), default=STARTING_BATCH) + 1
+        return max(self._markers(), default=STARTING_BATCH) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the table's rows, now or as they were before a given batch."""
-        return self.read_batches(self.batches(before)).drop(BATCH)
+    def read(self, before: int | None = None, ranges: Ranges | None = None) -> DataFrame:
+        """Return the rows, now or as they were before a given batch; all, or those in ``ranges``."""
+        return self._versions(before, ranges).drop(BATCH)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """Return the rows of ``batches``, each with its number in the column ``batch``."""
@@ -85,17 +162,44 @@ class BatchTable:
         reader = spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*[self._folder(batch).path for batch in batches])
 
+    def forget(self) -> None:
+        """List the folder again from now on, because another job has written to it."""
+        self._remembered = None
+
+    def _versions(self, before: int | None, ranges: Ranges | None) -> DataFrame:
+        rows = self.read_batches(self.batches(before, ranges))
+        return rows if ranges is None else rows.where(reaches(ranges, self.sorted_by))
+
+    def _markers(self) -> dict[int, _Marker]:
+        if self._remembered is not None:
+            return self._remembered
+        if not all(name.startswith(f"{BATCH}=") for name in self.location.names()):
+            raise ValueError(f"{self.location.path} holds data that was not written in batches.")
+        return {marker.batch: marker for marker in map(_Marker.named, self._marker_folder.names())}
+
+    def _mark(self, marker: _Marker) -> None:
+        self._marker_folder.add_file(marker.name())
+        self._remembered = self._markers()
+        self._remembered[marker.batch] = marker
+
     def _folder(self, batch: int) -> Location:
         return self.location / f"{BATCH}={batch}"
 
-    def _write(self, batch: int, rows: DataFrame, kind: str) -> None:
-        for earlier_kind in (_ADDS, _REPLACES):
-            self._markers.vacate(f"{batch}.{earlier_kind}")
-        folder = self.location.vacate(f"{BATCH}={batch}")
-        self._created[batch] = OwnFolder(folder)
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*declared).write.mode("append").parquet(folder.path)
-        self._markers.add_file(f"{batch}.{kind}")
+    def _read(self, locations: list[Location]) -> DataFrame:
+        paths = [location.path for location in locations]
+        return self.location.spark.read.schema(self.schema).parquet(*paths)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        declared = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        return declared.sortWithinPartitions(self.sorted_by) if self.sorted_by else declared
+
+    def _write(self, marker: _Marker, rows: DataFrame) -> None:
+        if earlier := self._markers().pop(marker.batch, None):
+            self._marker_folder.vacate(earlier.name())
+        folder = self.location.vacate(f"{BATCH}={marker.batch}")
+        self._created[marker.batch] = OwnFolder(folder)
+        self._conformed(rows).write.mode("append").parquet(folder.path)
+        self._mark(marker)
 
 
 class KeyedTable(BatchTable):
@@ -107,17 +211,22 @@ class KeyedTable(BatchTable):
     """
 
     def __init__(
-        self, location: Location, schema: StructType, keys: Sequence[str], fold_after: int = 16
+        self,
+        location: Location,
+        schema: StructType,
+        keys: Sequence[str],
+        fold_after: int = 16,
+        sorted_by: str | None = None,
     ):
-        super().__init__(location, schema)
+        super().__init__(location, schema, sorted_by)
         self.keys = list(keys)
         self.fold_after = fold_after
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
+    def upsert(self, batch: int, rows: DataFrame, ranges: Ranges | None = None) -> None:
         """Merge in ``rows``, which hold each key once."""
         earlier = self.batches(before=batch)
         if len(earlier) < self.fold_after:
-            self.append(batch, rows)
+            self.append(batch, rows, ranges)
         else:
             changed = rows.select(*self.schema.names, F.lit(batch).alias(BATCH))
             self.replace(batch, self._fold(changed.unionByName(self.read_batches(earlier))))
@@ -144,3 +253,45 @@ class TotalsTable(KeyedTable):
 
     def _merge(self, column: str) -> Column:
         return F.sum(column)
+
+
+class WaitingTable(BatchTable):
+    """Rows that wait for their ``key`` to become known, and then all leave together.
+
+    They aren't rewritten when that happens. A batch just notes the key as ``released``, which hides
+    its rows of earlier batches. Only a release after ``fold_after`` batches rewrites the table.
+    """
+
+    def __init__(self, location: Location, schema: StructType, key: str, fold_after: int = 256):
+        super().__init__(location, schema_of(schema, released=FLAG), sorted_by=key)
+        self.key = key
+        self.fold_after = fold_after
+
+    def stage_change(self, batch: int, arriving: DataFrame, leaving: DataFrame | None) -> None:
+        """Stage a batch that releases the keys of the rows ``leaving``, and adds those ``arriving``."""
+        if leaving is None:
+            self.stage(batch, arriving)
+            return
+        keys = leaving.select(self.key).distinct()
+        if len(self.batches(before=batch)) < self.fold_after:
+            self.stage(batch, union_all([arriving, keys.withColumn("released", F.lit(True))]))
+        else:
+            staying = lookup(self.read(before=batch), keys, self.key, "left_anti")
+            self.stage(batch, union_all([arriving, staying]), replaces=True)
+
+    def read(self, before: int | None = None, ranges: Ranges | None = None) -> DataFrame:
+        """Return the rows that wait, now or before a given batch; all, or those in ``ranges``."""
+        versions = self._versions(before, ranges)
+        releases = versions.where("released").groupBy(self.key).agg(F.max(BATCH).alias("_left_at"))
+        rows = lookup(versions.where(F.isnull("released")), releases, self.key, "left")
+        still_there = F.col(BATCH) >= F.coalesce("_left_at", BATCH)
+        return rows.where(still_there).select(*self.schema.names).drop("released")
+
+    def waiting_for(self, known: DataFrame, before: int) -> DataFrame:
+        """Return the rows that wait for one of the keys in ``known``, which has each of them once."""
+        nearby = self.read(before, key_ranges(known, self.key)[self.key])
+        return lookup(nearby, known.select(self.key), self.key, "left_semi")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        flagged = rows if "released" in rows.columns else rows.withColumn("released", F.lit(None))
+        return super()._conformed(flagged)

@@ -21,26 +21,38 @@ SKIPPED = "skipped"
 SOURCE_NAMES = {"sales_transactions": "transactions", "master_data": "master"}
 
 LINE_KEY = schemas.schema_of(file_name=schemas.TEXT, line_id=schemas.ID)
-QUARANTINE = schemas.schema_of(LINE_KEY, line_text=schemas.TEXT)
+
+# What is known of a line that came from a text file, and not from the table of export lines.
+FILE_ORIGIN = schemas.schema_of(file_path=schemas.TEXT, line_no=schemas.ID, line_digest=schemas.ID)
 
 
 def lines_of(export_lines: DataFrame, table: str) -> DataFrame:
     """Pick the lines of one source table from a table or stream of export lines."""
-    return export_lines.where(F.col("source_name") == SOURCE_NAMES[table]).select(*QUARANTINE.names)
+    unknown = {field.name: F.lit(None).cast(field.dataType) for field in FILE_ORIGIN}
+    own = export_lines.where(F.col("source_name") == SOURCE_NAMES[table])
+    return own.drop("source_name").withColumns(unknown)
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of export files as lines. ``line_id`` is the line's number in its file.
+    """Read a folder of export files as lines, each with its ``FILE_ORIGIN``.
 
-    A large file is read in many splits at once; only their line counts pass between them.
+    ``line_digest`` covers the file from its start through that line. So a line is recognised again
+    in a file that has grown, but not in another export that took over the path. A large file is
+    read in many splits at once; only two sums per split pass between them.
     """
     lines = spark.read.text(str(folder)).select(
-        F.col("_metadata.file_name"),
+        "_metadata.file_name",
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias(RANGE),
         F.monotonically_increasing_id().alias(POSITION),
         F.col("value").alias("line_text"),
     )
-    return scan_ranges(lines, "file_name", sums={"line_id": F.lit(1)}).select(*QUARANTINE.names)
+    sums = {"line_no": F.lit(1), "content": F.xxhash64("line_text").cast("decimal(28,0)")}
+    return (
+        scan_ranges(lines, "file_path", sums=sums)
+        .withColumn("line_digest", F.xxhash64("line_no", "content", "line_text"))
+        .select("file_name", *FILE_ORIGIN.names, "line_text")
+    )
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:

@@ -85,7 +85,7 @@ class Location:
         """
         if (self / name).exists():
             stamp = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            (self / name)._move_to(self / "_replaced" / stamp / name)
+            (self / name).move_to(self / "_replaced" / stamp / name)
         return self / name
 
     @contextmanager
@@ -100,7 +100,7 @@ class Location:
             return
         draft = self / f"_draft-{uuid.uuid4().hex}"
         yield draft.path
-        draft._move_to(self.vacate(name))
+        draft.move_to(self.vacate(name))
 
     def version(self) -> str:
         """Return a text that changes whenever the file here is written anew."""
@@ -118,7 +118,8 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def _move_to(self, target: Location) -> None:
+    def move_to(self, target: Location) -> None:
+        """Give the file or folder here another path, which must be free."""
         (system, source), (_, destination) = self.resolve(), target.resolve()
         system.mkdirs(destination.getParent())
         if not system.rename(source, destination):

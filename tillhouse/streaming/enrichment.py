@@ -12,9 +12,9 @@ from tillhouse.operators.enrichment import enrich, with_sale
 from tillhouse.operators.joins import absent_from, lookup, union_all
 from tillhouse.operators.master import first_updates, priced
 from tillhouse.reports.outliers import is_outlier, product_means
-from tillhouse.schemas import ID, MOMENT, MONEY, TOTAL, TRANSACTION_FEED, schema_of
+from tillhouse.schemas import ID, MASTER_UPDATES, MOMENT, MONEY, TOTAL, TRANSACTION_FEED, schema_of
 from tillhouse.session import run_together
-from tillhouse.sources.batch_tables import BatchTable
+from tillhouse.sources.batch_tables import BatchTable, WaitingTable
 from tillhouse.sources.scratch import Scratch
 from tillhouse.streaming.runner import Pace, StreamJob
 
@@ -23,6 +23,8 @@ _KNOWN_PRODUCTS = schema_of(
 )
 _MATCHED = schema_of(TRANSACTION_FEED, matched_at=MOMENT, store_id=ID, supplier_id=ID, sale=TOTAL)
 
+_LANDED_AT = "unix_micros(_metadata.file_modification_time)"
+
 
 def stream_enrich(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace | None = None
@@ -69,7 +71,8 @@ def stream_late_master_data(
     job = StreamJob(spark, "late_master_data", data_dir, output_dir, pace)
     matcher = _LateMatcher(job)
     messages = job.each_message_once(job.stream("transaction_feed", in_order_of="received_at"))
-    announced = job.stream("master_updates", in_order_of="received_at").select("product_id")
+    updates = job.stream("master_updates", in_order_of="received_at")
+    announced = updates.select("product_id", F.expr(_LANDED_AT).alias("landed_at"))
     job.for_each_chunk(union_all([messages, announced]), matcher.take)
 
     statuses = {"matched": matcher.matched, "pending": matcher.pending}
@@ -89,7 +92,9 @@ class _LateMatcher:
         self.job = job
         self.products = BatchTable(job.output / "known_products.parquet", _KNOWN_PRODUCTS)
         self.matched = BatchTable(job.output / "matched_messages.parquet", _MATCHED)
-        self.pending = BatchTable(job.output / "pending_messages.parquet", TRANSACTION_FEED)
+        self.pending = WaitingTable(
+            job.output / "pending_messages.parquet", TRANSACTION_FEED, "product_id"
+        )
         self.rejected = BatchTable(job.output / "rejected_messages.parquet", TRANSACTION_FEED)
         self.products.start_with(job.catalogue().withColumn("known_at", F.lit(None)))
 
@@ -97,35 +102,43 @@ class _LateMatcher:
         """Process a chunk of messages and of product ids that updates have announced."""
         with Scratch(self.job.spark) as scratch:
             chunk = scratch.store(chunk)
-            messages = chunk.where(filled("message_id"))
-            lines = messages.where(filled("product_id"))
-            keep_waiting = self.pending.append
-            if self._learn_products(number, chunk.where(~filled("message_id"))):
-                lines = lines.unionByName(self.pending.read(before=number))
-                keep_waiting = self.pending.replace
+            # The pending table is published last, so a chunk that it has is complete.
+            if number < self.pending.next_batch():
+                return
+            messages = chunk.where(filled("message_id")).select(*TRANSACTION_FEED.names)
+            arrived = messages.where(filled("product_id"))
+            learned = self._learn_products(number, chunk.where(~filled("message_id")))
+            released = None
+            if not learned.isEmpty():
+                released = scratch.store(self.pending.waiting_for(learned, number))
 
             products = self.products.read(before=number + 1)
+            lines = arrived if released is None else arrived.unionByName(released)
             matched_at = F.greatest("received_at", "known_at")
             matched = with_sale(lines, products).withColumn("matched_at", matched_at)
-            waiting = lookup(lines, products, "product_id", "left_anti")
+            waiting = lookup(arrived, products, "product_id", "left_anti")
             run_together(
                 self.job.spark,
                 [
                     partial(self.matched.append, number, matched),
-                    partial(keep_waiting, number, waiting),
+                    partial(self.pending.stage_change, number, waiting, released),
                     partial(self.rejected.append, number, messages.where(~filled("product_id"))),
                 ],
             )
+            self.pending.publish(number)
 
-    def _learn_products(self, number: int, announced: DataFrame) -> bool:
-        """Store the announced products that are new, and tell whether there were any.
+    def _learn_products(self, number: int, announced: DataFrame) -> DataFrame:
+        """Store and return the announced products that are new.
 
-        A product's first update is picked from all that have landed, so it doesn't matter in which
-        order a backlog of files is read.
+        A product's first update is picked from this chunk's files and the backlog behind them, so
+        it doesn't matter in which order a backlog is read. Older files have no new product.
         """
         known = self.products.read(before=number)
         new = absent_from(announced.select("product_id").distinct(), known, ["product_id"])
-        updates = lookup(self.job.table("master_updates"), new, "product_id", "left_semi")
+        landing = self.job.landing("master_updates")
+        landed = self.job.spark.read.schema(MASTER_UPDATES).parquet(landing.path)
+        unread = landed.where(F.expr(_LANDED_AT) >= announced.agg(F.min("landed_at")).first()[0])
+        updates = lookup(unread.select(*MASTER_UPDATES.names), new, "product_id", "left_semi")
         first = priced(first_updates(updates)).withColumnRenamed("received_at", "known_at")
         self.products.append(number, first)
-        return not self.products.read_batches([number]).isEmpty()
+        return self.products.read_batches([number])

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.imports import import_tables
+from tillhouse.plans.imports import ImportedLines
 from tillhouse.schemas import COUNT, TEXT, schema_of
 from tillhouse.session import run_together
 from tillhouse.sources import exports
@@ -27,7 +27,7 @@ def stream_import_files(
     Returns an account of every file: its lines by status, and the units of the good ones.
     """
     job = StreamJob(spark, "import_files", data_dir, output_dir, pace)
-    targets = import_tables(job.output, "sales_transactions")
+    imported = ImportedLines(job.output, "sales_transactions")
     accounts = TotalsTable(job.output / "file_accounts.parquet", _FILE_ACCOUNTS, ["file_name"])
     status = F.col("status")
     line_counts = [
@@ -39,12 +39,9 @@ def stream_import_files(
         parsed = exports.parse_lines(lines, "sales_transactions").persist()
         units = F.zeroifnull(F.sum("quantity")).alias("units")
         per_file = parsed.groupBy("file_name").agg(*line_counts, units)
-        writes = [
-            partial(table.append, number, parsed.where(status == name))
-            for name, table in targets.items()
-        ]
+        writes = [partial(imported.add, parsed, lines), partial(accounts.upsert, number, per_file)]
         try:
-            run_together(spark, [*writes, partial(accounts.upsert, number, per_file)])
+            run_together(spark, writes)
         finally:
             parsed.unpersist()
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import share
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import narrowed, union_all
 from tillhouse.operators.master import product_catalogue
+from tillhouse.operators.ordered import scan_ranges, split_into_ranges
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.session import small_frame
 from tillhouse.streaming.runner import Pace, StreamJob
@@ -29,9 +30,9 @@ def stream_load_warehouse(
     """Keep the star schema in ``output_dir`` current from the transaction stream.
 
     Each chunk is a delivery to the same loader as in ``load_warehouse``, whose ledger turns a
-    replayed chunk into no change. Master data is read anew for each chunk, or once if a run finds
-    none, and waiting rows are loaded when it has their product. Returns the written fact with its
-    dates.
+    replayed chunk into no change. Master data is read anew for each chunk. Waiting rows are tried
+    again at the start and whenever master data changes, even if no transaction arrives. Returns the
+    written fact with its dates.
     """
     job = StreamJob(spark, "load_warehouse", data_dir, output_dir, pace, progress_dir)
     return Star(spark, _load(job).folder).flattened("date_dimension", how="left")
@@ -46,10 +47,15 @@ def stream_load_progress(
     target_seconds: float = 60.0,
     pace: Pace | None = None,
 ) -> DataFrame:
-    """Run the streaming load and report its rates and backlog per chunk; see ``load_progress``."""
+    """Run the streaming load and report its rates and backlog per chunk; see ``load_progress``.
+
+    A source that is a single file was there all at once, so its ``arrival_rate`` is null.
+    """
     job = StreamJob(spark, "load_warehouse", data_dir, output_dir, pace, progress_dir)
     warehouse = _load(job)
-    return load_progress(warehouse, job.landing("sales_transactions").path, target_seconds)
+    report = load_progress(warehouse, job.landing("sales_transactions").path, target_seconds)
+    is_measured = F.lit(not job.is_staged("sales_transactions"))
+    return report.withColumn("arrival_rate", F.when(is_measured, F.col("arrival_rate")))
 
 
 def load_progress(
@@ -59,9 +65,10 @@ def load_progress(
 
     It reads only the ledger and the landed files, so it can watch a load that runs elsewhere. A row
     arrives when its file does. Rates are rows per second: ``arrival_rate`` since the end of the
-    chunk before, ``service_rate`` while the chunk was being loaded. ``backlog_rows`` had arrived
-    but were still unread at the chunk's end, and ``waiting_rows`` lacked master data. At this
-    service rate, a chunk of ``suggested_chunk_rows`` would take ``target_seconds``.
+    chunk before, or since the first arrival, and ``service_rate`` while the chunk was being loaded.
+    ``backlog_rows`` had arrived but were still unread at the chunk's end, and ``waiting_rows``
+    lacked master data. At this service rate, a chunk of ``suggested_chunk_rows`` would take
+    ``target_seconds``.
     """
     landed = warehouse.spark.read.schema(TRANSACTIONS).parquet(landing_dir)
     landed_at = F.col("_metadata.file_modification_time").cast("double")
@@ -69,50 +76,54 @@ def load_progress(
     chunks = warehouse.history().where(F.col("delivery").startswith(_CHUNK_PREFIX))
     events = union_all([chunks.withColumn("at", F.col("finished_at")), arrivals])
 
-    # The timeline has one row per landed file and per chunk, not per transaction.
-    timeline = Window.orderBy("at")
-    totals = {
-        "arrived": F.sum("arrived").over(timeline),
-        "taken": F.sum("delivered_rows").over(timeline),
-        "first_at": F.min("at").over(timeline),
-    }
-    newly_arrived = F.col("arrived") - F.lag("arrived", default=0).over(timeline)
-    elapsed = F.col("at") - F.coalesce(F.lag("at").over(timeline), "first_at")
+    # The timeline has one row per landed file and per chunk, all under one key.
+    timeline = split_into_ranges(events.withColumn("all", F.lit(0)), ["at", "number"])
+    totals = {"so_far": F.zeroifnull("arrived"), "taken": F.zeroifnull("delivered_rows")}
+    at_ends = scan_ranges(timeline, "all", sums=totals).where(filled("number"))
+    earlier = {"so_far_before": F.col("so_far"), "at_before": F.col("at")}
+    newly_arrived = F.col("so_far") - F.zeroifnull("so_far_before")
+    elapsed = F.col("at") - F.coalesce("at_before", timeline.agg(F.min("at")).scalar())
     seconds = F.col("finished_at") - F.col("started_at")
     service_rate = share(F.col("delivered_rows"), seconds)
-    return (
-        events.withColumns(totals)
-        .where(filled("number"))
-        .select(
-            F.row_number().over(timeline).alias("chunk_no"),
-            F.col("delivered_rows").alias("input_rows"),
-            "loaded_rows",
-            "rejected_rows",
-            "waiting_rows",
-            (F.col("arrived") - F.col("taken")).alias("backlog_rows"),
-            seconds.alias("seconds"),
-            share(newly_arrived, elapsed).alias("arrival_rate"),
-            service_rate.alias("service_rate"),
-            F.ceil(service_rate * target_seconds).alias("suggested_chunk_rows"),
-        )
+    return scan_ranges(at_ends, "all", sums={"chunk_no": F.lit(1)}, previous=earlier).select(
+        F.col("chunk_no").cast("int"),
+        F.col("delivered_rows").alias("input_rows"),
+        "loaded_rows",
+        "rejected_rows",
+        "waiting_rows",
+        (F.col("so_far") - F.col("taken")).alias("backlog_rows"),
+        seconds.alias("seconds"),
+        share(newly_arrived, elapsed).alias("arrival_rate"),
+        service_rate.alias("service_rate"),
+        F.ceil(service_rate * target_seconds).alias("suggested_chunk_rows"),
     )
 
 
 def _load(job: StreamJob) -> Warehouse:
     warehouse = Warehouse(job.spark, job.output.path)
-    loads_before = warehouse.ledger.next_number()
+    tried_version = None
+
+    def catalogue_for(lines: DataFrame) -> DataFrame:
+        return product_catalogue(narrowed(job.table("master_data"), lines, ["product_id"]))
+
+    def retry_on_new_master_data() -> None:
+        nonlocal tried_version
+        version = job.version("master_data")
+        if version != tried_version and warehouse.recover().waiting_rows:
+            waiting = warehouse.read("pending_transactions")
+            warehouse.retry_pending(catalogue_for(waiting), verify=False)
+        tried_version = version
 
     def load_chunk(number: int, chunk: DataFrame) -> None:
         # The query's id stays the same across restarts and differs between streams.
         stream = job.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        lines = warehouse.read("pending_transactions").unionByName(chunk)
-        catalogue = product_catalogue(narrowed(job.table("master_data"), lines, ["product_id"]))
-        warehouse.load(chunk, catalogue, f"{_CHUNK_PREFIX}{stream}/{number}", verify=False)
+        delivery = f"{_CHUNK_PREFIX}{stream}/{number}"
+        warehouse.load(chunk, catalogue_for(chunk), delivery, verify=False, retry=False)
 
-    job.for_each_chunk(job.stream("sales_transactions"), load_chunk)
-    if not warehouse.ledger.last():
+    retry_on_new_master_data()
+    job.for_each_chunk(job.stream("sales_transactions"), load_chunk, upkeep=retry_on_new_master_data)
+    retry_on_new_master_data()
+    if not warehouse.has_fact():
         nothing = small_frame(job.spark, [], TRANSACTIONS)
         warehouse.load(nothing, job.catalogue(), "empty tables", verify=False)
-    elif warehouse.ledger.next_number() == loads_before:
-        warehouse.retry_pending(job.catalogue(), verify=False)
     return warehouse

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.enrichment import Join
 from tillhouse.operators.joins import (
     SALT,
+    SALTS_PER_PARTITION,
     fits_broadcast,
     hot_keys,
     kept_in_place,
@@ -25,7 +27,7 @@ from tillhouse.operators.joins import (
 )
 from tillhouse.operators.master import product_catalogue
 from tillhouse.schemas import TABLES
-from tillhouse.session import is_local
+from tillhouse.session import is_local, shuffle_partitions
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize, output_location
 from tillhouse.sources.tables import read_table, table_location
@@ -34,6 +36,7 @@ _CHUNKS_PER_BACKLOG = 3
 _MOST_FILES_PER_CHUNK = 1000
 _ROWS_WORTH_A_TASK = 20_000
 _MOST_ROWS_PER_PIECE = 5_000_000
+_SECONDS_BETWEEN_UPKEEPS = 2
 
 # Notes which version of a file its pieces were cut from, once they are all written.
 _CUT_FROM = "_CUT_FROM"
@@ -78,6 +81,11 @@ class StreamJob:
         """Return an input table as it is right now."""
         return read_table(self.spark, self.data_dir, name)
 
+    def version(self, name: str) -> object:
+        """Return a value that changes whenever an input table gains or changes files."""
+        stamp = table_location(self.spark, self.data_dir, name).version()
+        return stamp, frozenset(self.table(name).inputFiles())
+
     def catalogue(self) -> DataFrame:
         """Return the product catalogue as it is right now."""
         return product_catalogue(self.table("master_data"))
@@ -106,7 +114,10 @@ class StreamJob:
         On a stream, ``dropDuplicates`` shuffles every copy. So if one key crowds what has landed,
         its copies are first thinned out where they are read.
         """
-        if hot_keys(self.table(streamed).select(F.xxhash64(*keys).alias("key")), "key"):
+        landed = self.table(streamed)
+        salts = max(hot_keys(landed.select(F.xxhash64(*keys).alias("key")), "key").values(), default=0)
+        share = salts / (SALTS_PER_PARTITION * shuffle_partitions(self.spark))
+        if share and share * landed.count() >= _ROWS_WORTH_A_TASK:
             rows = _thin_copies(rows, list(keys))
         return rows.dropDuplicates(list(keys))
 
@@ -122,6 +133,10 @@ class StreamJob:
         rows = reader.option("maxFilesPerTrigger", files).parquet(landing.path)
         return rows.select(*TABLES[table].names)
 
+    def is_staged(self, table: str) -> bool:
+        """Tell whether the stream of ``table`` is cut from one file, and not made of arrivals."""
+        return table_location(self.spark, self.data_dir, table).is_file()
+
     def landing(self, table: str, in_order_of: str | None = None) -> Location:
         """Return the folder whose files feed the stream of ``table``.
 
@@ -130,7 +145,7 @@ class StreamJob:
         of the column ``in_order_of`` if given.
         """
         source = table_location(self.spark, self.data_dir, table)
-        if not source.is_file():
+        if not self.is_staged(table):
             return source
         pieces = self.progress / table
         if not (pieces / _CUT_FROM).exists():
@@ -147,15 +162,27 @@ class StreamJob:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def for_each_chunk(
-        self, rows: DataFrame, write: Callable[[int, DataFrame], object], mode: str = "append"
+        self,
+        rows: DataFrame,
+        write: Callable[[int, DataFrame], object],
+        mode: str = "append",
+        upkeep: Callable[[], object] = lambda: None,
     ) -> None:
-        """Run the stream ``rows`` into ``write(number, chunk)``, which must bear being repeated."""
-        writer = rows.writeStream.outputMode(mode)
+        """Run the stream ``rows`` into ``write(number, chunk)``, which must bear being repeated.
+
+        ``upkeep`` is called every few seconds, even if nothing arrives, but never during a write.
+        """
+        turn = threading.Lock()
 
         def handle(chunk: DataFrame, number: int) -> None:
-            write(number, chunk)
+            with turn:
+                write(number, chunk)
+
+        def keep_up() -> None:
+            with turn:
+                upkeep()
 
-        self._run(writer.foreachBatch(handle))
+        self._run(rows.writeStream.outputMode(mode).foreachBatch(handle), keep_up)
 
     def _default_files_per_chunk(self, table: str, landing: Location) -> int:
         files = len(self.spark.read.schema(TABLES[table]).parquet(landing.path).inputFiles())
@@ -163,7 +190,7 @@ class StreamJob:
             return _MOST_FILES_PER_CHUNK
         return min(math.ceil(files / _CHUNKS_PER_BACKLOG), _MOST_FILES_PER_CHUNK)
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, writer: DataStreamWriter, upkeep: Callable[[], object] = lambda: None) -> None:
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", (self.progress / "checkpoint").path)
@@ -171,7 +198,8 @@ class StreamJob:
             with _default_settings(self.spark, _state_settings(self.spark)):
                 query = writer.trigger(**trigger).start()
             self._after_run.callback(query.stop)
-            query.awaitTermination()
+            while not query.awaitTermination(_SECONDS_BETWEEN_UPKEEPS):
+                upkeep()
 
 
 def _thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,19 +8,26 @@ follow from the slots alone, and even the busiest customer has only one slot per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import epoch_micros, micros_between
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.key_ranges import Ranges, key_ranges, reaches
 from tillhouse.schemas import COUNT, ID, MOMENT, schema_of
 from tillhouse.sources.batch_tables import BatchTable, KeyedTable
 from tillhouse.sources.scratch import Scratch
 from tillhouse.streaming.runner import Pace, StreamJob
 
+_MICROS_PER_DAY = 86_400_000_000
+
+# A chunk opens only the batches of its own days, so sessions need folding only rarely.
+_CHUNKS_PER_FOLD = 1024
+
 _FRAGMENTS = schema_of(
     customer_id=ID,
+    day=COUNT,
     slot=COUNT,
     order_id=ID,
     first_at=MOMENT,
@@ -49,60 +56,87 @@ def stream_customer_sessions(
 ) -> DataFrame:
     """Keep a table of sessions current. One ends after more than ``gap_minutes`` without a line.
 
-    A late line may extend a session or join two. A chunk rewrites only the sessions of its own
-    customers, from the first one that its lines can reach.
+    A late line may extend a session or join two. Sessions and fragments are stored by day, and a
+    chunk reads and rewrites only those of the days that its own lines can reach.
     """
     job = StreamJob(spark, "customer_sessions", data_dir, output_dir, pace)
-    fragments = BatchTable(job.output / "session_fragments.parquet", _FRAGMENTS)
-    sessions = KeyedTable(job.output / "customer_sessions.parquet", _SESSIONS, _SESSION_KEY)
+    fragments = BatchTable(job.output / "session_fragments.parquet", _FRAGMENTS, sorted_by="day")
+    sessions = KeyedTable(
+        job.output / "customer_sessions.parquet",
+        schema_of(_SESSIONS, first_day=COUNT, last_day=COUNT),
+        _SESSION_KEY,
+        _CHUNKS_PER_FOLD,
+        sorted_by="first_day",
+    )
     gap = gap_minutes * 60_000_000
+    span = {"first_day": _day("session_start"), "last_day": _day("session_end")}
 
     def update(number: int, lines: DataFrame) -> None:
-        fragments.append(number, _fragments(lines, gap))
-        versions = sessions.read_batches(sessions.batches(before=number))
         with Scratch(spark) as scratch:
-            reopened = scratch.store(_reopened(versions, fragments.read_batches([number]), gap))
-            affected = _fragments_since(fragments.read(before=number + 1), reopened)
+            added = scratch.store(_fragments(lines, gap))
+            reach = F.sequence(_day("first_at", -gap), _day("last_at", gap))
+            reached = added.select("customer_id", F.explode(reach).alias("day"))
+            touched = scratch.store(reached.distinct())
+            near = _day_ranges(touched)
+            fragments.append(number, added, near)
+
+            versions = sessions.read_batches(sessions.batches(number, near))
+            nearby = versions.where(reaches(near, "first_day", "last_day"))
+            reopened = scratch.store(_reopened(nearby, touched))
+            days = _day_ranges(union_all([touched, reopened]))
+            earlier = _fragments_of(reopened, fragments.read(number, days))
             # An earlier start that no fragment claims any more is written without an end, which
             # takes its session out of the table.
-            old_starts = reopened.where(filled("session_start")).select(*_SESSION_KEY)
-            placed = union_all([_with_session_start(affected, gap), old_starts])
-            sessions.upsert(number, _summarise(placed))
+            placed = _with_session_start(earlier.unionByName(added), gap)
+            summed = _summarise(union_all([placed, reopened.select(*_SESSION_KEY)]))
+            sessions.upsert(number, summed.withColumns(span), days)
 
     feed = job.stream("transaction_feed").where(filled("customer_id", "ordered_at"))
     messages = feed.select("message_id", "customer_id", "ordered_at", "order_id", "quantity")
     job.for_each_chunk(job.each_message_once(messages), update)
-    return sessions.read().where(filled("session_end"))
+    return sessions.read().where(filled("session_end")).select(*_SESSIONS.names)
+
+
+def _day(moment: str, shift: int = 0) -> Column:
+    """Number the day that lies ``shift`` microseconds from a moment."""
+    micros = epoch_micros(F.col(moment)) + shift
+    return F.call_function("div", micros, F.lit(_MICROS_PER_DAY))
+
+
+def _day_ranges(rows: DataFrame) -> Ranges:
+    return key_ranges(rows, "day")["day"]
 
 
 def _fragments(lines: DataFrame, gap: int) -> DataFrame:
     micros = epoch_micros(F.col("ordered_at"))
     slot = micros - F.pmod(micros, F.lit(gap))
-    return lines.groupBy("customer_id", slot.alias("slot"), "order_id").agg(
+    summed = lines.groupBy("customer_id", slot.alias("slot"), "order_id").agg(
         F.min("ordered_at").alias("first_at"),
         F.max("ordered_at").alias("last_at"),
         F.count("*").alias("line_count"),
         F.zeroifnull(F.sum("quantity")).alias("units"),
     )
+    return summed.withColumn("day", _day("first_at"))
 
 
-def _reopened(versions: DataFrame, added: DataFrame, gap: int) -> DataFrame:
-    """List the moments ``since`` which customers' sessions may change, with those that start then.
+def _reopened(versions: DataFrame, touched: DataFrame) -> DataFrame:
+    """List each ``day`` of the sessions that last into a day ``touched`` for their customer.
 
     Outdated ``versions`` of sessions do no harm here, as each lies within a current session.
     """
-    earliest = added.groupBy("customer_id").agg(F.min("first_at").alias("since"))
-    within_reach = micros_between(F.col("session_end"), F.col("since")) <= gap
-    reached = lookup(versions, earliest, "customer_id").where(within_reach).select(*_SESSION_KEY)
-    return union_all([reached.withColumn("since", F.col("session_start")), earliest])
-
-
-def _fragments_since(fragments: DataFrame, reopened: DataFrame) -> DataFrame:
-    """Pick the fragments to look at again. The overall bound lets the scan skip older files."""
-    overall = reopened.agg(F.min("since").cast("string")).first()[0]
-    recent = fragments.where(F.col("first_at") >= F.lit(overall).cast(MOMENT))
-    since = reopened.groupBy("customer_id").agg(F.min("since").alias("since"))
-    return lookup(recent, since, "customer_id").where(F.col("first_at") >= F.col("since"))
+    each_day = F.explode(F.sequence("first_day", "last_day"))
+    spans = versions.select(*_SESSION_KEY, "session_end", "first_day", "last_day")
+    met = lookup(spans.withColumn("day", each_day), touched, "customer_id", "semi", within=["day"])
+    return met.drop("day").distinct().withColumn("day", each_day)
+
+
+def _fragments_of(reopened: DataFrame, fragments: DataFrame) -> DataFrame:
+    extents = reopened.groupBy("customer_id", "day").agg(
+        F.min("session_start").alias("since"), F.max("session_end").alias("until")
+    )
+    placed = lookup(fragments, extents, "customer_id", within=["day"])
+    inside = F.col("first_at").between(F.col("since"), F.col("until"))
+    return placed.where(inside).select(*fragments.columns)
 
 
 def _with_session_start(fragments: DataFrame, gap: int) -> DataFrame:

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.enrichment import loadable
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import absent_from, union_all
 from tillhouse.operators.ranking import top_rows
 from tillhouse.reports.customers import best_customers_first
 from tillhouse.reports.suppliers import supplier_months
 from tillhouse.reports.views import view_rows
 from tillhouse.schemas import COUNT, ID, INT, TOTAL, schema_of
-from tillhouse.sources.batch_tables import BatchTable, TotalsTable
+from tillhouse.sources.batch_tables import BatchTable, KeyedTable, TotalsTable
+from tillhouse.sources.scratch import Scratch
 from tillhouse.streaming.runner import Pace, StreamJob
 
 _STORE_TOTALS = schema_of(store_id=ID, product_id=ID, streamed_lines=COUNT, store_total=TOTAL)
-_RANKING = schema_of(
-    sales_rank=INT, customer_id=ID, unique_products_purchased=COUNT, total_sales=TOTAL
-)
+_CUSTOMER_TOTALS = schema_of(customer_id=ID, unique_products_purchased=COUNT, total_sales=TOTAL)
+_RANKING = schema_of(schema_of(sales_rank=INT), _CUSTOMER_TOTALS)
+
+# The totals of all customers are rarely read, so they are rarely folded.
+_CHUNKS_PER_FOLD = 1024
 
 
 def stream_supplier_performance(
@@ -64,12 +67,16 @@ def stream_top_customers(
     *,
     year: int = 2019,
     k: int = 5,
+    reserve: int = 1000,
     pace: Pace | None = None,
 ) -> DataFrame:
     """Keep the year's ``k`` top customers current.
 
     Returned goods lower a total, so anyone may move up and the state covers all customers. Their
     products are counted through one state entry per customer and product, not as a growing set.
+
+    A chunk compares only the customers it changed with the leaders so far: the first ``k`` and a
+    ``reserve`` behind them. All totals are read again only once returns have used that reserve up.
     """
     job = StreamJob(spark, "top_customers", data_dir, output_dir, pace)
     sales = _loadable_stream(job).where(filled("customer_id") & (F.year("order_date") == year))
@@ -83,15 +90,36 @@ def stream_top_customers(
             total("sale").alias("total_sales"),
         )
     )
+    totals = KeyedTable(
+        job.output / "customer_totals.parquet", _CUSTOMER_TOTALS, ["customer_id"], _CHUNKS_PER_FOLD
+    )
+    leaders = BatchTable(job.output / "customer_leaders.parquet", _CUSTOMER_TOTALS)
     ranking = BatchTable(job.output / "customer_ranking.parquet", _RANKING)
 
-    def rank(number: int, everyone: DataFrame) -> None:
-        ranking.replace(number, top_rows(everyone, best_customers_first(), k, "sales_rank"))
-
-    job.for_each_chunk(customers, rank, mode="complete")
+    def rank(number: int, changed: DataFrame) -> None:
+        with Scratch(spark) as scratch:
+            changed = scratch.store(changed)
+            totals.upsert(number, changed)
+            ahead = _still_ahead(leaders.read(before=number), changed)
+            if ahead.count() < k:
+                ahead = totals.read(before=number + 1)
+            leaders.replace(number, ahead.orderBy(*best_customers_first()).limit(k + reserve))
+        ranking.replace(number, top_rows(leaders.read(), best_customers_first(), k, "sales_rank"))
+
+    job.for_each_chunk(customers, rank, mode="update")
     return ranking.read()
 
 
+def _still_ahead(leaders: DataFrame, changed: DataFrame) -> DataFrame:
+    """Return the customers who stand at least as high as the last of the ``leaders`` stood.
+
+    Everyone else stood lower and has not ``changed``, so these are the top of the whole ranking.
+    """
+    standing = F.struct("total_sales", "unique_products_purchased", F.bitwise_not("customer_id"))
+    current = absent_from(leaders, changed, ["customer_id"]).unionByName(changed)
+    return current.where(standing >= leaders.agg(F.min(standing)).scalar())
+
+
 def _loadable_stream(job: StreamJob) -> DataFrame:
     transactions = job.stream("sales_transactions")
     catalogue = job.catalogue().select("product_id", "product_price", "store_id", "supplier_id")

@@ -9,49 +9,66 @@ from tillhouse.sources.files import Location
 
 
 class Ledger:
-    """A folder with one small JSON file per finished load.
+    """A folder with one small JSON file per finished load, numbered from 0 without gaps.
 
-    A file's name holds the load's number and a digest of its delivery's name, so a listing answers
-    both "what comes next?" and "has this been loaded?". One job at a time may write to a ledger.
+    A hidden index leads from a delivery's name to its number. So neither "what comes next?" nor "has
+    this been loaded?" takes a listing of all loads. One job at a time may write to a ledger.
     """
 
     def __init__(self, location: Location):
         self.location = location
+        self._known = 0
 
     def next_number(self) -> int:
         """Return the number of the next load. A load that stopped midway left it unused."""
-        return len(self.location.names())
+        number = self._known
+        while self._entry(number).exists():
+            step = 1
+            while self._entry(number + 2 * step - 1).exists():
+                step *= 2
+            number += step
+        self._known = number
+        return number
+
+    def record(self, number: int) -> dict | None:
+        """Return the record of a load, if it is finished."""
+        entry = self._entry(number)
+        return json.loads(entry.read_text()) if entry.exists() else None
 
     def last(self) -> dict | None:
         """Return the record of the latest load, if there is one."""
-        return self._read(self.location.names())
+        return self.record(self.next_number() - 1)
 
     def find(self, delivery: str) -> dict | None:
         """Return the record of the load that took in ``delivery``, if there is one."""
-        ending = _file_ending(delivery)
-        return self._read([name for name in self.location.names() if name.endswith(ending)])
+        attempts = (self.record(int(number)) for number in self._index(delivery).names())
+        return next((found for found in attempts if found and found["delivery"] == delivery), None)
 
     def commit(self, record: dict) -> None:
         """Mark a load as finished. ``record`` holds at least its ``number`` and ``delivery``."""
-        number = record["number"]
+        number, index = record["number"], self._index(record["delivery"])
         if number != self.next_number():
             raise RuntimeError(f"Another job finished load {number} in {self.location.path} first.")
-        name = f"{number:010d}{_file_ending(record['delivery'])}"
-        self.location.add_file(name, json.dumps(record))
+        if not (index / str(number)).exists():
+            index.add_file(str(number))
+        self.location.add_file(_entry_name(number), json.dumps(record))
 
     def copy_to(self, other: Ledger) -> None:
         """Enter all these loads in ``other``, which must not have loads of its own."""
-        for name in self.location.names()[other.next_number() :]:
-            other.location.add_file(name, (self.location / name).read_text())
+        for number in range(other.next_number(), self.next_number()):
+            other.commit(self.record(number))
 
     def continues(self, other: Ledger) -> bool:
         """Tell whether the loads of ``other`` are the first loads of this ledger."""
-        theirs = other.location.names()
-        return self.location.names()[: len(theirs)] == theirs
+        theirs = other.last()
+        return theirs is None or theirs == self.record(theirs["number"])
 
-    def _read(self, names: list[str]) -> dict | None:
-        return json.loads((self.location / names[-1]).read_text()) if names else None
+    def _entry(self, number: int) -> Location:
+        return self.location / _entry_name(number)
 
+    def _index(self, delivery: str) -> Location:
+        return self.location / "_deliveries" / hashlib.sha256(delivery.encode()).hexdigest()[:32]
 
-def _file_ending(delivery: str) -> str:
-    return f"-{hashlib.sha256(delivery.encode()).hexdigest()[:32]}.json"
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,22 +1,24 @@
 """Loading deliveries of transactions into the star schema, each exactly once.
 
-A load writes one batch folder in every table: the dimensions before the fact, so that a fact row
-never appears ahead of its keys. It then enters itself in the ledger. All it reads of the warehouse
-is what earlier, finished loads wrote. A load that stops midway therefore leaves its number free,
-and the next attempt writes the same folders again.
+A load stages one batch for every table, out of the readers' sight, and checks their keys. It then
+enters itself in the ledger, and only after that publishes the batches: the dimensions before the
+fact, so that a fact row never appears ahead of its keys. A load that stops before its entry leaves
+its number free and nothing visible. If it stops later, the next job finishes the publishing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.dates import parse_date
 from tillhouse.operators import calendar
 from tillhouse.operators.dimensions import MEMBER_DIMENSIONS, new_members
 from tillhouse.operators.enrichment import LOADED, PENDING, REJECTIONS, classify
@@ -25,22 +27,24 @@ from tillhouse.operators.integrity import (
     foreign_key_violations,
     primary_key_violations,
 )
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import absent_from, lookup, narrowed
+from tillhouse.operators.key_ranges import key_ranges
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.ranking import nulls_last
 from tillhouse.session import run_together, small_frame
-from tillhouse.sources.batch_tables import BatchTable
+from tillhouse.sources.batch_tables import BatchTable, WaitingTable
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import table_location
 from tillhouse.warehouse.ledger import Ledger
 
-_TABLES = {
-    **schemas.STAR,
-    "date_dimension": schemas.CALENDAR,
-    "pending_transactions": schemas.TRANSACTIONS,
-    "rejected_transactions": schemas.schema_of(schemas.TRANSACTIONS, reason=schemas.TEXT),
-}
+_FACT = "sales_fact"
+_DAYS = "date_dimension"
+_WAITING = "pending_transactions"
+_REJECTED = "rejected_transactions"
+
+# These grow with sales. They are stored sorted, and a load reads only the ranges of its own keys.
+_GROWING_DIMENSIONS = {"order_dimension": "order_id", "customer_dimension": "customer_id"}
 
 # New facts are numbered and stored in this order. Files then cover few days each, and a report on
 # one period skips the others.
@@ -58,7 +62,7 @@ _ADOPTION = "stored warehouse"
 
 
 class IntegrityError(RuntimeError):
-    """A load wrote rows that break a primary or foreign key. It was not entered in the ledger."""
+    """A load wrote rows that break a primary or foreign key. Nothing of it was published."""
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,7 @@ class Load:
 
     number: int = -1
     delivery: str = ""
+    tables: str = ""
     started_at: float = 0.0
     finished_at: float = 0.0
     delivered_rows: int = 0
@@ -76,6 +81,24 @@ class Load:
     last_transaction_id: int = 0
     date_id_base: int = 0
 
+    def successor(self, delivery: str) -> Load:
+        """Begin the record of the next load."""
+        carried = ("waiting_rows", "last_transaction_id", "date_id_base")
+        counters = {name: getattr(self, name) for name in carried}
+        return Load(self.number + 1, delivery, started_at=time.time(), **counters)
+
+
+@dataclass(frozen=True)
+class Period:
+    """The days from ``start`` through ``end``."""
+
+    start: dt.date
+    end: dt.date
+
+    def holds(self, day: Column) -> Column:
+        """Tell whether the period has this day. A null day lies in no period."""
+        return day.between(str(self.start), str(self.end)).eqNullSafe(True)
+
 
 class Warehouse:
     """A folder with the star schema, the pending and rejected transactions, and the ledger.
@@ -87,14 +110,20 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder)
         self.ledger = Ledger(Location(spark, self.folder) / "loads")
-        self.tables = {
-            name: BatchTable(table_location(spark, self.folder, name), schema)
-            for name, schema in _TABLES.items()
+        place = partial(table_location, spark, self.folder)
+        self.waiting = WaitingTable(place(_WAITING), schemas.TRANSACTIONS, "product_id")
+        rejected = schemas.schema_of(schemas.TRANSACTIONS, reason=schemas.TEXT)
+        plain = {_REJECTED: rejected, **schemas.STAR, _DAYS: schemas.CALENDAR}
+        # In the order of publishing.
+        self.tables = {_WAITING: self.waiting} | {
+            name: BatchTable(place(name), schema, _GROWING_DIMENSIONS.get(name))
+            for name, schema in plain.items()
         }
+        self._own_next = None
 
     def read(self, table: str) -> DataFrame:
         """Return a table as the finished loads left it."""
-        return self.tables[table].read(before=self.ledger.next_number())
+        return self.tables[table].read(before=self._next_number())
 
     def history(self) -> DataFrame:
         """Return one row per finished load, with the fields of ``Load``."""
@@ -104,32 +133,54 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).json(self.ledger.location.path)
 
+    def recover(self) -> Load:
+        """Return the latest load, after publishing whatever an interruption left unpublished."""
+        latest = Load(**(self.ledger.record(self._next_number() - 1) or {}))
+        for name in latest.tables.split():
+            self.tables[name].publish(latest.number)
+        return latest
+
+    def has_fact(self) -> bool:
+        """Tell whether the fact table has been started, by a load or by adoption."""
+        return bool(self.tables[_FACT].batches(before=self.recover().number + 1))
+
     def adopt(self, stored: Mapping[str, DataFrame]) -> Load:
-        """Start this warehouse as a copy of the seven tables of another one, unless it has."""
+        """Start this warehouse as a copy of the seven tables of another one, unless it has.
+
+        A dimension that was started here on its own keeps its members, and gains the others.
+        """
+        load = self.recover().successor(_ADOPTION)
         if done := self.ledger.find(_ADOPTION):
             return Load(**done)
-        if self.ledger.next_number():
+        if self.has_fact():
             raise ValueError(f"{self.folder} has loads of its own and can't adopt other tables.")
-        started_at = time.time()
-        fact, days = stored["sales_fact"], stored["date_dimension"]
-        stored = {**stored, "date_dimension": calendar.with_attributes(days)}
+        copies = {**stored, _DAYS: calendar.with_attributes(stored[_DAYS])}
+        for name in [name for name in copies if self.tables[name].batches()]:
+            copies[name] = absent_from(copies[name], self.read(name), [schemas.key_column(name)])
+        fact, days = stored[_FACT], copies[_DAYS].unionByName(self.read(_DAYS))
         (count, highest_id), date_id_base, *_ = run_together(
             self.spark,
             [
                 fact.agg(F.count("*"), F.max("transaction_id")).first,
                 partial(calendar.free_id_base, days, fact),
-                *[partial(self.tables[name].append, 0, rows) for name, rows in stored.items()],
+                *[partial(self.tables[name].stage, load.number, copies[name]) for name in copies],
             ],
         )
-        return self._commit(
-            number=0,
-            delivery=_ADOPTION,
-            started_at=started_at,
-            delivered_rows=count,
-            loaded_rows=count,
-            last_transaction_id=highest_id or 0,
-            date_id_base=date_id_base,
-        )
+        counted = replace(load, delivered_rows=count, loaded_rows=count, date_id_base=date_id_base)
+        return self._finish(replace(counted, last_transaction_id=highest_id or 0), copies)
+
+    def add_members(self, members: Mapping[str, DataFrame], date_id_base: int | None = None) -> Load:
+        """Add rows to dimensions that lack them, as a load of its own without facts.
+
+        If days are among them, ``date_id_base`` is the base of their ids, for later loads to use.
+        """
+        previous = self.recover()
+        load = previous.successor(f"members {previous.number + 1}")
+        steps = [partial(self.tables[name].stage, load.number, members[name]) for name in members]
+        run_together(self.spark, steps)
+        if date_id_base is not None:
+            load = replace(load, date_id_base=date_id_base)
+        return self._finish(load, members)
 
     def load(
         self,
@@ -138,113 +189,167 @@ class Warehouse:
         delivery: str | None = None,
         *,
         verify: bool = True,
+        retry: bool = True,
     ) -> Load:
-        """Load ``transactions``, and the waiting rows whose product is in ``catalogue`` by now.
+        """Load ``transactions`` and, with ``retry``, the waiting rows that ``catalogue`` now prices.
 
         A ``delivery`` that was loaded before changes nothing. Without a name it is recognised by
-        its content, which costs one more pass over it. With ``verify``, the keys of the written
+        its content, which costs one more pass over it. With ``verify``, the keys of the staged
         tables are checked before the load counts as finished.
         """
-        started_at = time.time()
-        delivery = delivery or fingerprint(transactions)
-        if done := self.ledger.find(delivery):
+        load = self.recover().successor(delivery or fingerprint(transactions))
+        if done := self.ledger.find(load.delivery):
             return Load(**done)
-        previous = Load(**(self.ledger.last() or {}))
-        number = previous.number + 1
-        retrying = previous.waiting_rows > 0 and self._can_release(catalogue)
-        if retrying:
-            transactions = transactions.unionByName(self.read("pending_transactions"))
+        with Scratch(self.spark) as scratch:
+            released = None
+            if retry and load.waiting_rows:
+                catalogue = scratch.store(catalogue)
+                released = self._released_by(catalogue, scratch)
+            draft = _Draft(self, load, scratch, released=released)
+            return self._finish(draft.stage(transactions, catalogue, verify), self.tables)
 
+    def retry_pending(self, catalogue: DataFrame, *, verify: bool = True) -> Load | None:
+        """Load the waiting rows whose product is in ``catalogue``; None if there aren't any."""
+        previous = self.recover()
+        if not previous.waiting_rows:
+            return None
+        load = previous.successor(f"retry {previous.number + 1}")
         with Scratch(self.spark) as scratch:
-            rows = scratch.store(classify(transactions, catalogue))
-            loaded = rows.where(F.col("outcome") == LOADED)
-            outcomes, facts, *_ = run_together(
-                self.spark,
-                [
-                    lambda: dict(rows.groupBy("outcome").count().collect()),
-                    partial(_number_facts, loaded, previous.last_transaction_id, scratch),
-                    partial(self._write_days, number, loaded, previous.date_id_base),
-                    *[partial(self._write_members, number, loaded, d) for d in MEMBER_DIMENSIONS],
-                    partial(self._write_pending, number, rows, retrying),
-                    partial(self._write_rejected, number, rows),
-                ],
-            )
-            self._write_facts(number, facts)
+            catalogue = scratch.store(catalogue)
+            if (released := self._released_by(catalogue, scratch)) is None:
+                return None
+            nothing_new = small_frame(self.spark, [], schemas.TRANSACTIONS)
+            draft = _Draft(self, load, scratch, released=released)
+            return self._finish(draft.stage(nothing_new, catalogue, verify), self.tables)
+
+    def reload(self, transactions: DataFrame, catalogue: DataFrame, period: Period) -> Load:
+        """Replace the loaded, waiting and rejected rows of ``period`` by its ``transactions``."""
+        previous = self.recover()
+        load = previous.successor(f"reload {previous.number + 1}: {period.start} to {period.end}")
+        inside = transactions.where(period.holds(parse_date(F.col("order_date"))))
+        with Scratch(self.spark) as scratch:
+            draft = _Draft(self, load, scratch, period=period)
+            return self._finish(draft.stage(inside, catalogue, verify=True), self.tables)
+
+    def _released_by(self, catalogue: DataFrame, scratch: Scratch) -> DataFrame | None:
+        rows = scratch.store(self.waiting.waiting_for(catalogue, self._next_number()))
+        return None if rows.isEmpty() else rows
+
+    def _next_number(self) -> int:
+        number = self.ledger.next_number()
+        if number != self._own_next:
+            for table in self.tables.values():
+                table.forget()
+        return number
+
+    def _finish(self, load: Load, staged: Iterable[str]) -> Load:
+        tables = " ".join(name for name in self.tables if name in staged)
+        self.ledger.commit(asdict(replace(load, tables=tables, finished_at=time.time())))
+        self._own_next = load.number + 1
+        return self.recover()
+
+
+@dataclass(frozen=True)
+class _Draft:
+    """The staging of one load, with the rows ``released`` from waiting or a ``period`` to replace."""
+
+    warehouse: Warehouse
+    load: Load
+    scratch: Scratch
+    released: DataFrame | None = None
+    period: Period | None = None
+
+    def stage(self, transactions: DataFrame, catalogue: DataFrame, verify: bool) -> Load:
+        """Stage a batch in every table, and return the load with its counts."""
+        retried = 0
+        if self.released is not None:
+            transactions, retried = transactions.unionByName(self.released), self.released.count()
+        rows = self.scratch.store(classify(transactions, catalogue))
+        loaded = rows.where(F.col("outcome") == LOADED)
+        outcomes, facts, staying, _, *members = run_together(
+            self.warehouse.spark,
+            [
+                lambda: dict(rows.groupBy("outcome").count().collect()),
+                partial(self._number_facts, loaded),
+                partial(self._stage_waiting, rows),
+                partial(self._stage_rejected, rows),
+                partial(self._stage_days, loaded),
+                *[partial(self._stage_members, loaded, name) for name in MEMBER_DIMENSIONS],
+            ],
+        )
+        dimensions = dict(zip([_DAYS, *MEMBER_DIMENSIONS], members))
+        fact = self._stage_facts(facts, dimensions[_DAYS])
         if verify:
-            self._verify(number)
-
-        retried_rows = previous.waiting_rows if retrying else 0
-        return self._commit(
-            number=number,
-            delivery=delivery,
-            started_at=started_at,
-            delivered_rows=sum(outcomes.values()) - retried_rows,
+            self._verify(fact, dimensions)
+        return replace(
+            self.load,
+            delivered_rows=sum(outcomes.values()) - retried,
             loaded_rows=outcomes.get(LOADED, 0),
             rejected_rows=sum(outcomes.get(reason, 0) for reason in REJECTIONS),
-            waiting_rows=previous.waiting_rows - retried_rows + outcomes.get(PENDING, 0),
-            last_transaction_id=previous.last_transaction_id + outcomes.get(LOADED, 0),
-            date_id_base=previous.date_id_base,
+            waiting_rows=staying - retried + outcomes.get(PENDING, 0),
+            last_transaction_id=self.load.last_transaction_id + outcomes.get(LOADED, 0),
         )
 
-    def retry_pending(self, catalogue: DataFrame, *, verify: bool = True) -> Load | None:
-        """Load the waiting rows whose product is in ``catalogue``; None if there aren't any."""
-        if not self._can_release(catalogue):
-            return None
-        nothing_new = small_frame(self.spark, [], schemas.TRANSACTIONS)
-        delivery = f"retry {self.ledger.next_number()}"
-        return self.load(nothing_new, catalogue, delivery, verify=verify)
-
-    def _can_release(self, catalogue: DataFrame) -> bool:
-        awaited = self.read("pending_transactions").select("product_id").distinct()
-        return not awaited.join(catalogue, "product_id", "left_semi").isEmpty()
-
-    def _write_days(self, number: int, loaded: DataFrame, id_base: int) -> None:
-        table = self.tables["date_dimension"]
-        needed = calendar.whole_years(loaded)
-        table.append(number, calendar.missing_days(needed, table.read(before=number), id_base))
-
-    def _write_members(self, number: int, loaded: DataFrame, dimension: str) -> None:
-        table = self.tables[dimension]
-        table.append(number, new_members(loaded, dimension, table.read(before=number)))
-
-    def _write_pending(self, number: int, rows: DataFrame, retrying: bool) -> None:
-        """Rewrite the pending table only if rows leave it; otherwise just add the new ones."""
-        table = self.tables["pending_transactions"]
-        write = table.replace if retrying else table.append
-        write(number, _as_delivered(rows.where(F.col("outcome") == PENDING)))
-
-    def _write_rejected(self, number: int, rows: DataFrame) -> None:
+    def _number_facts(self, loaded: DataFrame) -> DataFrame:
+        facts, order = loaded.select(*_FACT_ORDER), nulls_last(_FACT_ORDER)
+        last_id = self.load.last_transaction_id
+        return number_rows(facts, order, "transaction_id", after=last_id, scratch=self.scratch)
+
+    def _stage_days(self, loaded: DataFrame) -> DataFrame:
+        """Stage the missing days, and return the whole calendar."""
+        table, stored = self.warehouse.tables[_DAYS], self.warehouse.read(_DAYS)
+        absent = calendar.missing_days(calendar.whole_years(loaded), stored, self.load.date_id_base)
+        return stored.unionByName(table.stage(self.load.number, absent))
+
+    def _stage_members(self, loaded: DataFrame, dimension: str) -> DataFrame:
+        """Stage the new members, and return them with the stored ones that the load may name."""
+        table, number = self.warehouse.tables[dimension], self.load.number
+        ranges = key_ranges(loaded, table.sorted_by)[table.sorted_by] if table.sorted_by else None
+        stored = table.read(number, ranges)
+        return stored.unionByName(table.stage(number, new_members(loaded, dimension, stored), ranges))
+
+    def _stage_waiting(self, rows: DataFrame) -> int:
+        """Stage the rows that must wait, and count the earlier ones that no period replaces."""
+        table, number = self.warehouse.waiting, self.load.number
+        arriving = _as_delivered(rows.where(F.col("outcome") == PENDING))
+        if not self.period:
+            table.stage_change(number, arriving, self.released)
+            return self.load.waiting_rows
+        staying = table.read(number).where(~self._dated_in_period())
+        table.stage(number, staying.unionByName(arriving.select(*staying.columns)), replaces=True)
+        return staying.count()
+
+    def _stage_rejected(self, rows: DataFrame) -> None:
         rejected = _as_delivered(rows.where(F.col("outcome").isin(*REJECTIONS)))
-        table = self.tables["rejected_transactions"]
-        table.append(number, rejected.withColumnRenamed("outcome", "reason"))
-
-    def _write_facts(self, number: int, facts: DataFrame) -> None:
-        days = calendar.day_ids(self.tables["date_dimension"].read(before=number + 1))
-        self.tables["sales_fact"].append(number, lookup(facts, days, "order_date", "left"))
-
-    def _verify(self, number: int) -> None:
-        """Check the load's facts and the dimensions. Earlier facts had their turn."""
-        fact = self.tables["sales_fact"].read_batches([number])
-        dimensions = {name: self.tables[name].read(number + 1) for name in schemas.DIMENSIONS}
-        checks = [
-            primary_key_violations({**dimensions, "sales_fact": fact}),
-            foreign_key_violations(fact, dimensions),
-        ]
-        for check, broken in zip(checks, run_together(self.spark, [c.count for c in checks])):
+        self.warehouse.tables[_REJECTED].stage(
+            self.load.number,
+            rejected.withColumnRenamed("outcome", "reason"),
+            superseding=self._dated_in_period() if self.period else None,
+        )
+
+    def _stage_facts(self, facts: DataFrame, days: DataFrame) -> DataFrame:
+        """Stage the facts, and return the new ones as they were written."""
+        outdated = None
+        if self.period:
+            ids = days.where(self.period.holds(F.col("order_date"))).select("date_id").collect()
+            outdated = F.col("date_id").isin([row.date_id for row in ids])
+        dated = lookup(facts, calendar.day_ids(days), "order_date", "left")
+        staged = self.warehouse.tables[_FACT].stage(self.load.number, dated, superseding=outdated)
+        return staged.where(F.col("transaction_id") > self.load.last_transaction_id)
+
+    def _dated_in_period(self) -> Column:
+        return self.period.holds(parse_date(F.col("order_date")))
+
+    def _verify(self, fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
+        """Check the load's facts and the members that they name. All others had their turn."""
+        named = {name: narrowed(rows, fact, rows.columns[:1]) for name, rows in dimensions.items()}
+        checks = [primary_key_violations({**named, _FACT: fact}), foreign_key_violations(fact, named)]
+        counts = run_together(self.warehouse.spark, [check.count for check in checks])
+        for check, broken in zip(checks, counts):
             if broken:
+                number = self.load.number
                 raise IntegrityError(f"Load {number} breaks {broken} keys, e.g. {check.first()}.")
 
-    def _commit(self, **fields) -> Load:
-        load = Load(finished_at=time.time(), **fields)
-        self.ledger.commit(asdict(load))
-        return load
-
-
-def _number_facts(loaded: DataFrame, last_id: int, scratch: Scratch) -> DataFrame:
-    facts = loaded.select(*_FACT_ORDER)
-    order = nulls_last(_FACT_ORDER)
-    return number_rows(facts, order, "transaction_id", after=last_id, scratch=scratch)
-
 
 def _as_delivered(classified: DataFrame) -> DataFrame:
     return classified.withColumn("order_date", F.col("date_text"))
