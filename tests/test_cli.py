@@ -25,6 +25,11 @@ def test_extraction_needs_a_database():
         build_parser().parse_args(["extract_source_tables"])
 
 
+def test_database_jobs_take_their_connection_settings():
+    arguments = ["extract_new_transactions", "--jdbc-url", "jdbc:example:shop", "--connections", "3"]
+    assert build_parser().parse_args(arguments).connections == 3
+
+
 def test_a_result_is_shown(spark, shop_dir, capsys):
     main(["preview_enriched", shop_dir, "--rows", "2"])
     assert capsys.readouterr().out.count("Customer A") == 2

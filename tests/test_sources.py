@@ -14,7 +14,7 @@ from tests.support import crash_before, in_order, rows_of, write_tables
 from tillhouse import schemas
 from tillhouse.plans import database as transfers
 from tillhouse.session import small_frame
-from tillhouse.sources.batch_tables import BatchTable, KeyedTable, TotalsTable
+from tillhouse.sources.batch_tables import BatchTable, KeyedTable, TotalsTable, WaitingTable
 from tillhouse.sources.files import Location, OwnFolder
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.scratch import Scratch, shared_folder
@@ -70,6 +70,20 @@ def test_upserts_give_the_same_rows_across_folds_and_replays(spark, pairs, out,
     assert rows_of(table.read()) == expected
 
 
+@pytest.mark.parametrize("fold_after", [100, 2])
+def test_released_rows_leave_but_later_ones_of_their_key_wait(spark, pairs, out, fold_after):
+    table = WaitingTable(Location(spark, out), PAIRS, "key", fold_after)
+    changes = [([(1, 10), (2, 20)], None), ([(1, 11)], None), ([(3, 30)], 1), ([(1, 12)], 3)]
+    for batch, (arriving, known) in enumerate(changes):
+        leaving = table.waiting_for(pairs((known, 0)), batch) if known else None
+        if known == 1:
+            assert rows_of(leaving) == [(1, 10), (1, 11)]
+        table.stage_change(batch, pairs(*arriving), leaving)
+        table.publish(batch)
+    assert rows_of(table.read()) == [(1, 12), (2, 20)]
+    assert table.batches() == ([2, 3] if fold_after == 2 else [0, 1, 2, 3])
+
+
 def test_a_replaced_table_is_kept_out_of_sight(spark, pairs, out):
     write_table(Location(spark, out), "report", pairs((1, 1)))
     assert rows_of(write_table(Location(spark, out), "report", pairs((2, 2)))) == [(2, 2)]
@@ -165,12 +179,15 @@ def test_export_keeps_every_value_and_can_be_repeated(spark, tmp_path):
         assert rows_of(database.read(table, schema)) == in_order(tables[table])
 
 
-def test_rows_of_a_task_that_ran_twice_end_up_once(spark):
+@pytest.mark.parametrize("has_primary_key", [False, True])
+def test_rows_of_a_task_that_ran_twice_end_up_once(spark, has_primary_key):
     database, append, attempts = Database.in_memory(spark), Database.append, []
+    if not has_primary_key:
+        database.append("order_dimension", spark.range(0).toDF("order_id"))
 
     def append_some_twice_at_first(self, table, rows):
-        append(self, table, rows if attempts else rows.union(rows.where("order_id < 4")))
         attempts.append(table)
+        append(self, table, rows if attempts[1:] else rows.union(rows.where("order_id < 4")))
 
     with mock.patch.object(Database, "append", append_some_twice_at_first):
         transfers.export_table(database, "order_dimension", spark.range(9).toDF("order_id"))

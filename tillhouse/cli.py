@@ -8,12 +8,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from tillhouse.jobs import all_jobs
-from tillhouse.plans.database import extract_source_tables
+from tillhouse.jobs import all_jobs, database_jobs
 from tillhouse.session import build_session
 from tillhouse.sources.jdbc import Database
 from tillhouse.streaming.runner import Pace
@@ -22,16 +21,17 @@ from tillhouse.streaming.runner import Pace
 LOGIN_VARIABLES = {"user": "TILLHOUSE_JDBC_USER", "password": "TILLHOUSE_JDBC_PASSWORD"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job, then show the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_to, shown = options.pop("job"), options.pop("save"), options.pop("show")
     spark = SparkSession.getActiveSession() or build_session()
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_chunk"), options.pop("interval"))
+    access = [options.pop(name, None) for name in ("connections", "text_hash")]
     if url := options.pop("jdbc_url", None):
         login = {key: os.environ[var] for key, var in LOGIN_VARIABLES.items() if var in os.environ}
-        options["database"] = Database(spark, url, login)
+        options["database"] = Database(spark, url, login, *access)
 
     result = job(spark, **options)
     if save_to:
@@ -40,11 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Build a parser with one command per job."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """Build a parser with one command for each of ``jobs``, by default those of the warehouse."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    jobs = {**all_jobs(), "extract_source_tables": extract_source_tables}
+    jobs = jobs or {**all_jobs(), **database_jobs()}
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
@@ -65,6 +65,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "database":
         login = f"the login comes from {' and '.join(LOGIN_VARIABLES.values())}"
         command.add_argument("--jdbc-url", required=default is parameter.empty, help=login)
+        command.add_argument(
+            "--connections", type=int, default=Database.connections, help="default: %(default)s"
+        )
+        command.add_argument("--text-hash", metavar="SQL", help="hashes a text, e.g. 'CRC32({0})'")
     elif default is parameter.empty:
         command.add_argument(parameter.name)
     elif isinstance(default, bool):

@@ -14,21 +14,30 @@ _PACKAGES = ("tillhouse.plans", "tillhouse.streaming", "tillhouse.reports", "til
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return every job that needs nothing but a session and the folder of its input, by name."""
+    return _jobs_reading("data_dir")
+
+
+def database_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Return every job whose input is a relational database, by name."""
+    return _jobs_reading("database")
+
+
+def _jobs_reading(source: str) -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in map(importlib.import_module, _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and _is_job(function):
+                if function.__module__ == module.__name__ and _is_job(function, source):
                     jobs[name] = function
     return jobs
 
 
-def _is_job(function: Callable) -> bool:
+def _is_job(function: Callable, source: str) -> bool:
     signature = inspect.signature(function)
     required = [name for name, item in signature.parameters.items() if item.default is item.empty]
     return (
         not function.__name__.startswith("_")
-        and required == ["spark", "data_dir"]
+        and required == ["spark", source]
         and signature.return_annotation == "DataFrame"
     )

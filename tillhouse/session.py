@@ -33,8 +33,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

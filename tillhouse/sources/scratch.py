@@ -6,7 +6,7 @@ and tells the optimizer its true size.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import is_local
 from tillhouse.sources.files import Location, OwnFolder
 
+# Names a scratch folder for local sessions that have no ``spark.checkpoint.dir``.
+LOCAL_FOLDER_VARIABLE = "TILLHOUSE_LOCAL_SCRATCH"
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """Return the folder named by ``spark.checkpoint.dir``. Only local runs may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return Location(spark, configured)
-    if not is_local(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return Location(spark, context.getCheckpointDir())
+    if not configured and is_local(spark):
+        configured = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not configured:
+        raise RuntimeError(
+            "Set spark.checkpoint.dir to a folder that all executors can reach. "
+            f"A local run may name one in {LOCAL_FOLDER_VARIABLE} instead."
+        )
+    return Location(spark, configured)
 
 
 class Scratch:
