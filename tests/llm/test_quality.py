@@ -41,14 +41,14 @@ def test_each_rule_catches_its_own_junk(spark):
     texts = {
         prose(0, 20): [],
         f"{refrain} {prose(2, 42)} {refrain}": [],
-        f"{clean} Take out the trash.": [],
+        f"{clean} Clownfish and idiomatic speech.": [],
         prose(0, 19): ["too_short"],
         f"{refrain} {prose(2, 41)} {refrain}": ["repetitive"],
         clean.replace(" ", " | "): ["symbols"],
         clean.replace("\n", "\nMenu\n"): ["duplicate_lines"],
         " ".join(word * 8 for word in words_of(clean)): ["word_length"],
         clean.upper(): ["shouting"],
-        f"Stupid {clean} idiot!": ["abusive"],
+        f"{clean} Idiot!": ["abusive"],
     }
     judged = judge_quality(documents(spark, enumerate(texts)))
     expected = [(n, failed, not failed) for n, failed in enumerate(texts.values())]

@@ -44,7 +44,7 @@ class QualityRules:
     mean_word_length: tuple[float, float] = (2.0, 20.0)
     max_capital_share: float = 0.5
     insults: tuple[str, ...] = INSULTS
-    tolerated_insults: int = 1
+    tolerated_insults: int = 0
     max_host_failure_rate: float = 0.5
 
     def failures(self) -> dict[str, Column]:
