@@ -252,7 +252,7 @@ def test_more_hot_keys_than_fit_a_plan_are_all_salted(spark):
 
 
 def test_key_ranges_hold_every_key_and_little_else(spark):
-    keys = [None, -(2**63), 5, 70_000, *range(1_000_000, 1_003_000), 2**63 - 1]
+    keys = [None, -(2**63), 5, 700_000, *range(1_000_000, 1_003_000), 2**63 - 1]
     ranges = key_ranges(numbers(spark, zip(keys), "key"), "key")["key"]
     assert all(overlap(ranges, [(key, key)]) for key in keys[1:])
     assert sum(high - low + 1 for low, high in ranges) == len(keys) - 1

@@ -47,7 +47,7 @@ def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.Argumen
     jobs = jobs or {**all_jobs(), **database_jobs()}
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")
-        summary = description.splitlines()[0]
+        summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
