@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose, words_of
 from tests.support import NO_BROADCAST, in_order, rows_of, settings
+from tillhouse.llm.candidate_cells import verify_cells
 from tillhouse.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from tillhouse.llm.prefix_signatures import prefix_signatures
 
@@ -77,6 +79,26 @@ def test_one_row_of_each_component_stays(spark):
     assert_extras_kept(kept)
 
 
+@pytest.mark.parametrize("operator", [jaccard_join, drop_near_duplicates])
+def test_a_large_group_of_close_variants_is_not_compared_pair_by_pair(spark, operator):
+    rows = [(n, f"{prose(0, 100)} visitor{n}") for n in range(600)] * 2
+    reported = []
+
+    def counting(*arguments):
+        findings = verify_cells(*arguments)
+        reported.append(findings.count())
+        return findings
+
+    # Blocks hold ten texts, so comparing all with all would report each text 60 times.
+    with mock.patch("tillhouse.llm.jaccard_join.verify_cells", counting):
+        result = operator(documents(spark, rows), Similarity(block_tokens=5120))
+    assert sum(reported) < 4 * 600
+    if operator is jaccard_join:
+        assert rows_of(result) == in_order((n, 97, 0, 1199) for n, _ in rows)
+    else:
+        assert rows_of(result, "doc_id") == [(0,)]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = words_of(prose(0, 23))
     rows = [(1, " ".join(words)), (2, " ".join(words[:20]).upper()), (3, " ".join(words[4:]))]

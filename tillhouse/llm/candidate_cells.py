@@ -3,7 +3,8 @@
 The sets that share a signature are sent to the cell of the one with the most signatures. So a set
 travels once per neighbourhood instead of once per signature or partner, and every similar pair meets
 in some cell. A large cell is cut into blocks, and a task compares one block with another by a matrix
-product. It reports only a link count and a group for each set.
+product. It reports only a link count and a group for each set. Members of a large cell that are
+known to be linked, or to be connected, are ``settled`` and skip each other.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Ragged, bounds_of
@@ -25,12 +26,16 @@ from tillhouse.sources.scratch import Scratch
 _LEAST_LOAD = 512
 _MATRIX_COLUMNS = 2048
 
+# A cell is named by its anchor's number of signatures, followed by so many low bits of its id.
+_ANCHOR_BITS = 40
+
+_MEMBER_FIELDS = ("text_id", "copies", "n_shingles", "shared", "cells", "clique")
 _FINDINGS = "text_id long, root long, links long"
 
 
 def cell_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Return each ``text_id`` that shares one of its ``signatures``, with its ``cells``."""
-    badge = F.shiftleft(F.size("signatures").cast("long"), 40) + F.pmod("text_id", F.lit(1 << 40))
+    badge = F.shiftleft(F.size("signatures").cast("long"), _ANCHOR_BITS) + _anchor_id("text_id")
     postings = sets.withColumn("badge", badge).select(
         "text_id", "badge", F.explode("signatures").alias("signature")
     )
@@ -50,13 +55,41 @@ def memberships(members: DataFrame) -> DataFrame:
     return members.select("*", load.alias("load"), F.explode("cells").alias("cell"))
 
 
+def cliques(placed: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Give a ``clique`` to each member that is twice as close to its cell's anchor as a link needs.
+
+    The Jaccard distance is a metric, so all members of one clique link with each other.
+    """
+    anchor = F.min_by(F.struct("shared", "n_shingles"), "text_id").alias("anchor")
+    is_anchor = _anchor_id("text_id") == _anchor_id("cell")
+    anchors = scratch.store(placed.where(is_anchor).groupBy("cell").agg(anchor))
+    common = F.arrow_udf(_common_counts, "long")("shared", "anchor.shared")
+    union = F.col("n_shingles") + F.col("anchor.n_shingles") - common
+    halfway = (1 + threshold) / 2
+    return (
+        lookup(placed, anchors, "cell")
+        .where(halfway.denominator * common >= halfway.numerator * union)
+        .groupBy("text_id", "copies")
+        .agg(F.max("cell").alias("clique"))
+    )
+
+
+def settle_largest(placed: DataFrame, label: str, scratch: Scratch) -> DataFrame:
+    """Mark the members that have their cell's most common non-null ``label`` as ``settled``."""
+    sizes = placed.dropna(subset=label).groupBy("cell", label).count()
+    mains = scratch.store(sizes.groupBy("cell").agg(F.max_by(label, "count").alias("main")))
+    is_main = F.coalesce(F.col(label) == F.col("main"), F.lit(False))
+    return lookup(placed, mains, "cell", "left").withColumn("settled", is_main)
+
+
 def verify_cells(
     placed: DataFrame, threshold: Fraction, block_tokens: int, scratch: Scratch
 ) -> DataFrame:
     """Compare all ``memberships`` of each cell, except that ``settled`` ones skip each other.
 
     Returns, per tile, each linked ``text_id`` with the ``root`` of its group there and the number
-    of ``links`` to other texts' ``copies``. A pair counts only in the lowest cell that has both.
+    of ``links`` to other texts' ``copies``. A pair counts only in the lowest cell that has both,
+    and not at all if both are in one ``clique``.
     """
     settled, load = F.col("settled"), F.col("load")
     loads = [F.sum(F.when(side, load).otherwise(0)) for side in (~settled, settled)]
@@ -74,7 +107,7 @@ def verify_cells(
         .where(n_open > 0)
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("cell", "low", "high", "block", "text_id", "copies", "n_shingles", "shared", "cells")
+        .select("cell", "low", "high", "block", *_MEMBER_FIELDS)
     )
     verified = tiles.groupBy("cell", "low", "high").applyInArrow(
         lambda tile: _verify_tile(tile, threshold), _FINDINGS
@@ -82,6 +115,16 @@ def verify_cells(
     return scratch.store(verified)
 
 
+def _anchor_id(column: str) -> Column:
+    return F.pmod(column, F.lit(1 << _ANCHOR_BITS))
+
+
+def _common_counts(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    sets = ((np.frombuffer(raw, np.uint64) for raw in side.to_pylist()) for side in (ours, theirs))
+    counts = [len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(*sets)]
+    return pa.array(counts, pa.int64())
+
+
 def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     names = ("text_id", "copies", "n_shingles", "block", "low", "high", "cell")
     ids, copies, sizes, block, low, high, cell = (tile[name].to_numpy() for name in names)
@@ -98,6 +141,8 @@ def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     lower = cells < cell[0]
     owners = pc.list_parent_indices(tile["cells"]).to_numpy()
     counted = similar & (_overlaps(cells[lower], owners[lower], len(ids), left, right) == 0)
+    clique = tile["clique"].fill_null(0).to_numpy()
+    counted &= (clique[left, None] != clique[right]) | (clique[right] == 0)
     links = np.zeros(len(ids), np.int64)
     links[left], links[right] = counted @ copies[right], copies[left] @ counted
 

@@ -11,7 +11,7 @@ Texts and shingles are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,8 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.batches import GOLDEN, Ragged, bounds_of, hashed_words, mixed
-from tillhouse.llm.candidate_cells import cell_members, memberships, verify_cells
+from tillhouse.llm.batches import GOLDEN, Ragged, hashed_words, mixed
+from tillhouse.llm.candidate_cells import (
+    cell_members,
+    cliques,
+    memberships,
+    settle_largest,
+    verify_cells,
+)
 from tillhouse.llm.frames import KEY, document_key, one_per_key, restored, workspace
 from tillhouse.llm.packed import (
     PART,
@@ -72,8 +78,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     A document's set is its distinct shingles with A to Z lower-cased; a text with fewer words is one
     shingle. ``n_links`` counts the other rows that it links with, and ``component_id`` is the lowest
-    id that links lead to. No link is missed, so the comparisons within a group of near copies grow
-    with the square of its distinct texts. They are spread over tasks, and never stored.
+    id that links lead to. Exact copies and close variants of one text are counted without being
+    compared with each other. Looser variants must be, which is spread over tasks and never stored.
 
     A text that is null or has no word links with nothing, and long texts count whole. A similarity
     exactly at the threshold links. Repeated rows link with each other. A null id names no component
@@ -105,8 +111,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
         sets = scratch.store(_signed_sets(texts, similarity, shards))
         candidates = sets.where(F.size("signatures") > 0)
         members = candidates.drop("signatures").join(cell_members(candidates, scratch), "text_id")
-        search = _all_links if count_links else _spanning_links
-        findings = search(memberships(scratch.store(members)), similarity, scratch)
+        findings = _findings(memberships(scratch.store(members)), similarity, count_links, scratch)
 
         links = findings.groupBy("text_id").agg(F.sum("links").alias("links"))
         is_empty = F.col("n_shingles") == 0
@@ -131,33 +136,41 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
         )
 
 
-def _all_links(placed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    unsettled = placed.withColumn("settled", F.lit(False))
-    return verify_cells(unsettled, similarity.threshold, similarity.block_tokens, scratch)
-
+def _findings(
+    placed: DataFrame, similarity: Similarity, count_links: bool, scratch: Scratch
+) -> DataFrame:
+    def verify(members: DataFrame) -> DataFrame:
+        return verify_cells(members, similarity.threshold, similarity.block_tokens, scratch)
 
-def _spanning_links(placed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    blocks = F.ceil(F.sum("load") / similarity.block_tokens).alias("blocks")
+    large = scratch.store(placed.groupBy("cell").agg(blocks).where("blocks > 2"))
+    plain = placed.withColumns({"settled": F.lit(False), "clique": F.lit(None).cast("long")})
+    if large.isEmpty():
+        return verify(plain)
+    if not count_links:
+        return _spanning_links(plain, large, verify, scratch)
+
+    crowded = scratch.store(lookup(placed, large, "cell"))
+    close = scratch.store(cliques(crowded, similarity.threshold, scratch))
+    totals = close.groupBy("clique").agg(F.min("text_id").alias("root"), F.sum("copies").alias("all"))
+    others = (F.col("all") - F.col("copies")).alias("links")
+    within = lookup(close, totals, "clique").select("text_id", "root", others)
+    labelled = scratch.store(placed.join(close.drop("copies"), "text_id", "left"))
+    return within.unionByName(verify(settle_largest(labelled, "clique", scratch)))
+
+
+def _spanning_links(
+    placed: DataFrame, large: DataFrame, verify: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> DataFrame:
     """Find enough links to connect what all links connect.
 
     In a large cell, all members are first compared with one block of them. That joins most into one
     component. Only those left outside of it are then compared with everyone.
     """
-    limits = (similarity.threshold, similarity.block_tokens, scratch)
-    blocks = F.ceil(F.sum("load") / similarity.block_tokens).alias("blocks")
-    large = scratch.store(placed.groupBy("cell").agg(blocks).where("blocks > 2"))
-    if large.isEmpty():
-        return _all_links(placed, similarity, scratch)
-
     is_probe = F.pmod(F.xxhash64("text_id"), F.coalesce("blocks", F.lit(1))) == 0
-    first = verify_cells(
-        lookup(placed, large, "cell", "left").withColumn("settled", ~is_probe), *limits
-    )
-    labelled = scratch.store(lookup(placed, large, "cell").join(_components(first), "text_id", "left"))
-    root = F.coalesce("root", "text_id")
-    sizes = labelled.groupBy("cell", root.alias("root")).count()
-    mains = scratch.store(sizes.groupBy("cell").agg(F.max_by("root", "count").alias("main")))
-    again = lookup(labelled, mains, "cell").withColumn("settled", root == F.col("main"))
-    return first.unionByName(verify_cells(again, *limits))
+    first = verify(lookup(placed, large, "cell", "left").withColumn("settled", ~is_probe))
+    labelled = lookup(placed, large, "cell").join(_components(first), "text_id", "left")
+    return first.unionByName(verify(settle_largest(scratch.store(labelled), "root", scratch)))
 
 
 def _components(findings: DataFrame) -> DataFrame:
