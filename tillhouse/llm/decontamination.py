@@ -102,9 +102,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
         sighted = scratch.store(_seeds(texts, overlap, sieve))
         sieve.unpersist()
 
-        use = F.struct("item_id", "place", "n_tokens", "around")
-        index = known.groupBy("seed").agg(F.collect_list(use).alias("uses"))
-        hits = lookup(sighted, index, "seed").withColumn("use", F.explode("uses"))
+        use = F.struct("item_id", "place", "n_tokens", "around").alias("use")
+        hits = lookup(sighted, known.select("seed", use), "seed")
 
         def verify(around: pa.Array, item_around: pa.Array, item_tokens: pa.Array) -> pa.Array:
             return _verified_extents(around, item_around, item_tokens.to_numpy(), overlap)
