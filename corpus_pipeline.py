@@ -39,7 +39,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(is_changed, n_chars).otherwise(F.col("row.n_chars")))
-    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).select(F.inline(F.array(row)))
+    kept = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
