@@ -27,7 +27,8 @@ def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
         [
             other
             for other, theirs in enumerate(sets)
-            if other != own and ours and len(ours & theirs) >= similarity.threshold * len(ours | theirs)
+            if other != own and ours
+            if len(ours & theirs) >= similarity.threshold * len(ours | theirs)
         ]
         for own, ours in enumerate(sets)
     ]
@@ -124,7 +125,9 @@ def test_similar_sets_always_share_a_signature(threshold):
         signatures = []
         for own in (order[:apart][sides], order[:apart][~sides]):
             held = np.concatenate([own, order[apart:]])
-            signatures.append(set(prefix_signatures(tokens[held], levels[held], len(held), threshold)))
+            signatures.append(
+                set(prefix_signatures(tokens[held], levels[held], len(held), threshold))
+            )
         assert signatures[0] & signatures[1]
 
 

@@ -29,7 +29,9 @@ def brute_force(training: list[tuple], rows: list[tuple], order: int) -> list[tu
     def ngrams(text):
         tokens = [END, *words_of(text, lower=True), END]
         ends = range(2, len(tokens) + 1)
-        return [[tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)] for end in ends]
+        return [
+            [tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)] for end in ends
+        ]
 
     def rounded(gram):
         return 0.75 * 2 ** counts[gram].bit_length() - 0.5 if counts[gram] else 0

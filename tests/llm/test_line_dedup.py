@@ -78,7 +78,9 @@ def test_exactly_the_later_copies_are_deleted(spark, min_lines, min_chars):
 def test_odd_rows_stay_and_a_reformatted_passage_goes(spark):
     passage = prose(1, 140).split("\n")
     first = "\n".join(passage)
-    copies = [(1, first), (2, "\nIntro\n\n  " + "\r\n\r\n".join(passage) + "\n\nEnd\n"), (None, first)]
+    copies = [
+        (1, first), (2, "\nIntro\n\n  " + "\r\n\r\n".join(passage) + "\n\nEnd\n"), (None, first)
+    ]
     cleaned = delete_repeated_runs(documents(spark, odd_rows() + copies, clashing=True))
     untouched = [(*row[:2], 0) for row in odd_rows()]
     assert rows_of(cleaned, "doc_id", "text", "longest_repeat") == in_order(

@@ -51,7 +51,8 @@ def test_a_pseudonym_is_a_valid_value_of_the_same_format(value):
     text = f"Für «{value}», bitte {value}."
     for key in (bytes([byte]) for byte in range(40)):
         replaced, spans = replace_values(text, Feistel(key))
-        assert [(kind, text[start:end]) for kind, start, end in spans] == [(VALUES[value], value)] * 2
+        found = [(kind, text[start:end]) for kind, start, end in spans]
+        assert found == [(VALUES[value], value)] * 2
         assert value not in replaced and shape(replaced) == shape(text)
         assert replace_values(replaced, Feistel(key, backwards=True)) == (text, spans)
 

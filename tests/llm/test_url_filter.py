@@ -66,7 +66,9 @@ def test_colliding_digests_are_told_apart_by_their_strings(tmp_path):
         def digests(strings):
             return np.array([len(string) for string in strings], np.uint64)
 
-    entries = pa.table({"entry": ["a.org", "b.org", "c.org", "longer.org"], "verdict": list("1234")})
+    entries = pa.table(
+        {"entry": ["a.org", "b.org", "c.org", "longer.org"], "verdict": list("1234")}
+    )
     (tmp_path / "index").write_bytes(Colliding.file_content(entries))
     found = Colliding([str(tmp_path / "index")]).find(["c.org", "z.org", "a.org", "other"])
     assert {name: entry["verdict"] for name, entry in found.items()} == {"a.org": "1", "c.org": "3"}

@@ -1,10 +1,10 @@
 """Verifying the candidates of a similarity join in tiles of bounded size, without listing pairs.
 
 The sets that share a signature are sent to the cell of the one with the most signatures. So a set
-travels once per neighbourhood instead of once per signature or partner, and every similar pair meets
-in some cell. A large cell is cut into blocks, and a task compares one block with another by a matrix
-product. It reports only a link count and a group for each set. Members of a large cell that are
-known to be linked, or to be connected, are ``settled`` and skip each other.
+travels once per neighbourhood instead of once per signature or partner, and every similar pair
+meets in some cell. A large cell is cut into blocks, and a task compares one block with another by a
+matrix product. It reports only a link count and a group for each set. Members of a large cell that
+are known to be linked, or to be connected, are ``settled`` and skip each other.
 """
 
 from __future__ import annotations

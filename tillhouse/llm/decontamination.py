@@ -1,10 +1,10 @@
 """Finding benchmark passages in training texts with spaced seeds, even where words were replaced.
 
-A seed hashes the tokens under the ones of a mask and ignores those under its zeros (Ma, Tromp and Li,
-2002). The masks are chosen so that, wherever the replaced words of a passage lie, some seed avoids
-them all. The seeds of the training texts are joined with those of the benchmark, and the tokens
-around each hit are compared. A Bloom filter of the benchmark's seeds keeps nearly all others out of
-the shuffle, and each seed brings its surroundings along, so no text is shuffled at all.
+A seed hashes the tokens under the ones of a mask and ignores those under its zeros (Ma, Tromp and
+Li, 2002). The masks are chosen so that, wherever the replaced words of a passage lie, some seed
+avoids them all. The seeds of the training texts are joined with those of the benchmark, and the
+tokens around each hit are compared. A Bloom filter of the benchmark's seeds keeps nearly all others
+out of the shuffle, and each seed brings its surroundings along, so no text is shuffled at all.
 """
 
 from __future__ import annotations
@@ -191,7 +191,9 @@ def _verified_extents(
 ) -> pa.Array:
     """Return how far the matching windows around each hit extend from it; for none, not at all."""
     reach = overlap.reach
-    ours, theirs = (unpacked(side, np.uint32).reshape(-1, len(reach)) for side in (around, item_around))
+    ours, theirs = (
+        unpacked(side, np.uint32).reshape(-1, len(reach)) for side in (around, item_around)
+    )
     inside = (ours != 0) & (theirs != 0)
     equal = inside & (ours == theirs)
     width = np.minimum(item_tokens, overlap.window)
@@ -199,7 +201,9 @@ def _verified_extents(
     covered = np.zeros_like(equal)
     for first in reach[reach <= 0]:
         window = (first <= reach) & (reach < first + width[:, None])
-        matches = ((window & inside).sum(axis=1) == width) & ((window & equal).sum(axis=1) >= needed)
+        matches = ((window & inside).sum(axis=1) == width) & (
+            (window & equal).sum(axis=1) >= needed
+        )
         covered |= window & equal & matches[:, None]
     start = np.where(covered, reach, reach[-1] + 1).min(axis=1)
     end = np.where(covered, reach + 1, reach[0]).max(axis=1)

@@ -4,7 +4,7 @@
 2. Each shard learns how many texts have each of its shingles (``packed``). A shingle that only one
    text has can't be in any intersection, so most texts are ruled out here.
 3. The others get token-combination signatures (``prefix_signatures``).
-4. Texts that share one are verified exactly (``candidate_cells``), and the links closed into groups.
+4. Texts that share one are verified exactly (``candidate_cells``), and links closed into groups.
 
 Texts and shingles are told apart by 64-bit hashes.
 """
@@ -69,17 +69,19 @@ class Similarity:
     block_tokens: int = 400_000
 
     def __post_init__(self):
-        if self.width < 1 or not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
+        is_exact = isinstance(self.threshold, Fraction)
+        if self.width < 1 or not is_exact or not 0 < self.threshold <= 1:
             raise ValueError("The width must be positive, and the threshold a Fraction up to 1.")
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return for each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
-    A document's set is its distinct shingles with A to Z lower-cased; a text with fewer words is one
-    shingle. ``n_links`` counts the other rows that it links with, and ``component_id`` is the lowest
-    id that links lead to. Exact copies and close variants of one text are counted without being
-    compared with each other. Looser variants must be, which is spread over tasks and never stored.
+    A document's set is its distinct shingles with A to Z lower-cased; a text with fewer words is
+    one shingle. ``n_links`` counts the other rows that it links with, and ``component_id`` is the
+    lowest id that links lead to. Exact copies and close variants of one text are counted without
+    being compared with each other. Looser variants must be, which is spread over tasks and never
+    stored.
 
     A text that is null or has no word links with nothing, and long texts count whole. A similarity
     exactly at the threshold links. Repeated rows link with each other. A null id names no component
@@ -152,7 +154,9 @@ def _findings(
 
     crowded = scratch.store(lookup(placed, large, "cell"))
     close = scratch.store(cliques(crowded, similarity.threshold, scratch))
-    totals = close.groupBy("clique").agg(F.min("text_id").alias("root"), F.sum("copies").alias("all"))
+    totals = close.groupBy("clique").agg(
+        F.min("text_id").alias("root"), F.sum("copies").alias("all")
+    )
     others = (F.col("all") - F.col("copies")).alias("links")
     within = lookup(close, totals, "clique").select("text_id", "root", others)
     labelled = scratch.store(placed.join(close.drop("copies"), "text_id", "left"))
@@ -213,7 +217,9 @@ def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _collapsed(rows: pa.Table) -> pa.Table:
-    ids, first, index = np.unique(rows["text_id"].to_numpy(), return_index=True, return_inverse=True)
+    ids, first, index = np.unique(
+        rows["text_id"].to_numpy(), return_index=True, return_inverse=True
+    )
     copies = np.bincount(index, rows["copies"].to_numpy()).astype(np.int64)
     return pa.table({"text_id": ids, "text": rows["text"].take(first), "copies": copies})
 
@@ -237,7 +243,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, Ragged]:
 
 def _signed(texts: pa.Table, levels: np.ndarray, similarity: Similarity) -> pa.Table:
     shingles, sets = _shingle_sets(texts["text"].combine_chunks(), similarity.width)
-    sizes, n_shared, threshold = sets.sizes(), sets.sums(levels[sets.values] > 1), similarity.threshold
+    sizes, n_shared = sets.sizes(), sets.sums(levels[sets.values] > 1)
+    threshold = similarity.threshold
     may_link = (threshold.denominator * n_shared >= threshold.numerator * sizes) & (sizes > 0)
     shared, signatures = [None] * len(sizes), [[]] * len(sizes)
     for row in np.flatnonzero(may_link):

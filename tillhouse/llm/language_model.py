@@ -1,8 +1,8 @@
 """Scoring texts with an n-gram model kept in a log-frequency Bloom filter.
 
 The filter holds no n-grams and no counts, only bits (Talbot and Osborne, 2007). An n-gram seen c
-times is entered once for each level up to 1 + floor(log2 c), and is looked up by probing level after
-level until one fails. Beside the filter, the model has the exact count of every word.
+times is entered once for each level up to 1 + floor(log2 c), and is looked up by probing level
+after level until one fails. Beside the filter, the model has the exact count of every word.
 
 The filter grows with the corpus, as no n-gram is pruned. It is built in parts, one per range of
 hashes. Up to a size limit it is broadcast; beyond that the probes travel to the parts instead. Both
@@ -108,7 +108,7 @@ def score_documents(
 
 
 class _Ngrams(NamedTuple):
-    """The ``tokens`` of some texts. ``keys[n - 1]`` has the n-gram that ends at each, if ``valid``."""
+    """Some texts' ``tokens``. ``keys[n - 1]`` has the n-gram that ends at each, if ``valid``."""
 
     tokens: Ragged
     keys: np.ndarray

@@ -3,8 +3,8 @@
 Each text becomes a sequence of line ids. A line that occurs once can't be in a repeat, so only the
 stretches between such lines are kept, and of equal stretches the first. In their suffix array, the
 copies of a run stand side by side, as an interval whose common prefixes are at least as long as the
-run. The earliest of each interval stays. The others are later copies, which overlap and join up into
-maximal runs.
+run. The earliest of each interval stays. The others are later copies, which overlap and join up
+into maximal runs.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts earlier in the corpus.
 
-    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so short lines that recur
-    by chance stay. Lines are compared by a 64-bit hash, without the white space around them. Blank
-    lines aren't counted, and share the fate of the line before. Earlier means by ``doc_id``, then by
-    line. Adds ``deleted_lines``, numbered from 0, and the length of the ``longest_repeat`` in lines
-    that starts at one of them.
+    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so short lines that
+    recur by chance stay. Lines are compared by a 64-bit hash, without the white space around them.
+    Blank lines aren't counted, and share the fate of the line before. Earlier means by ``doc_id``,
+    then by line. Adds ``deleted_lines``, numbered from 0, and the length of the ``longest_repeat``
+    in lines that starts at one of them.
 
     A null or empty text stays as it is, one that is all copies becomes empty, and long texts count
     whole. Null ids come last, and different texts with one id in the order of their hashes. Rows
@@ -63,12 +63,16 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int, scratch: Scratch
     Its ``sequence`` tells where it starts and sorts earlier stretches first. Each of its ``lines``
     is an item of ``suffix_array``, with the length of the ``shortest`` run that can start there.
     """
-    document = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", document_key("text").alias(KEY))
+    document = F.struct(
+        F.isnull("doc_id").alias("unnamed"), "doc_id", document_key("text").alias(KEY)
+    )
     bare = F.btrim("line", F.lit(WHITE_SPACE))
     lines = scratch.store(
         docs.select(document.alias("document"), "text")
         .select("document", F.posexplode(F.split("text", _LINE_BREAK)).alias("number", "line"))
-        .select("document", "number", F.xxhash64(bare).alias("symbol"), F.length(bare).alias("chars"))
+        .select(
+            "document", "number", F.xxhash64(bare).alias("symbol"), F.length(bare).alias("chars")
+        )
     ).where("chars > 0")
     recurring = scratch.store(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
     gaps = F.col("number") - F.dense_rank().over(Window.partitionBy("document").orderBy("number"))
@@ -111,7 +115,9 @@ def _later_copies(suffixes: DataFrame, min_lines: int, scratch: Scratch) -> Data
     opens = {f"opened_{n}": F.when(lcp < n, F.col(POSITION)) for n in range(1, min_lines + 1)}
     scanned = scan_ranges(suffixes, "symbol", previous=opens, following={"lcp_below": lcp})
     intervals = [
-        F.struct(F.lit(n).alias("depth"), (F.coalesce(here, name) * min_lines + n).alias("interval"))
+        F.struct(
+            F.lit(n).alias("depth"), (F.coalesce(here, name) * min_lines + n).alias("interval")
+        )
         for n, (name, here) in enumerate(opens.items(), 1)
     ]
     members = scratch.store(

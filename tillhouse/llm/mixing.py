@@ -85,8 +85,12 @@ def _plan(docs: DataFrame, weigh: Weigher, recipe: Recipe) -> DataFrame:
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
     with workspace(docs.sparkSession) as scratch:
         n_words = F.size(words(F.col("text"))).cast("long").alias("size")
-        sized = scratch.store(docs.select(_key().alias(KEY), "doc_id", "source", n_words).distinct())
-        sources = scratch.store(weigh(sized.groupBy("source").agg(F.sum(size).alias("source_size"))))
+        sized = scratch.store(
+            docs.select(_key().alias(KEY), "doc_id", "source", n_words).distinct()
+        )
+        sources = scratch.store(
+            weigh(sized.groupBy("source").agg(F.sum(size).alias("source_size")))
+        )
         budget = recipe.share * (sources.agg(F.sum(source_size)).first()[0] or 0)
         targets = _targets(sources, budget, recipe.max_epochs)
 
@@ -108,7 +112,9 @@ def _plan(docs: DataFrame, weigh: Weigher, recipe: Recipe) -> DataFrame:
         homes = copies.select(KEY, "epoch", block).join(dealt, "of").groupBy(KEY)
         planned = placed.join(homes.agg(by_epoch["shard"].alias("shards")), KEY, "left")
         taken = F.coalesce("shards", F.array().cast("array<long>")).alias("shards")
-        return materialize(planned.select(KEY, "doc_id", "source", size, source_size, target, taken))
+        return materialize(
+            planned.select(KEY, "doc_id", "source", size, source_size, target, taken)
+        )
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:

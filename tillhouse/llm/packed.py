@@ -1,8 +1,9 @@
 """Shuffling hashed keys as packed arrays, for counts that have an entry per word of the corpus.
 
 A row per key would cost many times the key's bytes. Instead a task sorts its distinct keys, cuts
-them into ranges, called parts, and emits one row per part. However frequent a key is, its part hears
-of it once per sender. Answers return in the order of the questions, so they needn't repeat the keys.
+them into ranges, called parts, and emits one row per part. However frequent a key is, its part
+hears of it once per sender. Answers return in the order of the questions, so they needn't repeat
+the keys.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def totals_by_key(
+    keys: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the sorted distinct keys, their summed counts, and where each of ``keys`` went."""
     distinct, index = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(index, counts, len(distinct)).astype(np.int64), index

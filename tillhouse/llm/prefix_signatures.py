@@ -2,8 +2,8 @@
 
 With tokens ordered rarest first, two similar sets have a token in common near their fronts. But
 where the front holds frequent tokens, each is shared with many sets that aren't similar. So tokens
-are classed by frequency, and those of class k count only k at a time (Wang et al., 2016). The prefix
-is extended until a set that shares none of its signatures must lack too many of its tokens.
+are classed by frequency, and those of class k count only k at a time (Wang et al., 2016). The
+prefix is extended until a set that shares none of its signatures must lack too many of its tokens.
 
 Combinations are formed within hashed groups of a class, which keeps their number in line with the
 size of the set.

@@ -159,7 +159,9 @@ def _signals(text: Column, insults: tuple[str, ...]) -> Column:
         return F.struct(*[value.cast("long").alias(name) for name, value in signals.items()])
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return bind(words(text), lambda tokens: bind(filled_lines, lambda lines: measure(tokens, lines)))
+    return bind(
+        words(text), lambda tokens: bind(filled_lines, lambda lines: measure(tokens, lines))
+    )
 
 
 def _windows(tokens: Column, width: int) -> Column:

@@ -66,7 +66,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each text with its personal data replaced, and where that was.
 
-    The key comes from ``TILLHOUSE_PSEUDONYM_KEY``. Without it this is a trial run with a public key.
+    The key comes from ``TILLHOUSE_PSEUDONYM_KEY``. Without it this is a trial run with a public
+    key.
     """
     key = os.environ.get(KEY_VARIABLE)
     if not key:

@@ -1,9 +1,9 @@
 """Dealing exact quotas of blocks among shards at random, in Spark SQL expressions only.
 
 The root of a binary tree holds every source's quota. Each node hands its left child exactly as many
-blocks as that child's shards have room for, drawn without replacement: a multivariate hypergeometric
-draw. The leaves are thus distributed as if all blocks had been shuffled and dealt, although no block
-is touched, and the nodes of a level are split independently.
+blocks as that child's shards have room for, drawn without replacement: a multivariate
+hypergeometric draw. The leaves are thus distributed as if all blocks had been shuffled and dealt,
+although no block is touched, and the nodes of a level are split independently.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def hypergeometric(
 
 
 def _children(shards: int, seed: int) -> Column:
-    """Split the node for shards ``low`` to ``high``, one source at a time, given the ones before."""
+    """Split the node for shards ``low`` to ``high``, each source given the ones before it."""
     low, high, stocks = F.col("low"), F.col("high"), F.col("stocks")
     middle = F.shiftright(low + high, 1)
 

@@ -1,9 +1,9 @@
 """A suffix array over many sequences by prefix doubling, in DataFrame operations only.
 
-Suffixes that agree in their first ``depth`` symbols form a bucket. Sorting each bucket by the bucket
-of the suffix ``depth`` symbols further on doubles the depth (Manber and Myers, 1993). A bucket is
-named by its first symbol and by how many suffixes with that symbol come before it, so a round needs
-no global sort and finished sequences can be set aside (Larsson and Sadakane, 2007).
+Suffixes that agree in their first ``depth`` symbols form a bucket. Sorting each bucket by the
+bucket of the suffix ``depth`` symbols further on doubles the depth (Manber and Myers, 1993). A
+bucket is named by its first symbol and by how many suffixes with that symbol come before it, so a
+round needs no global sort and finished sequences can be set aside (Larsson and Sadakane, 2007).
 """
 
 from __future__ import annotations
@@ -90,7 +90,9 @@ def _doubled(state: DataFrame, depth: int, split_in: Scratch | None) -> DataFram
 
 def _count_smaller_in_ranges(paired: DataFrame, scratch: Scratch) -> DataFrame:
     """Count the suffixes of a bucket that have a ``smaller`` next, with buckets cut into ranges."""
-    counts = split_into_ranges(paired.groupBy("bucket", "next").count(), ["bucket", "next"], scratch)
+    counts = split_into_ranges(
+        paired.groupBy("bucket", "next").count(), ["bucket", "next"], scratch
+    )
     running = scan_ranges(counts, "bucket", sums={"through": F.col("count")})
     pair = F.struct("bucket", "next").cast("string").alias("pair")
     smaller = running.select(pair, (F.col("through") - F.col("count")).alias("smaller"))
@@ -121,7 +123,9 @@ def _with_lcp(paired: DataFrame) -> DataFrame:
             "step",
             F.explode(
                 F.array(
-                    at("sequence", offset + step), at("above.sequence", F.col("above.offset") + step)
+                    at("sequence", offset + step), at(
+                        "above.sequence", F.col("above.offset") + step
+                    )
                 )
             ).alias("at"),
         )

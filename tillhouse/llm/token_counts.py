@@ -25,7 +25,8 @@ from tillhouse.llm.frames import with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# How SentencePiece writes a space, and how far below the rarest piece it scores an unknown character.
+# How SentencePiece writes a space, and how far below the rarest piece it scores an unknown
+# character.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 

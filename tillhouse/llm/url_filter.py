@@ -1,9 +1,9 @@
 """Allowing and blocking URLs by a list of rules that is too long for the workers' own memory.
 
 Tasks sort the rules by their 64-bit xxhash and write them as index files. Every executor fetches
-those once, and its workers map them into memory, so that they share one copy and load only the pages
-they touch. A batch of URLs is probed by binary search, and each hit is confirmed against the stored
-rule, so that a hash collision can never decide a verdict.
+those once, and its workers map them into memory, so that they share one copy and load only the
+pages they touch. A batch of URLs is probed by binary search, and each hit is confirmed against the
+stored rule, so that a hash collision can never decide a verdict.
 """
 
 from __future__ import annotations
