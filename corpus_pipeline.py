@@ -54,7 +54,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the sources to their weights. Adds each copy's ``epoch`` and ``shard``."""
+    """Repeat and thin out sources to their weights. Adds each copy's ``epoch`` and ``shard``."""
     return mix_sources(docs, cycling_weights(*SOURCE_WEIGHTS))
 
 
