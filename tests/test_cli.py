@@ -26,7 +26,9 @@ def test_extraction_needs_a_database():
 
 
 def test_database_jobs_take_their_connection_settings():
-    arguments = ["extract_new_transactions", "--jdbc-url", "jdbc:example:shop", "--connections", "3"]
+    arguments = [
+        "extract_new_transactions", "--jdbc-url", "jdbc:example:shop", "--connections", "3"
+    ]
     assert build_parser().parse_args(arguments).connections == 3
 
 

@@ -232,7 +232,9 @@ def test_a_load_opens_only_the_batches_that_may_hold_its_keys(spark, out):
 
 def test_a_period_is_replaced_and_nothing_else(spark, tmp_path, shop_dir, out):
     corrected, late = (*shop.LOADABLE[2][:-1], 2), (30, "2019-02-01", 104, 9, "I", "F", 1)
-    unknown, outside = (31, "2019-07-01", 555, 9, "I", "F", 1), (32, "2019-07-02", 101, 9, "I", "F", 1)
+    unknown, outside = (31, "2019-07-01", 555, 9, "I", "F", 1), (
+        32, "2019-07-02", 101, 9, "I", "F", 1
+    )
     write_tables(tmp_path / "in", sales_transactions_later=[corrected, late, unknown, outside])
 
     def reload() -> list[tuple]:

@@ -261,7 +261,9 @@ def daily_trade(folder, days: list[dt.date], sales: list[tuple]) -> str:
 def test_a_closed_month_and_a_sale_within_it_are_flagged(spark, tmp_path, stores):
     days = [dt.date(2019, 1, 1) + dt.timedelta(n) for n in range(365)]
     closed, freak = [day for day in days if day.month == 6], dt.date(2019, 6, 15)
-    sales = [(day, None, 1, 10) for day in days if day not in closed] * 40 + [(freak, None, 1, 9000)]
+    sales = [(day, None, 1, 10) for day in days if day not in closed] * 40 + [
+        (freak, None, 1, 9000)
+    ]
     sales += [(day, None, 2, 10) for day in days] * 40 * (stores - 1)
     found = rows_of(learned_sales_anomalies(spark, daily_trade(tmp_path, days, sales)))
     assert {row[1:5] for row in found} == {
@@ -273,7 +275,8 @@ def test_a_closed_month_and_a_sale_within_it_are_flagged(spark, tmp_path, stores
 
 def test_a_store_that_stops_and_rarely_sold_products_are_flagged(spark, tmp_path):
     days = [dt.date(2018, 1, 1) + dt.timedelta(n) for n in range(730)]
-    sales = [(day, None, store, 10) for store, end in ((1, 730), (2, 726)) for day in days[:end]] * 40
+    sales = [(day, None, 1, 10) for day in days] * 40
+    sales += [(day, None, 2, 10) for day in days[:726]] * 40
     sales += [(day, 7, 1, 20) for day in days[50::150]] + [(days[300], 7, None, 600)]
     sales += [(day, 8, 1, 20) for day in days[:500:3]] + [(days[90], 9, 1, 30)]
     found = rows_of(learned_sales_anomalies(spark, daily_trade(tmp_path, days, sales)))

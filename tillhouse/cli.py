@@ -21,7 +21,9 @@ from tillhouse.streaming.runner import Pace
 LOGIN_VARIABLES = {"user": "TILLHOUSE_JDBC_USER", "password": "TILLHOUSE_JDBC_PASSWORD"}
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run one job, then show the start of its result or save all of it."""
     options = vars(build_parser(jobs).parse_args(arguments))
     job, save_to, shown = options.pop("job"), options.pop("save"), options.pop("show")

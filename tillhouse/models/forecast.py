@@ -54,9 +54,12 @@ def store_sales_forecast(
         """Return a store's sales per unit of traffic, and the standard error of that."""
         weight = F.pow(0.5, age / half_life)
         seen = traffic.where(age > 0).agg(F.sum(weight * F.col("traffic"))).first()[0] or 1.0
-        return F.sum(weight * F.col("sales")) / seen, F.sqrt(F.sum(weight**2 * F.col("squares"))) / seen
+        variance = F.sum(weight**2 * F.col("squares"))
+        return F.sum(weight * F.col("sales")) / seen, F.sqrt(variance) / seen
 
-    (usual, usual_error), (recent, recent_error) = level(half_life_days), level(_RECENT_HALF_LIFE_DAYS)
+    (usual, usual_error), (recent, recent_error) = level(half_life_days), level(
+        _RECENT_HALF_LIFE_DAYS
+    )
     # A quiet spell has a small error of its own, so it is also held against the usual scatter.
     error = F.greatest(recent_error, usual_error * (half_life_days / _RECENT_HALF_LIFE_DAYS) ** 0.5)
     has_changed = F.abs(recent - usual) > _CHANGE_THRESHOLD * error

@@ -27,7 +27,8 @@ SALT = "_salt"
 SALTS_PER_PARTITION = 4
 
 # Up to this many hot keys are written into the plan. More are broadcast as a table, which has at
-# most one row per salt, as only that many keys can each have more than one salt's share of the rows.
+# most one row per salt, as only that many keys can each have more than one salt's share of the
+# rows.
 _MOST_LITERAL_KEYS = 64
 
 # Hot keys are told from about this many bytes of the key column, and at least this share of it.

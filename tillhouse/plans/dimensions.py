@@ -91,8 +91,12 @@ def _merge_members(
     spark: SparkSession, data_dir: str, output_dir: str | None, *dimensions: str
 ) -> list[DataFrame]:
     stored = {name: read_table(spark, data_dir, name) for name in dimensions}
-    warehouse, loaded = _started(spark, output_dir, stored), loadable(*read_sources(spark, data_dir))
-    warehouse.add_members({name: new_members(loaded, name, warehouse.read(name)) for name in stored})
+    warehouse, loaded = _started(spark, output_dir, stored), loadable(
+        *read_sources(spark, data_dir)
+    )
+    warehouse.add_members(
+        {name: new_members(loaded, name, warehouse.read(name)) for name in stored}
+    )
     return [_merged(warehouse, name) for name in dimensions]
 
 
@@ -104,11 +108,15 @@ def _merge_days(
     current = warehouse.read("date_dimension")
     fact = warehouse.read("sales_fact") if warehouse.has_fact() else None
     id_base = calendar.free_id_base(current, fact)
-    warehouse.add_members({"date_dimension": calendar.missing_days(days, current, id_base)}, id_base)
+    warehouse.add_members(
+        {"date_dimension": calendar.missing_days(days, current, id_base)}, id_base
+    )
     return _merged(warehouse, "date_dimension")
 
 
-def _started(spark: SparkSession, output_dir: str | None, stored: dict[str, DataFrame]) -> Warehouse:
+def _started(
+    spark: SparkSession, output_dir: str | None, stored: dict[str, DataFrame]
+) -> Warehouse:
     warehouse = Warehouse(spark, output_location(spark, output_dir).path)
     warehouse.recover()
     for name, rows in stored.items():

@@ -59,7 +59,8 @@ class ImportedLines:
     def read(self) -> DataFrame:
         """Return all imported lines with their ``status``."""
         return union_all(
-            table.read().withColumn("status", F.lit(status)) for status, table in self.tables.items()
+            table.read().withColumn("status", F.lit(status))
+            for status, table in self.tables.items()
         )
 
     def add(self, parsed: DataFrame, lines: DataFrame) -> None:

@@ -33,7 +33,8 @@ def load_warehouse(
     Lines of unknown products wait in a pending table and unusable ones are quarantined with their
     reason. Running the job again, also after a failure, leaves the same warehouse. A source that
     has changed since would be loaded whole a second time, so it is refused unless the caller names
-    it as a new ``delivery``. Returns the written fact with the attributes of the written dimensions.
+    it as a new ``delivery``. Returns the written fact with the attributes of the written
+    dimensions.
     """
     warehouse = Warehouse(spark, output_location(spark, output_dir).path)
     transactions, catalogue = read_sources(spark, data_dir)

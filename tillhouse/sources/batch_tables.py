@@ -2,8 +2,8 @@
 
 Plain Parquet has no transactions. So each numbered batch goes to a partition folder of its own,
 ``batch=N``, and a second attempt at the batch takes the place of the first. An empty marker file in
-``_batches``, added last, tells readers that the folder is complete. Its name may also give the ranges
-of the batch's keys, so that a search for other keys doesn't open the folder at all.
+``_batches``, added last, tells readers that the folder is complete. Its name may also give the
+ranges of the batch's keys, so that a search for other keys doesn't open the folder at all.
 """
 
 from __future__ import annotations
@@ -150,7 +150,7 @@ class BatchTable:
         return max(self._markers(), default=STARTING_BATCH) + 1
 
     def read(self, before: int | None = None, ranges: Ranges | None = None) -> DataFrame:
-        """Return the rows, now or as they were before a given batch; all, or those in ``ranges``."""
+        """Return the rows, now or before a given batch; all, or those in ``ranges``."""
         return self._versions(before, ranges).drop(BATCH)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
@@ -268,7 +268,7 @@ class WaitingTable(BatchTable):
         self.fold_after = fold_after
 
     def stage_change(self, batch: int, arriving: DataFrame, leaving: DataFrame | None) -> None:
-        """Stage a batch that releases the keys of the rows ``leaving``, and adds those ``arriving``."""
+        """Stage a batch that releases the keys of ``leaving``, and adds the ``arriving`` rows."""
         if leaving is None:
             self.stage(batch, arriving)
             return
@@ -288,7 +288,7 @@ class WaitingTable(BatchTable):
         return rows.where(still_there).select(*self.schema.names).drop("released")
 
     def waiting_for(self, known: DataFrame, before: int) -> DataFrame:
-        """Return the rows that wait for one of the keys in ``known``, which has each of them once."""
+        """Return the rows that wait for one of the keys in ``known``, which has each once."""
         nearby = self.read(before, key_ranges(known, self.key)[self.key])
         return lookup(nearby, known.select(self.key), self.key, "left_semi")
 

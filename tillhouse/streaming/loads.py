@@ -121,7 +121,9 @@ def _load(job: StreamJob) -> Warehouse:
         warehouse.load(chunk, catalogue_for(chunk), delivery, verify=False, retry=False)
 
     retry_on_new_master_data()
-    job.for_each_chunk(job.stream("sales_transactions"), load_chunk, upkeep=retry_on_new_master_data)
+    job.for_each_chunk(
+        job.stream("sales_transactions"), load_chunk, upkeep=retry_on_new_master_data
+    )
     retry_on_new_master_data()
     if not warehouse.has_fact():
         nothing = small_frame(job.spark, [], TRANSACTIONS)

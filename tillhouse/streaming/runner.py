@@ -115,7 +115,9 @@ class StreamJob:
         its copies are first thinned out where they are read.
         """
         landed = self.table(streamed)
-        salts = max(hot_keys(landed.select(F.xxhash64(*keys).alias("key")), "key").values(), default=0)
+        salts = max(
+            hot_keys(landed.select(F.xxhash64(*keys).alias("key")), "key").values(), default=0
+        )
         share = salts / (SALTS_PER_PARTITION * shuffle_partitions(self.spark))
         if share and share * landed.count() >= _ROWS_WORTH_A_TASK:
             rows = _thin_copies(rows, list(keys))

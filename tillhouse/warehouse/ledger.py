@@ -11,8 +11,8 @@ from tillhouse.sources.files import Location
 class Ledger:
     """A folder with one small JSON file per finished load, numbered from 0 without gaps.
 
-    A hidden index leads from a delivery's name to its number. So neither "what comes next?" nor "has
-    this been loaded?" takes a listing of all loads. One job at a time may write to a ledger.
+    A hidden index leads from a delivery's name to its number. So neither "what comes next?" nor
+    "has this been loaded?" takes a listing of all loads. One job at a time may write to a ledger.
     """
 
     def __init__(self, location: Location):

@@ -169,7 +169,9 @@ class Warehouse:
         counted = replace(load, delivered_rows=count, loaded_rows=count, date_id_base=date_id_base)
         return self._finish(replace(counted, last_transaction_id=highest_id or 0), copies)
 
-    def add_members(self, members: Mapping[str, DataFrame], date_id_base: int | None = None) -> Load:
+    def add_members(
+        self, members: Mapping[str, DataFrame], date_id_base: int | None = None
+    ) -> Load:
         """Add rows to dimensions that lack them, as a load of its own without facts.
 
         If days are among them, ``date_id_base`` is the base of their ids, for later loads to use.
@@ -191,7 +193,7 @@ class Warehouse:
         verify: bool = True,
         retry: bool = True,
     ) -> Load:
-        """Load ``transactions`` and, with ``retry``, the waiting rows that ``catalogue`` now prices.
+        """Load ``transactions`` and, with ``retry``, the waiting rows that ``catalogue`` prices.
 
         A ``delivery`` that was loaded before changes nothing. Without a name it is recognised by
         its content, which costs one more pass over it. With ``verify``, the keys of the staged
@@ -251,7 +253,7 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class _Draft:
-    """The staging of one load, with the rows ``released`` from waiting or a ``period`` to replace."""
+    """The staging of one load, with rows ``released`` from waiting or a ``period`` to replace."""
 
     warehouse: Warehouse
     load: Load
@@ -306,7 +308,9 @@ class _Draft:
         table, number = self.warehouse.tables[dimension], self.load.number
         ranges = key_ranges(loaded, table.sorted_by)[table.sorted_by] if table.sorted_by else None
         stored = table.read(number, ranges)
-        return stored.unionByName(table.stage(number, new_members(loaded, dimension, stored), ranges))
+        return stored.unionByName(
+            table.stage(number, new_members(loaded, dimension, stored), ranges)
+        )
 
     def _stage_waiting(self, rows: DataFrame) -> int:
         """Stage the rows that must wait, and count the earlier ones that no period replaces."""
@@ -343,7 +347,9 @@ class _Draft:
     def _verify(self, fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
         """Check the load's facts and the members that they name. All others had their turn."""
         named = {name: narrowed(rows, fact, rows.columns[:1]) for name, rows in dimensions.items()}
-        checks = [primary_key_violations({**named, _FACT: fact}), foreign_key_violations(fact, named)]
+        checks = [
+            primary_key_violations({**named, _FACT: fact}), foreign_key_violations(fact, named)
+        ]
         counts = run_together(self.warehouse.spark, [check.count for check in checks])
         for check, broken in zip(checks, counts):
             if broken:
