@@ -93,4 +93,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "supplier_dimension": [*zip((1, 2, 3, 6, 5), SUPPLIERS), (-1, None)],
     }
     corrected = tables["sales_transactions"][80:] + [row(*line_pools) for _ in range(60)]
-    return {**tables, "sales_transactions_later": with_repeats(corrected)}
+    return {
+        **tables,
+        "sales_transactions_later": with_repeats(corrected),
+        "transaction_deliveries": with_repeats(
+            [(*row(*line_pools), number % 2 * 7, moment()) for number in range(40)]
+        ),
+        "recent_sales": with_repeats([row(PRODUCTS, PLACES, DAYS[-3:], SALES) for _ in range(80)]),
+    }

@@ -5,17 +5,17 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import as_date
+from tillhouse.functions.dates import as_date, micros_between
 from tillhouse.operators.enrichment import OVERFLOW, classify
 from tillhouse.operators.integrity import fingerprint
 from tillhouse.operators.master import late_catalogue, product_catalogue
 from tillhouse.plans.enrichment import read_sources
-from tillhouse.schemas import DIMENSIONS, LATER_TRANSACTIONS, STAR
+from tillhouse.schemas import DIMENSIONS, LATER_TRANSACTIONS, STAR, TRANSACTIONS
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import output_location
+from tillhouse.sources.scratch import materialize, output_location
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse.loader import Period, Warehouse
 from tillhouse.warehouse.star import Star
@@ -72,6 +72,29 @@ def incremental_load_warehouse(
     return fact.select("transaction_id", is_new.alias("is_new"), *fact.columns[1:])
 
 
+def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the numbered deliveries of ``transaction_deliveries`` in order, each exactly once.
+
+    Returns what became of each delivery's rows, how many were waiting after it, and its
+    ``arrival_rate``: its rows per second since the delivery before it arrived.
+    """
+    warehouse = Warehouse(spark, output_location(spark, output_dir).path)
+    lines, number = read_table(spark, data_dir, "transaction_deliveries"), F.col("delivery_no")
+    catalogue = materialize(product_catalogue(read_table(spark, data_dir, "master_data")))
+    arrivals = materialize(lines.groupBy(number).agg(F.max("arrived_at").alias("arrived_at")))
+    named = arrivals.withColumn("delivery", F.concat(F.lit("delivery "), number))
+    for arrival in named.orderBy(number).collect():
+        own = lines.where(number == arrival.delivery_no).select(*TRANSACTIONS.names)
+        # All deliveries meet the same master data, so trying the waiting rows once is enough.
+        warehouse.load(own, catalogue, arrival.delivery, retry=False)
+    warehouse.retry_pending(catalogue)
+
+    pause = micros_between(F.lag("arrived_at").over(Window.orderBy(number)), F.col("arrived_at"))
+    counts = [f"{kind}_rows" for kind in ("delivered", "loaded", "rejected", "waiting")]
+    rate = F.when(pause > 0, F.col("delivered_rows") * 1e6 / pause).alias("arrival_rate")
+    return named.join(warehouse.history(), "delivery").select(number, "arrived_at", *counts, rate)
+
+
 def reload_warehouse_period(
     spark: SparkSession,
     data_dir: str,

@@ -85,7 +85,14 @@ STAR = {**DIMENSIONS, "sales_fact": SALES_FACT}
 
 # The source table of transactions as it stands later, with corrections and without purged rows.
 LATER_TRANSACTIONS = "sales_transactions_later"
-TABLES = {**SOURCES, **STAR, LATER_TRANSACTIONS: TRANSACTIONS}
+
+TABLES = {
+    **SOURCES,
+    **STAR,
+    LATER_TRANSACTIONS: TRANSACTIONS,
+    "transaction_deliveries": schema_of(TRANSACTIONS, delivery_no=INT, arrived_at=MOMENT),
+    "recent_sales": schema_of(product_id=ID, store_id=ID, order_date=DATE, sale=MONEY),
+}
 
 # The date dimension as this library writes it: the stored columns plus calendar attributes.
 CALENDAR = schema_of(

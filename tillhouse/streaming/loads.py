@@ -109,7 +109,7 @@ def _load(job: StreamJob) -> Warehouse:
     def retry_on_new_master_data() -> None:
         nonlocal tried_version
         version = job.version("master_data")
-        if version != tried_version and warehouse.recover().waiting_rows:
+        if version not in (None, tried_version) and warehouse.recover().waiting_rows:
             waiting = warehouse.read("pending_transactions")
             warehouse.retry_pending(catalogue_for(waiting), verify=False)
         tried_version = version

@@ -82,9 +82,11 @@ class StreamJob:
         return read_table(self.spark, self.data_dir, name)
 
     def version(self, name: str) -> object:
-        """Return a value that changes whenever an input table gains or changes files."""
-        stamp = table_location(self.spark, self.data_dir, name).version()
-        return stamp, frozenset(self.table(name).inputFiles())
+        """Return a value that changes with an input table's files; None while it is replaced."""
+        location = table_location(self.spark, self.data_dir, name)
+        if not location.exists():
+            return None
+        return location.version(), frozenset(self.table(name).inputFiles())
 
     def catalogue(self) -> DataFrame:
         """Return the product catalogue as it is right now."""
@@ -115,10 +117,8 @@ class StreamJob:
         its copies are first thinned out where they are read.
         """
         landed = self.table(streamed)
-        salts = max(
-            hot_keys(landed.select(F.xxhash64(*keys).alias("key")), "key").values(), default=0
-        )
-        share = salts / (SALTS_PER_PARTITION * shuffle_partitions(self.spark))
+        hot = hot_keys(landed.select(F.xxhash64(*keys).alias("key")), "key")
+        share = max(hot.values(), default=0) / SALTS_PER_PARTITION / shuffle_partitions(self.spark)
         if share and share * landed.count() >= _ROWS_WORTH_A_TASK:
             rows = _thin_copies(rows, list(keys))
         return rows.dropDuplicates(list(keys))

@@ -119,7 +119,7 @@ class Warehouse:
             name: BatchTable(place(name), schema, _GROWING_DIMENSIONS.get(name))
             for name, schema in plain.items()
         }
-        self._own_next = None
+        self._loads_seen = 0
 
     def read(self, table: str) -> DataFrame:
         """Return a table as the finished loads left it."""
@@ -238,16 +238,18 @@ class Warehouse:
         return None if rows.isEmpty() else rows
 
     def _next_number(self) -> int:
+        """Count the finished loads, and look at the tables anew if another job added any."""
         number = self.ledger.next_number()
-        if number != self._own_next:
+        if number != self._loads_seen:
             for table in self.tables.values():
                 table.forget()
+            self._loads_seen = number
         return number
 
     def _finish(self, load: Load, staged: Iterable[str]) -> Load:
         tables = " ".join(name for name in self.tables if name in staged)
         self.ledger.commit(asdict(replace(load, tables=tables, finished_at=time.time())))
-        self._own_next = load.number + 1
+        self._loads_seen = load.number + 1
         return self.recover()
 
 
