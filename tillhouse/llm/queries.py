@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import os
-import warnings
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,6 @@ from tillhouse.session import small_frame
 from tillhouse.sources.tables import table_location
 
 KEY_VARIABLE = "TILLHOUSE_PSEUDONYM_KEY"
-_TRIAL_KEY = "public key for trial runs"
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -66,13 +64,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each text with its personal data replaced, and where that was.
 
-    The key comes from ``TILLHOUSE_PSEUDONYM_KEY``. Without it this is a trial run with a public
-    key.
+    The secret key comes from the environment variable ``TILLHOUSE_PSEUDONYM_KEY``.
     """
-    key = os.environ.get(KEY_VARIABLE)
-    if not key:
-        warnings.warn(f"{KEY_VARIABLE} is not set: anyone can undo these pseudonyms.", stacklevel=2)
-    replaced = pseudonymize(read_corpus(spark, data_dir), (key or _TRIAL_KEY).encode())
+    replaced = pseudonymize(read_corpus(spark, data_dir), os.environ[KEY_VARIABLE].encode())
     found = F.size("pii_spans").cast("long")
     return replaced.select("doc_id", "text", found.alias("n_pii"), "pii_spans")
 
