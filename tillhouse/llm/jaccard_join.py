@@ -11,7 +11,7 @@ Texts and shingles are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -34,6 +34,8 @@ from tillhouse.llm.packed import (
     PART,
     SHARD,
     answered,
+    by_shard,
+    collapsed,
     scattered,
     scattered_schema,
     shard_count,
@@ -187,7 +189,8 @@ def _signed_sets(texts: DataFrame, similarity: Similarity, shards: int) -> DataF
     """Describe each distinct text. One that may link has its ``shared`` shingles and signatures."""
 
     def ask(shard: pa.Table) -> pa.Table:
-        shingles, sets = _shingle_sets(_collapsed(shard)["text"].combine_chunks(), similarity.width)
+        distinct = collapsed(shard, "text_id")
+        shingles, sets = _shingle_sets(distinct["text"].combine_chunks(), similarity.width)
         counts = np.bincount(sets.values, minlength=len(shingles)).astype(np.uint32)
         # Within a part, 32 bits serve for counting: a collision only overstates a frequency.
         keys = shingles.astype(np.uint32)
@@ -200,28 +203,12 @@ def _signed_sets(texts: DataFrame, similarity: Similarity, shards: int) -> DataF
 
     def sign(shard: pa.Table, answers: pa.Table) -> pa.Table:
         levels = unpacked(answers.sort_by(PART)["levels"], np.uint8)
-        return _signed(_collapsed(shard), levels, similarity)
+        return _signed(collapsed(shard, "text_id"), levels, similarity)
 
-    single = texts.select("text_id", "text", F.lit(1).cast("long").alias("copies"))
-    sharded = single.mapInArrow(_collapse_batches, "text_id long, text string, copies long")
-    by_shard = sharded.withColumn(SHARD, F.pmod("text_id", F.lit(shards))).groupBy(SHARD)
-    questions = by_shard.applyInArrow(ask, scattered_schema("keys", "counts"))
+    dealt = by_shard(texts.select("text_id", "text"), "text_id", shards)
+    questions = dealt.applyInArrow(ask, scattered_schema("keys", "counts"))
     answers = questions.groupBy(PART).applyInArrow(answer, scattered_schema("levels"))
-    return by_shard.cogroup(answers.groupBy(SHARD)).applyInArrow(sign, from_arrow_schema(_SETS))
-
-
-def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse copies before the shuffle, so that a flood of one text crowds no shard."""
-    for batch in batches:
-        yield from _collapsed(pa.table(batch)).to_batches()
-
-
-def _collapsed(rows: pa.Table) -> pa.Table:
-    ids, first, index = np.unique(
-        rows["text_id"].to_numpy(), return_index=True, return_inverse=True
-    )
-    copies = np.bincount(index, rows["copies"].to_numpy()).astype(np.int64)
-    return pa.table({"text_id": ids, "text": rows["text"].take(first), "copies": copies})
+    return dealt.cogroup(answers.groupBy(SHARD)).applyInArrow(sign, from_arrow_schema(_SETS))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, Ragged]:

@@ -23,12 +23,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm import bloom
 from tillhouse.llm.batches import GOLDEN, Ragged, bounds_of, hashed_words, mixed, pieces
-from tillhouse.llm.frames import workspace
+from tillhouse.llm.frames import document_key, workspace
 from tillhouse.llm.packed import (
     PART,
     SHARD,
     SHARD_BYTES,
     answered,
+    by_shard,
     part_of,
     scattered,
     scattered_schema,
@@ -261,12 +262,12 @@ def _scored_by_exchange(texts: DataFrame, model: NgramModel, schema: StructType)
         answers = answers.sort_by(PART)
         exact, levels = unpacked(answers["exact"], np.int64), unpacked(answers["levels"], np.uint8)
         scores = grams.scores(exact[index[0]], levels[index], mass)
-        return pa.table({"doc_id": shard["doc_id"], **scores})
+        each_copy = np.repeat(np.arange(len(shard)), shard["copies"].to_numpy())
+        return pa.table({"doc_id": shard["doc_id"], **scores}).take(each_copy)
 
-    # The input partition parts even identical rows. Both readers must see the same shards.
-    spread = F.xxhash64("doc_id", "text", F.spark_partition_id())
-    sharded = materialize(texts.withColumn(SHARD, F.pmod(spread, shard_count(_text_bytes(texts)))))
-    questions = sharded.groupBy(SHARD).applyInArrow(ask, scattered_schema("keys"))
+    identified = texts.withColumn("row_id", F.xxhash64(document_key("text")))
+    dealt = by_shard(identified, "row_id", shard_count(_text_bytes(texts)))
+    questions = dealt.applyInArrow(ask, scattered_schema("keys"))
     at_parts = questions.groupBy(PART).cogroup(model.parts.groupBy(PART))
     answers = at_parts.applyInArrow(answer, scattered_schema("exact", "levels"))
-    return sharded.groupBy(SHARD).cogroup(answers.groupBy(SHARD)).applyInArrow(score, schema)
+    return dealt.cogroup(answers.groupBy(SHARD)).applyInArrow(score, schema)

@@ -8,8 +8,12 @@ the keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 SHARD = "shard"
 PART = "part"
@@ -23,6 +27,29 @@ def shard_count(text_bytes: int | None) -> int:
     return (text_bytes or 0) // SHARD_BYTES + 1
 
 
+def by_shard(rows: DataFrame, identity: str, shards: int) -> GroupedData:
+    """Group rows into shards by ``identity``, a hash of all they hold, and count their ``copies``.
+
+    Copies within a batch are collapsed before the shuffle, so a flood of them crowds no shard.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from collapsed(pa.table(batch), identity).to_batches()
+
+    single = rows.withColumn("copies", F.lit(1).cast("long"))
+    fewer = single.mapInArrow(collapse, single.schema)
+    return fewer.withColumn(SHARD, F.pmod(identity, F.lit(shards))).groupBy(SHARD)
+
+
+def collapsed(rows: pa.Table, identity: str) -> pa.Table:
+    """Keep one row for each ``identity``, with the sum of their ``copies``."""
+    _, first, index = np.unique(rows[identity].to_numpy(), return_index=True, return_inverse=True)
+    copies = np.bincount(index, rows["copies"].to_numpy()).astype(np.int64)
+    place = rows.schema.get_field_index("copies")
+    return rows.take(first).set_column(place, rows.field(place), [copies])
+
+
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     """Return the part of each unsigned 64-bit key. It rises with the key."""
     return ((keys >> 32) * parts >> 32).astype(np.int64)
