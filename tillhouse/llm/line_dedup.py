@@ -9,7 +9,7 @@ into maximal runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import WHITE_SPACE, bind
@@ -75,12 +75,13 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int, scratch: Scratch
         )
     ).where("chars > 0")
     recurring = scratch.store(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
-    gaps = F.col("number") - F.dense_rank().over(Window.partitionBy("document").orderBy("number"))
     gathered = (
         lookup(lines, recurring, "symbol")
-        .withColumn("gaps", gaps)
-        .groupBy("document", "gaps")
-        .agg(F.sort_array(F.collect_set(F.struct("number", "symbol", "chars"))).alias("run"))
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_set(F.struct("number", "symbol", "chars"))).alias("lines"))
+        .select("document", F.posexplode("lines").alias("index", "line"))
+        .groupBy("document", F.col("line.number") - F.col("index"))
+        .agg(F.sort_array(F.collect_list("line")).alias("run"))
     )
     run = F.col("run")
 
