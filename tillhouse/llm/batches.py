@@ -77,7 +77,7 @@ def per_text(
             for piece in pieces(texts, piece_bytes):
                 yield pa.record_batch(list(work(texts[piece])), schema=fields).to_struct_array()
 
-    return F.arrow_udf(run, from_arrow_schema(fields))(text)
+    return F.arrow_udf(run, from_arrow_schema(fields))(F.make_valid_utf8(text))
 
 
 def utf8_bytes(texts: pa.Array, before: str = "", after: str = "") -> Ragged:

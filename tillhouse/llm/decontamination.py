@@ -138,7 +138,8 @@ def _seeds(texts: DataFrame, overlap: Overlap, sieve: Broadcast | None = None) -
                     rows, fields = _masked_seeds(tokens, mask, overlap, sieve and sieve.value)
                     yield pa.record_batch({owner_name: batch[0][piece].take(rows), **fields})
 
-    return texts.mapInArrow(extract, StructType([owner, *StructType.fromDDL(_SEED_FIELDS)]))
+    valid = texts.withColumn("text", F.make_valid_utf8("text"))
+    return valid.mapInArrow(extract, StructType([owner, *StructType.fromDDL(_SEED_FIELDS)]))
 
 
 def _masked_seeds(
