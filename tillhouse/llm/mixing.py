@@ -82,41 +82,57 @@ def _key() -> Column:
 
 
 def _plan(docs: DataFrame, weigh: Weigher, recipe: Recipe) -> DataFrame:
-    size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
+    size = F.size(words(F.col("text"))).cast("long").alias("size")
     with workspace(docs.sparkSession) as scratch:
-        n_words = F.size(words(F.col("text"))).cast("long").alias("size")
-        sized = scratch.store(
-            docs.select(_key().alias(KEY), "doc_id", "source", n_words).distinct()
-        )
-        sources = scratch.store(
-            weigh(sized.groupBy("source").agg(F.sum(size).alias("source_size")))
-        )
-        budget = recipe.share * (sources.agg(F.sum(source_size)).first()[0] or 0)
-        targets = _targets(sources, budget, recipe.max_epochs)
+        sized = scratch.store(docs.select(_key().alias(KEY), "doc_id", "source", size).distinct())
+        totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sources = scratch.store(weigh(totals))
+        budget = recipe.share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+        quota = F.ceil(F.col("target") / recipe.block_words)
+        quotas = _targets(sources, budget, recipe.max_epochs).withColumn("quota", quota)
 
         order = ["source", F.xxhash64(F.lit(recipe.seed), KEY), KEY]
-        laid = scan_ranges(split_into_ranges(sized, order, scratch), "source", sums={"end": size})
-        placed = scratch.store(lookup(laid, targets, "source", skew_of=sized, match_nulls=True))
-        middle = F.col("epoch") * source_size + F.col("end") - size / 2
-        copies = (
-            placed.withColumn("epoch", F.explode(F.lit(list(range(recipe.max_epochs)))))
-            .where((size > 0) & (middle < target))
-            .withColumn("block", F.floor(middle / recipe.block_words))
-        )
+        ranged = split_into_ranges(sized, order, scratch)
+        laid = scan_ranges(ranged, "source", sums={"end": F.col("size")})
+        placed = scratch.store(lookup(laid, quotas, "source", skew_of=sized, match_nulls=True))
 
-        quotas = targets.withColumn("quota", F.ceil(target / recipe.block_words))
         shards = max(int(budget // recipe.shard_words), recipe.min_shards)
         block = F.struct("source", "block").alias("of")
         dealt = scratch.store(deal_blocks(quotas, shards, recipe.seed).select(block, "shard"))
+        copies = _copies(placed, recipe, scratch).select(KEY, "epoch", block).join(dealt, "of")
         by_epoch = F.sort_array(F.collect_list(F.struct("epoch", "shard")))
-        homes = copies.select(KEY, "epoch", block).join(dealt, "of").groupBy(KEY)
-        planned = placed.join(homes.agg(by_epoch["shard"].alias("shards")), KEY, "left")
-        taken = F.coalesce("shards", F.array().cast("array<long>")).alias("shards")
+        homes = copies.groupBy(KEY).agg(by_epoch["shard"].alias("shards"))
         return materialize(
-            planned.select(KEY, "doc_id", "source", size, source_size, target, taken)
+            placed.select(KEY, "doc_id", "source", "size", "source_size", "target")
+            .join(homes, KEY, "left")
+            .withColumn("shards", F.coalesce("shards", F.array().cast("array<long>")))
         )
 
 
+def _copies(placed: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
+    """Return the ``epoch`` and ``block`` of every copy that the mix takes.
+
+    These are the copies that end within the target. The gap they leave is closed by whichever of
+    the last epoch's other documents comes nearest to its length, unless none improves on it.
+    """
+    size, end, target, gap = map(F.col, ("size", "end", "target", "gap"))
+    laid = (
+        placed.where(size > 0)
+        .withColumn("epoch", F.explode(F.lit(list(range(recipe.max_epochs)))))
+        .withColumn("end", F.col("epoch") * F.col("source_size") + end)
+    )
+    within, beyond = laid.where(end <= target), laid.where(end > target)
+    gaps = beyond.select("source", "epoch", (target - end + size).alias("gap")).where(gap > 0)
+    closing = (
+        lookup(beyond, scratch.store(gaps), "source", match_nulls=True, within=["epoch"])
+        .where(size < 2 * gap)
+        .groupBy("source", "epoch", (F.col("quota") - 1).alias("block"))
+        .agg(F.min_by(KEY, F.struct(F.abs(size - gap), end)).alias(KEY))
+    )
+    blocked = within.withColumn("block", F.floor((end - size / 2) / recipe.block_words))
+    return blocked.select(*closing.columns).unionByName(closing)
+
+
 def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that aren't full take up the budget."""
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
