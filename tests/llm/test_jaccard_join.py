@@ -80,19 +80,25 @@ def test_one_row_of_each_component_stays(spark):
     assert_extras_kept(kept)
 
 
-@pytest.mark.parametrize("operator", [jaccard_join, drop_near_duplicates])
-def test_a_large_group_of_close_variants_is_not_compared_pair_by_pair(spark, operator):
-    rows = [(n, f"{prose(0, 100)} visitor{n}") for n in range(600)] * 2
-    reported = []
+@pytest.fixture
+def reported():
+    """Collect how many findings each round of verification reports."""
+    counts = []
 
     def counting(*arguments):
         findings = verify_cells(*arguments)
-        reported.append(findings.count())
+        counts.append(findings.count())
         return findings
 
-    # Blocks hold ten texts, so comparing all with all would report each text 60 times.
     with mock.patch("tillhouse.llm.jaccard_join.verify_cells", counting):
-        result = operator(documents(spark, rows), Similarity(block_tokens=5120))
+        yield counts
+
+
+@pytest.mark.parametrize("operator", [jaccard_join, drop_near_duplicates])
+def test_a_large_group_of_close_variants_is_not_compared_pair_by_pair(spark, reported, operator):
+    rows = [(n, f"{prose(0, 100)} visitor{n}") for n in range(600)] * 2
+    # Blocks hold ten texts, so comparing all with all would report each text 60 times.
+    result = operator(documents(spark, rows), Similarity(block_tokens=5120))
     assert sum(reported) < 4 * 600
     if operator is jaccard_join:
         assert rows_of(result) == in_order((n, 97, 0, 1199) for n, _ in rows)
@@ -100,6 +106,12 @@ def test_a_large_group_of_close_variants_is_not_compared_pair_by_pair(spark, ope
         assert rows_of(result, "doc_id") == [(0,)]
 
 
+def test_pages_of_one_template_link_only_with_the_bare_template(spark):
+    rows = [(n, f"{prose(0, 104)} {prose(n, 20)}") for n in range(1, 300)] + [(300, prose(0, 104))]
+    joined = jaccard_join(documents(spark, rows), Similarity(block_tokens=5120))
+    assert rows_of(joined) == [*[(n, 120, 1, 1) for n in range(1, 300)], (300, 100, 1, 299)]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = words_of(prose(0, 23))
     rows = [(1, " ".join(words)), (2, " ".join(words[:20]).upper()), (3, " ".join(words[4:]))]

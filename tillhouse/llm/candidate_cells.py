@@ -4,7 +4,7 @@ The sets that share a signature are sent to the cell of the one with the most si
 travels once per neighbourhood instead of once per signature or partner, and every similar pair
 meets in some cell. A large cell is cut into blocks, and a task compares one block with another by a
 matrix product. It reports only a link count and a group for each set. Members of a large cell that
-are known to be linked, or to be connected, are ``settled`` and skip each other.
+are known to be linked, connected or apart are ``settled`` and skip each other.
 """
 
 from __future__ import annotations
@@ -29,20 +29,32 @@ _MATRIX_COLUMNS = 2048
 # A cell is named by its anchor's number of signatures, followed by so many low bits of its id.
 _ANCHOR_BITS = 40
 
+_WEAK_LABEL = -1
+
 _MEMBER_FIELDS = ("text_id", "copies", "n_shingles", "shared", "cells", "clique")
 _FINDINGS = "text_id long, root long, links long"
 
 
+def is_weak(threshold: Fraction) -> Column:
+    """Tell whether a set shares too few shingles to link with one of its own size or larger.
+
+    Two weak sets thus never link, such as pages that add a little of their own to one template.
+    """
+    needed = 2 * threshold / (1 + threshold)
+    n_shared = F.length("shared").cast("long") / 8
+    return needed.denominator * n_shared < needed.numerator * F.col("n_shingles")
+
+
 def cell_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Return each ``text_id`` that shares one of its ``signatures``, with its ``cells``."""
     badge = F.shiftleft(F.size("signatures").cast("long"), _ANCHOR_BITS) + _anchor_id("text_id")
-    postings = sets.withColumn("badge", badge).select(
+    postings = sets.withColumn("badge", F.when(~F.col("weak"), badge)).select(
         "text_id", "badge", F.explode("signatures").alias("signature")
     )
     shared = scratch.store(
         postings.groupBy("signature")
         .agg(F.max("badge").alias("cell"), F.count("*").alias("sets"))
-        .where("sets > 1")
+        .where("sets > 1 AND cell IS NOT NULL")
         .drop("sets")
     )
     placed = lookup(postings.drop("badge"), shared, "signature")
@@ -75,10 +87,11 @@ def cliques(placed: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFra
 
 
 def settle_largest(placed: DataFrame, label: str, scratch: Scratch) -> DataFrame:
-    """Mark the members that have their cell's most common non-null ``label`` as ``settled``."""
-    sizes = placed.dropna(subset=label).groupBy("cell", label).count()
-    mains = scratch.store(sizes.groupBy("cell").agg(F.max_by(label, "count").alias("main")))
-    is_main = F.coalesce(F.col(label) == F.col("main"), F.lit(False))
+    """Mark the largest class of each cell as ``settled``: one ``label``, or else the weak."""
+    kind = F.coalesce(label, F.when(F.col("weak"), _WEAK_LABEL))
+    sizes = placed.groupBy("cell", kind.alias("kind")).count().dropna()
+    mains = scratch.store(sizes.groupBy("cell").agg(F.max_by("kind", "count").alias("main")))
+    is_main = F.coalesce(kind == F.col("main"), F.lit(False))
     return lookup(placed, mains, "cell", "left").withColumn("settled", is_main)
 
 

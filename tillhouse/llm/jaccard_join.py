@@ -25,6 +25,7 @@ from tillhouse.llm.batches import GOLDEN, Ragged, hashed_words, mixed
 from tillhouse.llm.candidate_cells import (
     cell_members,
     cliques,
+    is_weak,
     memberships,
     settle_largest,
     verify_cells,
@@ -97,8 +98,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row, unchanged, of each component of ``jaccard_join``: that with the lowest id.
 
     As no links are counted, texts that are known to be connected aren't compared again. A large
-    group of near copies thus costs time in line with its size. Texts without a word all stay, but
-    of rows equal in id and text only one does.
+    group of variants that link thus costs time in line with its size. Texts without a word all
+    stay, but of rows equal in id and text only one does.
     """
     surplus = _grouped(docs, similarity, count_links=False).where(F.col(KEY) != F.col("keeper"))
     distinct = one_per_key(docs, document_key("text"))
@@ -113,7 +114,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
         roster = scratch.store(texts.withColumn("bytes", F.octet_length("text")).drop("text"))
         shards = shard_count(roster.agg(F.sum("bytes")).first()[0])
         sets = scratch.store(_signed_sets(texts, similarity, shards))
-        candidates = sets.where(F.size("signatures") > 0)
+        weak = is_weak(similarity.threshold)
+        candidates = sets.where(F.size("signatures") > 0).withColumn("weak", weak)
         members = candidates.drop("signatures").join(cell_members(candidates, scratch), "text_id")
         findings = _findings(memberships(scratch.store(members)), similarity, count_links, scratch)
 
