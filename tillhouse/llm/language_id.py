@@ -31,6 +31,7 @@ _LETTER = r"\p{L}"
 
 # Each training document lends one excerpt, from which every step crops another window.
 _EXCERPT_BYTES = 1024
+_SAMPLE_MARGIN = 3
 _SHORTEST_CROP = 8
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02
@@ -132,7 +133,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     Every window of a text counts, by its length, however long the text is. A text that is null or
     has no letter is ``und`` with a score of 0, as is every text if no language was learned. Ties go
-    to the first language by name. Repeated rows get equal results, and an empty table gives no rows.
+    to the first language by name. Repeated rows get equal results, and an empty table gives no
+    rows.
     """
     names = np.array([*network.languages, UNDETERMINED], object)
 
@@ -168,12 +170,22 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 def _training_sample(labelled: DataFrame, per_language: int, most: int, seed: int) -> pa.Table:
-    draw = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(draw, F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))) + 1
+    """Take each language's texts with the lowest hashes.
+
+    Hashes above what a few times that many texts would reach are ruled out before the shuffle, so
+    even the most common language sends its task a bounded number of rows.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1)
+    start = draw % F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1)) + 1
     excerpt = F.substring(F.col("text").cast("binary"), start.cast("int"), _EXCERPT_BYTES)
+    usable = labelled.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
+    drawn = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    # Every language of the sample has a document in it, so there can be no more than ``most``.
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most)
     return (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+        drawn.join(F.broadcast(counts), "lang")
+        .where(F.col("draw") / 2.0**63 * F.col("count") <= _SAMPLE_MARGIN * per_language)
+        .distinct()
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("turn") <= per_language)
         .orderBy("turn", "lang")
@@ -182,7 +194,9 @@ def _training_sample(labelled: DataFrame, per_language: int, most: int, seed: in
     )
 
 
-def _untrained(languages: tuple[str, ...], filters: int, random: np.random.Generator) -> ByteNetwork:
+def _untrained(
+    languages: tuple[str, ...], filters: int, random: np.random.Generator
+) -> ByteNetwork:
     widths = np.repeat(FILTER_WIDTHS, filters) * _EMBEDDING_SIZE
     used = np.arange(_REACH * _EMBEDDING_SIZE)[:, None] < widths
     weights = (
