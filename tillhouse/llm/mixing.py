@@ -99,7 +99,9 @@ def _plan(docs: DataFrame, weigh: Weigher, recipe: Recipe) -> DataFrame:
         shards = max(int(budget // recipe.shard_words), recipe.min_shards)
         block = F.struct("source", "block").alias("of")
         dealt = scratch.store(deal_blocks(quotas, shards, recipe.seed).select(block, "shard"))
-        copies = _copies(placed, recipe, scratch).select(KEY, "epoch", block).join(dealt, "of")
+        taken = _copies(placed, recipe, scratch).select(KEY, "epoch", block)
+        # Consecutive blocks compress so well that their files' size would pass for a small table.
+        copies = taken.join(dealt.hint("merge"), "of")
         by_epoch = F.sort_array(F.collect_list(F.struct("epoch", "shard")))
         homes = copies.groupBy(KEY).agg(by_epoch["shard"].alias("shards"))
         return materialize(
