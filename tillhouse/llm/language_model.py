@@ -30,6 +30,7 @@ from tillhouse.llm.packed import (
     SHARD_BYTES,
     answered,
     by_shard,
+    packed,
     part_of,
     scattered,
     scattered_schema,
@@ -172,6 +173,10 @@ class _Parts(NamedTuple):
         return levels
 
 
+def _is_word(keys: np.ndarray) -> np.ndarray:
+    return (keys & 1).astype(bool)
+
+
 def _entries(keys: np.ndarray, level: int) -> np.ndarray:
     return mixed(keys * GOLDEN + level)
 
@@ -193,7 +198,7 @@ def _built_part(rows: pa.Table) -> pa.Table:
     bits = np.zeros(int(levels.sum()) * _BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, int(levels.max()) + 1):
         bloom.add(bits, _entries(keys[levels >= level], level))
-    is_word = (keys & 1).astype(bool)
+    is_word = _is_word(keys)
     arrays = {"bits": bits, "words": keys[is_word], "counts": counts[is_word]}
     contents = {name: [values.tobytes()] for name, values in arrays.items()}
     return pa.table({PART: rows[PART][:1], **contents, "tokens": [counts[is_word].sum()]})
@@ -254,14 +259,18 @@ def _scored_by_exchange(texts: DataFrame, model: NgramModel, schema: StructType)
 
     def answer(key: tuple, questions: pa.Table, stored: pa.Table) -> pa.Table:
         part, keys = _loaded(stored, 1, key[0].as_py()), unpacked(questions["keys"], np.uint64)
-        return answered(questions, exact=part.exact_counts(keys), levels=part.levels(keys))
+        is_word = _is_word(keys)
+        words_asked = Ragged(keys, bounds_of(questions["size"].to_numpy())).sums(is_word)
+        exact = packed(part.exact_counts(keys[is_word]), words_asked)
+        return answered(questions, levels=part.levels(keys)).append_column("exact", exact)
 
     def score(shard: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _Ngrams.of(shard["text"].combine_chunks(), order)
-        index = np.unique(grams.keys, return_inverse=True)[1].reshape(grams.keys.shape)
+        keys, index = np.unique(grams.keys, return_inverse=True)
+        index, word_index = index.reshape(grams.keys.shape), np.cumsum(_is_word(keys)) - 1
         answers = answers.sort_by(PART)
         exact, levels = unpacked(answers["exact"], np.int64), unpacked(answers["levels"], np.uint8)
-        scores = grams.scores(exact[index[0]], levels[index], mass)
+        scores = grams.scores(exact[word_index[index[0]]], levels[index], mass)
         each_copy = np.repeat(np.arange(len(shard)), shard["copies"].to_numpy())
         return pa.table({"doc_id": shard["doc_id"], **scores}).take(each_copy)
 
@@ -269,5 +278,5 @@ def _scored_by_exchange(texts: DataFrame, model: NgramModel, schema: StructType)
     dealt = by_shard(identified, "row_id", shard_count(_text_bytes(texts)))
     questions = dealt.applyInArrow(ask, scattered_schema("keys"))
     at_parts = questions.groupBy(PART).cogroup(model.parts.groupBy(PART))
-    answers = at_parts.applyInArrow(answer, scattered_schema("exact", "levels"))
+    answers = at_parts.applyInArrow(answer, scattered_schema("levels", "exact"))
     return dealt.cogroup(answers.groupBy(SHARD)).applyInArrow(score, schema)
