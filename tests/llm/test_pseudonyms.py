@@ -25,7 +25,12 @@ VALUES = {
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip_address",
+    "2001:db8:85a3::8a2e:370:7334": "ip_address",
+    "00:00:5E:00:53:AF": "mac_address",
+    "00-00-5e-00-53-af": "mac_address",
+    "ghp_madeUpForTheTests0123456789": "secret",
     "1984-02-29": "date",
+    "1984/02/29": "date",
     "02/29/1984": "date",
     "29.02.1984": "date",
 }
@@ -66,6 +71,33 @@ def test_equal_values_stay_linked_across_spellings_but_not_across_keys():
     assert pseudonym("4111111111111111", b"another key") != pseudonym("4111111111111111")
 
 
+@pytest.mark.parametrize("layout", ['token = "{}"!', "DB_PASSWORD={}.", '{{"api-key": "{}"}}'])
+@pytest.mark.parametrize("secret", ["0123456789abcdef" * 2, "Made-up/4.tests", "1234567z"])
+def test_an_assigned_secret_is_replaced_and_its_name_stays(layout, secret):
+    text = layout.format(secret)
+    start = text.index(secret)
+    for key in (bytes([byte]) for byte in range(40)):
+        replaced, spans = replace_values(text, Feistel(key))
+        assert spans == [("secret", start, start + len(secret))]
+        stand_in = replaced[start : start + len(secret)]
+        assert stand_in != secret and replaced == layout.format(stand_in)
+        assert bool(re.search("[g-z]", stand_in.lower())) == bool(re.search("[g-z]", secret))
+        assert replace_values(replaced, Feistel(key, backwards=True)) == (text, spans)
+
+
+def test_an_issued_secret_stays_linked_with_and_without_a_name():
+    secret = "sk-madeUpForTheTests0123456789"
+    assert pseudonym(f"Bearer {secret}") == f"Bearer {pseudonym(secret)}" != f"Bearer {secret}"
+
+
+def test_code_and_prose_about_secrets_stay():
+    text = (
+        "token = next_token password: required secret = base64.b64decode(x) token=12345678 "
+        "commit 0123456789abcdef0123 sk-learn2 at 12:30:45 a[1000::2] face::add::bed"
+    )
+    assert replace_values(text, Feistel(KEY)) == (text, [])
+
+
 def test_look_alikes_stay():
     text = (
         "4111111111111112 000-12-3456 2023-02-29 0001-01-01 256.1.1.1 1.2.3.4.5 v4.0 @home "

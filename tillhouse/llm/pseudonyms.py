@@ -8,6 +8,7 @@ different ones, with no table of replacements and no shuffle. The key's holder c
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable
@@ -31,6 +32,12 @@ _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), r
 # The values of an IPv4 octet, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+_HEX_LETTERS = "abcdef"
+
+# The names under which credentials are assigned, and the prefixes that their issuers give them.
+_SECRET_NAMES = "token|secret|password|passwd|(?:api|access|secret|private)[_-]?key"
+_ISSUER = re.compile(r"(?:AKIA|AIza|gh[opsur]_|glpat-|xox[abp]-|sk_live_|sk-)(?=[\w-]{16})")
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _FIELDS = pa.schema({"text": pa.string(), "pii_spans": pa.list_(_SPAN)})
 
@@ -39,9 +46,10 @@ def pseudonymize(docs: DataFrame, key: bytes, *, restore: bool = False) -> DataF
     """Replace the personal data in ``text``, and add ``pii_spans``: each ``kind``, start and end.
 
     The kinds are e-mail addresses, IBANs, payment cards, US social security numbers, phone numbers,
-    IPv4 addresses and dates. A pseudonym has the length and punctuation of its value and passes the
-    same validation. Look-alikes that fail validation stay as they are. Spans count code points from
-    0, without their end. ``restore`` turns pseudonyms back into their values.
+    IP and MAC addresses, dates, and secrets: letters and digits that follow a name such as
+    ``token =`` or an issuer's prefix. A pseudonym has the length and punctuation of its value and
+    passes the same validation. Look-alikes that fail validation stay as they are. Spans count code
+    points from 0, without their end. ``restore`` turns pseudonyms back into their values.
 
     A null text stays null and an empty one empty, both without spans. Long texts are searched
     whole. Where two matches overlap, the one that starts first wins. Repeated rows get equal
@@ -63,10 +71,11 @@ def replace_values(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int
     """Return one text with its values permuted, and their spans."""
     parts, spans, copied, position = [], [], 0, 0
     while candidate := _ANY_FORMAT.search(text, position):
-        start, position = candidate.start(), candidate.start() + 1
+        position = candidate.start() + 1
         for kind, pattern, permute in _FORMATS:
-            match = pattern.match(text, start)
-            if match and (pseudonym := permute(match[0], cipher)):
+            match = pattern.match(text, candidate.start())
+            if match and (pseudonym := permute(match[pattern.groups], cipher)):
+                start = match.start(pattern.groups)
                 parts += [text[copied:start], pseudonym]
                 copied = position = start + len(pseudonym)
                 spans.append((kind, start, copied))
@@ -152,12 +161,49 @@ def _date(layout: str, value: str, cipher: Feistel) -> str | None:
 
 
 def _email(value: str, cipher: Feistel) -> str:
-    """Permute letters and digits up to the top-level domain. Case is kept, but has no effect."""
+    """Keep the top-level domain."""
+    end = value.rindex(".")
+    return _permuted_characters(string.ascii_lowercase, "email", value[:end], cipher) + value[end:]
+
+
+def _ipv6_address(value: str, cipher: Feistel) -> str | None:
+    """Ask for a digit, which leaves scoped names in code alone."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return _hexadecimal(value, cipher) if _digits(value) else None
+
+
+def _secret(value: str, cipher: Feistel) -> str | None:
+    """Keep the issuer's prefix, and whether the rest is hexadecimal."""
+
+    def form(text: str) -> tuple[str, str]:
+        prefix = issuer[0] if (issuer := _ISSUER.match(text)) else ""
+        is_hexadecimal = set(filter(str.isalpha, text[len(prefix) :])) <= set(string.hexdigits)
+        return prefix, _HEX_LETTERS if is_hexadecimal else string.ascii_lowercase
+
+    if not _digits(value) or not any(map(str.isalpha, value)):
+        return None
+    prefix, letters = form(value)
+    # A result that took another form by chance couldn't be undone, so it is permuted again.
+    while True:
+        value = prefix + _permuted_characters(letters, "secret", value[len(prefix) :], cipher)
+        if form(value) == (prefix, letters):
+            return value
+
+
+def _hexadecimal(value: str, cipher: Feistel) -> str:
+    return _permuted_characters(_HEX_LETTERS, "hexadecimal", value, cipher)
+
+
+def _permuted_characters(letters: str, tweak: str, value: str, cipher: Feistel) -> str:
+    """Permute digits among digits and letters among ``letters``. Case is kept but has no effect."""
     characters = list(value)
-    places = [place for place in range(value.rindex(".")) if value[place].isalnum()]
+    places = [place for place, character in enumerate(value) if character.isalnum()]
     symbols = [value[place].lower() for place in places]
-    alphabets = [string.digits if one.isdigit() else string.ascii_lowercase for one in symbols]
-    for place, symbol in zip(places, cipher.permute_symbols(symbols, alphabets, "email")):
+    alphabets = [string.digits if one.isdigit() else letters for one in symbols]
+    for place, symbol in zip(places, cipher.permute_symbols(symbols, alphabets, tweak)):
         characters[place] = symbol.upper() if value[place].isupper() else symbol
     return "".join(characters)
 
@@ -168,10 +214,18 @@ def _number(pattern: str, end: str = r"(?![A-Za-z\d]|[.-]\d)") -> re.Pattern:
 
 
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z\d])"
+_SECRET = r"([\w+/.-]{7,4095}[\w+/])(?![\w+/.-]*[\w+/@(])"
+_ASSIGNED = rf"""(?i:(?:{_SECRET_NAMES})["']? ?[:=] ?["']?|bearer )"""
+_MAC = r"[\dA-Fa-f]{2}(?:(?::[\dA-Fa-f]{2}){5}|(?:-[\dA-Fa-f]{2}){5})"
+_IPV6 = r"[\dA-Fa-f]{4}(?:::?[\dA-Fa-f]{1,4}){2,7}"
 
 # Each kind with its pattern and its permutation, which returns None for a value that is invalid.
+# Where a pattern has a group, that is the value, and what comes before it stays.
 _FORMATS: tuple[tuple[str, re.Pattern, Callable[[str, Feistel], str | None]], ...] = (
     ("email", re.compile(_EMAIL, re.ASCII), _email),
+    ("secret", re.compile(rf"(?:{_ASSIGNED}|(?={_ISSUER.pattern})){_SECRET}", re.ASCII), _secret),
+    ("mac_address", _number(_MAC, end=r"(?![A-Za-z\d]|[:-]\w)"), _hexadecimal),
+    ("ip_address", _number(_IPV6, end=r"(?![A-Za-z\d]|[:.]\w)"), _ipv6_address),
     ("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), _iban),
     ("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"), _phone),
     ("phone", _number(r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"), _phone),
@@ -180,6 +234,7 @@ _FORMATS: tuple[tuple[str, re.Pattern, Callable[[str, Feistel], str | None]], ..
     ("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     ("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     ("date", _number(r"\d{4}-\d\d-\d\d", end=r"(?!\d|-\d)"), partial(_date, "%Y-%m-%d")),
+    ("date", _number(r"\d{4}/\d\d/\d\d"), partial(_date, "%Y/%m/%d")),
     ("date", _number(r"\d\d/\d\d/\d{4}"), partial(_date, "%m/%d/%Y")),
     ("date", _number(r"\d\d\.\d\d\.\d{4}"), partial(_date, "%d.%m.%Y")),
 )
