@@ -12,11 +12,13 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shop
 from tests.awkward import awkward_tables
 from tests.shop import at, message
 from tests.support import (
+    NO_BROADCAST,
     assert_matches,
     crash_before,
     land,
@@ -34,9 +36,10 @@ from tillhouse.sources.tables import read_table
 from tillhouse.streaming.enrichment import stream_enrich, stream_late_master_data
 from tillhouse.streaming.ingest import stream_deduplicate_feed
 from tillhouse.streaming.loads import load_progress, stream_load_progress, stream_load_warehouse
-from tillhouse.streaming.monitors import approx_frequent_products
+from tillhouse.streaming.monitors import approx_frequent_products, stream_hourly_store_sales
 from tillhouse.streaming.runner import Pace, StreamJob
 from tillhouse.streaming.sessions import stream_customer_sessions
+from tillhouse.streaming.skew import KeyProfile
 from tillhouse.streaming.summaries import stream_top_customers
 from tillhouse.warehouse.ledger import Ledger
 from tillhouse.warehouse.loader import Load, Warehouse
@@ -237,6 +240,55 @@ def wait_until(condition, seconds: float = 120) -> None:
         time.sleep(0.1)
 
 
+def test_a_profile_follows_new_files_and_ignores_small_crowds(spark, tmp_path):
+    def changed_by(products: list[int]) -> bool:
+        land(tmp_path, "sales_transactions", [{"product_id": product} for product in products])
+        return profile.refresh()
+
+    land(tmp_path, "sales_transactions")
+    profile = KeyProfile(
+        lambda: read_table(spark, str(tmp_path), "sales_transactions"), F.col("product_id")
+    )
+    assert not profile.refresh() and not changed_by([1] * 100) and not profile.is_crowded()
+    assert changed_by([2] * 30_000) and list(profile.salts) == [2] and profile.is_crowded()
+    assert not changed_by([2] * 30_000)
+    assert changed_by([3] * 30_000) and list(profile.salts) == [3]
+
+
+@pytest.mark.parametrize(
+    ("job", "remedies"),
+    [
+        (stream_deduplicate_feed, ["MapInArrow"]),
+        (stream_hourly_store_sales, ["MapInArrow", "map(keys: [101]"]),
+    ],
+)
+@mock.patch("tillhouse.streaming.runner._SECONDS_BETWEEN_PROFILES", 0)
+def test_a_job_started_on_nothing_adapts_to_a_key_that_turns_hot(
+    spark, tmp_path, out, job, remedies
+):
+    def has_adapted() -> bool:
+        plans = [query._jsq.explainInternal(False) for query in spark.streams.active]
+        return running.done() or any(all(step in plan for step in remedies) for plan in plans)
+
+    land(tmp_path, "transaction_feed")
+    land(tmp_path, "master_data", shop.MASTER)
+    with settings(spark, NO_BROADCAST), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path), out, pace=Pace(interval="1 second"))
+        try:
+            wait_until(lambda: spark.streams.active)
+            first_run = spark.streams.active[0].runId
+            land(tmp_path, "transaction_feed", [message(1, 0)] * 30_000 + [message(2, 1)])
+            wait_until(lambda: any(query.runId != first_run for query in spark.streams.active))
+            land(tmp_path, "transaction_feed", [message(1, 0), message(3, 2)])
+            wait_until(has_adapted)
+            for _ in range(2):
+                spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == rows_of(job(spark, str(tmp_path))) != []
+
+
 def test_a_master_row_alone_releases_the_lines_of_a_running_load(spark, tmp_path, out):
     land(tmp_path, "sales_transactions", [shop.WAITING])
     land(tmp_path, "master_data", shop.MASTER)

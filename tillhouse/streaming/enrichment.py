@@ -31,9 +31,9 @@ def stream_enrich(
 ) -> DataFrame:
     """Enrich the transaction stream with master data and compute each sale as it arrives."""
     job = StreamJob(spark, "enrich", data_dir, output_dir, pace)
-    transactions = job.stream("sales_transactions")
-    enriched = enrich(transactions, job.catalogue(), job.join_from("sales_transactions"))
-    return job.append_to("enriched_transactions", enriched)
+    transactions, catalogue = job.stream("sales_transactions"), job.catalogue()
+    join = job.join_from("sales_transactions")
+    return job.append_to("enriched_transactions", lambda: enrich(transactions, catalogue, join))
 
 
 def stream_outlier_alerts(
@@ -51,12 +51,15 @@ def stream_outlier_alerts(
     job = StreamJob(spark, "outlier_alerts", data_dir, output_dir, pace)
     prices = job.catalogue().select("product_id", "product_price")
     norms = prices.join(product_means(job.table("sales_fact")), "product_id")
-    feed = job.stream("transaction_feed")
-    valued = with_sale(feed, norms, join=job.join_from("transaction_feed"))
-    alerts = valued.where(is_outlier(factor)).select(
-        "message_id", "product_id", "received_at", "sale", "avg_sale"
-    )
-    return job.append_to("outlier_alerts", job.each_message_once(alerts))
+    feed, join = job.stream("transaction_feed"), job.join_from("transaction_feed")
+
+    def alerts() -> DataFrame:
+        outliers = with_sale(feed, norms, join=join).where(is_outlier(factor))
+        return job.each_message_once(
+            outliers.select("message_id", "product_id", "received_at", "sale", "avg_sale")
+        )
+
+    return job.append_to("outlier_alerts", alerts)
 
 
 def stream_late_master_data(
@@ -70,10 +73,10 @@ def stream_late_master_data(
     """
     job = StreamJob(spark, "late_master_data", data_dir, output_dir, pace)
     matcher = _LateMatcher(job)
-    messages = job.each_message_once(job.stream("transaction_feed", in_order_of="received_at"))
+    feed = job.stream("transaction_feed", in_order_of="received_at")
     updates = job.stream("master_updates", in_order_of="received_at")
     announced = updates.select("product_id", F.expr(_LANDED_AT).alias("landed_at"))
-    job.for_each_chunk(union_all([messages, announced]), matcher.take)
+    job.for_each_chunk(lambda: union_all([job.each_message_once(feed), announced]), matcher.take)
 
     statuses = {"matched": matcher.matched, "pending": matcher.pending}
     return union_all(

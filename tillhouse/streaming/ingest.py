@@ -54,4 +54,5 @@ def stream_deduplicate_feed(
 ) -> DataFrame:
     """Land an at-least-once feed of order lines so that each message is stored exactly once."""
     job = StreamJob(spark, "deduplicate_feed", data_dir, output_dir, pace)
-    return job.append_to("landed_messages", job.each_message_once(job.stream("transaction_feed")))
+    feed = job.stream("transaction_feed")
+    return job.append_to("landed_messages", lambda: job.each_message_once(feed))

@@ -46,10 +46,14 @@ def stream_hourly_store_sales(
         hours.upsert(number, hourly)
 
     join = job.join_from("transaction_feed")
-    valued = with_sale(job.each_message_once(messages), prices, join=join)
     hour_start = start_of_hour(F.col("ordered_at")).alias("hour_start")
     is_late = (_delay() > LATE_AFTER_MICROS).alias("is_late")
-    job.for_each_chunk(valued.select("store_id", hour_start, is_late, "sale"), add)
+
+    def valued() -> DataFrame:
+        sales = with_sale(job.each_message_once(messages), prices, join=join)
+        return sales.select("store_id", hour_start, is_late, "sale")
+
+    job.for_each_chunk(valued, add)
     return hours.read()
 
 
@@ -61,17 +65,16 @@ def stream_arrival_rates(
     deliveries = job.stream("transaction_feed").select(
         start_of_minute(F.col("received_at")).alias("minute"), "message_id", _delay().alias("delay")
     )
-    # Every delivery comes through once without its id, and every first delivery once more with it.
-    minutes = (
-        union_all([deliveries.select("minute"), job.each_message_once(deliveries)])
-        .groupBy("minute")
-        .agg(
+
+    def minutes() -> DataFrame:
+        # Every delivery comes through once without its id, and every first one once more with it.
+        both = union_all([deliveries.select("minute"), job.each_message_once(deliveries)])
+        return both.groupBy("minute").agg(
             F.count_if(~filled("message_id")).alias("deliveries"),
             F.count("message_id").alias("messages"),
             F.count_if(F.col("delay") > LATE_AFTER_MICROS).alias("late_messages"),
             F.max("delay").alias("max_delay_micros"),
         )
-    )
 
     def by_hour(all_minutes: DataFrame) -> DataFrame:
         return all_minutes.groupBy(start_of_hour(F.col("minute")).alias("hour_start")).agg(

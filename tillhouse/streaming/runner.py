@@ -8,35 +8,38 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.operators.enrichment import Join
 from tillhouse.operators.joins import (
     SALT,
-    SALTS_PER_PARTITION,
     fits_broadcast,
-    hot_keys,
     kept_in_place,
     with_every_salt,
     with_salt,
 )
 from tillhouse.operators.master import product_catalogue
 from tillhouse.schemas import TABLES
-from tillhouse.session import is_local, shuffle_partitions
+from tillhouse.session import is_local
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize, output_location
 from tillhouse.sources.tables import read_table, table_location
+from tillhouse.streaming.skew import ROWS_WORTH_A_TASK, KeyProfile
+
+# A stream, or a function that builds it. Only a function can be built anew for other hot keys.
+Plan = DataFrame | Callable[[], DataFrame]
 
 _CHUNKS_PER_BACKLOG = 3
 _MOST_FILES_PER_CHUNK = 1000
-_ROWS_WORTH_A_TASK = 20_000
 _MOST_ROWS_PER_PIECE = 5_000_000
 _SECONDS_BETWEEN_UPKEEPS = 2
+_SECONDS_BETWEEN_PROFILES = 60
 
 # Notes which version of a file its pieces were cut from, once they are all written.
 _CUT_FROM = "_CUT_FROM"
@@ -58,7 +61,11 @@ class Pace:
 
 
 class StreamJob:
-    """The locations and settings of one streaming job. Progress is saved below the output."""
+    """The locations and settings of one streaming job. Progress is saved below the output.
+
+    A job with an interval samples the new files once a minute. If a key has turned hot, it stops
+    its query, builds the plan for the new hot keys and resumes from its checkpoint.
+    """
 
     def __init__(
         self,
@@ -76,6 +83,8 @@ class StreamJob:
         default_progress = self.output / "progress" / name
         self.progress = Location(spark, str(progress_dir)) if progress_dir else default_progress
         self._after_run = ExitStack()
+        self._profiles: dict[tuple[str, str], KeyProfile] = {}
+        self._watched: set[KeyProfile] = set()
 
     def table(self, name: str) -> DataFrame:
         """Return an input table as it is right now."""
@@ -96,17 +105,21 @@ class StreamJob:
         """Return a ``lookup`` for the stream ``streamed`` that prepares its table once per run.
 
         A table too large to broadcast is kept partitioned and sorted, so only the chunks are ever
-        shuffled. Hot keys are taken from the rows that have landed so far.
+        shuffled. The lookup serves one table: a plan that is built anew gets the same copy of it.
         """
+        stored = None
 
         def join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-            table = materialize(table)
-            if fits_broadcast(table):
-                return rows.join(F.broadcast(table), key, how)
-            hot = hot_keys(self.table(streamed), key)
-            prepared = kept_in_place(with_every_salt(table, key, hot), key)
+            nonlocal stored
+            if stored is None:
+                stored = materialize(table)
+            if fits_broadcast(stored):
+                return rows.join(F.broadcast(stored), key, how)
+            profile = self._profile(streamed, F.col(key))
+            self._watched.add(profile)
+            prepared = kept_in_place(with_every_salt(stored, key, profile.salts), key)
             copies = self._after_run.enter_context(prepared)
-            return with_salt(rows, key, hot).join(copies, [key, SALT], how).drop(SALT)
+            return with_salt(rows, key, profile.salts).join(copies, [key, SALT], how).drop(SALT)
 
         return join
 
@@ -116,11 +129,11 @@ class StreamJob:
         On a stream, ``dropDuplicates`` shuffles every copy. So if one key crowds what has landed,
         its copies are first thinned out where they are read.
         """
-        landed = self.table(streamed)
-        hot = hot_keys(landed.select(F.xxhash64(*keys).alias("key")), "key")
-        share = max(hot.values(), default=0) / SALTS_PER_PARTITION / shuffle_partitions(self.spark)
-        if share and share * landed.count() >= _ROWS_WORTH_A_TASK:
+        profile = self._profile(streamed, F.xxhash64(*keys))
+        if profile.is_crowded():
             rows = _thin_copies(rows, list(keys))
+        else:
+            self._watched.add(profile)
         return rows.dropDuplicates(list(keys))
 
     def each_message_once(self, rows: DataFrame) -> DataFrame:
@@ -157,15 +170,15 @@ class StreamJob:
             raise ValueError(f"{source.path} has changed. A table that grows must be a folder.")
         return pieces
 
-    def append_to(self, table: str, rows: DataFrame) -> DataFrame:
+    def append_to(self, table: str, rows: Plan) -> DataFrame:
         """Run the stream ``rows`` into an output table, exactly once, and return that table."""
         path = (self.output / f"{table}.parquet").path
-        self._run(rows.writeStream.format("parquet").option("path", path))
-        return self.spark.read.schema(rows.schema).parquet(path)
+        written = self._run(rows, lambda writer: writer.format("parquet").option("path", path))
+        return self.spark.read.schema(written.schema).parquet(path)
 
     def for_each_chunk(
         self,
-        rows: DataFrame,
+        rows: Plan,
         write: Callable[[int, DataFrame], object],
         mode: str = "append",
         upkeep: Callable[[], object] = lambda: None,
@@ -184,7 +197,7 @@ class StreamJob:
             with turn:
                 upkeep()
 
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(handle), keep_up)
+        self._run(rows, lambda writer: writer.outputMode(mode).foreachBatch(handle), keep_up)
 
     def _default_files_per_chunk(self, table: str, landing: Location) -> int:
         files = len(self.spark.read.schema(TABLES[table]).parquet(landing.path).inputFiles())
@@ -192,16 +205,44 @@ class StreamJob:
             return _MOST_FILES_PER_CHUNK
         return min(math.ceil(files / _CHUNKS_PER_BACKLOG), _MOST_FILES_PER_CHUNK)
 
-    def _run(self, writer: DataStreamWriter, upkeep: Callable[[], object] = lambda: None) -> None:
+    def _profile(self, streamed: str, key: Column) -> KeyProfile:
+        name = (streamed, str(key))
+        if name not in self._profiles:
+            self._profiles[name] = KeyProfile(partial(self.table, streamed), key)
+        return self._profiles[name]
+
+    def _run(
+        self,
+        plan: Plan,
+        sink: Callable[[DataStreamWriter], DataStreamWriter],
+        upkeep: Callable[[], object] = lambda: None,
+    ) -> DataFrame:
+        """Run ``plan`` into ``sink`` until it ends, and return the stream that ran last."""
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", (self.progress / "checkpoint").path)
-        with self._after_run:
-            with _default_settings(self.spark, _state_settings(self.spark)):
-                query = writer.trigger(**trigger).start()
-            self._after_run.callback(query.stop)
-            while not query.awaitTermination(_SECONDS_BETWEEN_UPKEEPS):
-                upkeep()
+        checkpoint = (self.progress / "checkpoint").path
+        while True:
+            with self._after_run:
+                self._watched.clear()
+                rows = plan if isinstance(plan, DataFrame) else plan()
+                writer = sink(rows.writeStream).option("checkpointLocation", checkpoint)
+                with _default_settings(self.spark, _state_settings(self.spark)):
+                    query = writer.trigger(**trigger).start()
+                self._after_run.callback(query.stop)
+                if self._runs_to_its_end(query, upkeep):
+                    return rows
+
+    def _runs_to_its_end(self, query: StreamingQuery, upkeep: Callable[[], object]) -> bool:
+        """Wait for ``query`` to end, or return False as soon as its hot keys are outdated."""
+        profiled_at = time.monotonic()
+        while not query.awaitTermination(_SECONDS_BETWEEN_UPKEEPS):
+            upkeep()
+            if self.pace.interval and time.monotonic() - profiled_at >= _SECONDS_BETWEEN_PROFILES:
+                outdated = [profile for profile in self._watched if profile.refresh()]
+                if outdated and query.isActive:
+                    return False
+                profiled_at = time.monotonic()
+        return True
 
 
 def _thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -219,7 +260,7 @@ def _thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _cut_into_pieces(rows: DataFrame, folder: Location, in_order_of: str | None) -> None:
     """Write ``rows`` as enough files for several chunks that each keep all cores busy."""
     count, cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
-    per_chunk = min(math.ceil(count / _CHUNKS_PER_BACKLOG / _ROWS_WORTH_A_TASK), cores)
+    per_chunk = min(math.ceil(count / _CHUNKS_PER_BACKLOG / ROWS_WORTH_A_TASK), cores)
     pieces = max(_CHUNKS_PER_BACKLOG * per_chunk, count // _MOST_ROWS_PER_PIECE)
     if in_order_of:
         rows.repartitionByRange(pieces, in_order_of).write.parquet(folder.path)

@@ -93,7 +93,7 @@ def stream_customer_sessions(
 
     feed = job.stream("transaction_feed").where(filled("customer_id", "ordered_at"))
     messages = feed.select("message_id", "customer_id", "ordered_at", "order_id", "quantity")
-    job.for_each_chunk(job.each_message_once(messages), update)
+    job.for_each_chunk(lambda: job.each_message_once(messages), update)
     return sessions.read().where(filled("session_end")).select(*_SESSIONS.names)
 
 

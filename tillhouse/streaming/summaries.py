@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,11 @@ def stream_supplier_performance(
 ) -> DataFrame:
     """Keep monthly sales per supplier current. A late row corrects its own month, however old."""
     job = StreamJob(spark, "supplier_performance", data_dir, output_dir, pace)
-    months = supplier_months(_loadable_stream(job))
+    sales = _loadable_stream(job)
+    schema = supplier_months(sales()).schema
     # Suppliers times months doesn't grow with sales, so the summary is written whole each time.
-    summary = BatchTable(job.output / "supplier_months.parquet", months.schema)
-    job.for_each_chunk(months, summary.replace, mode="complete")
+    summary = BatchTable(job.output / "supplier_months.parquet", schema)
+    job.for_each_chunk(lambda: supplier_months(sales()), summary.replace, mode="complete")
     return summary.read()
 
 
@@ -56,7 +59,8 @@ def stream_store_analysis(
         measures = [F.count("*").alias("streamed_lines"), total("sale").alias("store_total")]
         totals.upsert(number, sales.groupBy(*keys).agg(*measures))
 
-    job.for_each_chunk(_loadable_stream(job).where(filled("store_id")).select(*keys, "sale"), add)
+    lines = _loadable_stream(job)
+    job.for_each_chunk(lambda: lines().where(filled("store_id")).select(*keys, "sale"), add)
     return totals.read()
 
 
@@ -79,17 +83,17 @@ def stream_top_customers(
     ``reserve`` behind them. All totals are read again only once returns have used that reserve up.
     """
     job = StreamJob(spark, "top_customers", data_dir, output_dir, pace)
-    sales = _loadable_stream(job).where(filled("customer_id") & (F.year("order_date") == year))
-    purchase = ["customer_id", "product_id"]
-    first_purchases = job.each_once(sales.select(*purchase), "sales_transactions", purchase)
-    customers = (
-        union_all([sales.select("customer_id", "sale"), first_purchases])
-        .groupBy("customer_id")
-        .agg(
+    lines, purchase = _loadable_stream(job), ["customer_id", "product_id"]
+
+    def customers() -> DataFrame:
+        sales = lines().where(filled("customer_id") & (F.year("order_date") == year))
+        first_purchases = job.each_once(sales.select(*purchase), "sales_transactions", purchase)
+        both = union_all([sales.select("customer_id", "sale"), first_purchases])
+        return both.groupBy("customer_id").agg(
             F.count("product_id").alias("unique_products_purchased"),
             total("sale").alias("total_sales"),
         )
-    )
+
     totals = KeyedTable(
         job.output / "customer_totals.parquet", _CUSTOMER_TOTALS, ["customer_id"], _CHUNKS_PER_FOLD
     )
@@ -120,7 +124,8 @@ def _still_ahead(leaders: DataFrame, changed: DataFrame) -> DataFrame:
     return current.where(standing >= leaders.agg(F.min(standing)).scalar())
 
 
-def _loadable_stream(job: StreamJob) -> DataFrame:
+def _loadable_stream(job: StreamJob) -> Callable[[], DataFrame]:
     transactions = job.stream("sales_transactions")
     catalogue = job.catalogue().select("product_id", "product_price", "store_id", "supplier_id")
-    return loadable(transactions, catalogue, job.join_from("sales_transactions"))
+    join = job.join_from("sales_transactions")
+    return lambda: loadable(transactions, catalogue, join)
