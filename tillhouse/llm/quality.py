@@ -165,16 +165,24 @@ def _signals(text: Column, insults: tuple[str, ...]) -> Column:
 
 
 def _windows(tokens: Column, width: int) -> Column:
-    """Return the text of every run of ``width`` words, a power of two, by joining its halves."""
+    """Hash every run of ``width`` words, a power of two, by combining the hashes of its halves.
+
+    Each word's hash ends up shifted by its distance from the end of the run. Two different runs of
+    eight words thus collide once in 2 ** 57 times at most.
+    """
     if width == 1:
-        return tokens
+        return F.transform(tokens, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def combined(first: Column, second: Column) -> Column:
+        return F.shiftleft(first, half).bitwiseXOR(second)
 
     def joined(halves: Column) -> Column:
-        count = F.greatest(F.size(halves) - width // 2, F.lit(0))
-        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count)
-        return F.zip_with(firsts, seconds, lambda left, right: F.concat(left, F.lit(" "), right))
+        count = F.greatest(F.size(halves) - half, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, half + 1, count)
+        return F.zip_with(firsts, seconds, combined)
 
-    return bind(_windows(tokens, width // 2), joined)
+    return bind(_windows(tokens, half), joined)
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -182,7 +190,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry["text"].isin(*[F.get(ordered, place + step)["text"] for step in (-1, 1)])
+            return entry["hash"].isin(*[F.get(ordered, place + step)["hash"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -192,6 +200,6 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    entries = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
+    entries = F.transform(windows, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
     count = bind(bind(F.sort_array(entries), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
