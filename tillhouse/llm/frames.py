@@ -8,13 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import estimated_bytes, lookup
 from tillhouse.sources.scratch import Scratch
 
 KEY = "key"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_BYTES_WORTH_A_TASK = 1 << 20
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
@@ -32,6 +34,17 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
         spark.conf.set(_FREE_SHUFFLES, earlier)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table that is one small file over the cores, ahead of work that costs much per row.
+
+    Such a file is mostly one row group, which one task would read. Other tables aren't shuffled.
+    """
+    spark, size = table.sparkSession, estimated_bytes(table)
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    is_one_split = size <= spark._jconf.filesMaxPartitionBytes() and len(table.inputFiles()) == 1
+    return table.repartition(tasks) if is_one_split and tasks > 1 else table
+
+
 def document_key(*content: str) -> Column:
     """Identify a row by ``doc_id`` and its ``content`` columns, as ids may be null or repeated."""
     digest = F.xxhash64(*content, *map(F.isnull, content))

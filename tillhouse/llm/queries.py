@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.llm.decontamination import flag_contamination
 from tillhouse.llm.expressions import fold
+from tillhouse.llm.frames import spread
 from tillhouse.llm.jaccard_join import Similarity, jaccard_join
 from tillhouse.llm.language_id import identify_languages, train_language_network
 from tillhouse.llm.language_model import score_documents, train_ngram_model
@@ -47,7 +48,7 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Count each document's tokens, to size a corpus and budget a training run."""
-    counted = count_tokens(read_corpus(spark, data_dir), load_pieces(model_file))
+    counted = count_tokens(spread(read_corpus(spark, data_dir)), load_pieces(model_file))
     return counted.select("doc_id", "n_pretokens", "n_tokens", "log_prob")
 
 
@@ -89,7 +90,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document and judge it by the quality rules, with its source as its host."""
     signals = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repetitive"]))
-    return judge_quality(read_corpus(spark, data_dir)).select(
+    return judge_quality(spread(read_corpus(spark, data_dir))).select(
         "doc_id",
         *signals,
         base_failed.alias("base_failed"),
@@ -119,7 +120,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     held_out = fold(F.col("doc_id")).eqNullSafe(1)
     model = train_ngram_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    return score_documents(spread(docs), model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -134,5 +135,5 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, learning from the labels of four fifths of them."""
     docs = read_corpus(spark, data_dir)
     held_out = fold(F.col("doc_id")).eqNullSafe(0)
-    predicted = identify_languages(docs, train_language_network(docs.where(~held_out)))
+    predicted = identify_languages(spread(docs), train_language_network(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
