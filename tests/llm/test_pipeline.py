@@ -13,10 +13,11 @@ from tillhouse.sources.scratch import materialize
 ITEM, FOOTER = prose(100, 30), prose(101, 60)
 ONE_LINE = prose(3, 200, per_line=200)
 
-CLEAN = {1: prose(1, 80), 2: f"{prose(2, 80)}\n{FOOTER}", 3: ONE_LINE}
+# The insults are made up for the test. One listed word is tolerated, and two are not.
+CLEAN = {1: prose(1, 80), 2: f"{prose(2, 80)}\n{FOOTER}", 3: ONE_LINE, 4: prose(4, 80) + " trash"}
 PLANTED = {
     10: "too short",
-    11: prose(11, 80) + " idiot",
+    11: prose(11, 80) + " stupid idiot",
     20: CLEAN[1],
     21: f"{prose(21, 80)}\n{FOOTER}",
     30: ONE_LINE + " and a little more",
