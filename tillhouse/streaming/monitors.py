@@ -86,7 +86,7 @@ def stream_arrival_rates(
         )
 
     # The minutes are bounded by the clock, not by the feed, so all hours are written each time.
-    rates = BatchTable(job.output / "arrival_rates.parquet", by_hour(minutes).schema)
+    rates = BatchTable(job.output / "arrival_rates.parquet", by_hour(minutes()).schema)
 
     def publish(number: int, all_minutes: DataFrame) -> None:
         rates.replace(number, by_hour(all_minutes))
