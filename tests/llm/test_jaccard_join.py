@@ -12,6 +12,7 @@ import pytest
 
 from tests.llm.corpus import assert_extras_kept, documents, odd_rows, prose, words_of
 from tests.support import NO_BROADCAST, in_order, rows_of, settings
+from tillhouse.llm import packed
 from tillhouse.llm.candidate_cells import verify_cells
 from tillhouse.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from tillhouse.llm.prefix_signatures import prefix_signatures
@@ -72,6 +73,14 @@ def test_components_and_links_are_exact(spark, similarity):
     assert rows_of(joined) == brute_force(rows, similarity)
 
 
+def test_links_stay_exact_when_shingles_are_counted_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(packed, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(packed, "MAX_FAN", 3)
+    rows = edited_families()
+    assert packed.Route.for_text(sum(len(text) for _, text in rows)) == packed.Route(3, 2)
+    assert rows_of(jaccard_join(documents(spark, rows))) == brute_force(rows, Similarity())
+
+
 def test_one_row_of_each_component_stays(spark):
     rows, similarity = edited_families() + odd_rows(), Similarity(3, block_tokens=1600)
     kept = drop_near_duplicates(documents(spark, rows, clashing=True), similarity)

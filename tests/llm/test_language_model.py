@@ -70,6 +70,20 @@ def test_scores_follow_exact_counts_with_and_without_a_broadcast(spark, monkeypa
     assert rows_of(score_documents(docs, model, max_broadcast_bytes=0)) == scored
 
 
+def test_relays_and_copies_of_the_parts_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(packed, "SHARD_BYTES", 1500)
+    training = [(n, chained(n)) for n in range(48)]
+    docs = documents(spark, [(n, chained(n)) for n in range(100)] + [(100, None), (101, "new w1")])
+    direct = train_ngram_model(documents(spark, training))
+    monkeypatch.setattr(packed, "MAX_FAN", 2)
+    relayed = train_ngram_model(documents(spark, training).repartition(5))
+    assert (direct.route, relayed.route) == (packed.Route(8, 1), packed.Route(2, 3))
+
+    assert rows_of(relayed.parts) == rows_of(direct.parts)
+    scored = score_documents(docs, relayed, max_broadcast_bytes=0)
+    assert rows_of(scored) == rows_of(score_documents(docs, direct))
+
+
 def test_held_out_text_scores_far_above_its_own_words_shuffled(spark):
     model = train_ngram_model(documents(spark, [(n, chained(n)) for n in range(100)]))
     shuffled = " ".join(random.Random(0).sample(words_of(chained(100)), 60))

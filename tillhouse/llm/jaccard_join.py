@@ -34,12 +34,13 @@ from tillhouse.llm.frames import KEY, document_key, one_per_key, restored, works
 from tillhouse.llm.packed import (
     PART,
     SHARD,
+    Route,
     answered,
     by_shard,
     collapsed,
+    distinct_keys,
     scattered,
     scattered_schema,
-    shard_count,
     totals_by_key,
     unpacked,
 )
@@ -112,8 +113,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
     )
     with workspace(docs.sparkSession) as scratch:
         roster = scratch.store(texts.withColumn("bytes", F.octet_length("text")).drop("text"))
-        shards = shard_count(roster.agg(F.sum("bytes")).first()[0])
-        sets = scratch.store(_signed_sets(texts, similarity, shards))
+        route = Route.for_text(roster.agg(F.sum("bytes")).first()[0])
+        sets = scratch.store(_signed_sets(texts, similarity, route))
         weak = is_weak(similarity.threshold)
         candidates = sets.where(F.size("signatures") > 0).withColumn("weak", weak)
         members = candidates.drop("signatures").join(cell_members(candidates, scratch), "text_id")
@@ -187,32 +188,49 @@ def _components(findings: DataFrame) -> DataFrame:
     return connected_components(links).toDF("text_id", "root")
 
 
-def _signed_sets(texts: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
+def _signed_sets(texts: DataFrame, similarity: Similarity, route: Route) -> DataFrame:
     """Describe each distinct text. One that may link has its ``shared`` shingles and signatures."""
 
+    def send(shingles: np.ndarray, counts: np.ndarray, parts: int, sender: int) -> pa.Table:
+        # Within a part, 32 bits serve for counting: a collision only overstates a frequency.
+        keys = shingles.astype(np.uint32) if parts == route.parts else shingles
+        return scattered(shingles, parts, sender, keys=keys, counts=counts)
+
     def ask(shard: pa.Table) -> pa.Table:
         distinct = collapsed(shard, "text_id")
         shingles, sets = _shingle_sets(distinct["text"].combine_chunks(), similarity.width)
         counts = np.bincount(sets.values, minlength=len(shingles)).astype(np.uint32)
-        # Within a part, 32 bits serve for counting: a collision only overstates a frequency.
-        keys = shingles.astype(np.uint32)
-        return scattered(shingles, shards, shard[SHARD][0].as_py(), keys=keys, counts=counts)
+        return send(shingles, counts, route.fan, shard[SHARD][0].as_py())
+
+    def forward(questions: pa.Table, parts: int, sender: int) -> pa.Table:
+        shingles, totals, _ = totals_by_key(questions)
+        return send(shingles, totals, parts, sender)
 
     def answer(questions: pa.Table) -> pa.Table:
-        keys, counts = (unpacked(questions[name], np.uint32) for name in ("keys", "counts"))
-        _, totals, index = totals_by_key(keys, counts)
+        _, totals, index = totals_by_key(questions)
         return answered(questions, levels=np.frexp(totals)[1].astype(np.uint8)[index])
 
+    def answer_at_parts(questions: DataFrame) -> DataFrame:
+        return questions.groupBy(PART).applyInArrow(answer, scattered_schema("levels"))
+
+    def pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+        _, index = distinct_keys(questions)
+        return answered(questions, levels=_levels(answers)[index])
+
     def sign(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = unpacked(answers.sort_by(PART)["levels"], np.uint8)
-        return _signed(collapsed(shard, "text_id"), levels, similarity)
+        return _signed(collapsed(shard, "text_id"), _levels(answers), similarity)
 
-    dealt = by_shard(texts.select("text_id", "text"), "text_id", shards)
+    dealt = by_shard(texts.select("text_id", "text"), "text_id", route.parts)
     questions = dealt.applyInArrow(ask, scattered_schema("keys", "counts"))
-    answers = questions.groupBy(PART).applyInArrow(answer, scattered_schema("levels"))
+    answers = route.ask(questions, forward, answer_at_parts, pass_back)
     return dealt.cogroup(answers.groupBy(SHARD)).applyInArrow(sign, from_arrow_schema(_SETS))
 
 
+def _levels(answers: pa.Table) -> np.ndarray:
+    """Return the bit length of each shingle's frequency, in the order of the shingles."""
+    return unpacked(answers.sort_by(PART)["levels"], np.uint8)
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, Ragged]:
     """Return the sorted hashes of all shingles, and each text's set as indexes into them."""
     words = hashed_words(texts)

@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,8 +29,10 @@ from tillhouse.llm.packed import (
     PART,
     SHARD,
     SHARD_BYTES,
+    Route,
     answered,
     by_shard,
+    distinct_keys,
     packed,
     part_of,
     scattered,
@@ -56,15 +59,20 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model: a table of ``n_parts`` parts at most, and the totals over all of them."""
+    """A trained model: a table of parts, the route to them, and the totals over all of them."""
 
     parts: DataFrame
-    n_parts: int
+    route: Route
     order: int
     tokens: int
     vocabulary: int
     size_bytes: int
 
+    @property
+    def n_parts(self) -> int:
+        """The number of parts. Those without a key have no row."""
+        return self.route.parts
+
 
 def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     """Count all n-grams of up to ``order`` tokens in all texts, repeated rows included.
@@ -72,22 +80,29 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     The tokens of a text are its words with A to Z lower-cased, and one end mark. A null text is an
     empty one. The end mark is also the context of a text's first token.
     """
-    n_parts = shard_count(_text_bytes(docs))
+    route = Route.for_text(_text_bytes(docs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A whole task is one sender, so a second attempt sends each key the same way.
+        sender = TaskContext.get().partitionId() * route.fan % route.parts
         for batch in batches:
             for piece in pieces(batch["text"], SHARD_BYTES):
                 grams = _Ngrams.of(batch["text"][piece], order)
                 keys, counts = np.unique(grams.keys[grams.valid], return_counts=True)
-                rows = scattered(keys, n_parts, 0, keys=keys, counts=counts.astype(np.uint32))
-                yield from rows.to_batches()
+                counts = counts.astype(np.uint32)
+                yield from scattered(keys, route.fan, sender, keys=keys, counts=counts).to_batches()
+
+    def forward(rows: pa.Table, parts: int, sender: int) -> pa.Table:
+        keys, counts, _ = totals_by_key(rows)
+        return scattered(keys, parts, sender, keys=keys, counts=counts)
 
     with workspace(docs.sparkSession):
         counted = docs.select("text").mapInArrow(count, scattered_schema("keys", "counts"))
-        parts = materialize(counted.groupBy(PART).applyInArrow(_built_part, _PART_SCHEMA))
+        at_parts = route.deliver(counted, forward).groupBy(PART)
+        parts = materialize(at_parts.applyInArrow(_built_part, _PART_SCHEMA))
     sums = [F.sum("tokens"), F.sum(F.length("words")), F.sum(F.length("bits"))]
     tokens, word_bytes, filter_bytes = (total or 0 for total in parts.agg(*sums).first())
-    return NgramModel(parts, n_parts, order, tokens, word_bytes // 8, 2 * word_bytes + filter_bytes)
+    return NgramModel(parts, route, order, tokens, word_bytes // 8, 2 * word_bytes + filter_bytes)
 
 
 def score_documents(
@@ -191,9 +206,7 @@ def _text_bytes(docs: DataFrame) -> int | None:
 
 
 def _built_part(rows: pa.Table) -> pa.Table:
-    keys, counts, _ = totals_by_key(
-        unpacked(rows["keys"], np.uint64), unpacked(rows["counts"], np.uint32)
-    )
+    keys, counts, _ = totals_by_key(rows)
     levels = np.frexp(counts)[1]
     bits = np.zeros(int(levels.sum()) * _BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, int(levels.max()) + 1):
@@ -250,33 +263,62 @@ def _scored_in_place(texts: DataFrame, model: NgramModel, schema: StructType) ->
 
 def _scored_by_exchange(texts: DataFrame, model: NgramModel, schema: StructType) -> DataFrame:
     """Have each shard of the texts ask the parts about its distinct n-grams."""
-    order, n_parts, mass = model.order, model.n_parts, _smoothed_mass(model)
+    order, route, mass = model.order, model.route, _smoothed_mass(model)
+    shards = shard_count(_text_bytes(texts))
 
     def ask(shard: pa.Table) -> pa.Table:
         grams = _Ngrams.of(shard["text"].combine_chunks(), order)
         keys, _ = np.unique(grams.keys, return_counts=True)
-        return scattered(keys, n_parts, shard[SHARD][0].as_py(), keys=keys)
+        return scattered(keys, route.fan, shard[SHARD][0].as_py(), keys=keys)
+
+    def forward(questions: pa.Table, parts: int, sender: int) -> pa.Table:
+        keys, _ = distinct_keys(questions)
+        return scattered(keys, parts, sender, keys=keys)
 
     def answer(key: tuple, questions: pa.Table, stored: pa.Table) -> pa.Table:
         part, keys = _loaded(stored, 1, key[0].as_py()), unpacked(questions["keys"], np.uint64)
-        is_word = _is_word(keys)
-        words_asked = Ragged(keys, bounds_of(questions["size"].to_numpy())).sums(is_word)
-        exact = packed(part.exact_counts(keys[is_word]), words_asked)
-        return answered(questions, levels=part.levels(keys)).append_column("exact", exact)
+        return _answers(questions, keys, part.levels(keys), part.exact_counts(keys[_is_word(keys)]))
+
+    def answer_at_parts(questions: DataFrame) -> DataFrame:
+        # Scoring many times the training text takes as many copies of each part.
+        copies = F.lit(max(shards // route.parts, 1)).cast("long")
+        stored = model.parts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        asked = questions.withColumn("copy", F.col(SHARD) % copies)
+        at_parts = asked.groupBy(PART, "copy").cogroup(stored.groupBy(PART, "copy"))
+        return at_parts.applyInArrow(answer, scattered_schema("levels", "exact"))
+
+    def pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, index = distinct_keys(questions)
+        levels, exact = _read_answers(answers, keys)
+        asked = keys[index]
+        return _answers(questions, asked, levels[index], exact[index[_is_word(asked)]])
 
     def score(shard: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _Ngrams.of(shard["text"].combine_chunks(), order)
         keys, index = np.unique(grams.keys, return_inverse=True)
-        index, word_index = index.reshape(grams.keys.shape), np.cumsum(_is_word(keys)) - 1
-        answers = answers.sort_by(PART)
-        exact, levels = unpacked(answers["exact"], np.int64), unpacked(answers["levels"], np.uint8)
-        scores = grams.scores(exact[word_index[index[0]]], levels[index], mass)
+        index = index.reshape(grams.keys.shape)
+        levels, exact = _read_answers(answers, keys)
+        scores = grams.scores(exact[index[0]], levels[index], mass)
         each_copy = np.repeat(np.arange(len(shard)), shard["copies"].to_numpy())
         return pa.table({"doc_id": shard["doc_id"], **scores}).take(each_copy)
 
     identified = texts.withColumn("row_id", F.xxhash64(document_key("text")))
-    dealt = by_shard(identified, "row_id", shard_count(_text_bytes(texts)))
+    dealt = by_shard(identified, "row_id", shards)
     questions = dealt.applyInArrow(ask, scattered_schema("keys"))
-    at_parts = questions.groupBy(PART).cogroup(model.parts.groupBy(PART))
-    answers = at_parts.applyInArrow(answer, scattered_schema("levels", "exact"))
+    answers = route.ask(questions, forward, answer_at_parts, pass_back)
     return dealt.cogroup(answers.groupBy(SHARD)).applyInArrow(score, schema)
+
+
+def _answers(
+    questions: pa.Table, keys: np.ndarray, levels: np.ndarray, exact: np.ndarray
+) -> pa.Table:
+    """Pack the ``levels`` of all ``keys`` asked for, and the ``exact`` counts of the words."""
+    words_asked = Ragged(keys, bounds_of(questions["size"].to_numpy())).sums(_is_word(keys))
+    return answered(questions, levels=levels).append_column("exact", packed(exact, words_asked))
+
+
+def _read_answers(answers: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the level of each of the sorted ``keys``, and its exact count if it is a word."""
+    answers, exact = answers.sort_by(PART), np.zeros(len(keys), np.int64)
+    exact[_is_word(keys)] = unpacked(answers["exact"], np.int64)
+    return unpacked(answers["levels"], np.uint8), exact

@@ -1,14 +1,19 @@
 """Shuffling hashed keys as packed arrays, for counts that have an entry per word of the corpus.
 
 A row per key would cost many times the key's bytes. Instead a task sorts its distinct keys, cuts
-them into ranges, called parts, and emits one row per part. However frequent a key is, its part
-hears of it once per sender. Answers return in the order of the questions, so they needn't repeat
-the keys.
+them into ranges, called parts, and emits one row per part. Answers return in the order of the
+questions, so they needn't repeat the keys.
+
+With millions of shards and parts, such rows would hold one key each, and the part of a frequent key
+would hear from every shard. So the keys of a large corpus pass through relays. Each takes a wide
+range of keys from a bounded number of senders, merges equal keys, and cuts the range finer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +22,81 @@ from pyspark.sql import functions as F
 
 SHARD = "shard"
 PART = "part"
+_RELAY = "relay"
 
 # The amount of text that one group holds. Its keys, about one per word, fit a worker's memory.
 SHARD_BYTES = 4 << 20
 
+# The most senders that one group hears from. One hop then serves 32 GiB of text, and two 256 TiB.
+MAX_FAN = 8192
+
+# Merges the rows that a relay got, and scatters them over this many parts as this sender.
+Forward = Callable[[pa.Table, int, int], pa.Table]
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way from shards to parts: ``hops`` shuffles that each cut a range of keys ``fan`` ways.
+
+    Shards scatter their keys over ``fan`` ranges. With one hop, these are the parts themselves.
+    """
+
+    fan: int
+    hops: int
+
+    @classmethod
+    def for_text(cls, text_bytes: int | None) -> Route:
+        """Return the shortest route with enough parts for the keys of this much text."""
+        needed = shard_count(text_bytes)
+        hops = next(hops for hops in count(1) if MAX_FAN**hops >= needed)
+        return cls(next(fan for fan in count(1) if fan**hops >= needed), hops)
+
+    @property
+    def parts(self) -> int:
+        """The number of ranges after the last hop."""
+        return self.fan**self.hops
+
+    def deliver(self, rows: DataFrame, forward: Forward) -> DataFrame:
+        """Take ``scattered`` rows through the relays, and return those addressed to the parts."""
+        return self._legs(rows, forward)[-1]
+
+    def ask(
+        self,
+        questions: DataFrame,
+        forward: Forward,
+        answer: Callable[[DataFrame], DataFrame],
+        pass_back: Callable[[pa.Table, pa.Table], pa.Table],
+    ) -> DataFrame:
+        """Deliver ``questions``, have the parts ``answer``, and return the answers to the shards.
+
+        ``pass_back`` answers the questions that a relay got from the answers to those it sent.
+        """
+        *relayed, delivered = self._legs(questions, forward)
+        answers = answer(delivered)
+        for asked in reversed(relayed):
+            returning = answers.withColumn("range", F.expr(f"{PART} div {self.fan}"))
+            at_relays = self._by_relay(asked).cogroup(returning.groupBy(SHARD, "range"))
+            answers = at_relays.applyInArrow(pass_back, answers.schema)
+        return answers
+
+    def _legs(self, rows: DataFrame, forward: Forward) -> list[DataFrame]:
+        legs = [rows]
+        for hop in range(2, self.hops + 1):
+            legs.append(self._forwarded(legs[-1], forward, self.fan**hop))
+        return legs
+
+    def _forwarded(self, rows: DataFrame, forward: Forward, parts: int) -> DataFrame:
+        def relay(received: pa.Table) -> pa.Table:
+            return forward(received, parts, received[_RELAY][0].as_py())
+
+        return self._by_relay(rows).applyInArrow(relay, rows.schema)
+
+    def _by_relay(self, rows: DataFrame) -> GroupedData:
+        return rows.withColumn(_RELAY, F.expr(f"{SHARD} div {self.fan}")).groupBy(_RELAY, PART)
+
 
 def shard_count(text_bytes: int | None) -> int:
-    """Return how many shards this much text needs, and so how many parts its keys need."""
+    """Return how many shards this much text needs."""
     return (text_bytes or 0) // SHARD_BYTES + 1
 
 
@@ -86,9 +159,18 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def totals_by_key(
-    keys: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the sorted distinct keys, their summed counts, and where each of ``keys`` went."""
-    distinct, index = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(index, counts, len(distinct)).astype(np.int64), index
+def distinct_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted distinct ``keys`` of ``scattered`` rows, and where each key went."""
+    return np.unique(_per_key(rows, "keys"), return_inverse=True)
+
+
+def totals_by_key(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the sorted distinct ``keys``, their summed ``counts``, and where each key went."""
+    keys, index = distinct_keys(rows)
+    return keys, np.bincount(index, _per_key(rows, "counts"), len(keys)).astype(np.int64), index
+
+
+def _per_key(rows: pa.Table, column: str) -> np.ndarray:
+    """Unpack one unsigned number per key, in the width that its senders chose."""
+    data = unpacked(rows[column], np.uint8)
+    return data.view(f"u{len(data) // rows['size'].to_numpy().sum()}")
