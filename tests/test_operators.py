@@ -251,6 +251,18 @@ def test_more_hot_keys_than_fit_a_plan_are_all_salted(spark):
     assert joined == [(n, n % 100 * 2 if 0 < n % 100 < 90 else None) for n in range(20_000)]
 
 
+def test_the_hot_keys_of_several_columns_are_told_apart(spark):
+    rows = spark.range(6400).select(
+        "id",
+        F.when(F.col("id") % 2 == 0, F.col("id")).alias("half_null"),
+        F.when(F.col("id") % 4 == 0, "same").otherwise(F.col("id").cast("string")).alias("name"),
+        F.lit(7).alias("constant"),
+    )
+    expected = {"id": {}, "half_null": {None: 16}, "name": {"same": 8}, "constant": {7: 32}}
+    assert joins.hot_keys_by_column(rows, rows.columns) == expected
+    assert joins.hot_keys_by_column(rows.limit(0), ["id"]) == {"id": {}}
+
+
 def test_key_ranges_hold_every_key_and_little_else(spark):
     keys = [None, -(2**63), 5, 700_000, *range(1_000_000, 1_003_000), 2**63 - 1]
     ranges = key_ranges(numbers(spark, zip(keys), "key"), "key")["key"]

@@ -59,18 +59,30 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
 
     Their shares are estimated from a sample. That decides only where rows are joined, never which.
     """
-    fraction = min(max(_PROFILED_BYTES / max(estimated_bytes(rows), 1), _LEAST_PROFILED_SHARE), 1.0)
+    return hot_keys_by_column(rows, [key])[key]
+
+
+def hot_keys_by_column(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[Any, int]]:
+    """Find the ``hot_keys`` of several columns in one pass over ``rows``."""
+    hot = {key: {} for key in keys}
+    if not keys:
+        return hot
+    share = len(keys) * _PROFILED_BYTES / max(estimated_bytes(rows), 1)
+    column = F.coalesce(*[F.when(F.grouping(key) == 0, F.lit(key)) for key in keys])
     counts = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+        rows.select(*keys)
+        .sample(min(max(share, _LEAST_PROFILED_SHARE), 1.0), seed=0)
+        .groupingSets([[], *([key] for key in keys)], *keys)
+        .agg(F.count("*").alias("_rows"), column.alias("_column"))
     )
     all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    top = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(all_salts + 1).collect()
-    seen_often = [row for row in top[1:] if row["_rows"] >= _LEAST_SIGHTINGS]
-    needs = {row[key]: math.ceil(all_salts * row["_rows"] / top[0]["_rows"]) for row in seen_often}
-    return {value: salts for value, salts in needs.items() if salts > 1}
+    total_first = counts.orderBy(F.isnotnull("_column"), F.desc("_rows"))
+    top = total_first.limit(len(keys) * all_salts + 1).collect()
+    for row in top[1:]:
+        key, salts = row["_column"], math.ceil(all_salts * row["_rows"] / top[0]["_rows"])
+        if salts > 1 and row["_rows"] >= _LEAST_SIGHTINGS:
+            hot[key][row[key]] = salts
+    return hot
 
 
 def lookup(
@@ -80,19 +92,22 @@ def lookup(
     how: str = "inner",
     *,
     skew_of: DataFrame | None = None,
+    hot: Mapping[Any, int] | None = None,
     match_nulls: bool = False,
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that holds each ``key`` at most once ``within`` further keys.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, with the
-    rows of hot keys spread over all partitions. Hot keys are looked for in ``skew_of`` if given:
-    use it when ``rows`` are costly to compute. ``match_nulls`` lets null equal null.
+    rows of hot keys spread over all partitions. Unless the ``hot`` keys are given, they are looked
+    for in ``rows``, or in ``skew_of`` if ``rows`` are costly to compute. ``match_nulls`` lets null
+    equal null.
     """
     keys = [key, *within]
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
-    hot = hot_keys(rows if skew_of is None else skew_of, key)
+    if hot is None:
+        hot = hot_keys(rows if skew_of is None else skew_of, key)
     needed = table if match_nulls else narrowed(table, rows, keys)
     sides = with_salt(rows, key, hot), with_every_salt(needed, key, hot)
     return _join(*sides, [*keys, SALT], how, match_nulls).drop(SALT)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, hot_keys_by_column, lookup
 from tillhouse.schemas import DIMENSIONS, key_column
 from tillhouse.sources.tables import read_table
 
@@ -47,10 +47,13 @@ class Star:
 
     def flattened(self, *dimensions: str, how: str = "inner") -> DataFrame:
         """Return the fact with the attributes of ``dimensions``, and without its date id."""
+        needed = [name for name in dimensions if how != "left" or len(DIMENSIONS[name]) > 1]
+        tables = {key_column(name): self.table(name) for name in needed}
+        shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
         rows = self.fact()
-        for dimension in dimensions:
-            adds_nothing = how == "left" and len(DIMENSIONS[dimension]) == 1
-            rows = rows if adds_nothing else self.join(rows, dimension, how=how)
+        hot = hot_keys_by_column(rows.select(*shuffled), shuffled)
+        for key, table in tables.items():
+            rows = lookup(rows, table, key, how, hot=hot.get(key))
         described = [name for schema in DIMENSIONS.values() for name in schema.names]
         present = [name for name in described if name in rows.columns and name != "date_id"]
         return rows.select("transaction_id", *present, "sale")
