@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import filled
 from tillhouse.operators.baskets import pairs_and_products
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import (
+    SALT,
+    fits_broadcast,
+    hot_keys,
+    lookup,
+    union_all,
+    with_salt_by,
+)
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.ranking import top_per_key
-from tillhouse.session import run_together
+from tillhouse.session import partitions_for, run_together
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
@@ -46,26 +53,26 @@ def product_recommendations(
         on_days=F.col("order_date") < str(before),
     )
 
-    def purchases_and_favourites() -> tuple[DataFrame, DataFrame]:
+    def purchases_and_favourites() -> tuple[DataFrame, DataFrame, DataFrame, int]:
         counted = sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases"))
         stored = materialize(counted)
-        return stored, _general_favourites(stored, k)
+        buyers = materialize(stored.groupBy("product_id").count())
+        return stored, buyers, *_general_favourites(stored, buyers, k)
 
-    (bought, favourites), rules = run_together(
+    (bought, buyers, favourites, favourite_rows), rules = run_together(
         spark, [purchases_and_favourites, lambda: _learn_rules(sales, min_orders, min_confidence)]
     )
-    rule = F.struct("suggestion", "confidence")
-    per_product = materialize(rules.groupBy("product_id").agg(F.collect_list(rule).alias("rules")))
-    applied = lookup(bought, per_product, "product_id").select("*", F.inline("rules"))
-    suggested = applied.select(
-        "customer_id",
-        F.col("suggestion").alias("product_id"),
-        (F.col("purchases") * F.col("confidence")).alias("evidence"),
-    )
+    suggested, suggested_rows = _apply_rules(bought, buyers, rules)
+
+    # There are several candidates for each purchase, and few repeat. So they are shuffled just
+    # once, and scored and cut to k where they arrive. A very large customer is split by product.
+    partitions = partitions_for(spark, suggested_rows + favourite_rows + bought.count())
+    hot = hot_keys(bought.select("customer_id"), "customer_id", partitions)
     fallback = min_confidence / (F.min("popularity_rank") + 1)
     candidates = (
-        union_all([suggested, favourites, bought])
-        .groupBy("customer_id", "product_id")
+        with_salt_by(union_all([suggested, favourites, bought]), "customer_id", hot, "product_id")
+        .repartition(partitions, "customer_id", SALT)
+        .groupBy("customer_id", SALT, "product_id")
         .agg(
             F.coalesce(F.sum("evidence") / 1e6, fallback).alias("score"),
             F.count("purchases").alias("owned"),
@@ -73,7 +80,9 @@ def product_recommendations(
         .where(F.col("owned") == 0)
     )
     order = [F.desc("score"), "product_id"]
-    best = top_per_key(candidates, ["customer_id"], order, k, "recommendation_rank")
+    shortlists = top_per_key(candidates, ["customer_id", SALT], order, k, "recommendation_rank")
+    merged = shortlists.repartition(partitions_for(spark, favourite_rows), "customer_id")
+    best = top_per_key(merged, ["customer_id"], order, k, "recommendation_rank")
     return best.select("customer_id", "recommendation_rank", "product_id", "score")
 
 
@@ -98,20 +107,43 @@ def _learn_rules(sales: DataFrame, min_orders: int, min_confidence: float) -> Da
     return rules.select("product_id", "suggestion", F.ceil(confidence * 1e6).alias("confidence"))
 
 
-def _general_favourites(bought: DataFrame, k: int) -> DataFrame:
+def _apply_rules(bought: DataFrame, buyers: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
+    """Return a row of ``evidence`` for each rule that a purchase sets off, and their number."""
+    rule = F.struct("suggestion", "confidence")
+    per_product = materialize(rules.groupBy("product_id").agg(F.collect_list(rule).alias("rules")))
+    rows = _total(lookup(per_product, buyers, "product_id"), F.size("rules") * F.col("count"))
+    partitions = partitions_for(bought.sparkSession, rows + bought.count())
+    if fits_broadcast(per_product):
+        bought = bought.repartition(partitions, "customer_id", "product_id")
+    matched = lookup(bought, per_product, "product_id", partitions=partitions)
+    suggested = matched.select("*", F.inline("rules")).select(
+        "customer_id",
+        F.col("suggestion").alias("product_id"),
+        (F.col("purchases") * F.col("confidence")).alias("evidence"),
+    )
+    return suggested, rows
+
+
+def _general_favourites(bought: DataFrame, buyers: DataFrame, k: int) -> tuple[DataFrame, int]:
     """Offer each customer as many of the most popular products as they own, plus ``k``.
 
     That many are sure to include ``k`` new ones. They are dealt out in pages, so the long list of a
-    customer who owns nearly everything is shared among tasks.
+    customer who owns nearly everything is shared among tasks. Also returns how many offers that
+    makes at most.
     """
-    buyers = materialize(bought.groupBy("product_id").count())
     ranked = number_rows(buyers, [F.desc("count"), "product_id"], "popularity_rank").drop("count")
-    depths = bought.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
+    depths = materialize(bought.groupBy("customer_id").agg((F.count("*") + k).alias("depth")))
     first, depth = F.col("first"), F.col("depth")
     page_starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PAGE))
     pages = depths.withColumn("first", F.explode(page_starts))
     ranks = F.explode(F.sequence(first, F.least(first + _RANKS_PER_PAGE - 1, depth)))
-    wanted = pages.repartition("customer_id", "first").select(
+    rows = _total(depths, depth)
+    partitions = partitions_for(bought.sparkSession, rows)
+    wanted = pages.repartition(partitions, "customer_id", "first").select(
         "customer_id", ranks.alias("popularity_rank")
     )
-    return lookup(wanted, ranked, "popularity_rank")
+    return lookup(wanted, ranked, "popularity_rank", partitions=partitions), rows
+
+
+def _total(rows: DataFrame, value: Column) -> int:
+    return rows.agg(F.sum(value)).first()[0] or 0

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import top_per_key
-from tillhouse.session import run_together
+from tillhouse.session import partitions_for, run_together
 from tillhouse.sources.scratch import Scratch, materialize
 
 # The most products of one order that are paired within a row.
@@ -115,7 +115,7 @@ def _find_pairs(items: DataFrame, min_orders: int, block_size: int, scratch: Scr
     is_held = F.array_contains("held", F.col("order_id")).eqNullSafe(True)
     exposed = lookup(large, held_orders, "product_id", "left", within=["prefix"]).where(~is_held)
 
-    met = union_all([_pairs_within(_gather(small, _BASKET)), _pairs_by_block(exposed, block_size)])
+    met = union_all([_pairs_by_order(small), _pairs_by_block(exposed, block_size)])
     candidates = scratch.store(_count(met))
     probed = scratch.store(_probe(candidates, held_orders, large))
     totals = candidates.join(probed.groupBy(*_PAIR).count(), _PAIR, "left").select(
@@ -126,7 +126,7 @@ def _find_pairs(items: DataFrame, min_orders: int, block_size: int, scratch: Scr
 
 
 def _pairs_of_small_orders(items: DataFrame, min_orders: int) -> _Pairs:
-    occurrences = _pairs_within(_gather(items, _BASKET))
+    occurrences = _pairs_by_order(items)
     frequent = _count(occurrences).where(F.col("pair_orders") >= min_orders)
     return _Pairs(frequent, occurrences, had_large_orders=False)
 
@@ -145,6 +145,16 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
     return firsts.select(*_BASKET, "product_a", F.explode(later).alias("product_b"))
 
 
+def _pairs_by_order(items: DataFrame) -> DataFrame:
+    """Pair the products of small orders, in tasks that are sized by the pairs they will make."""
+    sizes, size = items.groupBy(*_BASKET).count(), F.col("count")
+    (lines_and_pairs,) = sizes.agg(F.sum(size * (size + 1) / 2)).first()
+    partitions = partitions_for(items.sparkSession, lines_and_pairs or 0)
+    # The prefix may be a constant. Partitioned by that, the rows would be shuffled again to group.
+    placed = items.withColumn("_place", F.hash(*_BASKET)).repartition(partitions, "_place")
+    return _pairs_within(_gather(placed, ["_place", *_BASKET]))
+
+
 def _pairs_by_block(items: DataFrame, block_size: int) -> DataFrame:
     """Pair what is left of large orders, in blocks, so that no task gets a whole order."""
     blocks = F.ceil(F.col("size") / block_size)
