@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, plan_of, rows_of, settings, write_tables
+from tests.support import NO_BROADCAST, assert_matches, plan_of, rows_of, settings, write_tables
 from tillhouse import session
 from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators.baskets import frequent_pairs
+from tillhouse.operators.cube import cube_with_distinct
+from tillhouse.reports.sales import sales_cube
 
 DAYS = [(1, dt.date(2019, 1, 1))]
 
@@ -53,3 +56,27 @@ def test_more_pairs_of_products_take_more_tasks(spark):
     lines = spark.range(10_000).select(number % 20, number).toDF("order_id", "product_id")
     counting, pairing = partition_counts(frequent_pairs(lines, 2))
     assert (counting, pairing) == (1, 3)
+
+
+def test_a_cube_of_more_rows_takes_more_tasks(spark):
+    number = F.col("id")
+    for count, tasks in [(1_000_000, 2), (3_000_000, 6)]:
+        rows = spark.range(count).withColumns({"a": number % 3, "b": number % 5, "value": F.lit(1)})
+        cube = cube_with_distinct(rows, ["a", "b"], ["value"], "id", "ids")
+        assert partition_counts(cube) == [1, 1, tasks]
+
+
+def test_a_cube_in_many_tasks_counts_a_huge_order_once(spark, tmp_path, monkeypatch):
+    orders = [[None, 0, n // 10][n % 3] for n in range(600)]
+    data_dir = write_tables(
+        tmp_path,
+        date_dimension=DAYS,
+        customer_dimension=[(0, "a", "Male"), (1, "b", "Female")],
+        sales_fact=[
+            (n, n % 2, order, n % 7, 1, n % 5, n % 11 or None, Decimal(n))
+            for n, order in enumerate(orders)
+        ],
+    )
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    with settings(spark, NO_BROADCAST):
+        assert_matches(sales_cube(spark, data_dir), data_dir, "sales_cube")

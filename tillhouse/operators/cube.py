@@ -7,11 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import hot_keys, union_all
+from tillhouse.session import partitions_for
+
 LEVEL = "grouping_level"
 
 
 def cube_with_distinct(
-    rows: DataFrame, keys: Sequence[str], sums: Sequence[str], counted: str, count_name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    counted: str,
+    count_name: str,
+    *,
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Total ``sums`` and count the distinct values of ``counted`` for every subset of ``keys``.
 
@@ -21,15 +30,28 @@ def cube_with_distinct(
     leaving a key out can only merge rows of one counted value, say one order, if the key varies
     within that order. So each order is rolled up over its varying keys alone, inside one task. The
     result is added up across orders, and the other keys are left out afterwards, by plain sums.
+
+    A task takes a bounded number of rows. They are counted, and sampled for very large orders, in
+    ``skew_of`` if ``rows`` are costly to compute.
     """
     bits = {key: 1 << (len(keys) - 1 - index) for index, key in enumerate(keys)}
     summed = [F.sum(name).alias(name) for name in sums]
     counts = F.sum(count_name).alias(count_name)
 
-    # However many rows an order has, it has at most one here per cell of the cube. Cells without an
-    # order add nothing to the count, so each stays apart, and none of its keys varies.
+    # Rolling up copies each row, about once per key if half of the keys vary.
+    orders = (rows if skew_of is None else skew_of).select(counted)
+    partitions = partitions_for(rows.sparkSession, orders.count() * len(keys))
+
+    # An order that would crowd its task is first summed to one row per cell of the cube.
+    rows = rows.select(counted, *keys, *sums)
+    if hot := hot_keys(orders, counted, partitions):
+        crowding = F.isnull(counted) | F.col(counted).isin(*(hot.keys() - {None}))
+        condensed = rows.where(crowding).groupBy(counted, *keys).agg(*summed)
+        rows = union_all([rows.where(~crowding), condensed])
+
+    # Cells without an order add nothing to the count, so each stays apart, and no key varies.
     apart = F.when(F.isnull(counted), F.xxhash64(*keys, *map(F.isnull, keys)))
-    cells = rows.groupBy(counted, *keys).agg(*summed).withColumn("_apart", apart)
+    cells = rows.withColumn("_apart", F.hash(counted, apart)).repartition(partitions, "_apart")
     together = Window.partitionBy(counted, "_apart")
 
     def varies(key: str) -> Column:

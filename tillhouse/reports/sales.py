@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import name_matches
 from tillhouse.operators.cube import LEVEL, cube_with_distinct
 from tillhouse.schemas import DIMENSIONS, TOTAL
+from tillhouse.session import partitions_for
 from tillhouse.warehouse.star import Star
 
 _CUBE_KEYS = ("store_id", "supplier_id", "gender", "sales_year")
@@ -68,12 +69,15 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = Star(spark, data_dir)
     sales = star.fact("date_id", "order_id", "customer_id", "store_id", "supplier_id", "sale")
+    partitions = partitions_for(spark, sales.count())
     for dimension in ("date_dimension", "customer_dimension"):
-        sales = star.join(sales, dimension, how="left")
+        sales = star.join(sales, dimension, how="left", partitions=partitions)
     # Whole cents add up several times faster than wide decimals, and just as exactly.
     cents = F.zeroifnull((F.col("sale") * 100).cast("long"))
     measures = {"line_count": F.lit(1), "cents": cents}
     rows = sales.withColumns({"sales_year": F.year("order_date"), **measures})
-    cube = cube_with_distinct(rows, _CUBE_KEYS, list(measures), "order_id", "order_count")
+    cube = cube_with_distinct(
+        rows, _CUBE_KEYS, list(measures), "order_id", "order_count", skew_of=star.fact("order_id")
+    )
     total_sales = (F.col("cents") * Decimal("0.01")).cast(TOTAL).alias("total_sales")
     return cube.select(LEVEL, *_CUBE_KEYS, "line_count", "order_count", total_sales)
