@@ -15,7 +15,9 @@ from tillhouse import session
 from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.cube import cube_with_distinct
-from tillhouse.reports.sales import sales_cube
+from tillhouse.reports.sales import sales_cube, star_join
+from tillhouse.schemas import DIMENSIONS
+from tillhouse.warehouse.star import Star
 
 DAYS = [(1, dt.date(2019, 1, 1))]
 
@@ -80,3 +82,54 @@ def test_a_cube_in_many_tasks_counts_a_huge_order_once(spark, tmp_path, monkeypa
     monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
     with settings(spark, NO_BROADCAST):
         assert_matches(sales_cube(spark, data_dir), data_dir, "sales_cube")
+
+
+@pytest.fixture
+def large_dimensions(spark, tmp_path):
+    """A warehouse of 20,000 sales whose orders, customers and products can't be broadcast."""
+    chance = random.Random(2)
+
+    def member() -> int | None:
+        return chance.randrange(100 if chance.random() < 0.9 else 3050) or None
+
+    members = [*range(3000), 5, 2500]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
+        yield write_tables(
+            tmp_path,
+            date_dimension=DAYS,
+            order_dimension=zip([*range(3990), 7]),
+            customer_dimension=[(n, f"customer {n}", None) for n in members],
+            product_dimension=[(n, f"product {n}", Decimal(n)) for n in members],
+            store_dimension=[(1, "store")],
+            supplier_dimension=[(1, "supplier")],
+            sales_fact=[(n, 1, n // 5 or None, member(), member(), 1, 1) for n in range(20_000)],
+        )
+
+
+def shuffled_facts(plan) -> int:
+    """Count the fact rows that the shuffles of an executed physical plan wrote."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_facts(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_facts(plan.plan())
+    below = sum(shuffled_facts(plan.children().apply(n)) for n in range(plan.children().size()))
+    if name == "Exchange" and "transaction_id" in list(plan.schema().fieldNames()):
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+def test_the_star_join_shuffles_only_the_sales_of_rare_members(spark, large_dimensions):
+    flat = star_join(spark, large_dimensions)
+    assert_matches(flat, large_dimensions, "star_join")
+    flat.collect()
+    assert 0 < shuffled_facts(flat._jdf.queryExecution().executedPlan()) < 5000
+
+
+def test_flattening_by_left_joins_keeps_null_and_unknown_members(spark, large_dimensions):
+    flat = Star(spark, large_dimensions).flattened(*DIMENSIONS, how="left")
+    sql = """SELECT transaction_id, customer_name, product_name FROM sales_fact
+             LEFT JOIN customer_dimension USING (customer_id)
+             LEFT JOIN product_dimension USING (product_id)"""
+    names = flat.select("transaction_id", "customer_name", "product_name")
+    assert_matches(names, large_dimensions, sql)
