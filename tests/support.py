@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -136,6 +137,23 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action`` and return how many rows its tasks read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first. They read nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 @contextmanager
 def opened_batches() -> Iterator[defaultdict[str, set[int]]]:
     """Collect, by table name, the numbers of the batches that are read within the block."""

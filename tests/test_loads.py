@@ -10,9 +10,22 @@ import pytest
 
 from tests import shop
 from tests.awkward import awkward_tables
-from tests.support import crash_before, in_order, opened_batches, plan_of, rows_of, write_tables
+from tests.support import (
+    NO_BROADCAST,
+    crash_before,
+    in_order,
+    opened_batches,
+    plan_of,
+    rows_of,
+    rows_read,
+    settings,
+    write_tables,
+)
+from tillhouse.operators.dimensions import MEMBER_DIMENSIONS, members
+from tillhouse.operators.enrichment import loadable
 from tillhouse.operators.master import product_catalogue
 from tillhouse.plans.dimensions import generate_calendar, merge_customer_dimension
+from tillhouse.plans.enrichment import read_sources
 from tillhouse.plans.layout import compact_warehouse
 from tillhouse.plans.loads import (
     incremental_load_warehouse,
@@ -254,3 +267,61 @@ def test_a_period_is_replaced_and_nothing_else(spark, tmp_path, shop_dir, out):
     assert after["pending_transactions"] == [unknown]
     assert [row[-1] for row in after["rejected_transactions"]] == ["bad_date", "no_product"]
     assert Warehouse(spark, out).recover().waiting_rows == 1
+
+
+def test_a_reload_makes_few_passes_over_its_lines(spark, tmp_path, shop_dir, out):
+    lines = [shop.LOADABLE[-1]] * 20_000
+    write_tables(tmp_path / "in", sales_transactions_later=lines)
+    load_warehouse(spark, shop_dir, out)
+    read = rows_read(spark, lambda: reload_warehouse_period(spark, shop_dir, out))
+    assert len(lines) < read < 14 * len(lines)
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_members_and_counts_hold_on_nulls_ties_and_repeats(spark, tmp_path, out, joins):
+    # Made up, so that one store and one supplier are spelt differently by each product.
+    master = [
+        (1, "Without an order", "1", 7, "A", 7, "A"),
+        (2, "Tied", "2", 7, "C", 7, None),
+        (3, None, None, 7, "D", 7, "D"),
+        (4, "Later order", "4", 7, "B", 7, "B"),
+        (5, "x" * 300, "5", None, "No id", None, "No id"),
+        (6, "Never loaded", "99999999", 7, "0", 8, "0"),
+        (None, "No product", "7", 9, "0", 9, "0"),
+    ]
+    lines = [
+        (None, "2019-01-01", 1, 1, "A", "F", 1),
+        (1, "2019-01-02", 1, None, "B", "F", None),
+        (5, "2019-01-01", 2, 1, None, None, 1),
+        (5, "01/01/2019", 3, 1, "C", None, 1),
+        (6, "2019-01-01", 4, 2, "D", "M", 1),
+        (-(2**63), "2021-01-01", 5, 2**63 - 1, "E", "M", 1),
+        (2, "2017-01-01", 6, 3, "F", "F", 2),
+        (3, "2018-01-01", 555, 3, "F", "F", 1),
+        (None,) * 7,
+    ]
+    folder = write_tables(tmp_path / "in", sales_transactions=lines * 2, master_data=master * 2)
+    with settings(spark, joins):
+        load_warehouse(spark, folder, out)
+
+    tables, sold = contents(spark, out), loadable(*read_sources(spark, folder))
+    assert (tables["store_dimension"], tables["supplier_dimension"]) == ([(7, "D")], [(7, "C")])
+    for name in MEMBER_DIMENSIONS:
+        assert tables[name] == rows_of(members(sold, name))
+    assert {day.year for _, day in tables["date_dimension"]} == {2019, 2021}
+    counts = ("delivered_rows", "loaded_rows", "waiting_rows", "rejected_rows")
+    assert rows_of(Warehouse(spark, out).history(), *counts) == [(18, 12, 2, 4)]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_reload_counts_the_rows_that_keep_waiting(spark, tmp_path, shop_dir, out, copies):
+    inside = (7, "2019-11-01", *shop.WAITING[2:])
+    write_tables(
+        tmp_path / "in",
+        sales_transactions=[shop.WAITING, inside, inside] * copies,
+        sales_transactions_later=[inside] * copies,
+    )
+    with settings(spark, NO_BROADCAST):
+        assert reload_warehouse_period(spark, shop_dir, out).isEmpty()
+    waiting = rows_of(Warehouse(spark, out).history(), "number", "waiting_rows")
+    assert waiting == [(0, 3 * copies), (1, 2 * copies)]

Stop rescanning a load's lines in reload_warehouse_period

Symptom: reload_warehouse_period read 84.5 million rows to load 4.7 million source lines.
Evidence: Each load scanned its classified lines 15 times, once for every count, median, key range and dimension. The catalogue and the rows that keep waiting were each computed twice.
Fix: Counts, years and key medians are taken while the rows are written, and both key ranges share a pass. Products, stores and suppliers come from one row per product, its first sale. The catalogue is computed once. That leaves 8 scans of the lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 1497 s, shuffle 4.20 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 7.39 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8372 -> 6356 s, shuffle 27.25 -> 27.51 GB, spill 1.48 -> 1.69 GB, read 48.46 -> 45.02 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1813 -> 1526 s, shuffle 4.10 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 7.10 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,11 +9,18 @@ from tillhouse.functions.nulls import filled
 from tillhouse.functions.text import cut_to_fit
 from tillhouse.operators.joins import absent_from
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.schemas import DIMENSIONS
+from tillhouse.schemas import DIMENSIONS, MASTER_DATA, key_column
 
 # The dimensions that order lines describe. The date dimension is generated instead.
 MEMBER_DIMENSIONS = tuple(name for name in DIMENSIONS if name != "date_dimension")
 
+# Those of them that the catalogue describes: products, stores and suppliers.
+CATALOGUE_DIMENSIONS = tuple(
+    name for name in MEMBER_DIMENSIONS if key_column(name) in MASTER_DATA.names
+)
+
+_SALE_ORDER = ("order_date", "order_id")
+
 # Picking a first row means sorting, which two kinds of dimension can avoid. An order has no
 # attributes and a product has one catalogue row, so there is nothing to pick. Stores and suppliers
 # are few, so a hash aggregation by day leaves little to sort.
@@ -34,10 +41,20 @@ def members(loaded: DataFrame, dimension: str) -> DataFrame:
         return rows.select(*described).distinct()
     if dimension in _FEW_MEMBERS:
         rows = rows.groupBy(key, "order_date", *attributes).agg(F.min("order_id").alias("order_id"))
-    order = ["order_date", "order_id", *attributes]
+    order = [*_SALE_ORDER, *attributes]
     return first_per_key(rows.select(key, *order), key, order).select(*described)
 
 
+def first_sales(loaded: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Return the catalogue row of each loaded product, with the date and order of its first sale.
+
+    A product has one store and one supplier, so the first row of either is the first of one of its
+    products. These rows thus give the same ``members`` of the ``CATALOGUE_DIMENSIONS`` as all do.
+    """
+    firsts = first_per_key(loaded.select("product_id", *_SALE_ORDER), "product_id", _SALE_ORDER)
+    return firsts.join(catalogue, "product_id")
+
+
 def new_members(loaded: DataFrame, dimension: str, stored: DataFrame) -> DataFrame:
     """Return the ``members`` of the loaded rows that the stored dimension lacks."""
     return absent_from(members(loaded, dimension), stored, DIMENSIONS[dimension].names[:1])

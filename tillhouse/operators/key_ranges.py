@@ -14,13 +14,22 @@ _MOST_RANGES = 16
 _BINS_PER_DOUBLING = 4
 
 
-def key_ranges(rows: DataFrame, *keys: str) -> dict[str, Ranges]:
+def rough_median(key: Column | str) -> Column:
+    """Aggregate: the value around which ``key_ranges`` bins a key."""
+    return F.percentile_approx(key, 0.5, 10)
+
+
+def key_ranges(
+    rows: DataFrame, *keys: str, medians: Sequence[int | None] | None = None
+) -> dict[str, Ranges]:
     """Return, for each of the integer columns ``keys``, ranges that hold all its non-null values.
 
     Values are binned by their distance from the median, in at most 513 ever wider bins. A few late
     or mistyped keys thus get ranges of their own, instead of stretching that of all the others.
+    A caller that knows each key's ``rough_median`` saves a pass by giving them as ``medians``.
     """
-    medians = rows.agg(*[F.percentile_approx(key, 0.5, 10) for key in keys]).first()
+    if medians is None:
+        medians = rows.agg(*map(rough_median, keys)).first()
     binned = []
     for key, median in zip(keys, medians):
         distance = F.col(key).cast("double") - float(median or 0)

@@ -114,6 +114,7 @@ def reload_warehouse_period(
     warehouse = Warehouse(spark, output_location(spark, output_dir).path)
     catalogue = product_catalogue(read_table(spark, data_dir, "master_data"))
     if not warehouse.has_fact():
+        catalogue = materialize(catalogue)
         warehouse.load(read_table(spark, data_dir, "sales_transactions"), catalogue)
     period = Period(as_date(start), as_date(end))
     warehouse.reload(read_table(spark, data_dir, source), catalogue, period)

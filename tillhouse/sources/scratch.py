@@ -64,6 +64,11 @@ class Scratch:
             self._tables.pop(superseding).remove()
         return stored
 
+    def ensure_stored(self, rows: DataFrame) -> DataFrame:
+        """Like ``store``, but don't copy rows that come straight from files."""
+        plan = rows._jdf.queryExecution().optimizedPlan()
+        return rows if plan.children().isEmpty() and rows.inputFiles() else self.store(rows)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them readable until the application ends."""

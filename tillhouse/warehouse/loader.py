@@ -14,13 +14,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.dates import parse_date
 from tillhouse.operators import calendar
-from tillhouse.operators.dimensions import MEMBER_DIMENSIONS, new_members
+from tillhouse.operators.dimensions import CATALOGUE_DIMENSIONS, first_sales, new_members
 from tillhouse.operators.enrichment import LOADED, PENDING, REJECTIONS, classify
 from tillhouse.operators.integrity import (
     fingerprint,
@@ -28,7 +28,7 @@ from tillhouse.operators.integrity import (
     primary_key_violations,
 )
 from tillhouse.operators.joins import absent_from, lookup, narrowed
-from tillhouse.operators.key_ranges import key_ranges
+from tillhouse.operators.key_ranges import Ranges, key_ranges, rough_median
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.ranking import nulls_last
 from tillhouse.session import run_together, small_frame
@@ -253,6 +253,17 @@ class Warehouse:
         return self.recover()
 
 
+@dataclass(frozen=True)
+class _Tally:
+    """A load's rows by outcome, with the years and the growing keys' medians of the loaded ones."""
+
+    loaded: int
+    pending: int
+    rejected: int
+    years: list[int]
+    medians: list[int | None]
+
+
 @dataclass(frozen=True)
 class _Draft:
     """The staging of one load, with rows ``released`` from waiting or a ``period`` to replace."""
@@ -268,47 +279,88 @@ class _Draft:
         retried = 0
         if self.released is not None:
             transactions, retried = transactions.unionByName(self.released), self.released.count()
-        rows = self.scratch.store(classify(transactions, catalogue))
+        catalogue = self.scratch.ensure_stored(narrowed(catalogue, transactions, ["product_id"]))
+        rows, tally = self._store_tallied(classify(transactions, catalogue))
         loaded = rows.where(F.col("outcome") == LOADED)
-        outcomes, facts, staying, _, *members = run_together(
+        facts, staying, _, days, growing, catalogued = run_together(
             self.warehouse.spark,
             [
-                lambda: dict(rows.groupBy("outcome").count().collect()),
                 partial(self._number_facts, loaded),
                 partial(self._stage_waiting, rows),
                 partial(self._stage_rejected, rows),
-                partial(self._stage_days, loaded),
-                *[partial(self._stage_members, loaded, name) for name in MEMBER_DIMENSIONS],
+                partial(self._stage_days, tally.years),
+                partial(self._stage_growing_dimensions, loaded, tally.medians),
+                partial(self._stage_catalogue_dimensions, loaded, catalogue),
             ],
         )
-        dimensions = dict(zip([_DAYS, *MEMBER_DIMENSIONS], members))
-        fact = self._stage_facts(facts, dimensions[_DAYS])
+        fact = self._stage_facts(facts, days)
         if verify:
-            self._verify(fact, dimensions)
+            self._verify(fact, {_DAYS: days, **growing, **catalogued})
         return replace(
             self.load,
-            delivered_rows=sum(outcomes.values()) - retried,
-            loaded_rows=outcomes.get(LOADED, 0),
-            rejected_rows=sum(outcomes.get(reason, 0) for reason in REJECTIONS),
-            waiting_rows=staying - retried + outcomes.get(PENDING, 0),
-            last_transaction_id=self.load.last_transaction_id + outcomes.get(LOADED, 0),
+            delivered_rows=tally.loaded + tally.pending + tally.rejected - retried,
+            loaded_rows=tally.loaded,
+            rejected_rows=tally.rejected,
+            waiting_rows=staying - retried + tally.pending,
+            last_transaction_id=self.load.last_transaction_id + tally.loaded,
         )
 
+    def _store_tallied(self, classified: DataFrame) -> tuple[DataFrame, _Tally]:
+        """Store the rows, and tally them in the same pass.
+
+        No shuffle may follow the observation: only in a job's last stage does Spark count a task
+        once, however often it runs.
+        """
+        outcome, seen = F.col("outcome"), Observation()
+        is_loaded = outcome == LOADED
+        keys = [F.when(is_loaded, F.col(key)) for key in _GROWING_DIMENSIONS.values()]
+        observed = classified.observe(
+            seen,
+            F.count_if(is_loaded).alias("loaded"),
+            F.count_if(outcome == PENDING).alias("pending"),
+            F.count_if(outcome.isin(*REJECTIONS)).alias("rejected"),
+            F.collect_set(F.when(is_loaded, F.year("order_date"))).alias("years"),
+            F.array(*map(rough_median, keys)).alias("medians"),
+        )
+        rows = self.scratch.store(observed)
+        return rows, _Tally(**seen.get)
+
     def _number_facts(self, loaded: DataFrame) -> DataFrame:
         facts, order = loaded.select(*_FACT_ORDER), nulls_last(_FACT_ORDER)
         last_id = self.load.last_transaction_id
         return number_rows(facts, order, "transaction_id", after=last_id, scratch=self.scratch)
 
-    def _stage_days(self, loaded: DataFrame) -> DataFrame:
-        """Stage the missing days, and return the whole calendar."""
+    def _stage_days(self, years: list[int]) -> DataFrame:
+        """Stage the missing days of ``years``, and return the whole calendar."""
         table, stored = self.warehouse.tables[_DAYS], self.warehouse.read(_DAYS)
-        absent = calendar.missing_days(calendar.whole_years(loaded), stored, self.load.date_id_base)
+        starts = [(dt.date(year, 1, 1),) for year in years]
+        schema = schemas.schema_of(order_date=schemas.DATE)
+        days = calendar.whole_years(small_frame(self.warehouse.spark, starts, schema))
+        absent = calendar.missing_days(days, stored, self.load.date_id_base)
         return stored.unionByName(table.stage(self.load.number, absent))
 
-    def _stage_members(self, loaded: DataFrame, dimension: str) -> DataFrame:
+    def _stage_growing_dimensions(
+        self, loaded: DataFrame, medians: list[int | None]
+    ) -> dict[str, DataFrame]:
+        ranges = key_ranges(loaded, *_GROWING_DIMENSIONS.values(), medians=medians)
+        steps = [
+            partial(self._stage_members, loaded, name, ranges[key])
+            for name, key in _GROWING_DIMENSIONS.items()
+        ]
+        return dict(zip(_GROWING_DIMENSIONS, run_together(self.warehouse.spark, steps)))
+
+    def _stage_catalogue_dimensions(
+        self, loaded: DataFrame, catalogue: DataFrame
+    ) -> dict[str, DataFrame]:
+        firsts = self.scratch.store(first_sales(loaded, catalogue))
+        steps = [partial(self._stage_members, firsts, name) for name in CATALOGUE_DIMENSIONS]
+        return dict(zip(CATALOGUE_DIMENSIONS, run_together(self.warehouse.spark, steps)))
+
+    def _stage_members(
+        self, loaded: DataFrame, dimension: str, ranges: Ranges | None = None
+    ) -> DataFrame:
         """Stage the new members, and return them with the stored ones that the load may name."""
         table, number = self.warehouse.tables[dimension], self.load.number
-        ranges = key_ranges(loaded, table.sorted_by)[table.sorted_by] if table.sorted_by else None
         stored = table.read(number, ranges)
         return stored.unionByName(
             table.stage(number, new_members(loaded, dimension, stored), ranges)
@@ -321,9 +373,10 @@ class _Draft:
         if not self.period:
             table.stage_change(number, arriving, self.released)
             return self.load.waiting_rows
-        staying = table.read(number).where(~self._dated_in_period())
+        outside, seen = table.read(number).where(~self._dated_in_period()), Observation()
+        staying = outside.observe(seen, F.count("*").alias("rows"))
         table.stage(number, staying.unionByName(arriving.select(*staying.columns)), replaces=True)
-        return staying.count()
+        return seen.get["rows"]
 
     def _stage_rejected(self, rows: DataFrame) -> None:
         rejected = _as_delivered(rows.where(F.col("outcome").isin(*REJECTIONS)))
