@@ -325,3 +325,28 @@ def test_a_reload_counts_the_rows_that_keep_waiting(spark, tmp_path, shop_dir, o
         assert reload_warehouse_period(spark, shop_dir, out).isEmpty()
     waiting = rows_of(Warehouse(spark, out).history(), "number", "waiting_rows")
     assert waiting == [(0, 3 * copies), (1, 2 * copies)]
+
+
+@pytest.mark.parametrize(("date_id", "passes"), [(7, 1), (20190105, 2)])
+def test_adoption_counts_the_fact_while_copying_it(spark, tmp_path, out, date_id, passes):
+    facts = [(number, date_id) for number in range(5000)]
+    folder = write_tables(tmp_path / "in", sales_fact=facts)
+    stored = {name: read_table(spark, folder, name) for name in STAR}
+    assert rows_read(spark, lambda: Warehouse(spark, out).adopt(stored)) == passes * len(facts)
+
+
+@pytest.mark.parametrize(
+    ("facts", "highest_id", "date_id_base"),
+    [
+        ([], 0, 0),
+        ([(9, None), (9, None), (None, -79_809_895), (3, 10_000_100), (4, 20190105)], 9, 0),
+        ([(1, 10_000_101), (2, 120190105), (-5, 2**63 - 1)], 2, 2 * 10**8),
+    ],
+    ids=["empty", "nulls and repeats", "ids in the way"],
+)
+def test_adoption_goes_on_from_odd_ids(spark, tmp_path, out, facts, highest_id, date_id_base):
+    days = [(20190105, dt.date(2019, 1, 5)), (None, dt.date(2019, 1, 6)), (1, None)]
+    folder = write_tables(tmp_path / "in", sales_fact=facts, date_dimension=days)
+    load = Warehouse(spark, out).adopt({name: read_table(spark, folder, name) for name in STAR})
+    assert (load.loaded_rows, load.last_transaction_id) == (len(facts), highest_id)
+    assert load.date_id_base == date_id_base

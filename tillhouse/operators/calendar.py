Stop rereading the stored fact in incremental_load_warehouse

Symptom: incremental_load_warehouse read the whole stored fact three times before loading anything.
Evidence: The copy, the count with the highest id, and the search for free date ids each read all 3,634,218 stored rows.
Fix: The count and the highest id are taken during the copy. The search filters date ids before its full join, so the scan skips row groups whose ids cannot collide with a new day. A fact with yyyyMMdd ids still has that one column read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1476 -> 1186 s, shuffle 3.16 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 6.69 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6992 -> 5231 s, shuffle 20.61 -> 21.20 GB, spill 1.35 -> 1.58 GB, read 43.17 -> 40.03 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1309 -> 906 MB; with hot keys, at 1 GB of input CPU 1160 -> 1162 s, shuffle 3.07 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 6.47 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,6 +17,9 @@ from tillhouse.functions.dates import calendar_attributes
 _BASE_STEP = 10**8
 _BASES_TRIED = 10_000
 
+# The first day of the year 1000, the earliest that a date can name.
+_LOWEST_DAY_NUMBER = 10_000_101
+
 
 def days_between(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """Return each ``order_date`` from ``start`` through ``end``; none if the start is later."""
@@ -45,12 +48,14 @@ def free_id_base(calendar: DataFrame, fact: DataFrame | None = None) -> int:
     The fact matters because it may use ids that the calendar lacks. A new day with such an id
     would lend its date to those rows.
     """
-    used = calendar.select("date_id", "order_date")
+    # Spark can't push this through the full join. In the scans it skips row groups of other ids.
+    within_reach = F.col("date_id").between(_LOWEST_DAY_NUMBER, _BASE_STEP * _BASES_TRIED - 1)
+    used = calendar.select("date_id", "order_date").where(within_reach)
     if fact is not None:
-        used = used.join(fact.select("date_id").distinct(), "date_id", "full")
+        used = used.join(fact.select("date_id").where(within_reach).distinct(), "date_id", "full")
     offset = F.col("date_id") % _BASE_STEP
-    in_the_way = (offset >= 10_000_101) & ~offset.eqNullSafe(_day_number(F.col("order_date")))
-    blocked = used.where(in_the_way & (F.col("date_id") < _BASE_STEP * _BASES_TRIED))
+    names_its_day = offset.eqNullSafe(_day_number(F.col("order_date")))
+    blocked = used.where((offset >= _LOWEST_DAY_NUMBER) & ~names_its_day)
     taken = {row[0] for row in blocked.select(F.col("date_id") - offset).distinct().collect()}
     for base in range(0, _BASE_STEP * _BASES_TRIED, _BASE_STEP):
         if base not in taken:

@@ -158,14 +158,18 @@ class Warehouse:
         for name in [name for name in copies if self.tables[name].batches()]:
             copies[name] = absent_from(copies[name], self.read(name), [schemas.key_column(name)])
         fact, days = stored[_FACT], copies[_DAYS].unionByName(self.read(_DAYS))
-        (count, highest_id), date_id_base, *_ = run_together(
+        copied = Observation()
+        copies[_FACT] = copies[_FACT].observe(
+            copied, F.count("*").alias("rows"), F.max("transaction_id").alias("highest_id")
+        )
+        date_id_base, *_ = run_together(
             self.spark,
             [
-                fact.agg(F.count("*"), F.max("transaction_id")).first,
                 partial(calendar.free_id_base, days, fact),
                 *[partial(self.tables[name].stage, load.number, copies[name]) for name in copies],
             ],
         )
+        count, highest_id = copied.get["rows"], copied.get["highest_id"]
         counted = replace(load, delivered_rows=count, loaded_rows=count, date_id_base=date_id_base)
         return self._finish(replace(counted, last_transaction_id=highest_id or 0), copies)
 
