@@ -10,7 +10,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_matches, plan_of, rows_of, settings, write_tables
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches,
+    plan_of,
+    rows_of,
+    rows_read,
+    settings,
+    write_tables,
+)
 from tillhouse import session
 from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators.baskets import frequent_pairs
@@ -133,3 +141,21 @@ def test_flattening_by_left_joins_keeps_null_and_unknown_members(spark, large_di
              LEFT JOIN product_dimension USING (product_id)"""
     names = flat.select("transaction_id", "customer_name", "product_name")
     assert_matches(names, large_dimensions, sql)
+
+
+def test_one_sample_finds_the_busiest_members_of_both_tables(spark, tmp_path, large_dimensions):
+    def member(n: int, rare_every: int) -> int | None:
+        return n % (100 if n % rare_every else 3050) or None
+
+    facts = [(n // 2, 1, 1, member(n, 11), member(n, 13)) for n in range(100_000)]
+    star, planned = Star(spark, write_tables(tmp_path, sales_fact=facts)), []
+    read = rows_read(spark, lambda: planned.append(star.flattened(*DIMENSIONS, how="left")))
+    assert len(facts) < read < 3.5 * len(facts)
+
+    sql = """SELECT transaction_id, customer_name, product_name FROM sales_fact
+             LEFT JOIN customer_dimension USING (customer_id)
+             LEFT JOIN product_dimension USING (product_id)"""
+    names = planned[0].select("transaction_id", "customer_name", "product_name")
+    assert_matches(names, large_dimensions, sql)
+    names.collect()
+    assert 0 < shuffled_facts(names._jdf.queryExecution().executedPlan()) < len(facts) / 4
